@@ -1,0 +1,65 @@
+"""Run folders for jobs that write outputs: fresh paths, completion markers, latest run lookup.
+
+A run writes everything under ``<shared>/newsprism/<job>/<input key>/<run id>/``
+and marks itself complete with an empty ``_DONE`` file last, so a reader never
+picks up a half-written run, and a job killed midway leaves nothing that looks
+finished. Run ids start with a UTC timestamp, so the latest run sorts last.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import time
+import uuid
+
+from pyspark.sql import SparkSession
+
+from newsprism.session import path_exists, path_fingerprint, shared_dir
+
+DONE = "_DONE"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def input_key(spark: SparkSession, input_path: str, *params) -> str:
+    """Short key of an input (path, size, modification time) and job parameters."""
+    text = "|".join([path_fingerprint(spark, input_path), *map(str, params)])
+    return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
+
+
+def job_root(spark: SparkSession, job: str, key: str) -> str:
+    return f"{shared_dir(spark)}/newsprism/{job}/{key}"
+
+
+def new_run(spark: SparkSession, job: str, key: str) -> str:
+    """A fresh run folder path; it does not exist yet."""
+    run_id = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+    return f"{job_root(spark, job, key)}/{run_id}"
+
+
+def require_free(spark: SparkSession, *paths: str) -> None:
+    """Fail before any work when an output path already exists."""
+    taken = [p for p in paths if path_exists(spark, p)]
+    if taken:
+        raise FileExistsError(f"output path already exists: {', '.join(taken)}")
+
+
+def mark_done(spark: SparkSession, run_dir: str) -> None:
+    p, fs = _fs(spark, f"{run_dir}/{DONE}")
+    fs.create(p, False).close()
+
+
+def latest_run(spark: SparkSession, job: str, key: str) -> str | None:
+    """The newest complete run folder of a job for an input, or None."""
+    root, fs = _fs(spark, job_root(spark, job, key))
+    if not fs.exists(root):
+        return None
+    runs = sorted(str(s.getPath().toString()) for s in fs.listStatus(root) if s.isDirectory())
+    for run in reversed(runs):
+        if path_exists(spark, f"{run}/{DONE}"):
+            return run
+    return None
