@@ -15,6 +15,17 @@ from pyspark.sql import functions as F
 _SCHEME = r"^([A-Za-z][A-Za-z0-9+.\-]*):"
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Catalyst has no let-binding; without one, an expression used several times
+    inside another is copied into the plan each time, and nested URL
+    expressions grow exponentially. A one-element array mapped by ``transform``
+    binds the value instead.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def parse(url: Column) -> Column:
     """Split a URL or relative reference into its five RFC 3986 components."""
     scheme = F.regexp_extract(url, _SCHEME, 1)
@@ -41,49 +52,48 @@ def unparse(parts: Column) -> Column:
 
 def remove_dot_segments(path: Column) -> Column:
     """Drop ``.`` and ``..`` segments; a final ``.`` or ``..`` leaves a trailing slash."""
-    segs = F.split(path, "/", -1)
-    kept = F.aggregate(
-        F.slice(segs, 2, F.size(segs) - 1),
-        F.array(segs[0]),
-        lambda acc, s: F.when(s == ".", acc)
-        .when(s == "..", F.when(F.size(acc) > 1, F.slice(acc, 1, F.size(acc) - 1)).otherwise(acc))
-        .otherwise(F.array_append(acc, s)),
-    )
-    last = F.element_at(segs, -1)
-    kept = F.when((F.size(segs) > 1) & last.isin(".", ".."), F.array_append(kept, F.lit(""))).otherwise(kept)
-    return F.when(F.instr(path, ".") == 0, path).otherwise(F.array_join(kept, "/"))
+
+    def on_segments(segs: Column) -> Column:
+        kept = F.aggregate(
+            F.slice(segs, 2, F.size(segs) - 1),
+            F.array(segs[0]),
+            lambda acc, s: F.when(s == ".", acc)
+            .when(s == "..", F.when(F.size(acc) > 1, F.slice(acc, 1, F.size(acc) - 1)).otherwise(acc))
+            .otherwise(F.array_append(acc, s)),
+        )
+        last = F.element_at(segs, -1)
+        return F.array_join(
+            F.when((F.size(segs) > 1) & last.isin(".", ".."), F.array_append(kept, F.lit(""))).otherwise(kept), "/"
+        )
+
+    return let(path, lambda p: F.when(F.instr(p, ".") == 0, p).otherwise(let(F.split(p, "/", -1), on_segments)))
 
 
 def resolve(base: Column, ref: Column) -> Column:
-    """Resolve a parsed reference against a parsed absolute base (RFC 3986 section 5.2.2)."""
+    """Resolve a parsed reference against a parsed absolute base (RFC 3986 section 5.2.2).
+
+    Pass plain column references or lambda variables: each is read several times.
+    """
     ref_path = ref["path"]
     merged = F.when(base["authority"].isNotNull() & (base["path"] == ""), F.concat(F.lit("/"), ref_path)).otherwise(
         F.concat(F.regexp_replace(base["path"], r"[^/]*\z", ""), ref_path)
     )
-    has_scheme = ref["scheme"].isNotNull()
-    has_auth = ref["authority"].isNotNull()
+    own = ref["scheme"].isNotNull() | ref["authority"].isNotNull()
     empty_path = ref_path == ""
-    absolute_path = ref_path.startswith("/")
-    own = has_scheme | has_auth
-    authority = F.when(own, ref["authority"]).otherwise(base["authority"])
-    path = (
-        F.when(own | absolute_path, remove_dot_segments(ref_path))
-        .when(empty_path, base["path"])
-        .otherwise(remove_dot_segments(merged))
-    )
-    query = F.when(~own & empty_path, F.coalesce(ref["query"], base["query"])).otherwise(ref["query"])
+    candidate = F.when(own | ref_path.startswith("/"), ref_path).when(empty_path, base["path"]).otherwise(merged)
+    path = F.when(~own & empty_path, candidate).otherwise(remove_dot_segments(candidate))
     return F.struct(
         F.coalesce(ref["scheme"], base["scheme"]).alias("scheme"),
-        authority.alias("authority"),
+        F.when(own, ref["authority"]).otherwise(base["authority"]).alias("authority"),
         path.alias("path"),
-        query.alias("query"),
+        F.when(~own & empty_path, F.coalesce(ref["query"], base["query"])).otherwise(ref["query"]).alias("query"),
         ref["fragment"].alias("fragment"),
     )
 
 
 def resolve_url(base_url: Column, ref: Column) -> Column:
     """Resolve reference string ``ref`` against absolute URL string ``base_url``."""
-    return unparse(resolve(parse(base_url), parse(ref)))
+    return let(parse(base_url), lambda base: let(parse(ref), lambda r: unparse(resolve(base, r))))
 
 
 def host(url: Column) -> Column:
@@ -139,7 +149,10 @@ def canonicalize(url: Column) -> Column:
     spaces and non-ASCII characters. Path case, trailing slashes, ports, existing
     escapes and tracking parameters stay. Canonicalizing twice changes nothing.
     """
-    p = parse(url)
+    return let(parse(url), _canonical)
+
+
+def _canonical(p: Column) -> Column:
     authority = p["authority"]
     userinfo = F.regexp_extract(authority, r"^(.*@)", 1)
     hostport = F.lower(F.regexp_replace(authority, r"^.*@", ""))

@@ -18,26 +18,36 @@ from newsprism.functions import urls as U
 MEDIA_SUFFIX = r"(?i)\.(jpg|jpeg|png|gif|css|js|pdf|mp3|mp4|zip)\z"
 
 
-def page_links(page_url: Column, html: Column) -> Column:
+def page_links(page_url: Column, html: Column, use_base: bool = True) -> Column:
     """Array of followable links on one page, resolved, in document order.
 
     Hrefs come from ``a`` and ``area`` tags outside comments, scripts and
     styles; entities are decoded once and surrounding whitespace trimmed. They
     are resolved against the first ``base`` href (itself resolved against the
-    page URL) or the page URL. Only http(s) links whose path does not end in a
-    media or asset suffix are kept. Fragments stay.
+    page URL) when ``use_base``, else against the page URL. Only http(s) links
+    whose path does not end in a media or asset suffix are kept. Fragments stay.
     """
-    visible = H.strip_hidden(html)
-    page = U.parse(page_url)
-    base_ref = H.base_href(visible)
-    base = F.when(base_ref.isNotNull(), U.resolve(page, U.parse(base_ref))).otherwise(page)
-    hrefs = F.transform(H.anchor_hrefs(visible), lambda h: H.trim_space(H.decode_entities(h)))
-    resolved = F.transform(hrefs, lambda h: U.resolve(base, U.parse(h)))
-    kept = F.filter(
-        resolved,
-        lambda r: F.lower(r["scheme"]).isin("http", "https") & ~r["path"].rlike(MEDIA_SUFFIX),
-    )
-    return F.transform(kept, U.unparse)
+
+    def links_of(visible: Column) -> Column:
+        def from_base(base: Column) -> Column:
+            hrefs = F.transform(H.anchor_hrefs(visible), lambda h: H.trim_space(H.decode_entities(h)))
+            resolved = F.transform(hrefs, lambda h: U.let(U.parse(h), lambda ref: U.resolve(base, ref)))
+            kept = F.filter(
+                resolved,
+                lambda r: F.lower(r["scheme"]).isin("http", "https") & ~r["path"].rlike(MEDIA_SUFFIX),
+            )
+            return F.transform(kept, U.unparse)
+
+        def with_page(page: Column) -> Column:
+            if not use_base:
+                return from_base(page)
+            base_ref = H.base_href(visible)
+            base = F.when(base_ref.isNotNull(), U.let(U.parse(base_ref), lambda b: U.resolve(page, b))).otherwise(page)
+            return U.let(base, from_base)
+
+        return U.let(U.parse(page_url), with_page)
+
+    return U.let(H.strip_hidden(html), links_of)
 
 
 def extract_links(pages: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from newsprism.operators import classifier as clf
 from newsprism.operators import corpus as cp
 from newsprism.operators import features as feat
 from newsprism.plans import runs
+from newsprism.session import spread
 from newsprism.sources import corpus as src
 from newsprism.sources import tables
 
@@ -44,7 +45,7 @@ class ClassifierRun:
 
 def labeled_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corpus lines of both folders with their label (the model builder's examples)."""
-    return src.labeled_lines(tables.corpus_files(spark, tables_dir))
+    return src.labeled_lines(spread(tables.corpus_files(spark, tables_dir)))
 
 
 def test_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,7 +157,7 @@ def score_corpus_with_saved_model(spark: SparkSession, tables_dir: str) -> DataF
     """Score every line of every corpus file with the saved model, no refit."""
     model = saved_line_model(spark, tables_dir)
     labels = clf.labels_of(model)
-    rows = src.lines(tables.corpus_files(spark, tables_dir), None)
+    rows = src.lines(spread(tables.corpus_files(spark, tables_dir)), None)
     scored = clf.predict(model, rows)
     probs = clf.probabilities(labels)
     return scored.select(
@@ -166,7 +167,7 @@ def score_corpus_with_saved_model(spark: SparkSession, tables_dir: str) -> DataF
 
 def train_classifier_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The classifier with one example per whole file, split by contents so copies share a side."""
-    examples = src.labeled_documents(tables.corpus_files(spark, tables_dir))
+    examples = src.labeled_documents(spread(tables.corpus_files(spark, tables_dir)))
     _, table = fit_and_publish(spark, examples, "contents", ["path"], FILE_JOB, _key(spark, tables_dir, FILE_JOB))
     return table.select("path", "label", "prediction_label", "prob_real", "prob_fake")
 
