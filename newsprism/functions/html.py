@@ -69,11 +69,10 @@ def decode_entities(text: Column) -> Column:
     """
     tokens = F.regexp_extract_all(text, F.lit(_ENTITY_TOKEN), 0)
 
+    names = F.create_map(*[F.lit(x) for pair in NAMED_ENTITIES.items() for x in pair])
+
     def one(t: Column) -> Column:
-        body = F.substring(t, 2, F.length(t) - 2)
-        named = F.lit(None).cast("string")
-        for name, value in NAMED_ENTITIES.items():
-            named = F.when(body == name, F.lit(value)).otherwise(named)
+        named = F.try_element_at(names, F.substring(t, 2, F.length(t) - 2))
         return (
             F.when(~t.startswith("&") | (F.length(t) < 3), t)
             .when(t.rlike("^&#[0-9]"), _code_point(F.substring(t, 3, F.length(t) - 3).cast("int")))
@@ -110,5 +109,7 @@ def anchor_hrefs(visible_html: Column) -> Column:
 
 def base_href(visible_html: Column) -> Column:
     """Href of the first ``base`` tag, entities decoded and trimmed; null when none."""
+    from newsprism.functions.urls import let
+
     tag = F.regexp_extract(visible_html, "(" + BASE_TAG + ")", 1)
-    return F.when(tag != "", trim_space(decode_entities(_attr_value(tag))))
+    return let(tag, lambda t: F.when(t != "", let(_attr_value(t), lambda v: trim_space(decode_entities(v)))))

@@ -110,34 +110,6 @@ def top_bigrams(with_ngrams: DataFrame, k: int = 50) -> DataFrame:
     )
 
 
-def _frequent_items(batches, capacity: int):
-    """Misra-Gries summary of ``(label, bigram)`` rows of one partition, ``capacity`` counters per label.
-
-    Each kept count undercounts by at most ``n / (capacity + 1)`` for the
-    partition's ``n`` occurrences of that label; summaries of partitions add up
-    with their errors. ``n`` per label is emitted on a row with a null bigram.
-    """
-    import pandas as pd
-
-    counts: dict[str, pd.Series] = {}
-    totals: dict[str, int] = {}
-    for pdf in batches:
-        for label, grp in pdf.groupby("label", sort=False):
-            batch = grp["bigram"].value_counts()
-            totals[label] = totals.get(label, 0) + int(batch.sum())
-            merged = batch if label not in counts else counts[label].add(batch, fill_value=0)
-            if len(merged) > capacity:
-                cut = merged.nlargest(capacity + 1).iloc[-1]
-                merged = merged[merged > cut] - cut
-            counts[label] = merged
-    rows = []
-    for label, series in counts.items():
-        rows.append(pd.DataFrame({"label": label, "bigram": series.index, "n": series.values.astype("int64")}))
-        rows.append(pd.DataFrame({"label": [label], "bigram": [None], "n": [totals[label]]}))
-    if rows:
-        yield pd.concat(rows, ignore_index=True)
-
-
 def approx_top_bigrams(with_ngrams: DataFrame, k: int = 50, capacity: int = 4000) -> DataFrame:
     """Estimated ``k`` most frequent bigrams per label in one bounded-memory pass.
 
@@ -147,11 +119,30 @@ def approx_top_bigrams(with_ngrams: DataFrame, k: int = 50, capacity: int = 4000
     bigram occurrences. Columns ``label, bigram, est_count``.
     """
     occurrences = bigram_occurrences(with_ngrams).select("label", "bigram")
-    summaries = occurrences.mapInPandas(
-        lambda it: _frequent_items(it, capacity), "label string, bigram string, n bigint"
-    )
+
+    # Defined here so that it ships to the Python workers by value.
+    def frequent_items(batches):
+        """Misra-Gries summary of one partition's ``(label, bigram)`` rows, ``capacity`` counters per label.
+
+        A kept count undercounts by at most ``n / (capacity + 1)`` for the
+        partition's ``n`` occurrences of that label, and partition summaries add
+        up with their errors.
+        """
+        import pandas as pd
+
+        counts: dict = {}
+        for pdf in batches:
+            for label, grp in pdf.groupby("label", sort=False):
+                batch = grp["bigram"].value_counts()
+                merged = batch if label not in counts else counts[label].add(batch, fill_value=0)
+                if len(merged) > capacity:
+                    cut = merged.nlargest(capacity + 1).iloc[-1]
+                    merged = merged[merged > cut] - cut
+                counts[label] = merged
+        for label, series in counts.items():
+            yield pd.DataFrame({"label": label, "bigram": series.index, "n": series.values.astype("int64")})
+
+    summaries = occurrences.mapInPandas(frequent_items, "label string, bigram string, n bigint")
     merged = summaries.groupBy("label", "bigram").agg(F.sum("n").alias("est_count"))
-    top = top_k_per_group(
-        merged.filter(F.col("bigram").isNotNull()), ["label"], [F.desc("est_count"), F.asc("bigram")], k, "bigram"
-    )
+    top = top_k_per_group(merged, ["label"], [F.desc("est_count"), F.asc("bigram")], k, "bigram")
     return top.select("label", "bigram", F.col("est_count").cast("bigint").alias("est_count"))

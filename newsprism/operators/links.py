@@ -9,6 +9,8 @@ is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from newsprism.functions import urls as U
 MEDIA_SUFFIX = r"(?i)\.(jpg|jpeg|png|gif|css|js|pdf|mp3|mp4|zip)\z"
 
 
-def page_links(page_url: Column, html: Column, use_base: bool = True) -> Column:
+def page_links(page_url: Column | str, html: Column | str, use_base: bool = True) -> Column:
     """Array of followable links on one page, resolved, in document order.
 
     Hrefs come from ``a`` and ``area`` tags outside comments, scripts and
@@ -26,7 +28,19 @@ def page_links(page_url: Column, html: Column, use_base: bool = True) -> Column:
     are resolved against the first ``base`` href (itself resolved against the
     page URL) when ``use_base``, else against the page URL. Only http(s) links
     whose path does not end in a media or asset suffix are kept. Fragments stay.
+    Given column names, the (large) expression is built once per process.
     """
+    if isinstance(page_url, str) and isinstance(html, str):
+        return _page_links_of_columns(page_url, html, use_base)
+    return _page_links(page_url, html, use_base)
+
+
+@functools.lru_cache(maxsize=None)
+def _page_links_of_columns(page_url: str, html: str, use_base: bool) -> Column:
+    return _page_links(F.col(page_url), F.col(html), use_base)
+
+
+def _page_links(page_url: Column, html: Column, use_base: bool) -> Column:
 
     def links_of(visible: Column) -> Column:
         def from_base(base: Column) -> Column:
@@ -41,9 +55,11 @@ def page_links(page_url: Column, html: Column, use_base: bool = True) -> Column:
         def with_page(page: Column) -> Column:
             if not use_base:
                 return from_base(page)
-            base_ref = H.base_href(visible)
-            base = F.when(base_ref.isNotNull(), U.let(U.parse(base_ref), lambda b: U.resolve(page, b))).otherwise(page)
-            return U.let(base, from_base)
+            def against(base_ref: Column) -> Column:
+                resolved = U.let(U.parse(base_ref), lambda b: U.resolve(page, b))
+                return F.when(base_ref.isNotNull(), resolved).otherwise(page)
+
+            return U.let(U.let(H.base_href(visible), against), from_base)
 
         return U.let(U.parse(page_url), with_page)
 
@@ -59,7 +75,7 @@ def extract_links(pages: DataFrame) -> DataFrame:
     return pages.select(
         "capture_id",
         F.col("url").alias("page_url"),
-        F.posexplode(page_links(F.col("url"), F.col("html"))).alias("pos", "link"),
+        F.posexplode(page_links("url", "html")).alias("pos", "link"),
     ).select("capture_id", "page_url", F.col("pos").cast("int").alias("pos"), F.col("link").alias("url"))
 
 
@@ -130,7 +146,7 @@ def canonical_story_links(pages: DataFrame, rules: DataFrame) -> DataFrame:
     explode, so only story links become rows.
     """
     joined = pages.withColumn("site", U.site_of(F.col("url"))).join(rules.select("site", "story_regex"), "site")
-    links = F.filter(page_links(F.col("url"), F.col("html")), lambda u: F.regexp_like(u, F.col("story_regex")))
+    links = F.filter(page_links("url", "html"), lambda u: F.regexp_like(u, F.col("story_regex")))
     return joined.select("site", "capture_id", F.posexplode(links).alias("pos", "link")).select(
         "site", "capture_id", F.col("pos").cast("int").alias("pos"), U.canonicalize(F.col("link")).alias("url")
     )
