@@ -301,3 +301,8 @@ def filter_robots(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = seeds.all_seeds(tables.start_templates(spark, tables_dir))
     rules = parse_robots_rules(spark, tables_dir)
     return robots.filter_requests(requests, rules, "*")
+
+
+def read_url_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """URL list lines as URLs: stripped, blank lines dropped, repeats kept."""
+    return ul.urls(tables.url_lists(spark, tables_dir))
