@@ -85,8 +85,7 @@ def read_text_corpus(
         raise ValueError("unit must be 'line' or 'file'")
     paths = [globs] if isinstance(globs, str) else list(globs)
     files = (
-        spark.read.option("wholetext", "true")
-        .text(paths)
+        spark.read.text(paths, wholetext=True)
         .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("contents"))
     )
     if partitions and partitions > 1:

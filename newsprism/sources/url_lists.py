@@ -28,8 +28,7 @@ def distinct_urls(lines: DataFrame) -> DataFrame:
 def read_url_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read URL list text files into rows of ``list_name, line_no, line``."""
     files = (
-        spark.read.option("wholetext", "true")
-        .text([paths] if isinstance(paths, str) else list(paths))
+        spark.read.text([paths] if isinstance(paths, str) else list(paths), wholetext=True)
         .select(F.col("_metadata.file_name").alias("list_name"), F.col("value").alias("contents"))
     )
     return files.select("list_name", F.posexplode(split_lines(F.col("contents"))).alias("pos", "line")).select(
