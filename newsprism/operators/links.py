@@ -150,3 +150,37 @@ def canonical_story_links(pages: DataFrame, rules: DataFrame) -> DataFrame:
     return joined.select("site", "capture_id", F.posexplode(links).alias("pos", "link")).select(
         "site", "capture_id", F.col("pos").cast("int").alias("pos"), U.canonicalize(F.col("link")).alias("url")
     )
+
+
+def _compiles(pattern: Column) -> Column:
+    """True when a Java regex compiles (checked on the executors, no driver round trip)."""
+    return F.call_function("try_reflect", F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern).isNotNull()
+
+
+def validate_rules(rules: DataFrame) -> DataFrame:
+    """Check each site's rule before a crawl: ``site, problems, valid``.
+
+    Problems: a story, pagination or deny pattern that does not compile; an
+    allowed-domain list that does not cover the site's own host; a story or
+    pagination pattern that can only match ``http://`` links (a warning, not
+    an error, since many links are ``https``).
+    """
+    site_host = F.col("site")
+    covers = U.host_allowed(site_host, F.col("allowed_domains")) | U.host_allowed(
+        F.concat(F.lit("www."), site_host), F.col("allowed_domains")
+    )
+    problems = F.array_compact(
+        F.array(
+            F.when(F.col("story_regex").isNull() | ~_compiles(F.col("story_regex")), F.lit("error: story_regex does not compile")),
+            F.when(F.col("page_regex").isNotNull() & ~_compiles(F.col("page_regex")), F.lit("error: page_regex does not compile")),
+            F.when(F.col("deny_regex").isNotNull() & ~_compiles(F.col("deny_regex")), F.lit("error: deny_regex does not compile")),
+            F.when(~covers, F.lit("error: allowed_domains excludes the site")),
+            F.when(F.col("story_regex").startswith("http://"), F.lit("warning: story_regex matches http links only")),
+            F.when(F.col("page_regex").startswith("http://"), F.lit("warning: page_regex matches http links only")),
+        )
+    )
+    return rules.select(
+        "site",
+        problems.alias("problems"),
+        (~F.exists(problems, lambda p: p.startswith("error"))).alias("valid"),
+    )

@@ -207,3 +207,40 @@ def selected_buckets(train_rows: DataFrame, k: int) -> DataFrame:
     n_train = train_rows.count()
     weighted = feat.tf_idf_long(long, F.lit(True), n_train)
     return feat.top_buckets(weighted, k)
+
+
+def write_predictions_csv(spark: SparkSession, tables_dir: str, single_file: bool = True) -> DataFrame:
+    """Write the saved model's test predictions as a headerless four-column CSV and read it back.
+
+    The target is a fresh path; an existing path is refused before any work.
+    ``single_file`` gathers the (small) prediction table into one part file.
+    """
+    run = line_classifier_run(spark, tables_dir)
+    target = runs.new_run(spark, "prediction-csv", _key(spark, tables_dir, LINE_JOB)) + "/predictions"
+    runs.require_free(spark, target)
+    model = PipelineModel.load(run.model_path)
+    table = clf.prediction_table(clf.predict(model, test_lines(spark, tables_dir)), clf.labels_of(model), [])
+    out = table.select("prediction_label", "label", "prob_real", "prob_fake")
+    (out.repartition(1) if single_file else out).write.csv(target)
+    return spark.read.schema(PREDICTION_SCHEMA).csv(target)
+
+
+def score_captured_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract the article text of captured story pages and label each with the saved classifier.
+
+    Columns ``site, url, capture_id, prediction_label, prob_real, prob_fake``.
+    """
+    from newsprism.operators import extract
+    from newsprism.plans.extraction import story_pages
+
+    model = saved_line_model(spark, tables_dir)
+    labels = clf.labels_of(model)
+    pages = story_pages(spark, tables_dir)
+    articles = extract.extract_articles(pages.select("capture_id", "html"))
+    rows = pages.select("site", "url", "capture_id").join(articles, "capture_id").select(
+        "site", "url", "capture_id", F.col("text").alias("contents")
+    )
+    probs = clf.probabilities(labels)
+    return clf.predict(model, rows).select(
+        "site", "url", "capture_id", "prediction_label", probs["real"].alias("prob_real"), probs["fake"].alias("prob_fake")
+    )

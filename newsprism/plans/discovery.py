@@ -306,3 +306,8 @@ def filter_robots(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_url_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """URL list lines as URLs: stripped, blank lines dropped, repeats kept."""
     return ul.urls(tables.url_lists(spark, tables_dir))
+
+
+def validate_site_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site, the problems of its rule and whether a crawl may use it."""
+    return links.validate_rules(tables.site_rules(spark, tables_dir))
