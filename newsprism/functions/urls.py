@@ -9,12 +9,33 @@ nothing after it), as the RFC requires.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SCHEME = r"^([A-Za-z][A-Za-z0-9+.\-]*):"
 
 
+def _by_name(fn):
+    """Also accept a column name, and build the expression for each name once per process.
+
+    The URL expressions are large; building them from Python costs a round
+    trip per node, so a job that names its column reuses the built tree.
+    """
+    cache: dict[str, Column] = {}
+
+    @functools.wraps(fn)
+    def wrapper(arg):
+        if isinstance(arg, str):
+            if arg not in cache:
+                cache[arg] = fn(F.col(arg))
+            return cache[arg]
+        return fn(arg)
+
+    return wrapper
+
+
 def let(value: Column, body) -> Column:
     """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
 
@@ -96,17 +117,20 @@ def resolve_url(base_url: Column, ref: Column) -> Column:
     return let(parse(base_url), lambda base: let(parse(ref), lambda r: unparse(resolve(base, r))))
 
 
+@_by_name
 def host(url: Column) -> Column:
     """Host of an absolute URL as written: no user info, no port, case kept."""
     authority = F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)", 1)
     return F.regexp_replace(F.regexp_replace(authority, r"^.*@", ""), r":[0-9]*\z", "")
 
 
+@_by_name
 def site_of(url: Column) -> Column:
     """Site name of a URL: its host lower-cased, without port and leading ``www.``."""
     return F.regexp_replace(F.lower(host(url)), r"^www\.", "")
 
 
+@_by_name
 def origin(url: Column) -> Column:
     """Scheme and lower-cased host (with port), e.g. ``http://a.example``."""
     scheme = F.lower(F.regexp_extract(url, _SCHEME, 1))
@@ -115,6 +139,7 @@ def origin(url: Column) -> Column:
     return F.concat(scheme, F.lit("://"), hostport)
 
 
+@_by_name
 def path_and_query(url: Column) -> Column:
     """The request target of an absolute URL: path (``/`` when empty) plus ``?query``."""
     p = parse(url)
@@ -140,6 +165,7 @@ def percent_encode(text: Column) -> Column:
     return F.when(text.rlike(r"[^\x00-\x1F\x21-\x7F]"), encoded).otherwise(text)
 
 
+@_by_name
 def canonicalize(url: Column) -> Column:
     """Canonical spelling of an absolute URL, so that links to one page compare equal.
 
@@ -183,6 +209,7 @@ def _canonical(p: Column) -> Column:
     )
 
 
+@_by_name
 def file_stem(url: Column) -> Column:
     """File name stem of a URL: each character outside ``[a-zA-Z0-9_.-]`` becomes one ``_``."""
     return F.regexp_replace(url, r"[^a-zA-Z0-9_.\-]", "_")

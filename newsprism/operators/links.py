@@ -81,7 +81,7 @@ def extract_links(pages: DataFrame) -> DataFrame:
 
 def with_site(links: DataFrame, rules: DataFrame, url_col: str = "page_url") -> DataFrame:
     """Attach each row to the site whose name is the host of ``url_col``; rows of no site drop."""
-    return links.withColumn("site", U.site_of(F.col(url_col))).join(rules, "site", "inner")
+    return links.withColumn("site", U.site_of(url_col)).join(rules, "site", "inner")
 
 
 def story_links(links: DataFrame, rules: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def pagination_links(links: DataFrame, rules: DataFrame) -> DataFrame:
 def onsite_links(links: DataFrame, rules: DataFrame) -> DataFrame:
     """Keep rows whose URL host is an allowed domain of the row's site or a subdomain of one."""
     joined = links.join(rules.select("site", "allowed_domains"), "site", "left")
-    return joined.filter(U.host_allowed(U.host(F.col("url")), F.col("allowed_domains"))).drop("allowed_domains")
+    return joined.filter(U.host_allowed(U.host("url"), F.col("allowed_domains"))).drop("allowed_domains")
 
 
 def raw_matches(pages: DataFrame, rules: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def raw_matches(pages: DataFrame, rules: DataFrame) -> DataFrame:
     holds the matched text, not the surrounding link. Columns
     ``site, capture_id, page_url, pos, url``.
     """
-    joined = pages.withColumn("site", U.site_of(F.col("url"))).join(rules.select("site", "story_regex"), "site")
+    joined = pages.withColumn("site", U.site_of("url")).join(rules.select("site", "story_regex"), "site")
     return joined.select(
         "site",
         "capture_id",
@@ -132,7 +132,7 @@ def unique_links(links: DataFrame) -> DataFrame:
 
     Columns ``capture_id, page_url, pos, url, canonical_url``.
     """
-    canon = links.withColumn("canonical_url", U.canonicalize(F.col("url")))
+    canon = links.withColumn("canonical_url", U.canonicalize("url"))
     first = canon.groupBy("capture_id", "page_url", "canonical_url").agg(
         F.min(F.struct("pos", "url")).alias("f")
     )
@@ -145,10 +145,10 @@ def canonical_story_links(pages: DataFrame, rules: DataFrame) -> DataFrame:
     Links are resolved and filtered by the site's story pattern before the
     explode, so only story links become rows.
     """
-    joined = pages.withColumn("site", U.site_of(F.col("url"))).join(rules.select("site", "story_regex"), "site")
+    joined = pages.withColumn("site", U.site_of("url")).join(rules.select("site", "story_regex"), "site")
     links = F.filter(page_links("url", "html"), lambda u: F.regexp_like(u, F.col("story_regex")))
     return joined.select("site", "capture_id", F.posexplode(links).alias("pos", "link")).select(
-        "site", "capture_id", F.col("pos").cast("int").alias("pos"), U.canonicalize(F.col("link")).alias("url")
+        "site", "capture_id", F.col("pos").cast("int").alias("pos"), U.canonicalize("link").alias("url")
     )
 
 

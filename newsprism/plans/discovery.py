@@ -14,13 +14,12 @@ from newsprism.functions import urls as U
 from newsprism.operators import crawl as cr
 from newsprism.operators import fetchlog, links, robots, seeds
 from newsprism.plans import runs
-from newsprism.session import spread
 from newsprism.sources import tables
 from newsprism.sources import url_lists as ul
 
 
 def _captures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(tables.captures(spark, tables_dir))
+    return tables.captures(spark, tables_dir)
 
 
 def _html_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,7 +34,7 @@ def extract_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 def canonicalize_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct URL of the URL lists with its canonical spelling."""
     urls = ul.distinct_urls(tables.url_lists(spark, tables_dir))
-    return urls.select("url", U.canonicalize(F.col("url")).alias("canonical_url"))
+    return urls.select("url", U.canonicalize("url").alias("canonical_url"))
 
 
 def unique_links_per_page(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,7 +75,7 @@ def exclude_denied_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_file_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text and HTML file names the extractor stores each listed URL's article under."""
     urls = ul.distinct_urls(tables.url_lists(spark, tables_dir))
-    stem = U.file_stem(F.col("url"))
+    stem = U.file_stem("url")
     return urls.select(
         "url",
         stem.alias("file_stem"),
@@ -111,7 +110,7 @@ def lookup_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     successful capture per canonical URL takes part in the join.
     """
     requests = ul.distinct_urls(tables.url_lists(spark, tables_dir)).withColumn(
-        "canonical_url", U.canonicalize(F.col("url"))
+        "canonical_url", U.canonicalize("url")
     )
     pages = fetchlog.latest_capture_per_canonical_url(_captures(spark, tables_dir)).select(
         "canonical_url", "capture_id", "html"
@@ -217,7 +216,7 @@ def unreachable_listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     rules = tables.site_rules(spark, tables_dir)
     reached, pages = crawl_sites(spark, tables_dir)
-    listing = pages.withColumn("site", U.site_of(F.col("url"))).join(
+    listing = pages.withColumn("site", U.site_of("url")).join(
         rules.select("site", "page_regex").filter(F.col("page_regex").isNotNull()), "site"
     ).filter(F.expr("url rlike page_regex"))
     return listing.select("site", F.col("canonical_url").alias("url"), "capture_id").join(
@@ -231,7 +230,7 @@ def unseen_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = cr.latest_pages(_captures(spark, tables_dir))
     edges = cr.pagination_graph(pages, rules)
     start = seeds.all_seeds(tables.start_templates(spark, tables_dir)).select(
-        "site", U.canonicalize(F.col("url")).alias("url")
+        "site", U.canonicalize("url").alias("url")
     )
     found = start.join(edges, (start.site == edges.site) & (start.url == edges.src)).select(
         start.site, edges.dst.alias("url")
@@ -246,7 +245,7 @@ def dead_story_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     story = links.canonical_story_links(fetchlog.html_pages(captures), rules)
     per_url = story.groupBy("site", "url").agg(F.countDistinct("capture_id").alias("n_pages"))
     fetches = captures.select(
-        U.canonicalize(F.col("url")).alias("url"), "status", "fetched_at", "capture_id", fetchlog.is_ok().alias("ok")
+        U.canonicalize("url").alias("url"), "status", "fetched_at", "capture_id", fetchlog.is_ok().alias("ok")
     )
     state = fetches.groupBy("url").agg(
         F.max("ok").alias("ok"),
@@ -261,7 +260,7 @@ def site_story_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     captures = _captures(spark, tables_dir)
     rules = tables.site_rules(spark, tables_dir)
     story = links.canonical_story_links(fetchlog.ok_pages(captures), rules)
-    captured = captures.filter(fetchlog.is_ok()).select(U.canonicalize(F.col("url")).alias("url")).distinct()
+    captured = captures.filter(fetchlog.is_ok()).select(U.canonicalize("url").alias("url")).distinct()
     per_url = story.groupBy("site", "url").agg(F.count(F.lit(1)).alias("n"))
     flagged = per_url.join(captured.withColumn("captured", F.lit(1)), "url", "left")
     per_site = flagged.groupBy("site").agg(

@@ -9,17 +9,16 @@ from newsprism.functions import urls as U
 from newsprism.operators import extract, fetchlog
 from newsprism.plans import runs
 from newsprism.plans.discovery import lookup_pages
-from newsprism.session import spread
 from newsprism.sources import tables
 
 
 def story_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest successful HTML capture of each URL that matches its site's story pattern."""
-    captures = spread(tables.captures(spark, tables_dir))
+    captures = tables.captures(spark, tables_dir)
     html = captures.filter(fetchlog.is_ok() & F.col("content_type").startswith("text/html"))
     latest = fetchlog.latest_capture_per_url(html).select("url", "capture_id", "fetched_at", "html")
     rules = tables.site_rules(spark, tables_dir).select("site", "story_regex")
-    with_site = latest.withColumn("site", U.site_of(F.col("url"))).join(rules, "site")
+    with_site = latest.withColumn("site", U.site_of("url")).join(rules, "site")
     return with_site.filter(F.expr("url rlike story_regex")).drop("story_regex")
 
 
@@ -67,7 +66,7 @@ def articles_for_url_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = looked_up.filter("found")
     articles = extract.extract_articles(found.select("capture_id", "html").distinct())
     return looked_up.select("url", "capture_id", "found").join(articles, "capture_id", "left").select(
-        "url", U.file_stem(F.col("url")).alias("file_stem"), "found", "capture_id", "text", "article_html"
+        "url", U.file_stem("url").alias("file_stem"), "found", "capture_id", "text", "article_html"
     )
 
 

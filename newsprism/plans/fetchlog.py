@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsprism.operators import fetchlog
 from newsprism.plans import runs
-from newsprism.session import spread
 from newsprism.sources import tables
 
 
 def _captures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(tables.captures(spark, tables_dir))
+    return tables.captures(spark, tables_dir)
 
 
 def dedup_captures(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -135,7 +135,7 @@ def fetch_status_by_hour(spark: SparkSession, landing_dir: str, table_dir: str,
     into the versioned table.
     """
     rows = without_replays(read_captures(spark, landing_dir)).select(
-        U.site_of(F.col("url")).alias("site"),
+        U.site_of("url").alias("site"),
         F.date_trunc("hour", "fetched_at").alias("hour_start"),
         "status",
         F.coalesce(F.octet_length("html"), F.lit(0)).cast("bigint").alias("n_bytes"),
@@ -196,7 +196,7 @@ ARTICLE_SCHEMA = "url string, capture_id bigint, fetched_at timestamp, text stri
 
 def _story_pages(batch: DataFrame, rules: DataFrame) -> DataFrame:
     pages = batch.filter(fetchlog.is_ok() & F.col("content_type").startswith("text/html"))
-    with_site = pages.withColumn("site", U.site_of(F.col("url"))).join(rules.select("site", "story_regex"), "site")
+    with_site = pages.withColumn("site", U.site_of("url")).join(rules.select("site", "story_regex"), "site")
     return with_site.filter(F.expr("url rlike story_regex")).select("url", "capture_id", "fetched_at", "html")
 
 
