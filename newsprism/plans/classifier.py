@@ -235,11 +235,8 @@ def score_captured_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     model = saved_line_model(spark, tables_dir)
     labels = clf.labels_of(model)
-    pages = story_pages(spark, tables_dir)
-    articles = extract.extract_articles(pages.select("capture_id", "html"))
-    rows = pages.select("site", "url", "capture_id").join(articles, "capture_id").select(
-        "site", "url", "capture_id", F.col("text").alias("contents")
-    )
+    articles = extract.extract_articles(story_pages(spark, tables_dir), carry=("site", "url"))
+    rows = articles.select("site", "url", "capture_id", F.col("text").alias("contents"))
     probs = clf.probabilities(labels)
     return clf.predict(model, rows).select(
         "site", "url", "capture_id", "prediction_label", probs["real"].alias("prob_real"), probs["fake"].alias("prob_fake")

@@ -25,19 +25,15 @@ def story_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_article_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main article text of each captured story page, one kept block per line."""
     pages = story_pages(spark, tables_dir)
-    articles = extract.extract_articles(pages.select("capture_id", "html"))
-    return pages.select("site", "url", "capture_id").join(articles, "capture_id").select(
-        "site", "url", "capture_id", "text"
-    )
+    articles = extract.extract_articles(pages, carry=("site", "url"))
+    return articles.select("site", "url", "capture_id", "text")
 
 
 def extract_article_html(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The kept article blocks of each captured story page as clean markup."""
     pages = story_pages(spark, tables_dir)
-    articles = extract.extract_articles(pages.select("capture_id", "html"))
-    return pages.select("site", "url", "capture_id").join(articles, "capture_id").select(
-        "site", "url", "capture_id", "article_html"
-    )
+    articles = extract.extract_articles(pages, carry=("site", "url"))
+    return articles.select("site", "url", "capture_id", "article_html")
 
 
 def article_text_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,9 +42,7 @@ def article_text_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     Columns ``site, n_pages, n_empty (pages with nothing kept), p_words,
     kept_p_words, coverage, min_page_coverage``.
     """
-    pages = story_pages(spark, tables_dir)
-    per_page = extract.paragraph_coverage(pages.select("capture_id", "html"))
-    joined = pages.select("site", "capture_id").join(per_page, "capture_id", "left")
+    joined = extract.paragraph_coverage(story_pages(spark, tables_dir), carry=("site",))
     page_cov = F.when(F.col("p_words") > 0, F.col("kept_p_words") / F.col("p_words"))
     return joined.groupBy("site").agg(
         F.count(F.lit(1)).alias("n_pages"),
@@ -63,11 +57,9 @@ def article_text_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def articles_for_url_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Article rows for every listed URL: ``url, file_stem, found, capture_id, text, article_html``."""
     looked_up = lookup_pages(spark, tables_dir)
-    found = looked_up.filter("found")
-    articles = extract.extract_articles(found.select("capture_id", "html").distinct())
-    return looked_up.select("url", "capture_id", "found").join(articles, "capture_id", "left").select(
-        "url", U.file_stem("url").alias("file_stem"), "found", "capture_id", "text", "article_html"
-    )
+    # Keyed by URL: several listed URLs can share one captured page.
+    articles = extract.extract_articles(looked_up, carry=("found", "capture_id"), key="url")
+    return articles.select("url", U.file_stem("url").alias("file_stem"), "found", "capture_id", "text", "article_html")
 
 
 def extract_articles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -209,8 +209,7 @@ def extract_articles(
 
     def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
         pages = _story_pages(batch, rules)
-        articles = extract.extract_articles(pages.select("capture_id", "html"))
-        fresh = pages.select("url", "capture_id", "fetched_at").join(articles, "capture_id")
+        fresh = extract.extract_articles(pages, carry=("url", "fetched_at"))
         return newest(current, fresh)
 
     _run(stream.writeStream.foreachBatch(merge_into(table_dir, ARTICLE_SCHEMA, merge)), checkpoint_dir)
@@ -238,11 +237,8 @@ def score_articles(
     newest = _newest_by(["url"], ["capture_id"], ["capture_id", "prediction_label", "prob_real", "prob_fake"])
 
     def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-        pages = _story_pages(batch, rules)
-        articles = extract.extract_articles(pages.select("capture_id", "html"))
-        rows = pages.select("url", "capture_id").join(articles, "capture_id").select(
-            "url", "capture_id", F.col("text").alias("contents")
-        )
+        articles = extract.extract_articles(_story_pages(batch, rules), carry=("url",))
+        rows = articles.select("url", "capture_id", F.col("text").alias("contents"))
         scored = clf.predict(model, rows)
         probs = clf.probabilities(labels)
         fresh = scored.select(
