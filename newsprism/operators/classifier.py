@@ -36,9 +36,18 @@ def label_index_table(examples: DataFrame) -> DataFrame:
 
 
 def forest(num_trees: int = 100, max_depth: int = 10, seed: int = 42, features_col: str = "features") -> RandomForestClassifier:
-    """Random forest with the reference settings; the rest are MLlib defaults (gini, 32 bins, bootstrap)."""
+    """Random forest: 100 trees of depth 10 by default; gini, 32 bins, bootstrap and automatic subsets.
+
+    ``maxMemoryInMB`` only sets how many nodes share one pass over the data
+    (the fitted trees are the same), so a larger budget means fewer passes.
+    """
     return RandomForestClassifier(
-        labelCol="label_index", featuresCol=features_col, numTrees=num_trees, maxDepth=max_depth, seed=seed
+        labelCol="label_index",
+        featuresCol=features_col,
+        numTrees=num_trees,
+        maxDepth=max_depth,
+        seed=seed,
+        maxMemoryInMB=1024,
     )
 
 
