@@ -164,31 +164,39 @@ def late_captures(captures: DataFrame, threshold_s: int = 3600) -> DataFrame:
 def changed_refetches(captures: DataFrame) -> DataFrame:
     """Consecutive successful fetches of one exact URL whose HTML differs.
 
-    Pages are compared by SHA-256 digest and byte length, so the window that
-    orders each URL's fetches shuffles 40 bytes per fetch instead of the page.
+    Pages are compared by SHA-256 digest and byte length, so only about 60
+    bytes per fetch are shuffled, never the page. A URL can be fetched very
+    often, so its fetches are not ordered in one task: each (URL, hour of
+    fetch) orders its own fetches, and the first fetch of an hour takes as its
+    predecessor the last fetch of the URL's previous fetched hour, found in a
+    summary table of one row per URL and hour.
     """
-    rows = ok_pages(captures).select(
-        "url",
-        "capture_id",
-        "fetched_at",
-        F.sha2(F.col("html"), 256).alias("digest"),
-        F.octet_length("html").cast("bigint").alias("n_bytes"),
-    )
-    w = Window.partitionBy("url").orderBy("fetched_at", "capture_id")
-    prev = rows.select(
-        "*",
-        F.lag("capture_id").over(w).alias("prev_capture_id"),
-        F.lag("fetched_at").over(w).alias("prev_fetched_at"),
-        F.lag("digest").over(w).alias("prev_digest"),
-        F.lag("n_bytes").over(w).alias("prev_bytes"),
-    )
-    return prev.filter(F.col("prev_capture_id").isNotNull() & (F.col("digest") != F.col("prev_digest"))).select(
+    rows = dedup(
+        captures.filter(is_ok()).select(
+            "url",
+            "capture_id",
+            "fetched_at",
+            F.sha2(F.col("html"), 256).alias("digest"),
+            F.octet_length("html").cast("bigint").alias("n_bytes"),
+        )
+    ).withColumn("hour", F.date_trunc("hour", "fetched_at"))
+    fetch = F.struct("capture_id", "fetched_at", "digest", "n_bytes")
+    in_hour = Window.partitionBy("url", "hour").orderBy("fetched_at", "capture_id")
+    with_prev = rows.select("url", "hour", fetch.alias("cur"), F.lag(fetch).over(in_hour).alias("prev"))
+    hours = rows.groupBy("url", "hour").agg(F.max_by(fetch, F.struct("fetched_at", "capture_id")).alias("last"))
+    hour_order = Window.partitionBy("url").orderBy("hour")
+    carried = hours.select("url", "hour", F.lag("last").over(hour_order).alias("before"))
+    pairs = with_prev.join(carried, ["url", "hour"], "left").select(
+        "url", "cur", F.coalesce(F.col("prev"), F.col("before")).alias("prev")
+    )
+    changed = pairs.filter(F.col("prev").isNotNull() & (F.col("cur.digest") != F.col("prev.digest")))
+    return changed.select(
         "url",
-        "prev_capture_id",
-        "capture_id",
-        "prev_fetched_at",
-        "fetched_at",
-        (F.col("n_bytes") - F.col("prev_bytes")).alias("len_change"),
+        F.col("prev.capture_id").alias("prev_capture_id"),
+        F.col("cur.capture_id").alias("capture_id"),
+        F.col("prev.fetched_at").alias("prev_fetched_at"),
+        F.col("cur.fetched_at").alias("fetched_at"),
+        (F.col("cur.n_bytes") - F.col("prev.n_bytes")).alias("len_change"),
     )
 
 

@@ -14,6 +14,7 @@ from newsprism.functions import urls as U
 from newsprism.operators import crawl as cr
 from newsprism.operators import fetchlog, links, robots, seeds
 from newsprism.plans import runs
+from newsprism.session import spread
 from newsprism.sources import tables
 from newsprism.sources import url_lists as ul
 
@@ -23,12 +24,23 @@ def _captures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _html_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fetchlog.html_pages(_captures(spark, tables_dir))
+    """Successful HTML captures, repeats included: callers drop repeats from their (smaller) output."""
+    captures = _captures(spark, tables_dir)
+    return spread(captures.filter(fetchlog.is_ok() & F.col("content_type").startswith("text/html")))
+
+
+def _ok_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successful captures, repeats included (see :func:`_html_pages`)."""
+    return spread(_captures(spark, tables_dir).filter(fetchlog.is_ok()))
 
 
 def extract_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every followable link on each successfully captured HTML page, in page order."""
-    return links.extract_links(_html_pages(spark, tables_dir))
+    """Every followable link on each successfully captured HTML page, in page order.
+
+    A repeated capture gives identical links, so repeats are dropped from the
+    link rows rather than from the pages: the shuffle moves links, not HTML.
+    """
+    return links.extract_links(_html_pages(spark, tables_dir)).dropDuplicates(["capture_id", "pos"])
 
 
 def canonicalize_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,15 +72,14 @@ def filter_offsite_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_raw_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every story-pattern match in the raw body of each site's pages."""
-    pages = fetchlog.ok_pages(_captures(spark, tables_dir))
-    return links.raw_matches(pages, tables.site_rules(spark, tables_dir)).select("capture_id", "pos", "url")
+    matches = links.raw_matches(_ok_pages(spark, tables_dir), tables.site_rules(spark, tables_dir))
+    return matches.select("capture_id", "pos", "url").dropDuplicates(["capture_id", "pos"])
 
 
 def exclude_denied_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw story matches without those containing the site's deny pattern."""
     rules = tables.site_rules(spark, tables_dir)
-    pages = fetchlog.ok_pages(_captures(spark, tables_dir))
-    matches = links.raw_matches(pages, rules)
+    matches = links.raw_matches(_ok_pages(spark, tables_dir), rules).dropDuplicates(["capture_id", "pos"])
     return links.exclude_denied(matches, rules).select("site", "capture_id", "pos", "url")
 
 
@@ -242,7 +253,8 @@ def dead_story_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Story links pointing to pages never successfully captured, with their last fetch status."""
     captures = _captures(spark, tables_dir)
     rules = tables.site_rules(spark, tables_dir)
-    story = links.canonical_story_links(fetchlog.html_pages(captures), rules)
+    # Repeated captures cannot change a distinct count of pages, so they are not removed.
+    story = links.canonical_story_links(_html_pages(spark, tables_dir), rules)
     per_url = story.groupBy("site", "url").agg(F.countDistinct("capture_id").alias("n_pages"))
     fetches = captures.select(
         U.canonicalize("url").alias("url"), "status", "fetched_at", "capture_id", fetchlog.is_ok().alias("ok")
@@ -259,7 +271,7 @@ def site_story_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per site: story links found, distinct ones, and how many of those were captured."""
     captures = _captures(spark, tables_dir)
     rules = tables.site_rules(spark, tables_dir)
-    story = links.canonical_story_links(fetchlog.ok_pages(captures), rules)
+    story = links.canonical_story_links(_ok_pages(spark, tables_dir), rules).dropDuplicates(["capture_id", "pos"])
     captured = captures.filter(fetchlog.is_ok()).select(U.canonicalize("url").alias("url")).distinct()
     per_url = story.groupBy("site", "url").agg(F.count(F.lit(1)).alias("n"))
     flagged = per_url.join(captured.withColumn("captured", F.lit(1)), "url", "left")
@@ -283,7 +295,7 @@ def site_story_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_story_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct story URLs linked per site, with a HyperLogLog++ sketch (1% error)."""
     rules = tables.site_rules(spark, tables_dir)
-    story = links.canonical_story_links(fetchlog.ok_pages(_captures(spark, tables_dir)), rules)
+    story = links.canonical_story_links(_ok_pages(spark, tables_dir), rules)
     est = story.groupBy("site").agg(F.approx_count_distinct("url", 0.01).alias("est_distinct"))
     return rules.select("site").join(est, "site", "left").select(
         "site", F.coalesce(F.col("est_distinct"), F.lit(0)).cast("bigint").alias("est_distinct")
