@@ -152,6 +152,21 @@ def prediction_table(scored: DataFrame, labels: list[str], keys: list[str]) -> D
     )
 
 
+def write_predictions(table: DataFrame, path: str, single_file: bool = False) -> None:
+    """Write ``prediction_label, label, prob_real, prob_fake`` as headerless CSV; an existing path fails.
+
+    ``single_file`` gathers the rows into one part file, which moves the whole
+    table through one task, so it is for small prediction sets only.
+    """
+    out = table.select("prediction_label", "label", "prob_real", "prob_fake")
+    (out.repartition(1) if single_file else out).write.mode("errorifexists").csv(path)
+
+
+def save_model(model: PipelineModel, path: str) -> None:
+    """Save the whole fitted pipeline, label dictionary included; an existing path fails."""
+    model.save(path)
+
+
 def decode(predictions: DataFrame, labels: list[str]) -> DataFrame:
     """Add ``prediction_label``: the dictionary entry at index ``prediction``."""
     return IndexToString(inputCol="prediction", outputCol="prediction_label", labels=labels).transform(predictions)

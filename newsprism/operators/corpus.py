@@ -37,8 +37,18 @@ def is_test(key: Column, seed: int = 42, train_percent: int = 80) -> Column:
     return split_bucket(key, seed) >= train_percent
 
 
-def train_test_split(df: DataFrame, key: Column, seed: int = 42, train_percent: int = 80) -> tuple[DataFrame, DataFrame]:
-    """Disjoint train and test sides, about ``train_percent`` / rest, repeatable per key."""
+def train_test_split(
+    df: DataFrame, key: Column | None = None, seed: int = 42, train_percent: int = 80
+) -> tuple[DataFrame, DataFrame]:
+    """Disjoint train and test sides, about ``train_percent`` / rest.
+
+    With a ``key`` the side is a function of the key and the seed, so it does
+    not depend on partitioning and equal keys share a side. Without one it is
+    ``randomSplit``, which is seeded but changes with the partitioning.
+    """
+    if key is None:
+        train, test = df.randomSplit([train_percent / 100, 1 - train_percent / 100], seed)
+        return train, test
     flag = is_test(key, seed, train_percent)
     return df.filter(~flag), df.filter(flag)
 

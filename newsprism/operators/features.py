@@ -25,8 +25,9 @@ def stop_words_remover(input_col: str = "words", output_col: str = "notstopwords
     return StopWordsRemover(inputCol=input_col, outputCol=output_col, caseSensitive=False)
 
 
-def bigram(input_col: str = "notstopwords", output_col: str = "ngrams") -> NGram:
-    return NGram(n=2, inputCol=input_col, outputCol=output_col)
+def bigram(input_col: str = "notstopwords", output_col: str = "ngrams", n: int = 2) -> NGram:
+    """Space-joined runs of ``n`` adjacent words; fewer than ``n`` words give ``[]``."""
+    return NGram(n=n, inputCol=input_col, outputCol=output_col)
 
 
 def hashing_tf(num_features: int = NUM_FEATURES, input_col: str = "ngrams", output_col: str = "features") -> HashingTF:
@@ -49,9 +50,9 @@ def remove_stop_words(df: DataFrame) -> DataFrame:
     return stop_words_remover().transform(df)
 
 
-def bigrams(df: DataFrame) -> DataFrame:
-    """Add ``ngrams``: space-joined pairs of adjacent words left after stop-word removal."""
-    return bigram().transform(df)
+def bigrams(df: DataFrame, n: int = 2) -> DataFrame:
+    """Add ``ngrams``: space-joined runs of adjacent words left after stop-word removal."""
+    return bigram(n=n).transform(df)
 
 
 def text_features(df: DataFrame, col: str = "contents", num_features: int = NUM_FEATURES) -> DataFrame:

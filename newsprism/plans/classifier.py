@@ -78,11 +78,10 @@ def fit_and_publish(
     labels = clf.labels_of(model)
     scored = clf.predict(model, examples.filter(flag))
     table = clf.prediction_table(scored, labels, keys).persist()
-    out = table.select("prediction_label", "label", "prob_real", "prob_fake")
-    (out.repartition(1) if single_file else out).write.csv(run.predictions_path)
+    clf.write_predictions(table, run.predictions_path, single_file)
     metrics = clf.evaluate(table).first()
     print("test error: %g" % metrics["test_error"])
-    model.save(run.model_path)
+    clf.save_model(model, run.model_path)
     runs.mark_done(spark, run.run_dir)
     return run, table
 
@@ -220,8 +219,7 @@ def write_predictions_csv(spark: SparkSession, tables_dir: str, single_file: boo
     runs.require_free(spark, target)
     model = PipelineModel.load(run.model_path)
     table = clf.prediction_table(clf.predict(model, test_lines(spark, tables_dir)), clf.labels_of(model), [])
-    out = table.select("prediction_label", "label", "prob_real", "prob_fake")
-    (out.repartition(1) if single_file else out).write.csv(target)
+    clf.write_predictions(table, target, single_file)
     return spark.read.schema(PREDICTION_SCHEMA).csv(target)
 
 
