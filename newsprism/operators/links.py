@@ -184,3 +184,11 @@ def validate_rules(rules: DataFrame) -> DataFrame:
         problems.alias("problems"),
         (~F.exists(problems, lambda p: p.startswith("error"))).alias("valid"),
     )
+
+
+def require_valid_rules(rules: DataFrame) -> None:
+    """Fail before a crawl when a site's rule has an error (see :func:`validate_rules`)."""
+    bad = validate_rules(rules).filter(~F.col("valid")).select("site", "problems").limit(20).collect()
+    if bad:
+        detail = "; ".join(f"{r['site']}: {', '.join(p for p in r['problems'] if p.startswith('error'))}" for r in bad)
+        raise ValueError(f"invalid site rules: {detail}")

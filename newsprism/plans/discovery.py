@@ -146,6 +146,7 @@ def pagination_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 def crawl_sites(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Crawl every site from its seeds; returns the reached pages and the page contents."""
     rules = tables.site_rules(spark, tables_dir)
+    links.require_valid_rules(rules)
     captures = _captures(spark, tables_dir)
     pages = cr.latest_pages(captures)
     edges = cr.pagination_graph(pages, rules)
