@@ -78,11 +78,19 @@ def quarantine(captures: DataFrame) -> DataFrame:
     Reasons, in order: ``no_response`` (no status), ``status`` (not 200),
     ``no_body`` (html null or blank), ``bad_url`` (not http or https).
     """
-    rows = dedup(captures.select("capture_id", "url", "status", "html"))
+    # The body test runs before the shuffle, so only a flag travels, not the page.
+    rows = dedup(
+        captures.select(
+            "capture_id",
+            "url",
+            "status",
+            (F.col("html").isNull() | ~F.col("html").rlike(r"\S")).alias("no_body"),
+        )
+    )
     reason = (
         F.when(F.col("status").isNull(), "no_response")
         .when(F.col("status") != 200, "status")
-        .when(F.col("html").isNull() | (F.regexp_replace("html", r"\s+", "") == ""), "no_body")
+        .when(F.col("no_body"), "no_body")
         .when(~F.lower(F.col("url")).rlike("^https?://"), "bad_url")
     )
     return rows.select(
@@ -226,9 +234,11 @@ def page_size_quantiles(captures: DataFrame, accuracy: int = 10_000) -> DataFram
     ``percentile_approx`` keeps a mergeable summary of about ``accuracy`` entries
     per site and per partition, so its rank error is at most ``n / accuracy``.
     """
-    sizes = ok_pages(captures.select("capture_id", "url", "status", "html")).select(
-        site_of(F.col("url")).alias("site"), F.octet_length("html").cast("bigint").alias("size")
-    )
+    sizes = dedup(
+        captures.filter(is_ok()).select(
+            "capture_id", site_of("url").alias("site"), F.octet_length("html").cast("bigint").alias("size")
+        )
+    ).select("site", "size")
     agg = sizes.groupBy("site").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("size", [0.5, 0.9, 0.99], accuracy).alias("q"),
