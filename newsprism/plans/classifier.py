@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from newsprism.operators import classifier as clf
 from newsprism.operators import corpus as cp
 from newsprism.operators import features as feat
-from newsprism.plans import runs
+from newsprism import runs
 from newsprism.session import spread
 from newsprism.sources import corpus as src
 from newsprism.sources import tables

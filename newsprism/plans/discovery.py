@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from newsprism.functions import urls as U
 from newsprism.operators import crawl as cr
 from newsprism.operators import fetchlog, links, robots, seeds
-from newsprism.plans import runs
+from newsprism import runs
 from newsprism.session import spread
 from newsprism.sources import tables
 from newsprism.sources import url_lists as ul

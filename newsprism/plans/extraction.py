@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from newsprism.functions import urls as U
 from newsprism.operators import extract, fetchlog
-from newsprism.plans import runs
+from newsprism import runs
 from newsprism.plans.discovery import lookup_pages
 from newsprism.sources import tables
 

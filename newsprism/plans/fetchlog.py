@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from newsprism.operators import fetchlog
-from newsprism.plans import runs
+from newsprism import runs
 from newsprism.sources import tables
 
 

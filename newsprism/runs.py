@@ -63,3 +63,34 @@ def latest_run(spark: SparkSession, job: str, key: str) -> str | None:
         if path_exists(spark, f"{run}/{DONE}"):
             return run
     return None
+
+
+# Attempt folders: a step that may be retried writes each attempt to its own new
+# folder and never overwrites; Spark's _SUCCESS marks the attempt that finished.
+
+
+def write_attempt(df, base: str) -> str:
+    """Write ``df`` as Parquet to a new attempt folder under ``base``; returns its path."""
+    path = f"{base}/attempt-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(path)
+    return path
+
+
+def complete_attempt(spark: SparkSession, base: str) -> str | None:
+    """The first finished attempt folder under ``base``, or None."""
+    root, fs = _fs(spark, base)
+    if not fs.exists(root):
+        return None
+    attempts = sorted(str(s.getPath().toString()) for s in fs.listStatus(root) if s.isDirectory())
+    for attempt in attempts:
+        if path_exists(spark, f"{attempt}/_SUCCESS"):
+            return attempt
+    return None
+
+
+def children(spark: SparkSession, base: str) -> list[str]:
+    """Sub-folders of ``base`` in name order (empty when ``base`` does not exist)."""
+    root, fs = _fs(spark, base)
+    if not fs.exists(root):
+        return []
+    return sorted(str(s.getPath().toString()) for s in fs.listStatus(root) if s.isDirectory())

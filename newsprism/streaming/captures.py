@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from newsprism.functions import urls as U
 from newsprism.operators import extract, fetchlog, links
+from newsprism import runs
 from newsprism.session import path_exists
 from newsprism.sources.tables import SCHEMAS
 
@@ -59,16 +60,11 @@ def _version(table_dir: str, batch_id: int) -> str:
 
 
 def latest_version(spark: SparkSession, table_dir: str) -> str | None:
-    """Newest complete version folder of a versioned table, or None."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    versions = sorted(str(s.getPath().toString()) for s in fs.listStatus(root) if s.isDirectory())
-    for v in reversed(versions):
-        if path_exists(spark, f"{v}/_SUCCESS"):
-            return v
+    """Finished attempt folder of the newest version of a versioned table, or None."""
+    for version in reversed(runs.children(spark, table_dir)):
+        attempt = runs.complete_attempt(spark, version)
+        if attempt is not None:
+            return attempt
     return None
 
 
@@ -81,15 +77,19 @@ def read_table(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
 
 
 def merge_into(table_dir: str, schema: str, merge: Callable[[DataFrame, DataFrame], DataFrame]):
-    """A ``foreachBatch`` function that writes ``merge(current, batch)`` as the next version."""
+    """A ``foreachBatch`` function that writes ``merge(current, batch)`` as the batch's version.
+
+    A replayed batch whose version already finished does nothing; a batch
+    that failed midway writes a new attempt next to the unfinished one.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         target = _version(table_dir, batch_id)
-        if path_exists(spark, f"{target}/_SUCCESS"):
+        if runs.complete_attempt(spark, target) is not None:
             return
         current = read_table(spark, table_dir, schema)
-        merge(current, batch).write.mode("overwrite").parquet(target)
+        runs.write_attempt(merge(current, batch), target)
 
     return apply
 
@@ -171,7 +171,7 @@ def story_links(
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark_b = batch.sparkSession
         marker = f"{links_dir}/batch={batch_id:012d}"
-        if path_exists(spark_b, f"{marker}/_SUCCESS"):
+        if runs.complete_attempt(spark_b, marker) is not None:
             return
         found = links.canonical_story_links(batch, rules).select("site", "url", "capture_id").distinct().persist()
         known = spark_b.read.text(lists_dir) if path_exists(spark_b, lists_dir) else None
@@ -179,13 +179,14 @@ def story_links(
         if known is not None:
             new_urls = new_urls.join(known.select("site", F.col("value").alias("url")), ["site", "url"], "left_anti")
         new_urls.write.mode("append").partitionBy("site").text(lists_dir)
-        found.write.mode("overwrite").parquet(marker)
+        runs.write_attempt(found, marker)
         found.unpersist()
 
     _run(pages.writeStream.foreachBatch(apply), checkpoint_dir)
-    if not path_exists(spark, links_dir):
+    batches = [a for a in (runs.complete_attempt(spark, b) for b in runs.children(spark, links_dir)) if a]
+    if not batches:
         return spark.createDataFrame([], "site string, url string, first_capture_id bigint, n_pages bigint")
-    found = spark.read.parquet(links_dir).select("site", "url", "capture_id")
+    found = spark.read.parquet(*batches).select("site", "url", "capture_id")
     return found.groupBy("site", "url").agg(
         F.min("capture_id").alias("first_capture_id"), F.countDistinct("capture_id").alias("n_pages")
     )

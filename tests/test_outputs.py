@@ -6,9 +6,10 @@ import uuid
 
 import pytest
 
+from newsprism import runs
 from newsprism.operators import classifier as clf
 from newsprism.operators import links
-from newsprism.plans import discovery, runs
+from newsprism.plans import discovery
 
 RULES = "site string, story_regex string, page_regex string, deny_regex string, allowed_domains array<string>, corpus string"
 
