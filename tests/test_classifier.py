@@ -54,3 +54,37 @@ def test_pipeline_learns_saves_reloads_and_scores_unlabeled_rows(spark, tmp_path
     unlabeled = spark.createDataFrame([("x", None), ("y", "council budget report")], "path string, contents string")
     scored = clf.predict(loaded, unlabeled).select("path", "prediction_label").collect()
     assert {r["path"] for r in scored} == {"x", "y"}
+
+
+def test_model_builder_jobs_on_the_smallest_tables(spark, sf_small):
+    from newsprism.plans import classifier as jobs
+
+    table = jobs.train_article_classifier(spark, sf_small)
+    rows = table.collect()
+    assert rows
+    for r in rows:
+        assert abs(r["prob_real"] + r["prob_fake"] - 1) < 1e-9
+        assert r["prediction_label"] == ("real" if r["prob_real"] > r["prob_fake"] else "fake") or r["prob_real"] == r["prob_fake"]
+    written = jobs.evaluate_classifier(spark, sf_small).first()
+    assert written["n"] == len(rows)
+    assert abs(written["accuracy"] + written["test_error"] - 1) < 1e-12
+
+    predicted = jobs.predict(spark, sf_small).collect()
+    labels = {0.0: None, 1.0: None}
+    for r in predicted:
+        assert abs(r["p0"] + r["p1"] - 1) < 1e-9
+        assert r["prediction"] == (0.0 if r["p0"] >= r["p1"] else 1.0)
+        labels[r["prediction"]] = labels[r["prediction"]] or r["prediction_label"]
+        assert labels[r["prediction"]] == r["prediction_label"]
+
+    same = jobs.save_and_reload_model(spark, sf_small)
+    assert same.count() == len(rows) and same.filter(~F.col("same")).count() == 0
+
+    scored = jobs.score_corpus_with_saved_model(spark, sf_small)
+    from newsprism.plans import corpus
+
+    lines = corpus.read_corpus_lines(spark, sf_small).select("path", "line_no", "contents")
+    by_text = scored.join(lines, ["path", "line_no"]).groupBy("contents").agg(
+        F.countDistinct("prob_real").alias("n_scores")
+    )
+    assert by_text.filter(F.col("n_scores") > 1).count() == 0

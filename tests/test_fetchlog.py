@@ -99,3 +99,27 @@ def test_streaming_hourly_counts_equal_the_batch_aggregate(spark):
     assert sorted(map(tuple, hourly.select(cols).collect()), key=repr) == sorted(
         map(tuple, batch.select(cols).collect()), key=repr
     )
+
+
+def test_approximate_reports_stay_within_their_bounds(spark, sf_medium):
+    from newsprism.plans import corpus, discovery
+    from newsprism.plans import fetchlog as jobs
+
+    exact = {r["site"]: r["n_distinct"] for r in discovery.site_story_counts(spark, sf_medium).collect()}
+    approx = {r["site"]: r["est_distinct"] for r in discovery.approx_distinct_story_urls(spark, sf_medium).collect()}
+    assert set(exact) == set(approx)
+    for site, n in exact.items():
+        assert (approx[site] == 0) if n == 0 else abs(approx[site] - n) <= 0.05 * n
+
+    top = corpus.approx_top_bigrams_per_label(spark, sf_medium).collect()
+    counts = corpus.bigram_document_frequency(spark, sf_medium)
+    true = {(r["label"], r["bigram"]): r["n_occurrences"] for r in counts.collect()}
+    totals = {}
+    for (label, _), n in true.items():
+        totals[label] = totals.get(label, 0) + n
+    for r in top:
+        t = true.get((r["label"], r["bigram"]), 1)
+        assert abs(r["est_count"] - t) <= max(1, 0.001 * totals[r["label"]]) + 1
+
+    sizes = jobs.approx_page_size_quantiles(spark, sf_medium).collect()
+    assert sizes and all(r["p50"] <= r["p90"] <= r["p99"] <= r["max_size"] for r in sizes)
