@@ -30,16 +30,6 @@ def dedup(captures: DataFrame) -> DataFrame:
     return captures.dropDuplicates(["capture_id"])
 
 
-def ok_pages(captures: DataFrame) -> DataFrame:
-    """Distinct successful captures (status 200, html present)."""
-    return dedup(captures.filter(is_ok()))
-
-
-def html_pages(captures: DataFrame) -> DataFrame:
-    """Distinct successful captures whose content type is HTML."""
-    return dedup(captures.filter(is_ok() & F.col("content_type").startswith("text/html")))
-
-
 def _latest(ok_flag: Column) -> Column:
     """The newest capture among rows where ``ok_flag`` holds: larger fetched_at, then capture_id."""
     return F.max_by(

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -53,11 +52,6 @@ def shared_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
-def new_path(spark: SparkSession, kind: str) -> str:
-    """A fresh, unused path under the shared folder for one run's output."""
-    return f"{shared_dir(spark)}/newsprism/{kind}/{uuid.uuid4().hex}"
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists, on any file system Hadoop can reach."""
     jvm = spark.sparkContext._jvm

@@ -140,3 +140,17 @@ def test_top_bigrams_spread_ranking_matches_a_plain_count(spark):
     for (label, bigram), est in approx.items():
         true = Counter(w for i, w in enumerate(words) if (i % 3 != 0) == (label == "fake"))[bigram]
         assert true - total[label] / 51 <= est <= true
+
+
+def test_url_list_files_strip_and_keep_repeats(spark, tmp_path):
+    from newsprism.sources import url_lists
+
+    (tmp_path / "a.example.0001.txt").write_bytes(
+        "\ufeffhttp://a.example/x/ \r\n\t\n  http://a.example/x/\nhttp://a.example/y/#c".encode("utf-8")
+    )
+    rows = url_lists.urls(url_lists.read_url_files(spark, str(tmp_path / "*.txt"))).orderBy("line_no").collect()
+    assert [(r["list_name"], r["line_no"], r["url"]) for r in rows] == [
+        ("a.example.0001.txt", 1, "http://a.example/x/"),
+        ("a.example.0001.txt", 3, "http://a.example/x/"),
+        ("a.example.0001.txt", 4, "http://a.example/y/#c"),
+    ]
