@@ -123,3 +123,28 @@ def test_approximate_reports_stay_within_their_bounds(spark, sf_medium):
 
     sizes = jobs.approx_page_size_quantiles(spark, sf_medium).collect()
     assert sizes and all(r["p50"] <= r["p90"] <= r["p99"] <= r["max_size"] for r in sizes)
+
+
+def test_streaming_story_links_equal_the_batch_links(spark, tmp_path):
+    from newsprism.operators import links
+
+    rules = spark.createDataFrame(
+        [("a.example", r"http://a\.example/s[0-9]+/", None, None, None, "fake")],
+        "site string, story_regex string, page_regex string, deny_regex string, allowed_domains array<string>, corpus string",
+    )
+    rows = []
+    for i in range(40):
+        page = "".join(f'<a href="/s{(i * 3 + k) % 17}/#x">s</a>' for k in range(4))
+        row = (i + 1, f"http://a.example/p{i % 9}/", T0 + dt.timedelta(hours=i), T0 + dt.timedelta(hours=i, seconds=5),
+               200, "text/html", f"<html><body>{page}</body></html>")
+        rows.append(row)
+        if i % 7 == 0:
+            rows.append(row)
+    found, lists, ckpt = str(tmp_path / "found"), str(tmp_path / "lists"), str(tmp_path / "ckpt")
+    streamed = run_stream(spark, lambda landing: streaming.story_links(spark, landing, rules, found, lists, ckpt), rows)
+    batch = links.canonical_story_links(spark.createDataFrame(rows, CAPTURE), rules).groupBy("site", "url").agg(
+        F.min("capture_id").alias("first_capture_id"), F.countDistinct("capture_id").alias("n_pages")
+    )
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.select(streamed.columns).collect()))
+    listed = [r["value"] for r in spark.read.text(lists).collect()]
+    assert sorted(listed) == sorted(r["url"] for r in batch.collect())
