@@ -186,3 +186,52 @@ def test_story_counts_and_dead_links_match_python(spark, data_root, scale):
     dead = {(r["site"], r["url"]): (r["n_pages"], r["last_status"]) for r in discovery.dead_story_links(spark, tables_dir).collect()}
     want = {key: (len(ids), last.get(key[1])) for key, ids in pages.items() if key[1] not in captured}
     assert dead == want
+
+
+def strip_line(line):
+    return line.lstrip("\ufeff").strip(" \t\r\n\x0b\f")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_lookup_pages_matches_python(spark, data_root, scale):
+    tables_dir = str(data_root / scale)
+    best = {}
+    for cid, url, fetched, _, status, _, page in set(load(tables_dir, "captures")):
+        if status == 200 and page is not None:
+            key = python_canonical(url)
+            if key not in best or (fetched, cid) > best[key][:2]:
+                best[key] = (fetched, cid, page)
+    requests = {strip_line(r[2]) for r in load(tables_dir, "url_lists")} - {""}
+    want = {}
+    for url in requests:
+        hit = best.get(python_canonical(url))
+        want[url] = (hit[1], 200, hit[2], True) if hit else (None, None, None, False)
+    got = {r["url"]: (r["capture_id"], r["status"], r["html"], r["found"]) for r in discovery.lookup_pages(spark, tables_dir).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_pagination_graph_matches_python(spark, data_root, scale):
+    tables_dir = str(data_root / scale)
+    rules = {r[0]: r for r in load(tables_dir, "site_rules")}
+    latest = {}
+    for cid, url, fetched, _, status, _, page in set(load(tables_dir, "captures")):
+        if status == 200 and page is not None:
+            key = python_canonical(url)
+            if key not in latest or (fetched, cid) > latest[key][:2]:
+                latest[key] = (fetched, cid, url, page)
+    want = {}
+    for src, (_, _, url, page) in latest.items():
+        site = site_of(url)
+        if site not in rules or rules[site][2] is None:
+            continue
+        parser = LinkParser()
+        parser.feed(page)
+        for href in parser.links:
+            link = urljoin(url, href.strip(SPACE))
+            parts = urlsplit(link)
+            if parts.scheme.lower() in ("http", "https") and not MEDIA.search(parts.path) and re.search(rules[site][2], link):
+                key = (site, src, python_canonical(link))
+                want[key] = want.get(key, 0) + 1
+    got = {(r["site"], r["src"], r["dst"]): r["n_links"] for r in discovery.pagination_graph(spark, tables_dir).collect()}
+    assert got == want
