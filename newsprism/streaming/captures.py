@@ -136,7 +136,8 @@ def fetch_status_by_hour(spark: SparkSession, landing_dir: str, table_dir: str,
     """
     rows = without_replays(read_captures(spark, landing_dir)).select(
         U.site_of("url").alias("site"),
-        F.date_trunc("hour", "fetched_at").alias("hour_start"),
+        # Whole hours of epoch time: the UTC hour whatever the session time zone.
+        F.timestamp_seconds(F.floor(F.unix_seconds("fetched_at") / 3600) * 3600).alias("hour_start"),
         "status",
         F.coalesce(F.octet_length("html"), F.lit(0)).cast("bigint").alias("n_bytes"),
     )

@@ -235,3 +235,67 @@ def test_pagination_graph_matches_python(spark, data_root, scale):
                 want[key] = want.get(key, 0) + 1
     got = {(r["site"], r["src"], r["dst"]): r["n_links"] for r in discovery.pagination_graph(spark, tables_dir).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_story_pagination_and_offsite_filters_match_python(spark, data_root, scale):
+    tables_dir = str(data_root / scale)
+    rules = {r[0]: r for r in load(tables_dir, "site_rules")}
+    story, paging, onsite = set(), set(), set()
+    for cid, url, _, _, status, ctype, page in set(load(tables_dir, "captures")):
+        site = site_of(url)
+        if status != 200 or page is None or not (ctype or "").startswith("text/html") or site not in rules:
+            continue
+        for pos, link in enumerate(python_links(url, page)):
+            if re.search(rules[site][1], link):
+                story.add((site, cid, pos, link))
+            if rules[site][2] is not None and re.search(rules[site][2], link):
+                paging.add((site, cid, pos, link))
+                host = urlsplit(link).netloc.rpartition("@")[2].split(":")[0].lower()
+                domains = rules[site][4]
+                if not domains or any(d and (host == d.lower() or host.endswith("." + d.lower())) for d in domains):
+                    onsite.add((site, cid, pos, link))
+    cols = ["site", "capture_id", "pos", "url"]
+    assert {tuple(r) for r in discovery.filter_story_links(spark, tables_dir).select(cols).collect()} == story
+    assert {tuple(r) for r in discovery.filter_pagination_links(spark, tables_dir).select(cols).collect()} == paging
+    assert {tuple(r) for r in discovery.filter_offsite_links(spark, tables_dir).select(cols).collect()} == onsite
+
+
+def test_bigram_document_frequency_matches_python(spark, data_root):
+    from pyspark.ml.feature import StopWordsRemover
+
+    from newsprism.plans import corpus
+
+    tables_dir = str(data_root / "sf0.001")
+    stop = {w.lower() for w in StopWordsRemover.loadDefaultStopWords("english")}
+    lines, occurrences = {}, {}
+    for path, contents in load(tables_dir, "corpus_files"):
+        label = "fake" if path.startswith("corpus/fake/") else "real" if path.startswith("corpus/real/") else None
+        if label is None or contents == "":
+            continue
+        text = re.sub(r"(\r\n|\r|\n)$", "", contents.replace("\r\n", "\n").replace("\r", "\n") + "")
+        for line_no, line in enumerate(text.split("\n"), 1):
+            words = re.split(r"[ \t\n\r\f\x0b]", line.lower())
+            while words and words[-1] == "":
+                words.pop()
+            kept = [w for w in words if w not in stop]
+            grams = [f"{a} {b}" for a, b in zip(kept, kept[1:])]
+            for g in grams:
+                occurrences[(label, g)] = occurrences.get((label, g), 0) + 1
+            for g in set(grams):
+                lines[(label, g)] = lines.get((label, g), 0) + 1
+    want = {k: (n, occurrences[k]) for k, n in lines.items() if n >= 2}
+    got = {(r["label"], r["bigram"]): (r["n_lines"], r["n_occurrences"]) for r in corpus.bigram_document_frequency(spark, tables_dir).collect()}
+    assert got == want
+
+
+def test_unseen_urls_match_python(spark, data_root):
+    tables_dir = str(data_root / "sf0.01")
+    seeds_rows = discovery.expand_seed_page_range(spark, tables_dir).select("site", "url").union(
+        discovery.expand_seed_categories(spark, tables_dir).select("site", "url")
+    ).collect()
+    seeds = {(r["site"], python_canonical(r["url"])) for r in seeds_rows}
+    edges = {(r["site"], r["src"], r["dst"]) for r in discovery.pagination_graph(spark, tables_dir).collect()}
+    want = {(site, dst) for site, src, dst in edges if (site, src) in seeds} - seeds
+    got = {(r["site"], r["url"]) for r in discovery.unseen_urls(spark, tables_dir).collect()}
+    assert got == want

@@ -72,3 +72,20 @@ def test_run_folders_are_fresh_and_marked_done(spark):
     assert runs.latest_run(spark, "unit", key) is None
     runs.mark_done(spark, first)
     assert runs.latest_run(spark, "unit", key).endswith(first.rsplit("/", 1)[-1])
+
+
+def test_article_table_and_upsert_round_trip(spark, sf_medium):
+    from pyspark.sql import functions as F
+
+    from newsprism.plans import extraction
+
+    looked_up = {r["url"]: r["found"] for r in discovery.lookup_pages(spark, sf_medium).select("url", "found").collect()}
+    articles = extraction.extract_articles(spark, sf_medium).collect()
+    assert {r["url"]: r["found"] for r in articles} == looked_up
+    assert all((r["text"] is None) == (not r["found"]) for r in articles)
+    first = extraction.upsert_articles(spark, sf_medium)
+    second = extraction.upsert_articles(spark, sf_medium)
+    cols = ["url", "capture_id", "text"]
+    assert first.count() == sum(looked_up.values())
+    assert sorted(map(tuple, first.select(cols).collect())) == sorted(map(tuple, second.select(cols).collect()))
+    assert second.groupBy("url").count().filter(F.col("count") > 1).count() == 0
