@@ -80,6 +80,8 @@ def spread(df, min_partitions: int | None = None):
     """
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access plan the input as it is
+        return df
+    return df.repartition(target) if partitions < target else df
