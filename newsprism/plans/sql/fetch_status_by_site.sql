@@ -21,5 +21,6 @@ SELECT r.site,
        coalesce(n_fetches, 0)::BIGINT AS n_fetches, coalesce(n_ok, 0)::BIGINT AS n_ok,
        coalesce(n_redirect, 0)::BIGINT AS n_redirect, coalesce(n_not_found, 0)::BIGINT AS n_not_found,
        coalesce(n_server_error, 0)::BIGINT AS n_server_error, coalesce(n_no_response, 0)::BIGINT AS n_no_response,
-       coalesce(n_urls, 0)::BIGINT AS n_urls, first_fetch, last_fetch
+       coalesce(n_urls, 0)::BIGINT AS n_urls,
+       first_fetch::TIMESTAMP AS first_fetch, last_fetch::TIMESTAMP AS last_fetch
 FROM (SELECT DISTINCT site FROM site_rules) r LEFT JOIN g USING (site)

@@ -5,5 +5,5 @@ w AS (
          ((epoch_us(ingested_at) - epoch_us(fetched_at)) // 1000000)::BIGINT AS delay_s
   FROM d
 )
-SELECT capture_id, url, fetched_at, ingested_at, delay_s, coalesce(prior_max > fetched_at, false) AS out_of_order
+SELECT capture_id, url, fetched_at::TIMESTAMP AS fetched_at, ingested_at::TIMESTAMP AS ingested_at, delay_s, coalesce(prior_max > fetched_at, false) AS out_of_order
 FROM w WHERE delay_s > 3600

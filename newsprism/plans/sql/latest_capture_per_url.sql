@@ -6,5 +6,5 @@ ok AS (
   FROM d WHERE status = 200 AND html IS NOT NULL
 ),
 n AS (SELECT url, count(DISTINCT capture_id) AS n_captures FROM d GROUP BY url)
-SELECT ok.url, ok.capture_id, ok.fetched_at, ok.html, n.n_captures::BIGINT AS n_captures
+SELECT ok.url, ok.capture_id, ok.fetched_at::TIMESTAMP AS fetched_at, ok.html, n.n_captures::BIGINT AS n_captures
 FROM ok JOIN n USING (url) WHERE rn = 1
