@@ -38,8 +38,10 @@ def label_index_table(examples: DataFrame) -> DataFrame:
 def forest(num_trees: int = 100, max_depth: int = 10, seed: int = 42, features_col: str = "features") -> RandomForestClassifier:
     """Random forest: 100 trees of depth 10 by default; gini, 32 bins, bootstrap and automatic subsets.
 
-    ``maxMemoryInMB`` only sets how many nodes share one pass over the data
-    (the fitted trees are the same), so a larger budget means fewer passes.
+    ``maxMemoryInMB`` only sets how many nodes share one pass over the data,
+    and ``cacheNodeIds`` keeps each row's current node on the executors instead
+    of shipping the growing trees to them every pass; neither changes the
+    fitted trees, both cut the cost of deep trees on large inputs.
     """
     return RandomForestClassifier(
         labelCol="label_index",
@@ -48,6 +50,7 @@ def forest(num_trees: int = 100, max_depth: int = 10, seed: int = 42, features_c
         maxDepth=max_depth,
         seed=seed,
         maxMemoryInMB=1024,
+        cacheNodeIds=True,
     )
 
 
