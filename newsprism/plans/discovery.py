@@ -323,3 +323,36 @@ def read_url_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_site_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per site, the problems of its rule and whether a crawl may use it."""
     return links.validate_rules(tables.site_rules(spark, tables_dir))
+
+
+def crawl_summary_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site, what one crawl found: seeds, reached and fetched listing pages, depth, stories.
+
+    Columns ``site, n_seeds, n_reached, n_fetched, max_depth, n_story_links,
+    n_stories, n_stories_captured``; a site whose crawl found nothing gets zeros.
+    It tells at a glance which sites' pagination or story patterns need work.
+    """
+    rules = tables.site_rules(spark, tables_dir)
+    reached, pages = crawl_sites(spark, tables_dir)
+    stories = cr.story_links_of(reached, pages, rules)
+    captured = pages.select(F.col("canonical_url").alias("url"), F.lit(1).alias("captured"))
+    per_story = stories.groupBy("site", "url").agg(F.count(F.lit(1)).alias("n")).join(captured, "url", "left")
+    story_counts = per_story.groupBy("site").agg(
+        F.sum("n").alias("n_story_links"),
+        F.count(F.lit(1)).alias("n_stories"),
+        F.sum(F.coalesce(F.col("captured"), F.lit(0))).alias("n_stories_captured"),
+    )
+    crawl_counts = reached.groupBy("site").agg(
+        F.sum(F.when(F.col("depth") == 0, 1).otherwise(0)).alias("n_seeds"),
+        F.count(F.lit(1)).alias("n_reached"),
+        F.sum(F.col("fetched").cast("int")).alias("n_fetched"),
+        F.max("depth").alias("max_depth"),
+    )
+    joined = rules.select("site").join(crawl_counts, "site", "left").join(story_counts, "site", "left")
+    counts = ["n_seeds", "n_reached", "n_fetched", "n_story_links", "n_stories", "n_stories_captured"]
+    return joined.select(
+        "site",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts[:3]],
+        F.col("max_depth").cast("int").alias("max_depth"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts[3:]],
+    )

@@ -299,3 +299,18 @@ def test_unseen_urls_match_python(spark, data_root):
     want = {(site, dst) for site, src, dst in edges if (site, src) in seeds} - seeds
     got = {(r["site"], r["url"]) for r in discovery.unseen_urls(spark, tables_dir).collect()}
     assert got == want
+
+
+def test_crawl_summary_agrees_with_the_crawl(spark, data_root):
+    tables_dir = str(data_root / "sf0.01")
+    crawled = python_crawl(tables_dir)
+    summary = {r["site"]: r for r in discovery.crawl_summary_by_site(spark, tables_dir).collect()}
+    for site, row in summary.items():
+        mine = [c for c in crawled if c[0] == site]
+        assert row["n_reached"] == len(mine)
+        assert row["n_seeds"] == sum(1 for c in mine if c[2] == 0)
+        assert row["n_fetched"] == sum(1 for c in mine if c[3])
+        assert row["max_depth"] == (max(c[2] for c in mine) if mine else None)
+    stories = discovery.crawl_story_links(spark, tables_dir)
+    assert sum(r["n_story_links"] for r in summary.values()) == stories.count()
+    assert sum(r["n_stories"] for r in summary.values()) == stories.select("site", "url").distinct().count()
