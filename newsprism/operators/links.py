@@ -41,7 +41,8 @@ def _page_links_of_columns(page_url: str, html: str, use_base: bool) -> Column:
 
 
 def _page_links(page_url: Column, html: Column, use_base: bool) -> Column:
-
+    # Each intermediate value (visible HTML, page, base, each href) is bound once with
+    # ``let`` so the expression stays linear in size.
     def links_of(visible: Column) -> Column:
         def from_base(base: Column) -> Column:
             hrefs = F.transform(H.anchor_hrefs(visible), lambda h: H.trim_space(H.decode_entities(h)))
@@ -55,6 +56,7 @@ def _page_links(page_url: Column, html: Column, use_base: bool) -> Column:
         def with_page(page: Column) -> Column:
             if not use_base:
                 return from_base(page)
+
             def against(base_ref: Column) -> Column:
                 resolved = U.let(U.parse(base_ref), lambda b: U.resolve(page, b))
                 return F.when(base_ref.isNotNull(), resolved).otherwise(page)
