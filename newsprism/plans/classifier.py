@@ -233,7 +233,7 @@ def score_captured_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     model = saved_line_model(spark, tables_dir)
     labels = clf.labels_of(model)
-    articles = extract.extract_articles(story_pages(spark, tables_dir), carry=("site", "url"))
+    articles = extract.extract_articles(story_pages(spark, tables_dir), carry=("site", "capture_id"), key="url")
     rows = articles.select("site", "url", "capture_id", F.col("text").alias("contents"))
     probs = clf.probabilities(labels)
     return clf.predict(model, rows).select(

@@ -13,7 +13,11 @@ from newsprism.sources import tables
 
 
 def story_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Newest successful HTML capture of each URL that matches its site's story pattern."""
+    """Newest successful HTML capture of each URL that matches its site's story pattern.
+
+    The rows come out hash-partitioned by ``url`` (the newest-capture
+    aggregation), so extraction keyed by ``url`` needs no further shuffle.
+    """
     captures = tables.captures(spark, tables_dir)
     html = captures.filter(fetchlog.is_ok() & F.col("content_type").startswith("text/html"))
     latest = fetchlog.latest_capture_per_url(html).select("url", "capture_id", "fetched_at", "html")
@@ -24,15 +28,13 @@ def story_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_article_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main article text of each captured story page, one kept block per line."""
-    pages = story_pages(spark, tables_dir)
-    articles = extract.extract_articles(pages, carry=("site", "url"))
+    articles = extract.extract_articles(story_pages(spark, tables_dir), carry=("site", "capture_id"), key="url")
     return articles.select("site", "url", "capture_id", "text")
 
 
 def extract_article_html(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The kept article blocks of each captured story page as clean markup."""
-    pages = story_pages(spark, tables_dir)
-    articles = extract.extract_articles(pages, carry=("site", "url"))
+    articles = extract.extract_articles(story_pages(spark, tables_dir), carry=("site", "capture_id"), key="url")
     return articles.select("site", "url", "capture_id", "article_html")
 
 
@@ -42,7 +44,7 @@ def article_text_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     Columns ``site, n_pages, n_empty (pages with nothing kept), p_words,
     kept_p_words, coverage, min_page_coverage``.
     """
-    joined = extract.paragraph_coverage(story_pages(spark, tables_dir), carry=("site",))
+    joined = extract.paragraph_coverage(story_pages(spark, tables_dir), carry=("site",), key="url")
     page_cov = F.when(F.col("p_words") > 0, F.col("kept_p_words") / F.col("p_words"))
     return joined.groupBy("site").agg(
         F.count(F.lit(1)).alias("n_pages"),
