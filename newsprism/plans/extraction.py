@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from newsprism.functions import urls as U
 from newsprism.operators import extract, fetchlog
 from newsprism import runs
-from newsprism.plans.discovery import lookup_pages
 from newsprism.sources import tables
+from newsprism.sources import url_lists as ul
 
 
 def story_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,11 +57,28 @@ def article_text_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def articles_for_url_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Article rows for every listed URL: ``url, file_stem, found, capture_id, text, article_html``."""
-    looked_up = lookup_pages(spark, tables_dir)
-    # Keyed by URL: several listed URLs can share one captured page.
-    articles = extract.extract_articles(looked_up, carry=("found", "capture_id"), key="url")
-    return articles.select("url", U.file_stem("url").alias("file_stem"), "found", "capture_id", "text", "article_html")
+    """Article rows for every listed URL: ``url, file_stem, found, capture_id, text, article_html``.
+
+    Each requested page is extracted once, keyed by its canonical URL: the
+    newest-capture aggregation already partitions pages by that key, so the
+    tokens are not shuffled, and several listed spellings of one page share
+    its extraction through the final join.
+    """
+    requests = ul.distinct_urls(tables.url_lists(spark, tables_dir)).withColumn("canonical_url", U.canonicalize("url"))
+    pages = fetchlog.latest_capture_per_canonical_url(tables.captures(spark, tables_dir)).select(
+        "canonical_url", "capture_id", "html"
+    )
+    wanted = pages.join(requests.select("canonical_url"), "canonical_url", "left_semi")
+    articles = extract.extract_articles(wanted, carry=("capture_id",), key="canonical_url")
+    joined = requests.join(articles, "canonical_url", "left")
+    return joined.select(
+        "url",
+        U.file_stem("url").alias("file_stem"),
+        F.col("capture_id").isNotNull().alias("found"),
+        "capture_id",
+        "text",
+        "article_html",
+    )
 
 
 def extract_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
