@@ -314,3 +314,43 @@ def test_crawl_summary_agrees_with_the_crawl(spark, data_root):
     stories = discovery.crawl_story_links(spark, tables_dir)
     assert sum(r["n_story_links"] for r in summary.values()) == stories.count()
     assert sum(r["n_stories"] for r in summary.values()) == stories.select("site", "url").distinct().count()
+
+
+def murmur3_32(data: bytes, seed: int = 42) -> int:
+    """MurmurHash3 x86 32-bit, read as a signed integer."""
+    c1, c2 = 0xCC9E2D51, 0x1B873593
+    h = seed & 0xFFFFFFFF
+
+    def rotl(x: int, r: int) -> int:
+        return ((x << r) | (x >> (32 - r))) & 0xFFFFFFFF
+
+    n = len(data) // 4 * 4
+    for i in range(0, n, 4):
+        k = int.from_bytes(data[i:i + 4], "little")
+        k = rotl((k * c1) & 0xFFFFFFFF, 15) * c2 & 0xFFFFFFFF
+        h = (rotl(h ^ k, 13) * 5 + 0xE6546B64) & 0xFFFFFFFF
+    tail = data[n:]
+    if tail:
+        k = int.from_bytes(tail, "little")
+        h ^= rotl((k * c1) & 0xFFFFFFFF, 15) * c2 & 0xFFFFFFFF
+    h ^= len(data)
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & 0xFFFFFFFF
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & 0xFFFFFFFF
+    h ^= h >> 16
+    return h - (1 << 32) if h >= 1 << 31 else h
+
+
+def test_hashed_bigram_counts_match_python(spark, data_root):
+    from newsprism.plans import corpus
+
+    tables_dir = str(data_root / "sf0.001")
+    grams = {(r["path"], r["line_no"]): r["ngrams"] for r in corpus.bigrams(spark, tables_dir).collect()}
+    want = {}
+    for key, line_grams in grams.items():
+        for g in line_grams:
+            bucket = murmur3_32(g.encode("utf-8")) % 10000
+            want[key + (bucket,)] = want.get(key + (bucket,), 0.0) + 1.0
+    got = {(r["path"], r["line_no"], r["bucket"]): r["tf"] for r in corpus.hashed_bigram_counts(spark, tables_dir).collect()}
+    assert got == want
