@@ -30,27 +30,20 @@ def dedup(captures: DataFrame) -> DataFrame:
     return captures.dropDuplicates(["capture_id"])
 
 
-def _latest(ok_flag: Column) -> Column:
-    """The newest capture among rows where ``ok_flag`` holds: larger fetched_at, then capture_id."""
-    return F.max_by(
-        F.struct("capture_id", "fetched_at", "html"),
-        F.when(ok_flag, F.struct("fetched_at", "capture_id")),
-    )
-
-
 def latest_capture_per_url(captures: DataFrame) -> DataFrame:
     """Each exact URL's newest successful capture, and how many fetches the URL had.
 
-    Columns ``url, capture_id, fetched_at, html, n_captures``. A single
-    aggregation by URL does it; ``max_by`` is computed map-side first, so a URL
-    fetched very often costs one buffer per partition, not one row per fetch.
+    Columns ``url, capture_id, fetched_at, html, n_captures``. The newest capture
+    is a ``max_by`` aggregated map-side first, so a URL fetched very often costs
+    one buffer per partition and the page crosses the network once; the fetch
+    count reads only ``url`` and ``capture_id``. Both sides come out partitioned
+    by URL, so joining them needs no further shuffle.
     """
-    grouped = captures.groupBy("url").agg(
-        _latest(is_ok()).alias("best"), F.countDistinct("capture_id").alias("n_captures")
-    )
-    return grouped.filter(F.col("best").isNotNull()).select(
-        "url", "best.capture_id", "best.fetched_at", "best.html", "n_captures"
+    best = captures.filter(is_ok()).groupBy("url").agg(
+        F.max_by(F.struct("capture_id", "fetched_at", "html"), F.struct("fetched_at", "capture_id")).alias("best")
     )
+    counts = captures.select("url", "capture_id").groupBy("url").agg(F.countDistinct("capture_id").alias("n_captures"))
+    return best.join(counts, "url").select("url", "best.capture_id", "best.fetched_at", "best.html", "n_captures")
 
 
 def latest_capture_per_canonical_url(captures: DataFrame) -> DataFrame:

@@ -62,3 +62,9 @@ def test_no_page_bodies_in_shuffles(spark, sf_small, job):
 def test_story_page_extraction_shuffles_pages_once(spark, sf_small):
     shuffles = shuffle_outputs(spark, lambda: extraction.extract_article_text(spark, sf_small))
     assert len([cols for cols in shuffles if "html" in cols or "best" in cols]) <= 1, shuffles
+
+
+def test_latest_capture_moves_each_page_once(spark, sf_small):
+    shuffles = shuffle_outputs(spark, lambda: fetchlog.latest_capture_per_url(spark, sf_small))
+    carrying = [cols for cols in shuffles if "html" in cols or "valueWithExtremumOrdering" in cols]
+    assert len(carrying) == 1, shuffles
