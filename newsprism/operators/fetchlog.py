@@ -30,6 +30,17 @@ def dedup(captures: DataFrame) -> DataFrame:
     return captures.dropDuplicates(["capture_id"])
 
 
+def newest_ok_capture_per_url(captures: DataFrame) -> DataFrame:
+    """Each exact URL's newest successful capture: ``url, capture_id, fetched_at, html``.
+
+    One map-side combined ``max_by`` per URL; the output is partitioned by URL.
+    """
+    best = captures.filter(is_ok()).groupBy("url").agg(
+        F.max_by(F.struct("capture_id", "fetched_at", "html"), F.struct("fetched_at", "capture_id")).alias("best")
+    )
+    return best.select("url", "best.capture_id", "best.fetched_at", "best.html")
+
+
 def latest_capture_per_url(captures: DataFrame) -> DataFrame:
     """Each exact URL's newest successful capture, and how many fetches the URL had.
 
@@ -39,11 +50,8 @@ def latest_capture_per_url(captures: DataFrame) -> DataFrame:
     count reads only ``url`` and ``capture_id``. Both sides come out partitioned
     by URL, so joining them needs no further shuffle.
     """
-    best = captures.filter(is_ok()).groupBy("url").agg(
-        F.max_by(F.struct("capture_id", "fetched_at", "html"), F.struct("fetched_at", "capture_id")).alias("best")
-    )
     counts = captures.select("url", "capture_id").groupBy("url").agg(F.countDistinct("capture_id").alias("n_captures"))
-    return best.join(counts, "url").select("url", "best.capture_id", "best.fetched_at", "best.html", "n_captures")
+    return newest_ok_capture_per_url(captures).join(counts, "url")
 
 
 def latest_capture_per_canonical_url(captures: DataFrame) -> DataFrame:

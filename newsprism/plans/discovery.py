@@ -206,7 +206,7 @@ def scan_archive_story_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     rules = tables.site_rules(spark, tables_dir)
     seed_urls = seeds.page_range_seeds(tables.start_templates(spark, tables_dir)).select("site", "url")
-    latest = fetchlog.latest_capture_per_url(_captures(spark, tables_dir)).select("url", "capture_id", "html")
+    latest = fetchlog.newest_ok_capture_per_url(_captures(spark, tables_dir)).select("url", "capture_id", "html")
     pages = seed_urls.join(latest, "url")
     matched = pages.join(rules.select("site", "story_regex", "deny_regex"), "site").select(
         "site",

@@ -20,7 +20,7 @@ def story_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     captures = tables.captures(spark, tables_dir)
     html = captures.filter(fetchlog.is_ok() & F.col("content_type").startswith("text/html"))
-    latest = fetchlog.latest_capture_per_url(html).select("url", "capture_id", "fetched_at", "html")
+    latest = fetchlog.newest_ok_capture_per_url(html)
     rules = tables.site_rules(spark, tables_dir).select("site", "story_regex")
     with_site = latest.withColumn("site", U.site_of("url")).join(rules, "site")
     return with_site.filter(F.expr("url rlike story_regex")).drop("story_regex")
