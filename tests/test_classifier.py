@@ -88,3 +88,21 @@ def test_model_builder_jobs_on_the_smallest_tables(spark, sf_small):
         F.countDistinct("prob_real").alias("n_scores")
     )
     assert by_text.filter(F.col("n_scores") > 1).count() == 0
+
+
+def test_tfidf_selected_classifier_uses_the_selected_buckets(spark, sf_small):
+    from pyspark.ml import PipelineModel
+
+    from newsprism import runs
+    from newsprism.plans import classifier as jobs
+    from newsprism.sources import tables
+
+    table = jobs.train_classifier_tfidf_selected(spark, sf_small, k=50)
+    rows = table.collect()
+    assert rows and all(abs(r["prob_real"] + r["prob_fake"] - 1) < 1e-9 for r in rows)
+    key = runs.input_key(spark, tables.table_path(sf_small, "corpus_files"), jobs.SELECTED_JOB, jobs.SEED)
+    model = PipelineModel.load(runs.latest_run(spark, jobs.SELECTED_JOB, key) + "/model")
+    slicer = [s for s in model.stages if type(s).__name__ == "VectorSlicer"][0]
+    train = jobs.labeled_lines(spark, sf_small).filter(~jobs.cp.is_test(F.col("path"), jobs.SEED))
+    expected = sorted(r["bucket"] for r in jobs.selected_buckets(train, 50).collect())
+    assert list(slicer.getIndices()) == expected
