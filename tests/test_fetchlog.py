@@ -148,3 +148,25 @@ def test_streaming_story_links_equal_the_batch_links(spark, tmp_path):
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.select(streamed.columns).collect()))
     listed = [r["value"] for r in spark.read.text(lists).collect()]
     assert sorted(listed) == sorted(r["url"] for r in batch.collect())
+
+
+def test_streaming_articles_equal_batch_extraction_of_the_newest_capture(spark, tmp_path):
+    from newsprism.operators import extract
+
+    rules = spark.createDataFrame(
+        [("a.example", r"http://a\.example/s[0-9]+/", None, None, None, "fake")],
+        "site string, story_regex string, page_regex string, deny_regex string, allowed_domains array<string>, corpus string",
+    )
+    body = " ".join(["word"] * 30)
+    rows = []
+    for i in range(24):
+        url = f"http://a.example/s{i % 6}/"
+        html = f"<nav><a href='/x'>menu</a></nav><article><h1>Story {i % 6}</h1><p>{body} version {i}.</p></article>"
+        fetched = T0 + dt.timedelta(hours=(i * 5) % 24)
+        rows.append((i + 1, url, fetched, fetched + dt.timedelta(minutes=i), 200, "text/html", html))
+    table, ckpt = str(tmp_path / "articles"), str(tmp_path / "ckpt")
+    streamed = run_stream(spark, lambda landing: streaming.extract_articles(spark, landing, rules, table, ckpt), rows)
+    newest = fetchlog.newest_ok_capture_per_url(spark.createDataFrame(rows, CAPTURE))
+    batch = extract.extract_articles(newest, carry=("url", "fetched_at"))
+    cols = ["url", "capture_id", "text"]
+    assert sorted(map(tuple, streamed.select(cols).collect())) == sorted(map(tuple, batch.select(cols).collect()))
