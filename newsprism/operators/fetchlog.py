@@ -112,7 +112,8 @@ def fetch_status_by_site(captures: DataFrame, rules: DataFrame) -> DataFrame:
         F.max("fetched_at").alias("last_fetch"),
     )
     counts = ["n_fetches", "n_ok", "n_redirect", "n_not_found", "n_server_error", "n_no_response", "n_urls"]
-    joined = rules.select("site").distinct().join(per_site, "site", "left")
+    # Site names are unique in the rules table.
+    joined = rules.select("site").join(per_site, "site", "left")
     return joined.select(
         "site", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts], "first_fetch", "last_fetch"
     )
