@@ -89,3 +89,15 @@ def test_article_table_and_upsert_round_trip(spark, sf_medium):
     assert first.count() == sum(looked_up.values())
     assert sorted(map(tuple, first.select(cols).collect())) == sorted(map(tuple, second.select(cols).collect()))
     assert second.groupBy("url").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_discovery_jobs_append_what_they_return_to_url_lists(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from newsprism.sources import tables
+
+    found = discovery.discover_story_urls(spark, sf_small)
+    key = runs.input_key(spark, tables.table_path(sf_small, "captures"), "lists")
+    newest = runs.children(spark, runs.job_root(spark, "url-lists", key))[-1]
+    written = spark.read.text(newest).select("site", F.col("value").alias("url"))
+    assert sorted(map(tuple, written.collect())) == sorted(map(tuple, found.select("site", "url").collect()))
