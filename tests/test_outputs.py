@@ -101,3 +101,15 @@ def test_discovery_jobs_append_what_they_return_to_url_lists(spark, sf_small):
     newest = runs.children(spark, runs.job_root(spark, "url-lists", key))[-1]
     written = spark.read.text(newest).select("site", F.col("value").alias("url"))
     assert sorted(map(tuple, written.collect())) == sorted(map(tuple, found.select("site", "url").collect()))
+
+
+def test_archive_scan_appends_kept_matches_to_url_lists(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from newsprism.sources import tables
+
+    kept = discovery.scan_archive_story_urls(spark, sf_small)
+    key = runs.input_key(spark, tables.table_path(sf_small, "captures"), "scan")
+    newest = runs.children(spark, runs.job_root(spark, "url-lists", key))[-1]
+    written = spark.read.text(newest).select("site", F.col("value").alias("url"))
+    assert sorted(map(tuple, written.collect())) == sorted(map(tuple, kept.select("site", "url").collect()))
