@@ -21,7 +21,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsprism.runs import work_root
+from newsprism.session import shared_dir
 
 CHUNK = 1 << 20
 _CHUNKS = (
@@ -199,7 +199,7 @@ def archive_round_trip(pages: DataFrame, smallest: int = 0) -> DataFrame:
     bytes do not have the digest in its header stops the job.
     """
     spark = pages.sparkSession
-    folder = f"{work_root(spark)}/archives-{uuid.uuid4().hex}"
+    folder = f"{shared_dir(spark)}/archives-{uuid.uuid4().hex}"
     write_archives(pages, f"{folder}/warc", smallest).write.parquet(f"{folder}/list")
     listed = spark.read.schema("archive string, records long").parquet(f"{folder}/list")
     found = read_archives(listed, f"{folder}/warc").where("is_last").drop("bytes")
