@@ -1 +1,189 @@
-"""Being written."""
+"""Near duplicates by an exact Jaccard join of word n-gram sets, joined in prefix trees.
+
+Documents with equal sets are one class. A class is split by a hash into buckets, more buckets
+than two linked sets can have differing n-grams, so linked sets agree on a whole bucket. Classes
+that share a bucket form blocks, and each block is joined in a prefix tree: its sets are stored
+as paths of n-grams, most frequent first, so near copies share most of their path. A set walks the
+tree once, shares the overlap counted on common paths, and leaves a subtree when the n-grams left
+on either side cannot reach the threshold, or when the whole subtree is already in its group.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import math
+import uuid
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from newsprism.llm.components import connected_components
+from newsprism.llm.text import WordCodes, space_words
+from newsprism.session import shared_dir
+
+#: N-grams of a block that one task joins; larger blocks are joined part by part.
+BLOCK_NGRAMS = 2_000_000
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def word_codes() -> WordCodes:
+    return WordCodes(lambda w: int.from_bytes(hashlib.blake2b(w, digest_size=8).digest(), "little"))
+
+
+def ngram_set(text: str | None, words: int, codes: WordCodes) -> np.ndarray:
+    """Sorted distinct 64-bit n-gram codes; a shorter text is one n-gram, none without words."""
+    found = space_words(text)
+    h = np.fromiter(map(codes.__getitem__, found), np.uint64, len(found))
+    n = min(words, len(h))
+    if not n:
+        return h
+    total = np.full(len(h) - n + 1, n, np.uint64)
+    for i in range(n):
+        total = _mixed(total * np.uint64(0x9E3779B97F4A7C15) + h[i : len(h) - n + 1 + i])
+    return np.unique(total)
+
+
+def bucket_signatures(ngrams: np.ndarray, percent: int) -> np.ndarray:
+    """Codes such that two sets within the threshold share at least one.
+
+    Sets of sizes up to ``top`` differ in at most ``top * 2 * (1 - t) / (1 + t)`` n-grams. With as
+    many buckets and some spare ones, a pair agrees on a bucket that is not empty, unless both sets
+    have more empty buckets than there are spare; such sets are split again by another hash.
+    """
+    size, t, out = len(ngrams), percent / 100, []
+    step = math.log(1 / (t - 1e-6))
+    for level in {int(math.log(size) / step), int(math.log(size) / step) + 1}:
+        top = math.ceil(math.exp((level + 1) * step))
+        differ = int(2 * top * (1 - t) / (1 + t) + 1e-9)
+        spare = differ // 20
+        buckets = differ + 1 + spare
+        for seed in range(1, 5):
+            h = _mixed(ngrams + np.uint64(seed))
+            place = h % np.uint64(buckets)
+            order = np.argsort(place, kind="stable")
+            ranked = place[order]
+            first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
+            sums = np.add.reduceat(_mixed(h[order]), first)
+            out.append(_mixed(sums ^ _mixed(ranked[first] + np.uint64((level << 40) + (seed << 32)))))
+            empty = buckets - len(first)
+            if empty <= spare:
+                break
+        else:
+            out.append(_mixed(np.setdiff1d(np.arange(buckets, dtype=np.uint64), ranked) + np.uint64((level << 40) + (9 << 32))))
+    return np.unique(np.concatenate(out))
+
+
+def tree_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Group number of each set: sets are grouped when linked, directly or through others."""
+    if len(sets) < 2:
+        return np.zeros(len(sets), int)
+    _, inverse, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.empty(len(counts), np.int64)
+    rank[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
+    paths = [np.sort(x) for x in np.split(rank[inverse], np.cumsum([len(s) for s in sets])[:-1])]
+    order = sorted(range(len(sets)), key=lambda i: paths[i].astype(">i4").tobytes())
+    paths = [paths[i] for i in order]
+    sizes = np.array([len(p) for p in paths])
+
+    def node(lo: int, hi: int, depth: int) -> tuple:
+        a, b = paths[lo], paths[hi - 1]
+        n = min(len(a), len(b))
+        split = np.flatnonzero(a[depth:n] != b[depth:n])
+        end = depth + int(split[0]) if len(split) else n
+        return lo, hi, a[depth:end], end, int(sizes[lo:hi].min()), int(sizes[lo:hi].max()), []
+
+    root = node(0, len(paths), 0)
+    todo = [root]
+    while todo:
+        lo, hi, _, end, _, _, children = todo.pop()
+        while lo < hi and len(paths[lo]) == end:
+            lo += 1
+        while lo < hi:
+            stop = lo + 1
+            while stop < hi and paths[stop][end] == paths[lo][end]:
+                stop += 1
+            children.append(node(lo, stop, end))
+            lo = stop
+        todo += children
+
+    group, held = np.arange(len(paths)), np.zeros(len(counts), bool)
+    for at, query in enumerate(paths):
+        held[query] = True
+        todo = [(root, 0)]
+        while todo:
+            (lo, hi, segment, end, least, most, children), common = todo.pop()
+            if (group[lo:hi] == group[at]).all():
+                continue
+            left = len(query)
+            if len(segment):
+                common += int(held[segment].sum())
+                left -= int(np.searchsorted(query, segment[-1], "right"))
+            best = common + min(left if len(segment) or end else len(query), most - end)
+            if best * (100 + percent) < percent * (len(query) + least):
+                continue
+            while lo < hi and sizes[lo] == end:
+                if group[lo] != group[at] and 100 * common >= percent * (len(query) + end - common):
+                    group[group == group[lo]] = group[at]
+                lo += 1
+            todo += [(child, common) for child in children]
+        held[query] = False
+    found = np.empty(len(paths), int)
+    found[order] = group
+    return found
+
+
+def link_documents(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame:
+    """Group documents linked by a Jaccard similarity of at least ``percent`` hundredths.
+
+    Returns (doc_id, n_shingles, component_id): the size of the document's n-gram set and the
+    smallest id it reaches over links. Null and empty texts have no n-grams and link with nothing,
+    nor do rows without an id; repeated rows are equal documents.
+    """
+    spark = docs.sparkSession
+    folder = f"{shared_dir(spark)}/ngram-join-{uuid.uuid4().hex}"
+
+    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        codes = word_codes()
+        for batch in batches:
+            rows = []
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                found = ngram_set(text, words, codes)
+                key = hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None
+                rows.append((doc_id, len(found), key, bucket_signatures(found, percent).view(np.int64) if len(found) else np.empty(0, np.int64)))
+            yield pd.DataFrame(rows, columns=["doc_id", "n", "key", "signatures"]).astype({"doc_id": "Int64"})
+
+    schema = "doc_id long, n long, key binary, signatures array<long>"
+    docs.select("doc_id", "text").mapInPandas(describe, schema).write.parquet(f"{folder}/sets")
+    sets = spark.read.schema(schema).parquet(f"{folder}/sets")
+    classes = sets.where("key is not null and doc_id is not null").groupBy("key").agg(F.min("doc_id").alias("head"))
+    heads = sets.join(classes.select("head").distinct(), F.col("doc_id") == F.col("head"), "left_semi")
+    shared = heads.select("doc_id", F.explode("signatures").alias("signature"))
+    least = shared.groupBy("signature").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("z")).where("a < z").drop("z")
+    near = connected_components(shared.join(least, "signature").where("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct())
+
+    sized = near.join(sets.select(F.col("doc_id").alias("node"), "n").dropDuplicates(["node"]), "node")
+    blocks = sized.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_NGRAMS).cast("int").alias("parts"))
+    members = sized.join(blocks, "component").select("node", "component", "parts", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("part"))
+    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    placed = docs.select("doc_id", "text").join(members, F.col("doc_id") == F.col("node")).select("doc_id", "text", "component", "part", other.alias("other"))
+    cells = placed.select("doc_id", "text", "component", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
+
+    def join(cell: pd.DataFrame) -> pd.DataFrame:
+        codes = word_codes()
+        group = tree_groups([ngram_set(t, words, codes) for t in cell["text"]], percent)
+        return pd.DataFrame({"a": cell["doc_id"].groupby(group).transform("min"), "b": cell["doc_id"]})
+
+    links = cells.groupBy("component", "i", "j").applyInPandas(join, "a long, b long")
+    groups = connected_components(links.where("a <> b"))
+    final = classes.join(groups, F.col("head") == F.col("node"), "left").select("key", F.coalesce("component", "head").alias("component_id"))
+    return sets.select("doc_id", F.col("n").alias("n_shingles"), "key").join(final, "key", "left").select(
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
+    )
