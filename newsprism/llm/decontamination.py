@@ -3,8 +3,8 @@
 The index holds postings (term, document, position) of the corpus for the rarest terms of every
 benchmark window. Shifting each posting by its term's place in the window turns a phrase match
 into equal start positions, so intersecting the shifted lists of a window's rarest terms finds
-exact matches, and nearly equal starts are proximity matches. Each posting also carries its
-neighbouring words, which settles the window's common terms without touching the texts again.
+exact matches, and nearly equal starts are proximity matches. Postings of each window's rarest term
+also carry their neighbouring words, which settles the common terms without reading texts again.
 Everything is DataFrame expressions.
 """
 
@@ -65,13 +65,13 @@ def anchor_terms(windows: DataFrame, docs: DataFrame, anchors: int, folder: str)
 def build_index(docs: DataFrame, terms: DataFrame, reach: int, folder: str) -> DataFrame:
     """Store the postings of ``terms``: (term, doc_id, pos, near, near_from), clustered by term.
 
-    ``near`` holds the words up to ``reach`` places either side. A term's postings spread over
-    16 parts, so a frequent term does not fill one task.
+    ``near`` holds the words up to ``reach`` places either side, for terms marked ``rarest`` only.
+    A term's postings spread over 16 parts, so a frequent term does not fill one task.
     """
     spread = docs.select("doc_id", words(F.col("text")).alias("w")).select("doc_id", "w", F.posexplode("w").alias("pos", "term"))
     first = F.greatest(F.col("pos") - reach, F.lit(0))
     found = spread.join(terms, "term").select(
-        "term", "doc_id", "pos", F.slice("w", first + 1, F.lit(2 * reach + 1)).alias("near"), first.alias("near_from")
+        "term", "doc_id", "pos", F.when(F.col("rarest"), F.slice("w", first + 1, F.lit(2 * reach + 1))).alias("near"), first.alias("near_from")
     )
     return _stored(found.repartition("term", F.pmod("pos", F.lit(16))).sortWithinPartitions("term", "doc_id", "pos"), folder)
 
@@ -85,13 +85,13 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, length: int = 10, ancho
     folder = f"{shared_dir(docs.sparkSession)}/decontamination-{uuid.uuid4().hex}"
     windows = _stored(phrase_windows(benchmark, length), folder)
     wanted = anchor_terms(windows, docs, anchors, folder)
-    index = build_index(docs, _small(_stored(wanted.select("term").distinct(), folder)), length - 1, folder)
+    index = build_index(docs, _small(_stored(wanted.groupBy("term").agg(F.bool_or(F.col("rank") == 0).alias("rarest")), folder)), length - 1, folder)
     start = F.col("pos") - F.col("offset")
     inside = F.slice("near", F.greatest(start - F.col("near_from"), F.lit(0)) + 1, F.col("size"))
     shifted = index.join(_small(wanted), "term").select(
         "doc_id", "phrase", "size", "full", start.alias("start"),
         F.expr("shiftleft(1, rank)").alias("bit"),
-        ((start >= 0) & (F.array_join(inside, " ") == F.col("phrase"))).alias("same"),
+        ((F.col("rank") == 0) & (start >= 0) & (F.array_join(inside, " ") == F.col("phrase"))).alias("same"),
     )
     complete = F.bit_or("bit") == F.expr("shiftleft(1, max(full)) - 1")
     exact = (
