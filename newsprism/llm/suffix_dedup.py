@@ -1 +1,293 @@
-"""Being written."""
+"""Removal of passages that an earlier document already holds, with suffix arrays.
+
+A byte goes when a 50-byte window over it also occurs in a document with a smaller id. Windows are
+compared in four steps, each shuffling packed arrays rather than a row per position:
+
+1. Every window names the smallest hashed 32-byte string in it as its seed, so equal windows have
+   equal seeds at the same place. Windows next to each other mostly share a seed; together they
+   are a context.
+2. Contexts meet by seed. One that is equal to a context of an earlier document is covered whole.
+3. Where first occurrences of different contexts share a seed, windows may still agree in part.
+   Those contexts are joined into one sequence, the seed as a single symbol, whose suffix array
+   brings equal windows together.
+4. The covered ranges of a document are merged and cut out.
+
+Documents meet their results in parts by a hash of the id; all parts grow with the setting
+``spark.sql.shuffle.partitions``.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import uuid
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from newsprism.llm.suffix_array import suffix_array
+from newsprism.llm.text import text_bytes
+from newsprism.session import shared_dir
+
+WINDOW, SEED = 50, 32
+_U = np.uint64
+_BASE = 0x9E3779B97F4A7C15
+_PLACE = _U((1 << 28) - 1)
+_BYTES = np.random.default_rng(1).integers(0, 2**64, 256, dtype=_U)
+#: Bytes of text handled at once, and symbols of one suffix array.
+_BATCH, _SYMBOLS = 2 << 20, 200_000
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    out = np.full(n, base, _U)
+    out[0] = 1
+    return np.multiply.accumulate(out)
+
+
+def contexts(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Contexts of some texts: seed code, context code, text number, first and last window, seed place.
+
+    Windows and places count from the start of their text. Texts shorter than a window have none.
+    """
+    sizes = np.array([len(t) for t in texts])
+    raw = np.frombuffer(b"".join(texts), np.uint8)
+    none = np.empty(0, np.int64)
+    if len(raw) < WINDOW:
+        return np.empty(0, _U), np.empty(0, _U), none, none, none, none
+    coded = _BYTES[raw]
+    seeds, length, base = coded, 1, _BASE
+    while length < SEED:
+        seeds = seeds[:-length] * _U(base) + seeds[length:]
+        base, length = base * base % 2**64, 2 * length
+    seeds = (seeds ^ (seeds >> _U(29))) * _U(0xBF58476D1CE4E5B9)
+    seeds ^= seeds >> _U(32)
+    least = (seeds & ~_PLACE) | np.arange(len(seeds), dtype=_U)
+    width, length = WINDOW - SEED + 1, 1
+    while 2 * length <= width:
+        least = np.minimum(least[:-length], least[length:])
+        length *= 2
+    least = np.minimum(least[: len(least) - (width - length)], least[width - length :])
+    at = (least & _PLACE).astype(np.int64)
+    text = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
+    whole = text[: len(at)] == text[WINDOW - 1 :]
+    first = np.flatnonzero(np.append(True, (at[1:] != at[:-1]) | (text[1 : len(at)] != text[: len(at) - 1]) | (whole[1:] != whole[:-1])))
+    last = np.append(first[1:], len(at)) - 1
+    first, last = first[whole[first]], last[whole[first]]
+    seed = at[first]
+    sums = np.zeros(len(raw) + 1, _U)
+    np.cumsum(coded * _powers(pow(_BASE, -1, 2**64), len(raw)), out=sums[1:])
+    code = (sums[last + WINDOW] - sums[first]) * _powers(_BASE, len(raw))[first]
+    code = (code ^ (code >> _U(31))) * _U(0x94D049BB133111EB) + ((seed - first) * 64 + last - first).astype(_U)
+    number = text[first].astype(np.int64)
+    begin = (np.cumsum(sizes) - sizes)[number]
+    return seeds[seed], code, number, first - begin, last - begin, seed - begin
+
+
+def _batches(ids: list[int], texts: list[bytes]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+    held, size = [], 0
+    for pair in zip(ids, texts):
+        held.append(pair)
+        size += len(pair[1])
+        if size >= _BATCH or len(held) == 60_000:
+            yield np.array([h[0] for h in held], np.int64), [h[1] for h in held]
+            held, size = [], 0
+    if held:
+        yield np.array([h[0] for h in held], np.int64), [h[1] for h in held]
+
+
+def _split(part: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
+    """Rows (part, packed columns) with each column's values of the part."""
+    order = np.argsort(part, kind="stable")
+    ranked = part[order]
+    edges = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1])) if len(part) else []
+    for lo, hi in zip(edges, [*edges[1:], len(part)]):
+        yield int(ranked[lo]), *[c[order[lo:hi]].tobytes() for c in columns]
+
+
+def _joined(values: pd.Series, kind) -> np.ndarray:
+    return np.frombuffer(b"".join(values), kind)
+
+
+def _part(ids: np.ndarray, parts: int) -> np.ndarray:
+    mixed = ids.astype(np.int64).view(_U) * _U(_BASE)
+    return ((mixed >> _U(33)) % _U(parts)).astype(np.int64)
+
+
+def _equal_windows(blocks: list[tuple[int, int, int, int, bytes]]) -> list[tuple[int, int, int]]:
+    """Covered windows (id, first, last) among contexts (seed number, id, first window, seed offset, bytes)."""
+    span = WINDOW - SEED + 1
+    symbols, ids, places = [], [], []
+    for seed, doc_id, first, offset, data in blocks:
+        symbols += data[:offset]
+        symbols.append(300 + seed)
+        symbols += data[offset + SEED :]
+        symbols.append(-1)
+        windows = len(data) - WINDOW + 1
+        ids += [doc_id] * windows + [0] * (len(data) - SEED + 2 - windows)
+        places += [*range(first, first + windows)] + [-1] * (len(data) - SEED + 2 - windows)
+    ids, places = np.array(ids, np.int64), np.array(places, np.int64)
+    order = np.array(suffix_array(symbols))
+    order = order[places[order] >= 0]
+    views = np.lib.stride_tricks.sliding_window_view(np.array(symbols + [-1] * span, np.int32), span)
+    new = np.append(True, np.concatenate([(views[a[1:]] != views[a[:-1]]).any(1) for a in [order]]))
+    start = np.flatnonzero(new)
+    least = np.repeat(np.minimum.reduceat(ids[order], start), np.diff(np.append(start, len(order))))
+    covered = order[ids[order] > least]
+    return list(zip(ids[covered].tolist(), places[covered].tolist(), places[covered].tolist()))
+
+
+def covered_ranges(docs: DataFrame, parts: int) -> DataFrame:
+    """Ranges of covered windows, packed by document part: (part, id, first, last)."""
+    spark = docs.sparkSession
+    folder = f"{shared_dir(spark)}/suffix-dedup-{uuid.uuid4().hex}"
+
+    def seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for ids, texts in _batches(batch["id"].tolist(), [text_bytes(t) for t in batch["text"]]):
+                seed, code, number, *_ = contexts(texts)
+                begin = np.searchsorted(number, np.arange(len(texts)))
+                turn = (np.arange(len(number)) - begin[number]).astype(np.int32)
+                rows = _split((seed % _U(parts)).astype(np.int64), (seed >> _U(32)).astype(np.uint32), code, number.astype(np.uint16), turn)
+                yield pd.DataFrame([(*row, ids.tobytes()) for row in rows], columns=["part", "seed", "code", "number", "turn", "ids"])
+
+    def meet(rows: pd.DataFrame) -> pd.DataFrame:
+        seed, code, turn = _joined(rows["seed"], np.uint32), _joined(rows["code"], _U), _joined(rows["turn"], np.int32)
+        ids = np.concatenate([np.frombuffer(i, np.int64)[np.frombuffer(n, np.uint16)] for i, n in zip(rows["ids"], rows["number"])])
+        order = np.lexsort((ids, code, seed))
+        seed, code, turn, ids = seed[order], code[order], turn[order], ids[order]
+        new_seed = np.append(True, seed[1:] != seed[:-1])
+        context = np.flatnonzero(new_seed | np.append(True, code[1:] != code[:-1]))
+        least = ids[context]
+        earliest = np.repeat(least, np.diff(np.append(context, len(ids))))
+        group = np.flatnonzero(new_seed[context])
+        mixed = np.minimum.reduceat(least, group) != np.maximum.reduceat(least, group)
+        mixed = np.repeat(mixed, np.diff(np.append(np.flatnonzero(new_seed), len(ids))))
+        whole = ids > earliest
+        used = whole | mixed
+        found = _split(_part(ids[used], parts), ids[used], turn[used], whole[used])
+        return pd.DataFrame(found, columns=["part", "id", "turn", "whole"])
+
+    def locate(texts: pd.DataFrame, marks: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        if len(marks) and len(texts):
+            ids, turn, whole = _joined(marks["id"], np.int64), _joined(marks["turn"], np.int32), _joined(marks["whole"], bool)
+            order = np.argsort(ids, kind="stable")
+            ids, turn, whole = ids[order], turn[order], whole[order]
+            wanted = texts[texts["id"].isin(ids)]
+            for of, data in _batches(wanted["id"].tolist(), [text_bytes(t) for t in wanted["text"]]):
+                seed, _, number, first, last, place = contexts(data)
+                begin = np.searchsorted(number, np.arange(len(data) + 1))
+                lo, hi = np.searchsorted(ids, of), np.searchsorted(ids, of, "right")
+                pick = np.concatenate([begin[i] + turn[lo[i] : hi[i]] for i in range(len(of))])
+                kind = np.concatenate([whole[lo[i] : hi[i]] for i in range(len(of))])
+                done, open_ = pick[kind], pick[~kind]
+                part = _part(of[number[done]], parts)
+                out += [(False, p, i, a, b, b"", b"", b"") for p, i, a, b in _split(part, of[number[done]], first[done], last[done])]
+                for p, at in _split((seed[open_] % _U(parts)).astype(np.int64), open_):
+                    at = np.frombuffer(at, np.int64)
+                    text = b"".join(data[number[i]][first[i] : last[i] + WINDOW] for i in at)
+                    out.append((True, p, of[number[at]].tobytes(), first[at].tobytes(), last[at].tobytes(), seed[at].tobytes(), (place - first)[at].tobytes(), text))
+        return pd.DataFrame(out, columns=["open", "part", "id", "first", "last", "seed", "offset", "text"])
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, first, last, offset = (_joined(rows[c], np.int64) for c in ("id", "first", "last", "offset"))
+        seed, text = _joined(rows["seed"], _U), b"".join(rows["text"])
+        end = np.cumsum(last - first + WINDOW)
+        begin = end - (last - first + WINDOW)
+        order = np.argsort(seed, kind="stable")
+        fresh = np.append(True, seed[order][1:] != seed[order][:-1])
+        found, blocks, size = [], [], 0
+        for i, new, number in zip(order.tolist(), fresh, np.cumsum(fresh).tolist()):
+            if new and size > _SYMBOLS:
+                found += _equal_windows(blocks)
+                blocks, size = [], 0
+            data = text[begin[i] : end[i]]
+            blocks.append((number, int(ids[i]), int(first[i]), int(offset[i]), data))
+            size += len(data) - SEED
+        found += _equal_windows(blocks)
+        ids, first, last = np.array(found, np.int64).reshape(-1, 3).T
+        return pd.DataFrame(_split(_part(ids, parts), ids, first, last), columns=["part", "id", "first", "last"])
+
+    marks = (
+        docs.mapInPandas(seeds, "part long, seed binary, code binary, number binary, turn binary, ids binary")
+        .groupBy("part").applyInPandas(meet, "part long, id binary, turn binary, whole binary")
+    )
+    located = "open boolean, part long, id binary, first binary, last binary, seed binary, offset binary, text binary"
+    docs.groupBy("part").cogroup(marks.groupBy("part")).applyInPandas(locate, located).write.parquet(f"{folder}/located")
+    found = spark.read.schema(located).parquet(f"{folder}/located")
+    ranges = "part long, id binary, first binary, last binary"
+    return found.where("not open").select("part", "id", "first", "last").unionByName(
+        found.where("open").drop("open").groupBy("part").applyInPandas(compare, ranges)
+    )
+
+
+def cut(text: bytes, first: np.ndarray, last: np.ndarray) -> tuple[bytes, int]:
+    """A text without the covered windows, and how many separate runs they made."""
+    if not len(first):
+        return text, 0
+    change = np.zeros(len(text) + 1, np.int64)
+    np.add.at(change, first, 1)
+    np.add.at(change, last + WINDOW, -1)
+    gone = np.cumsum(change[:-1]) > 0
+    return np.frombuffer(text, np.uint8)[~gone].tobytes(), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
+
+
+def cut_passages(docs: DataFrame) -> DataFrame:
+    """Cut repeated passages: (doc_id, text binary, n_bytes, n_removed, n_spans, kept_sha256).
+
+    Null texts are empty and texts under 50 bytes stay whole. A null id counts as the largest. Ids
+    tell documents apart: of rows with one id, none is earlier than another, and their results are
+    only defined if their texts are equal.
+    """
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    known = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
+    keyed = docs.select(known.alias("id"), "text").withColumn("part", part_of(F.col("id"), parts))
+
+    def finish(texts: pd.DataFrame, ranges: pd.DataFrame) -> pd.DataFrame:
+        ids, first, last = (_joined(ranges[c], np.int64) for c in ("id", "first", "last"))
+        order = np.argsort(ids, kind="stable")
+        ids, first, last = ids[order], first[order], last[order]
+        out = []
+        for doc_id, text in zip(texts["id"].tolist(), texts["text"]):
+            raw = text_bytes(text)
+            lo, hi = np.searchsorted(ids, doc_id), np.searchsorted(ids, doc_id, "right")
+            kept, spans = cut(raw, first[lo:hi], last[lo:hi])
+            out.append((doc_id, kept, len(raw), len(raw) - len(kept), spans, hashlib.sha256(kept).hexdigest()))
+        return pd.DataFrame(out, columns=["doc_id", "text", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+
+    found = keyed.groupBy("part").cogroup(covered_ranges(keyed, parts).groupBy("part")).applyInPandas(
+        finish, "doc_id long, text binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+    )
+    return found.withColumn("doc_id", F.when(F.col("doc_id") < 2**63 - 1, F.col("doc_id")))
+
+
+def part_of(ids: Column, parts: int) -> Column:
+    """The part of a document id, as ``_part`` computes it in numpy."""
+
+    @F.pandas_udf("long")
+    def part(values: pd.Series) -> pd.Series:
+        return pd.Series(_part(values.to_numpy(np.int64), parts))
+
+    return part(ids)
+
+
+def remove_repeats(docs: DataFrame) -> DataFrame:
+    """What cutting repeated passages does to each document, without the texts."""
+    return cut_passages(docs).drop("text")
+
+
+def cut_repeats(docs: DataFrame) -> DataFrame:
+    """The documents with repeated passages cut out of ``text``, in the columns given.
+
+    Documents that were cut to nothing go; a character that lost some of its bytes goes whole.
+    """
+
+    @F.pandas_udf("string")
+    def decode(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: bytes(t).decode("utf-8", "ignore"))
+
+    changed = cut_passages(docs).where("n_removed > 0").select(F.col("doc_id").alias("_id"), decode("text").alias("_text"))
+    joined = docs.join(changed, F.col("doc_id") == F.col("_id"), "left").where("_text is null or _text <> ''")
+    return joined.withColumn("text", F.coalesce("_text", "text")).select(docs.columns)
