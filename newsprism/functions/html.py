@@ -2,11 +2,14 @@
 
 Captured pages are tag soup (unclosed ``p`` tags, ``"</p>"`` inside scripts), so
 they are scanned with regular expressions rather than parsed into a tree. All of
-this runs as Catalyst expressions inside whole-stage code generation.
+this is Catalyst expressions; those over arrays are evaluated outside generated code.
 """
 
 from __future__ import annotations
 
+import json
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,30 +26,8 @@ ANCHOR_TAG = r"(?i)<(?:a|area)\s(?:[^>]*?[\s\"'/])?href\s*=\s*(?:\"[^\"]*\"|'[^'
 _HREF_VALUE = r"(?is)[\s\"'/]href\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))"
 BASE_TAG = r"(?i)<base\s(?:[^>]*?[\s\"'/])?href\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'>]+)"
 
-# Named character references decoded by `decode_entities`; the values are the
-# standard HTML ones. Other names are left as written.
-NAMED_ENTITIES = {
-    "amp": "&",
-    "lt": "<",
-    "gt": ">",
-    "quot": '"',
-    "apos": "'",
-    "nbsp": "\u00a0",
-    "copy": "©",
-    "reg": "®",
-    "trade": "™",
-    "laquo": "«",
-    "raquo": "»",
-    "lsquo": "‘",
-    "rsquo": "’",
-    "ldquo": "“",
-    "rdquo": "”",
-    "ndash": "–",
-    "mdash": "—",
-    "hellip": "…",
-    "middot": "·",
-    "bull": "•",
-}
+# Named character references with a closing semicolon, as the HTML standard lists them.
+NAMED_ENTITIES = {name[:-1]: text for name, text in html5.items() if name.endswith(";")}
 
 _ENTITY_TOKEN = r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]{1,31});|[^&]+|&"
 
@@ -63,13 +44,14 @@ def _code_point(n: Column) -> Column:
 
 
 def decode_entities(text: Column) -> Column:
-    """Decode character references once: numeric ones and the names in NAMED_ENTITIES.
+    """Decode character references once: numeric ones and the names of the HTML standard.
 
     ``&amp;amp;`` becomes ``&amp;``; an unknown name such as ``&foo;`` stays.
     """
     tokens = F.regexp_extract_all(text, F.lit(_ENTITY_TOKEN), 0)
 
-    names = F.create_map(*[F.lit(x) for pair in NAMED_ENTITIES.items() for x in pair])
+    # One literal that the optimizer turns into a map, rather than thousands of expressions.
+    names = F.from_json(F.lit(json.dumps(NAMED_ENTITIES)), "map<string,string>")
 
     def one(t: Column) -> Column:
         named = F.try_element_at(names, F.substring(t, 2, F.length(t) - 2))

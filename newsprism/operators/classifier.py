@@ -106,20 +106,36 @@ def train(
     max_depth: int = 10,
     num_features: int = feat.NUM_FEATURES,
     seed: int = 42,
+    partitions: int = 16,
+    max_rows: int = 2_000_000,
 ) -> PipelineModel:
     """Fit the dictionary on ``all_rows`` and the pipeline on ``train_rows``.
 
+    The forest's bagging follows partitions and row order, so rows are dealt into a fixed number
+    of ``partitions`` by their content and sorted: the model does not depend on the cluster.
+    About ``max_rows`` rows are fitted at most, picked by a hash of their content, because the
+    forest expands each row to all its binned features.
+
     Training rows are persisted for the duration of the fit, because the forest
     reads them once per pass (metadata, split candidates, bagging).
     """
     indexer = label_dictionary(all_rows.select("label"))
-    rows = feat.with_text(train_rows).persist()
+    rows = feat.with_text(fixed_order(train_rows, partitions, max_rows)).persist()
     try:
         return build_pipeline(indexer, num_trees, max_depth, num_features, seed).fit(rows)
     finally:
         rows.unpersist()
 
 
+def fixed_order(rows: DataFrame, partitions: int = 16, max_rows: int = 2_000_000) -> DataFrame:
+    """At most about ``max_rows`` rows, in partitions and an order that only their values decide."""
+    keys = sorted(rows.columns)
+    found, scale = rows.count(), 1 << 30
+    if found > max_rows:
+        rows = rows.where(F.pmod(F.xxhash64(*keys), F.lit(scale)) < int(scale * max_rows / found))
+    return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
+
+
 def labels_of(model: PipelineModel) -> list[str]:
     """The fitted label dictionary (index order) of a classifier pipeline."""
     for stage in model.stages:

@@ -53,15 +53,19 @@ def train_test_split(
     return df.filter(~flag), df.filter(flag)
 
 
-def label_balance(labeled_lines: DataFrame) -> DataFrame:
-    """Lines, files, blank lines and characters per label, and each label's share of lines."""
+def label_balance(labeled_lines: DataFrame, labeled_files: DataFrame) -> DataFrame:
+    """Lines, files, blank lines and characters per label, and each label's share of lines.
+
+    Files are counted from ``labeled_files``, as an empty file has no lines.
+    """
+    files = labeled_files.groupBy("label").agg(F.countDistinct("path").alias("n_files"))
     per_label = labeled_lines.groupBy("label").agg(
-        F.countDistinct("path").alias("n_files"),
         F.count(F.lit(1)).alias("n_lines"),
         F.sum(F.when(trim_blanks(F.col("contents")) == "", 1).otherwise(0)).cast("bigint").alias("n_blank_lines"),
         F.sum(F.char_length("contents")).cast("bigint").alias("n_chars"),
     )
     # One row per label from here on.
+    per_label = files.join(per_label, "label", "left").na.fill(0)
     return per_label.withColumn("line_share", F.col("n_lines") / F.sum("n_lines").over(Window.partitionBy()))
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 NUM_FEATURES = 10_000
-_SPARSE = "v struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
 
 
 def tokenizer(input_col: str = "contents", output_col: str = "words") -> Tokenizer:
@@ -62,8 +61,8 @@ def text_features(df: DataFrame, col: str = "contents", num_features: int = NUM_
 
 def sparse_entries(vector: Column) -> Column:
     """Array of ``(index, value)`` structs of an ML vector, without densifying it."""
-    parsed = F.from_json(F.to_json(F.struct(vector.alias("v"))), _SPARSE)["v"]
-    return F.arrays_zip(parsed["indices"].alias("bucket"), parsed["values"].alias("tf"))
+    plain = F.unwrap_udt(vector)
+    return F.arrays_zip(plain["indices"].alias("bucket"), plain["values"].alias("tf"))
 
 
 def hashed_counts_long(df: DataFrame, keys: list[str], vector_col: str = "features") -> DataFrame:

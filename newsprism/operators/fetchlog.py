@@ -119,17 +119,18 @@ def fetch_status_by_site(captures: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def prior_max(df: DataFrame, order_col: str, value_col: str, blocks: int = 64) -> DataFrame:
+def prior_max(df: DataFrame, order_col: str, value_col: str, rows_per_block: int = 500_000) -> DataFrame:
     """Add ``prior_max``: the largest ``value_col`` among rows with a smaller ``order_col``.
 
     A running maximum over the whole table would run in one task, so the order
-    is cut into ``blocks`` ranges at approximate quantiles: each range computes
+    is cut into ranges of about ``rows_per_block`` rows at approximate quantiles: each range computes
     its own running maximum in parallel, and the maxima of earlier ranges (one
     row per range, a bounded table) are broadcast back. ``order_col`` must be
     unique.
     """
-    cuts = df.approxQuantile(order_col, [i / blocks for i in range(1, blocks)], 0.001)
-    splits = [float("-inf")] + sorted(set(cuts)) + [float("inf")]
+    blocks = df.count() // rows_per_block + 2
+    cuts = df.approxQuantile(order_col, [i / blocks for i in range(1, blocks)], 0.1 / blocks)
+    splits = [float("-inf")] + (sorted(set(cuts)) or [0.0]) + [float("inf")]
     with_num = df.withColumn("_order_d", F.col(order_col).cast("double"))
     bucketed = Bucketizer(splits=splits, inputCol="_order_d", outputCol="_blk").transform(with_num)
     in_block = Window.partitionBy("_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
@@ -208,15 +209,20 @@ def site_fetch_share(captures: DataFrame) -> DataFrame:
     per_site = rows.groupBy(site_of(F.col("url")).alias("site")).agg(
         F.count(F.lit(1)).alias("n_fetches"), F.sum("n_bytes").cast("bigint").alias("n_bytes")
     )
-    # One row per site from here on: the totals and the rank run over a small table.
-    everything = Window.partitionBy()
-    return per_site.select(
+    # Ranks start from the number of sites with more fetches, summed over the distinct counts.
+    more = Window.orderBy(F.desc("n_fetches")).rowsBetween(Window.unboundedPreceding, -1)
+    ahead = per_site.groupBy("n_fetches").agg(F.count(F.lit(1)).alias("_n")).select(
+        "n_fetches", F.coalesce(F.sum("_n").over(more), F.lit(0)).alias("_ahead")
+    )
+    total = per_site.agg(F.sum("n_fetches"), F.sum("n_bytes")).first()
+    equal = Window.partitionBy("n_fetches").orderBy("site")
+    return per_site.join(ahead, "n_fetches").select(
         "site",
         "n_fetches",
-        (F.col("n_fetches") / F.sum("n_fetches").over(everything)).alias("fetch_share"),
+        (F.col("n_fetches") / F.lit(total[0])).alias("fetch_share"),
         "n_bytes",
-        (F.col("n_bytes") / F.sum("n_bytes").over(everything)).alias("byte_share"),
-        F.row_number().over(Window.orderBy(F.desc("n_fetches"), F.asc("site"))).alias("rank"),
+        (F.col("n_bytes") / F.lit(total[1])).alias("byte_share"),
+        (F.col("_ahead") + F.row_number().over(equal)).cast("int").alias("rank"),
     )
 
 

@@ -130,15 +130,11 @@ def exclude_denied(rows: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def unique_links(links: DataFrame) -> DataFrame:
-    """Each linked page once per page, by canonical URL, keeping its first link.
-
-    Columns ``capture_id, page_url, pos, url, canonical_url``.
-    """
+    """Each linked page once per page: ``capture_id, page_url, canonical_url, first_pos, n_links``."""
     canon = links.withColumn("canonical_url", U.canonicalize("url"))
-    first = canon.groupBy("capture_id", "page_url", "canonical_url").agg(
-        F.min(F.struct("pos", "url")).alias("f")
+    return canon.groupBy("capture_id", "page_url", "canonical_url").agg(
+        F.min("pos").alias("first_pos"), F.count(F.lit(1)).alias("n_links")
     )
-    return first.select("capture_id", "page_url", "f.pos", "f.url", "canonical_url")
 
 
 def canonical_story_links(pages: DataFrame, rules: DataFrame) -> DataFrame:
@@ -159,38 +155,32 @@ def _compiles(pattern: Column) -> Column:
     return F.call_function("try_reflect", F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern).isNotNull()
 
 
-def validate_rules(rules: DataFrame) -> DataFrame:
-    """Check each site's rule before a crawl: ``site, problems, valid``.
+def validate_rules(rules: DataFrame, start_templates: DataFrame) -> DataFrame:
+    """Check each site's rule before a crawl, one row per site.
 
-    Problems: a story, pagination or deny pattern that does not compile; an
-    allowed-domain list that does not cover the site's own host; a story or
-    pagination pattern that can only match ``http://`` links (a warning, not
-    an error, since many links are ``https``).
+    ``story_ok, page_ok, deny_ok``: the pattern compiles (null pagination and deny patterns are
+    fine). ``https_blind``: the story pattern can only match ``http://`` links. ``has_seeds``: a
+    start template names the site. ``domain_ok``: no domain list, or one that covers the site.
     """
-    site_host = F.col("site")
-    covers = U.host_allowed(site_host, F.col("allowed_domains")) | U.host_allowed(
-        F.concat(F.lit("www."), site_host), F.col("allowed_domains")
-    )
-    problems = F.array_compact(
-        F.array(
-            F.when(F.col("story_regex").isNull() | ~_compiles(F.col("story_regex")), F.lit("error: story_regex does not compile")),
-            F.when(F.col("page_regex").isNotNull() & ~_compiles(F.col("page_regex")), F.lit("error: page_regex does not compile")),
-            F.when(F.col("deny_regex").isNotNull() & ~_compiles(F.col("deny_regex")), F.lit("error: deny_regex does not compile")),
-            F.when(~covers, F.lit("error: allowed_domains excludes the site")),
-            F.when(F.col("story_regex").startswith("http://"), F.lit("warning: story_regex matches http links only")),
-            F.when(F.col("page_regex").startswith("http://"), F.lit("warning: page_regex matches http links only")),
-        )
-    )
-    return rules.select(
+    seeded = start_templates.select("site").distinct().withColumn("has_seeds", F.lit(True))
+    covers = F.exists("allowed_domains", lambda d: (F.col("site") == d) | F.col("site").endswith(F.concat(F.lit("."), d)))
+    return rules.join(seeded, "site", "left").select(
         "site",
-        problems.alias("problems"),
-        (~F.exists(problems, lambda p: p.startswith("error"))).alias("valid"),
+        (F.col("story_regex").isNotNull() & _compiles(F.col("story_regex"))).alias("story_ok"),
+        (F.col("page_regex").isNull() | _compiles(F.col("page_regex"))).alias("page_ok"),
+        (F.col("deny_regex").isNull() | _compiles(F.col("deny_regex"))).alias("deny_ok"),
+        F.coalesce(F.col("story_regex").startswith("http://"), F.lit(False)).alias("https_blind"),
+        F.coalesce("has_seeds", F.lit(False)).alias("has_seeds"),
+        (F.col("allowed_domains").isNull() | F.coalesce(covers, F.lit(False))).alias("domain_ok"),
     )
 
 
 def require_valid_rules(rules: DataFrame) -> None:
-    """Fail before a crawl when a site's rule has an error (see :func:`validate_rules`)."""
-    bad = validate_rules(rules).filter(~F.col("valid")).select("site", "problems").limit(20).collect()
+    """Fail before a crawl when a pattern does not compile, naming every such site and pattern."""
+    patterns = ("story_regex", "page_regex", "deny_regex")
+    broken = F.array_compact(
+        F.array(*[F.when(F.col(p).isNotNull() & ~_compiles(F.col(p)), F.lit(p)) for p in patterns])
+    )
+    bad = rules.select("site", broken.alias("broken")).where(F.size("broken") > 0).orderBy("site").collect()
     if bad:
-        detail = "; ".join(f"{r['site']}: {', '.join(p for p in r['problems'] if p.startswith('error'))}" for r in bad)
-        raise ValueError(f"invalid site rules: {detail}")
+        raise ValueError("patterns do not compile: " + "; ".join(f"{r['site']}: {', '.join(r['broken'])}" for r in bad))

@@ -19,7 +19,6 @@ from newsprism.operators import classifier as clf
 from newsprism.operators import corpus as cp
 from newsprism.operators import features as feat
 from newsprism import runs
-from newsprism.session import spread
 from newsprism.sources import corpus as src
 from newsprism.sources import tables
 
@@ -45,7 +44,7 @@ class ClassifierRun:
 
 def labeled_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corpus lines of both folders with their label (the model builder's examples)."""
-    return src.labeled_lines(spread(tables.corpus_files(spark, tables_dir)))
+    return src.labeled_lines(tables.corpus_files(spark, tables_dir))
 
 
 def test_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,8 +109,10 @@ def saved_line_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
 
 
 def train_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The fitted pipeline's stages, in order: ``stage_no, stage``."""
-    return clf.stage_table(spark, saved_line_model(spark, tables_dir))
+    """Fit the classifier on the training lines and list its stages: ``stage_no, stage``."""
+    examples = labeled_lines(spark, tables_dir)
+    model = clf.train(examples.filter(~cp.is_test(F.col("path"), SEED)), examples)
+    return clf.stage_table(spark, model)
 
 
 def predict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,7 +157,7 @@ def score_corpus_with_saved_model(spark: SparkSession, tables_dir: str) -> DataF
     """Score every line of every corpus file with the saved model, no refit."""
     model = saved_line_model(spark, tables_dir)
     labels = clf.labels_of(model)
-    rows = src.lines(spread(tables.corpus_files(spark, tables_dir)), None)
+    rows = src.lines(tables.corpus_files(spark, tables_dir), None)
     scored = clf.predict(model, rows)
     probs = clf.probabilities(labels)
     return scored.select(
@@ -166,7 +167,7 @@ def score_corpus_with_saved_model(spark: SparkSession, tables_dir: str) -> DataF
 
 def train_classifier_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The classifier with one example per whole file, split by contents so copies share a side."""
-    examples = src.labeled_documents(spread(tables.corpus_files(spark, tables_dir)))
+    examples = src.labeled_documents(tables.corpus_files(spark, tables_dir))
     _, table = fit_and_publish(spark, examples, "contents", ["path"], FILE_JOB, _key(spark, tables_dir, FILE_JOB))
     return table.select("path", "label", "prediction_label", "prob_real", "prob_fake")
 
@@ -186,7 +187,7 @@ def train_classifier_tfidf_selected(spark: SparkSession, tables_dir: str, k: int
     key = _key(spark, tables_dir, SELECTED_JOB)
     run = ClassifierRun(runs.new_run(spark, SELECTED_JOB, key))
     runs.require_free(spark, run.model_path)
-    rows = feat.with_text(train_rows).persist()
+    rows = feat.with_text(clf.fixed_order(train_rows)).persist()
     try:
         model = clf.build_selected_pipeline(indexer, buckets).fit(rows)
     finally:
@@ -208,7 +209,7 @@ def selected_buckets(train_rows: DataFrame, k: int) -> DataFrame:
     return feat.top_buckets(weighted, k)
 
 
-def write_predictions_csv(spark: SparkSession, tables_dir: str, single_file: bool = True) -> DataFrame:
+def write_predictions_csv(spark: SparkSession, tables_dir: str, single_file: bool = False) -> DataFrame:
     """Write the saved model's test predictions as a headerless four-column CSV and read it back.
 
     The target is a fresh path; an existing path is refused before any work.

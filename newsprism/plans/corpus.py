@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from newsprism.operators import classifier as clf
 from newsprism.operators import corpus as cp
 from newsprism.operators import features as feat
-from newsprism.session import spread
 from newsprism.sources import corpus as src
 from newsprism.sources import tables
 
@@ -18,7 +17,7 @@ REAL_GLOB = "corpus/real/*/*.txt"
 
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(tables.corpus_files(spark, tables_dir))
+    return tables.corpus_files(spark, tables_dir)
 
 
 def read_corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,11 +44,11 @@ def label_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def union_corpora(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The bag union of the two labeled corpora: ``path, line_no, label, contents``."""
+    """The bag union of the two labeled corpora: ``label, contents``, repeats kept."""
     files = _files(spark, tables_dir)
     fake = cp.label_corpus(src.lines(files, FAKE_GLOB), "fake")
     real = cp.label_corpus(src.lines(files, REAL_GLOB), "real")
-    return cp.union_corpora(fake, real).select("path", "line_no", "label", "contents")
+    return cp.union_corpora(fake, real).select("label", "contents")
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,7 +60,7 @@ def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def corpus_label_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines, files, blank lines and characters per label, with each label's share of lines."""
-    return cp.label_balance(build_labeled_corpus(spark, tables_dir)).select(
+    return cp.label_balance(build_labeled_corpus(spark, tables_dir), src.labeled_documents(_files(spark, tables_dir))).select(
         "label", "n_files", "n_lines", "n_blank_lines", "n_chars", "line_share"
     )
 

@@ -7,6 +7,9 @@ write under the shared work folder and return what they wrote.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,6 @@ from newsprism.functions import urls as U
 from newsprism.operators import crawl as cr
 from newsprism.operators import fetchlog, links, robots, seeds
 from newsprism import runs
-from newsprism.session import spread
 from newsprism.sources import tables
 from newsprism.sources import url_lists as ul
 
@@ -26,12 +28,12 @@ def _captures(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _html_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Successful HTML captures, repeats included: callers drop repeats from their (smaller) output."""
     captures = _captures(spark, tables_dir)
-    return spread(captures.filter(fetchlog.is_ok() & F.col("content_type").startswith("text/html")))
+    return captures.filter(fetchlog.is_ok() & F.col("content_type").startswith("text/html"))
 
 
 def _ok_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Successful captures, repeats included (see :func:`_html_pages`)."""
-    return spread(_captures(spark, tables_dir).filter(fetchlog.is_ok()))
+    return _captures(spark, tables_dir).filter(fetchlog.is_ok())
 
 
 def extract_links(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,17 +146,24 @@ def pagination_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def crawl_sites(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Crawl every site from its seeds; returns the reached pages and the page contents."""
+    """Crawl every site from its seeds; returns the reached pages and the page contents.
+
+    A crawl of the same tables that was stopped midway goes on after its last complete round.
+    """
     rules = tables.site_rules(spark, tables_dir)
     links.require_valid_rules(rules)
     captures = _captures(spark, tables_dir)
     pages = cr.latest_pages(captures)
     edges = cr.pagination_graph(pages, rules)
     start = seeds.all_seeds(tables.start_templates(spark, tables_dir))
-    if state_dir is None:
-        key = runs.input_key(spark, tables.table_path(tables_dir, "captures"), "crawl")
-        state_dir = runs.new_run(spark, "crawl", key)
+    own_run = state_dir is None
+    if own_run:
+        names = ("captures", "site_rules", "start_templates")
+        inputs = [runs.input_key(spark, tables.table_path(tables_dir, name)) for name in names]
+        state_dir = runs.open_run(spark, "crawl", "-".join(inputs))
     reached = cr.crawl(spark, start, edges, rules, pages, state_dir)
+    if own_run:
+        runs.mark_done(spark, state_dir)
     return reached, pages
 
 
@@ -173,40 +182,55 @@ def crawl_story_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 def discover_story_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Crawl each site and append every story link found to the site's URL list.
 
-    The lists are text files, one URL per line, under
-    ``<shared>/newsprism/url-lists/<input key>/<run>/site=<site>/``; repeats
-    across pages are kept, as a crawler appending per page would keep them.
+    Repeats across pages and runs are kept, as a crawler appending per page would keep them.
     Returns the appended rows ``site, page_url, url``.
     """
     reached, pages = crawl_sites(spark, tables_dir)
     found = cr.story_links_of(reached, pages, tables.site_rules(spark, tables_dir))
-    target = runs.new_run(spark, "url-lists", runs.input_key(spark, tables.table_path(tables_dir, "captures"), "lists"))
-    write_url_lists(found.select("site", "url"), target)
-    return found.select("site", "page_url", "url")
+    return _append_to_lists(spark, tables_dir, "crawled", found.select("site", "page_url", "url"))
+
+
+def url_lists_path(spark: SparkSession, tables_dir: str, job: str) -> str:
+    """The folder of a job's URL lists for these tables, the same in every run."""
+    where = hashlib.sha1(os.path.normpath(tables_dir).encode()).hexdigest()[:16]
+    return f"{runs.job_root(spark, 'url-lists', where)}/{job}"
 
 
 def write_url_lists(urls: DataFrame, path: str) -> None:
-    """Append URLs (``site, url``) to one text list per site, one URL per line, repeats kept."""
-    urls.select("site", "url").write.mode("append").partitionBy("site").text(path)
+    """Append URLs (``site, url``) to one text list per site, one URL per line, repeats kept.
 
+    A run adds at most four files to a site's list, however many tasks found its URLs.
+    """
+    part = F.pmod(F.xxhash64("url"), F.lit(4))
+    urls.select("site", "url").repartition("site", part).write.mode("append").partitionBy("site").text(path)
 
-def write_url_lists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append the story links of every captured page to per-site URL lists and read them back."""
-    rules = tables.site_rules(spark, tables_dir)
-    found = links.story_links(extract_links(spark, tables_dir), rules)
-    target = runs.new_run(spark, "url-lists", runs.input_key(spark, tables.table_path(tables_dir, "captures"), "all"))
-    write_url_lists(found, target)
-    return spark.read.text(target).select("site", F.col("value").alias("url"))
 
+def read_url_lists(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of all sites' URL lists: ``site, url``."""
+    return spark.read.schema("value string, site string").text(path).select("site", F.col("value").alias("url"))
 
-def scan_archive_story_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw scan of numbered-archive seed pages for story-pattern matches that are not denied.
 
-    Kept matches are appended to the site's URL list, as the one-off scanner does.
-    """
+def _append_to_lists(spark: SparkSession, tables_dir: str, job: str, found: DataFrame) -> DataFrame:
+    """Compute the rows once, append their URLs to the job's lists and return the rows."""
+    rows = runs.write_attempt(found, runs.new_run(spark, "found-urls", job))
+    stored = spark.read.schema(found.schema).parquet(rows)
+    write_url_lists(stored, url_lists_path(spark, tables_dir, job))
+    return stored
+
+
+def write_url_lists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the story URLs of the archive scan to per-site URL lists and read the lists back."""
+    path = url_lists_path(spark, tables_dir, "written")
+    write_url_lists(archive_story_urls(spark, tables_dir), path)
+    return read_url_lists(spark, path)
+
+
+def archive_story_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Story-pattern matches, not denied, in the raw text of numbered-archive seed pages."""
     rules = tables.site_rules(spark, tables_dir)
     seed_urls = seeds.page_range_seeds(tables.start_templates(spark, tables_dir)).select("site", "url")
-    latest = fetchlog.newest_ok_capture_per_url(_captures(spark, tables_dir)).select("url", "capture_id", "html")
+    wanted = _captures(spark, tables_dir).join(seed_urls.select("url").distinct(), "url", "left_semi")
+    latest = fetchlog.newest_ok_capture_per_url(wanted).select("url", "capture_id", "html")
     pages = seed_urls.join(latest, "url")
     matched = pages.join(rules.select("site", "story_regex", "deny_regex"), "site").select(
         "site",
@@ -215,39 +239,36 @@ def scan_archive_story_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.posexplode(F.expr("regexp_extract_all(html, story_regex, 0)")).alias("pos", "url"),
     )
     denied = F.coalesce(F.expr("url rlike deny_regex"), F.lit(False))
-    kept = matched.filter(~denied).select("site", "page_url", F.col("pos").cast("int").alias("pos"), "url")
-    target = runs.new_run(spark, "url-lists", runs.input_key(spark, tables.table_path(tables_dir, "captures"), "scan"))
-    write_url_lists(kept, target)
-    return kept
+    return matched.filter(~denied).select("site", "page_url", F.col("pos").cast("int").alias("pos"), "url")
+
+
+def scan_archive_story_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scan numbered-archive pages for story URLs and append them to each site's URL list."""
+    return _append_to_lists(spark, tables_dir, "scanned", archive_story_urls(spark, tables_dir))
 
 
 def unreachable_listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Captured listing pages (URL matches the site's pagination pattern) that no crawl reaches.
+    """Captured listing pages that no crawl from the site's seeds reaches, a sign of broken pagination.
 
-    Columns ``site, url, capture_id``: a sign of broken pagination.
+    A page is a listing page if the URL of one of its successful captures matches the site's
+    pagination pattern. Columns ``site, url, last_fetched_at``.
     """
-    rules = tables.site_rules(spark, tables_dir)
-    reached, pages = crawl_sites(spark, tables_dir)
-    listing = pages.withColumn("site", U.site_of("url")).join(
-        rules.select("site", "page_regex").filter(F.col("page_regex").isNotNull()), "site"
-    ).filter(F.expr("url rlike page_regex"))
-    return listing.select("site", F.col("canonical_url").alias("url"), "capture_id").join(
-        reached.select("site", "url"), ["site", "url"], "left_anti"
+    rules = tables.site_rules(spark, tables_dir).select("site", "page_regex").filter(F.col("page_regex").isNotNull())
+    reached, _ = crawl_sites(spark, tables_dir)
+    fetched = _captures(spark, tables_dir).filter(fetchlog.is_ok()).select("url", "fetched_at", U.site_of("url").alias("site"))
+    pages = fetched.join(rules, "site").groupBy("site", U.canonicalize("url").alias("canonical_url")).agg(
+        F.bool_or(F.expr("url rlike page_regex")).alias("listing"), F.max("fetched_at").alias("last_fetched_at")
     )
+    listing = pages.filter("listing").select("site", F.col("canonical_url").alias("url"), "last_fetched_at")
+    return listing.join(reached.select("site", "url"), ["site", "url"], "left_anti")
 
 
 def unseen_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pagination links found on the seed pages that are not seeds themselves, each once."""
-    rules = tables.site_rules(spark, tables_dir)
-    pages = cr.latest_pages(_captures(spark, tables_dir))
-    edges = cr.pagination_graph(pages, rules)
-    start = seeds.all_seeds(tables.start_templates(spark, tables_dir)).select(
-        "site", U.canonicalize("url").alias("url")
-    )
-    found = start.join(edges, (start.site == edges.site) & (start.url == edges.src)).select(
-        start.site, edges.dst.alias("url")
-    )
-    return cr.unseen_urls(found, start)
+    """Pagination links that are neither seeds nor successfully captured, each once per site."""
+    found = filter_pagination_links(spark, tables_dir).select("site", U.canonicalize("url").alias("canonical_url"))
+    start = seeds.all_seeds(tables.start_templates(spark, tables_dir)).select(U.canonicalize("url").alias("canonical_url"))
+    fetched = _ok_pages(spark, tables_dir).select(U.canonicalize("url").alias("canonical_url"))
+    return found.distinct().join(start.unionAll(fetched).distinct(), "canonical_url", "left_anti").select("site", "canonical_url")
 
 
 def dead_story_links(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -321,8 +342,8 @@ def read_url_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_site_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per site, the problems of its rule and whether a crawl may use it."""
-    return links.validate_rules(tables.site_rules(spark, tables_dir))
+    """Per site, which checks its patterns, seeds and domain list pass."""
+    return links.validate_rules(tables.site_rules(spark, tables_dir), tables.start_templates(spark, tables_dir))
 
 
 def crawl_summary_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:

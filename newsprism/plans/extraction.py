@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,15 +18,17 @@ from newsprism.sources import url_lists as ul
 def story_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest successful HTML capture of each URL that matches its site's story pattern.
 
+    The pattern depends on the URL alone, so it is tested before any page body is grouped.
     The rows come out hash-partitioned by ``url`` (the newest-capture
     aggregation), so extraction keyed by ``url`` needs no further shuffle.
     """
     captures = tables.captures(spark, tables_dir)
     html = captures.filter(fetchlog.is_ok() & F.col("content_type").startswith("text/html"))
-    latest = fetchlog.newest_ok_capture_per_url(html)
     rules = tables.site_rules(spark, tables_dir).select("site", "story_regex")
-    with_site = latest.withColumn("site", U.site_of("url")).join(rules, "site")
-    return with_site.filter(F.expr("url rlike story_regex")).drop("story_regex")
+    urls = captures.select("url").distinct().withColumn("site", U.site_of("url")).join(rules, "site")
+    stories = urls.filter(F.expr("url rlike story_regex")).select("url")
+    latest = fetchlog.newest_ok_capture_per_url(html.join(stories, "url", "left_semi"))
+    return latest.withColumn("site", U.site_of("url"))
 
 
 def extract_article_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,21 +101,26 @@ def extract_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge listed pages into a stored article table keyed by URL, newer captures replacing older.
 
-    The stored table is the newest article table this job wrote for the same
-    URL lists (empty at first). Rows are merged by URL keeping the newer
-    capture (larger ``fetched_at``, then ``capture_id``), and the merged table
-    is written as a new version.
+    A listed URL's page is its newest capture under exactly that URL; URLs without one are stored
+    as not found. The table belongs to the folder of tables, so changed lists and new captures
+    update it, and replaying the same input changes nothing. Each merge writes a new version.
     """
-    fresh = articles_for_url_lists(spark, tables_dir).filter("found")
-    times = fetchlog.dedup(tables.captures(spark, tables_dir).select("capture_id", "fetched_at"))
-    fresh = fresh.join(times, "capture_id", "left")
-    key = runs.input_key(spark, tables.table_path(tables_dir, "url_lists"), "upsert")
+    requests = ul.distinct_urls(tables.url_lists(spark, tables_dir))
+    wanted = tables.captures(spark, tables_dir).join(requests, "url", "left_semi")
+    pages = fetchlog.newest_ok_capture_per_url(wanted).select("url", "capture_id", "fetched_at", "html")
+    articles = extract.extract_articles(pages, carry=("capture_id", "fetched_at"), key="url")
+    columns = ["file_stem", "capture_id", "fetched_at", "found", "text", "article_html"]
+    fresh = requests.join(articles, "url", "left").select(
+        "url", U.file_stem("url").alias("file_stem"), "capture_id", "fetched_at",
+        F.col("capture_id").isNotNull().alias("found"), "text", "article_html",
+    )
+    key = hashlib.sha1(os.path.normpath(tables_dir).encode()).hexdigest()[:16]
     previous = runs.latest_run(spark, "article-table", key)
     merged = fresh
     if previous is not None:
-        merged = spark.read.parquet(f"{previous}/table").unionByName(fresh)
+        merged = spark.read.schema(fresh.schema).parquet(f"{previous}/table").unionByName(fresh)
     newest = merged.groupBy("url").agg(
-        F.max_by(F.struct(*[c for c in fresh.columns if c != "url"]), F.struct("fetched_at", "capture_id")).alias("r")
+        F.max_by(F.struct(*columns), F.struct("found", "fetched_at", "capture_id")).alias("r")
     ).select("url", "r.*")
     run_dir = runs.new_run(spark, "article-table", key)
     newest.write.parquet(f"{run_dir}/table")

@@ -65,6 +65,14 @@ def latest_run(spark: SparkSession, job: str, key: str) -> str | None:
     return None
 
 
+def open_run(spark: SparkSession, job: str, key: str) -> str:
+    """The newest run folder if it is unfinished, so that a stopped job goes on, else a new one."""
+    found = children(spark, job_root(spark, job, key))
+    if found and not path_exists(spark, f"{found[-1]}/{DONE}"):
+        return found[-1]
+    return new_run(spark, job, key)
+
+
 # Attempt folders: a step that may be retried writes each attempt to its own new
 # folder and never overwrites; Spark's _SUCCESS marks the attempt that finished.
 

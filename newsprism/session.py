@@ -68,20 +68,3 @@ def path_fingerprint(spark: SparkSession, path: str) -> str:
     status = fs.getFileStatus(hadoop_path)
     summary = fs.getContentSummary(hadoop_path)
     return f"{os.path.normpath(path)}:{summary.getLength()}:{status.getModificationTime()}"
-
-
-def spread(df, min_partitions: int | None = None):
-    """Round-robin a small input over the cluster's cores before heavy per-row work.
-
-    A table smaller than one file split arrives as a single partition, which
-    would run regex scans and model fitting in one task. Inputs that already
-    have enough partitions (any large table) are returned unchanged, so this
-    adds no shuffle at scale.
-    """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    try:
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access plan the input as it is
-        return df
-    return df.repartition(target) if partitions < target else df

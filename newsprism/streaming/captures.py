@@ -8,8 +8,9 @@ last one and a restart neither loses nor repeats rows.
 
 Jobs whose result is a table keyed by something (latest capture per URL,
 articles, hourly counts) merge each micro-batch into a versioned Parquet table
-from ``foreachBatch``. A version is named after its batch id and marked
-complete last, so a replayed batch finds its version and does nothing.
+from ``foreachBatch``. A version is named after its query and batch and marked
+complete last, so a replayed batch finds its version and does nothing, while a
+job started with a new checkpoint adds to the table.
 """
 
 from __future__ import annotations
@@ -55,8 +56,19 @@ def _run(writer, checkpoint_dir: str) -> None:
 # Versioned tables merged from foreachBatch.
 
 
-def _version(table_dir: str, batch_id: int) -> str:
-    return f"{table_dir}/v={batch_id:012d}"
+def _batch_name(spark: SparkSession, batch_id: int) -> str:
+    """A micro-batch's name: batch ids start again with every new checkpoint, query ids do not."""
+    return f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+
+
+def _version(spark: SparkSession, table_dir: str, batch_id: int) -> str:
+    """The batch's version folder, numbered after all versions that exist when it first runs."""
+    versions, name = runs.children(spark, table_dir), _batch_name(spark, batch_id)
+    for version in versions:
+        if version.endswith(f"-{name}"):
+            return version
+    last = versions[-1].rpartition("/v=")[2] if versions else "0"
+    return f"{table_dir}/v={int(last.partition('-')[0]) + 1:012d}-{name}"
 
 
 def latest_version(spark: SparkSession, table_dir: str) -> str | None:
@@ -85,7 +97,7 @@ def merge_into(table_dir: str, schema: str, merge: Callable[[DataFrame, DataFram
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        target = _version(table_dir, batch_id)
+        target = _version(spark, table_dir, batch_id)
         if runs.complete_attempt(spark, target) is not None:
             return
         current = read_table(spark, table_dir, schema)
@@ -171,7 +183,7 @@ def story_links(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark_b = batch.sparkSession
-        marker = f"{links_dir}/batch={batch_id:012d}"
+        marker = f"{links_dir}/batch-{_batch_name(spark_b, batch_id)}"
         if runs.complete_attempt(spark_b, marker) is not None:
             return
         found = links.canonical_story_links(batch, rules).select("site", "url", "capture_id").distinct().persist()
@@ -197,9 +209,12 @@ ARTICLE_SCHEMA = "url string, capture_id bigint, fetched_at timestamp, text stri
 
 
 def _story_pages(batch: DataFrame, rules: DataFrame) -> DataFrame:
+    """The newest story page per URL of a batch, which may hold replays and refetches."""
     pages = batch.filter(fetchlog.is_ok() & F.col("content_type").startswith("text/html"))
     with_site = pages.withColumn("site", U.site_of("url")).join(rules.select("site", "story_regex"), "site")
-    return with_site.filter(F.expr("url rlike story_regex")).select("url", "capture_id", "fetched_at", "html")
+    stories = with_site.filter(F.expr("url rlike story_regex"))
+    newest = F.max_by(F.struct("capture_id", "fetched_at", "html"), F.struct("fetched_at", "capture_id"))
+    return stories.groupBy("url").agg(newest.alias("r")).select("url", "r.*")
 
 
 def extract_articles(
@@ -218,7 +233,7 @@ def extract_articles(
     return read_table(spark, table_dir, ARTICLE_SCHEMA)
 
 
-SCORE_SCHEMA = "url string, capture_id bigint, prediction_label string, prob_real double, prob_fake double"
+SCORE_SCHEMA = "url string, capture_id bigint, fetched_at timestamp, prediction_label string, prob_real double, prob_fake double"
 
 
 def score_articles(
@@ -236,17 +251,19 @@ def score_articles(
     model = PipelineModel.load(model_path)
     labels = clf.labels_of(model)
     stream = read_captures(spark, landing_dir)
-    newest = _newest_by(["url"], ["capture_id"], ["capture_id", "prediction_label", "prob_real", "prob_fake"])
+    newest = _newest_by(
+        ["url"], ["fetched_at", "capture_id"], ["capture_id", "fetched_at", "prediction_label", "prob_real", "prob_fake"]
+    )
 
     def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-        articles = extract.extract_articles(_story_pages(batch, rules), carry=("url",))
-        rows = articles.select("url", "capture_id", F.col("text").alias("contents"))
+        articles = extract.extract_articles(_story_pages(batch, rules), carry=("url", "fetched_at"))
+        rows = articles.select("url", "capture_id", "fetched_at", F.col("text").alias("contents"))
         scored = clf.predict(model, rows)
         probs = clf.probabilities(labels)
         fresh = scored.select(
-            "url", "capture_id", "prediction_label", probs["real"].alias("prob_real"), probs["fake"].alias("prob_fake")
+            "url", "capture_id", "fetched_at", "prediction_label", probs["real"].alias("prob_real"), probs["fake"].alias("prob_fake")
         )
         return newest(current, fresh)
 
     _run(stream.writeStream.foreachBatch(merge_into(table_dir, SCORE_SCHEMA, merge)), checkpoint_dir)
-    return read_table(spark, table_dir, SCORE_SCHEMA)
+    return read_table(spark, table_dir, SCORE_SCHEMA).drop("fetched_at")

@@ -294,11 +294,11 @@ def test_unseen_urls_match_python(spark, data_root):
     seeds_rows = discovery.expand_seed_page_range(spark, tables_dir).select("site", "url").union(
         discovery.expand_seed_categories(spark, tables_dir).select("site", "url")
     ).collect()
-    seeds = {(r["site"], python_canonical(r["url"])) for r in seeds_rows}
-    edges = {(r["site"], r["src"], r["dst"]) for r in discovery.pagination_graph(spark, tables_dir).collect()}
-    want = {(site, dst) for site, src, dst in edges if (site, src) in seeds} - seeds
-    got = {(r["site"], r["url"]) for r in discovery.unseen_urls(spark, tables_dir).collect()}
-    assert got == want
+    captures = spark.read.parquet(f"{tables_dir}/captures.parquet").filter("status = 200 and html is not null")
+    visited = {python_canonical(r["url"]) for r in seeds_rows + captures.select("url").collect()}
+    found = {(r["site"], python_canonical(r["url"])) for r in discovery.filter_pagination_links(spark, tables_dir).collect()}
+    got = [tuple(r) for r in discovery.unseen_urls(spark, tables_dir).select("site", "canonical_url").collect()]
+    assert sorted(got) == sorted(x for x in found if x[1] not in visited)
 
 
 def test_crawl_summary_agrees_with_the_crawl(spark, data_root):

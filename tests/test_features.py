@@ -121,7 +121,7 @@ def test_tf_idf_and_top_buckets(spark):
     assert math.isclose(weighted[(2, 20)], math.log(4 / 2))
     assert math.isclose(weighted[(3, 30)], math.log(4))
     top = feat.top_buckets(feat.tf_idf_long(long, F.col("train"), 3).filter("train"), 1).collect()
-    assert [(r["bucket"], r["rank"]) for r in top] == [(20, 1)] or [(r["bucket"], r["rank"]) for r in top] == [(10, 1)]
+    assert [(r["bucket"], r["rank"]) for r in top] == [(10, 1)]
 
 
 def test_top_bigrams_spread_ranking_matches_a_plain_count(spark):

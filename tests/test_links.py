@@ -133,8 +133,13 @@ def test_unique_links_keep_first_per_canonical_url(spark):
         [(1, "p", 0, "http://A.example/s1"), (1, "p", 1, "http://a.example/s1#frag"), (1, "p", 2, "http://a.example/s2")],
         "capture_id bigint, page_url string, pos int, url string",
     )
-    got = sorted((r["pos"], r["url"]) for r in links.unique_links(rows).collect())
-    assert got == [(0, "http://A.example/s1"), (2, "http://a.example/s2")]
+    got = sorted(tuple(r) for r in links.unique_links(rows).collect())
+    assert got == [(1, "p", "http://a.example/s1", 0, 2), (1, "p", "http://a.example/s2", 2, 1)]
+
+
+def test_named_entities_of_the_html_standard_are_decoded(spark):
+    rows = spark.createDataFrame([(1, "http://a.example/", '<a href="/caf&eacute;?a=1&amp;b=2">x</a>')], "capture_id bigint, url string, html string")
+    assert [r["url"] for r in links.extract_links(rows).collect()] == ["http://a.example/café?a=1&b=2"]
 
 
 def test_seed_expansion(spark):

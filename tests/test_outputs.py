@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from newsprism import runs
 from newsprism.operators import classifier as clf
@@ -56,11 +57,14 @@ def test_rule_validation_flags_bad_patterns_and_domains(spark):
         ],
         RULES,
     )
-    got = {r["site"]: (r["valid"], r["problems"]) for r in links.validate_rules(rules).collect()}
-    assert got["a.example"] == (True, [])
-    assert got["b.example"][0] is False and "error: story_regex does not compile" in got["b.example"][1]
-    assert got["c.example"][0] is False
-    assert set(got["c.example"][1]) == {"error: deny_regex does not compile", "error: allowed_domains excludes the site"}
+    templates = spark.createDataFrame([("a.example",)], "site string")
+    got = {r["site"]: tuple(r)[1:] for r in links.validate_rules(rules, templates).collect()}
+    assert got["a.example"] == (True, True, True, False, True, True)
+    assert got["b.example"] == (False, True, True, True, False, True)
+    assert got["c.example"] == (True, True, False, False, False, False)
+    with pytest.raises(ValueError, match="b.example: story_regex; c.example: deny_regex"):
+        links.require_valid_rules(rules)
+    links.require_valid_rules(rules.filter("site = 'a.example'").withColumn("allowed_domains", F.array(F.lit("other.example"))))
 
 
 def test_run_folders_are_fresh_and_marked_done(spark):
@@ -75,8 +79,6 @@ def test_run_folders_are_fresh_and_marked_done(spark):
 
 
 def test_article_table_and_upsert_round_trip(spark, sf_medium):
-    from pyspark.sql import functions as F
-
     from newsprism.plans import extraction
 
     looked_up = {r["url"]: r["found"] for r in discovery.lookup_pages(spark, sf_medium).select("url", "found").collect()}
@@ -86,30 +88,30 @@ def test_article_table_and_upsert_round_trip(spark, sf_medium):
     first = extraction.upsert_articles(spark, sf_medium)
     second = extraction.upsert_articles(spark, sf_medium)
     cols = ["url", "capture_id", "text"]
-    assert first.count() == sum(looked_up.values())
+    assert {r["url"] for r in first.select("url").collect()} == looked_up.keys()
     assert sorted(map(tuple, first.select(cols).collect())) == sorted(map(tuple, second.select(cols).collect()))
     assert second.groupBy("url").count().filter(F.col("count") > 1).count() == 0
 
 
-def test_discovery_jobs_append_what_they_return_to_url_lists(spark, sf_small):
-    from pyspark.sql import functions as F
-
-    from newsprism.sources import tables
-
-    found = discovery.discover_story_urls(spark, sf_small)
-    key = runs.input_key(spark, tables.table_path(sf_small, "captures"), "lists")
-    newest = runs.children(spark, runs.job_root(spark, "url-lists", key))[-1]
-    written = spark.read.text(newest).select("site", F.col("value").alias("url"))
-    assert sorted(map(tuple, written.collect())) == sorted(map(tuple, found.select("site", "url").collect()))
+def _lines(spark, tables_dir, job):
+    return sorted(map(tuple, discovery.read_url_lists(spark, discovery.url_lists_path(spark, tables_dir, job)).collect()))
 
 
-def test_archive_scan_appends_kept_matches_to_url_lists(spark, sf_small):
-    from pyspark.sql import functions as F
+@pytest.mark.parametrize(
+    "job, name", [(discovery.discover_story_urls, "crawled"), (discovery.scan_archive_story_urls, "scanned")]
+)
+def test_found_urls_are_appended_to_one_list_per_site(spark, sf_small, job, name):
+    found = sorted(map(tuple, job(spark, sf_small).select("site", "url").collect()))
+    before = _lines(spark, sf_small, name)
+    assert set(found) <= set(before)
+    job(spark, sf_small)
+    assert _lines(spark, sf_small, name) == sorted(before + found)
 
-    from newsprism.sources import tables
 
-    kept = discovery.scan_archive_story_urls(spark, sf_small)
-    key = runs.input_key(spark, tables.table_path(sf_small, "captures"), "scan")
-    newest = runs.children(spark, runs.job_root(spark, "url-lists", key))[-1]
-    written = spark.read.text(newest).select("site", F.col("value").alias("url"))
-    assert sorted(map(tuple, written.collect())) == sorted(map(tuple, kept.select("site", "url").collect()))
+def test_a_stopped_crawl_goes_on_and_a_finished_one_is_not_reused(spark):
+    key = uuid.uuid4().hex
+    first = runs.open_run(spark, "unit-crawl", key)
+    spark.range(1).write.parquet(f"{first}/rounds")
+    assert runs.open_run(spark, "unit-crawl", key).endswith(first.rsplit("/", 1)[-1])
+    runs.mark_done(spark, first)
+    assert not runs.open_run(spark, "unit-crawl", key).endswith(first.rsplit("/", 1)[-1])
