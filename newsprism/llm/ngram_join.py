@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsprism.llm.components import connected_components
@@ -167,7 +167,11 @@ def link_documents(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFr
     heads = sets.join(classes.select("head").distinct(), F.col("doc_id") == F.col("head"), "left_semi")
     shared = heads.select("doc_id", F.explode("signatures").alias("signature"))
     least = shared.groupBy("signature").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("z")).where("a < z").drop("z")
-    near = connected_components(shared.join(least, "signature").where("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct())
+    pairs = shared.join(least, "signature").where("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct()
+    # Linking a class and its other heads to its least head keeps the blocks and leaves few links.
+    pairs.withColumn("least", F.min("a").over(Window.partitionBy("b"))).write.parquet(f"{folder}/pairs")
+    pairs = spark.read.schema("a long, b long, least long").parquet(f"{folder}/pairs")
+    near = connected_components(pairs.select("b", F.col("least").alias("a")).unionByName(pairs.select(F.col("a").alias("b"), F.col("least").alias("a"))).distinct())
 
     sized = near.join(sets.select(F.col("doc_id").alias("node"), "n").dropDuplicates(["node"]), "node")
     blocks = sized.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_NGRAMS).cast("int").alias("parts"))
