@@ -3,7 +3,7 @@
 A byte goes when a 50-byte window over it also occurs in a document with a smaller id. Windows are
 compared in four steps, each shuffling packed arrays rather than a row per position:
 
-1. Every window names the smallest hashed 32-byte string in it as its seed, so equal windows have
+1. Every window names the smallest hashed 28-byte string in it as its seed, so equal windows have
    equal seeds at the same place. Windows next to each other mostly share a seed; together they
    are a context.
 2. Contexts meet by seed. One that is equal to a context of an earlier document is covered whole.
@@ -24,14 +24,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import zstandard
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsprism.llm.suffix_array import suffix_array
 from newsprism.llm.text import text_bytes
 from newsprism.session import shared_dir
 
-WINDOW, SEED = 50, 32
+WINDOW, SEED = 50, 28
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
 _PLACE = _U((1 << 28) - 1)
@@ -57,9 +58,13 @@ def contexts(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     if len(raw) < WINDOW:
         return np.empty(0, _U), np.empty(0, _U), none, none, none, none
     coded = _BYTES[raw]
-    seeds, length, base = coded, 1, _BASE
-    while length < SEED:
-        seeds = seeds[:-length] * _U(base) + seeds[length:]
+    seeds, power, length, base = np.zeros(len(raw) - SEED + 1, _U), coded, 1, _BASE
+    done = 0
+    while done < SEED:  # a string's code from those of its parts with lengths of powers of two
+        if SEED & length:
+            seeds = seeds * _U(base) + power[done : done + len(seeds)]
+            done += length
+        power = power[:-length] * _U(base) + power[length:]
         base, length = base * base % 2**64, 2 * length
     seeds = (seeds ^ (seeds >> _U(29))) * _U(0xBF58476D1CE4E5B9)
     seeds ^= seeds >> _U(32)
@@ -106,6 +111,15 @@ def _split(part: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
         yield int(ranked[lo]), *[c[order[lo:hi]].tobytes() for c in columns]
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Integers that mostly rise in small steps, in few bytes."""
+    return zstandard.compress(np.diff(values.astype(np.int32), prepend=np.int32(0)).tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zstandard.decompress(data), np.int32), dtype=np.int64)
+
+
 def _joined(values: pd.Series, kind) -> np.ndarray:
     return np.frombuffer(b"".join(values), kind)
 
@@ -145,16 +159,23 @@ def covered_ranges(docs: DataFrame, parts: int) -> DataFrame:
 
     def seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for ids, texts in _batches(batch["id"].tolist(), [text_bytes(t) for t in batch["text"]]):
+            for ids, texts in _batches(batch["id"].tolist(), [zstandard.decompress(t) for t in batch["text"]]):
                 seed, code, number, *_ = contexts(texts)
                 begin = np.searchsorted(number, np.arange(len(texts)))
                 turn = (np.arange(len(number)) - begin[number]).astype(np.int32)
-                rows = _split((seed % _U(parts)).astype(np.int64), (seed >> _U(32)).astype(np.uint32), code, number.astype(np.uint16), turn)
-                yield pd.DataFrame([(*row, ids.tobytes()) for row in rows], columns=["part", "seed", "code", "number", "turn", "ids"])
+                code = code.view(np.uint8).reshape(-1, 8)[:, :6]  # 48 bits, compared among equal seeds only
+                out = []
+                for part, seeds_, codes, at in _split((seed % _U(parts)).astype(np.int64), (seed >> _U(32)).astype(np.uint32), code, np.arange(len(seed))):
+                    at = np.frombuffer(at, np.int64)
+                    used, place = np.unique(number[at], return_inverse=True)
+                    out.append((part, seeds_, codes, _packed(place), _packed(turn[at]), ids[used].tobytes()))
+                yield pd.DataFrame(out, columns=["part", "seed", "code", "number", "turn", "ids"])
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
-        seed, code, turn = _joined(rows["seed"], np.uint32), _joined(rows["code"], _U), _joined(rows["turn"], np.int32)
-        ids = np.concatenate([np.frombuffer(i, np.int64)[np.frombuffer(n, np.uint16)] for i, n in zip(rows["ids"], rows["number"])])
+        seed, short = _joined(rows["seed"], np.uint32), _joined(rows["code"], np.uint8).reshape(-1, 6)
+        code = np.pad(short, ((0, 0), (0, 2))).view(_U).ravel()
+        turn = np.concatenate([_unpacked(t) for t in rows["turn"]]).astype(np.int32)
+        ids = np.concatenate([np.frombuffer(i, np.int64)[_unpacked(n)] for i, n in zip(rows["ids"], rows["number"])])
         order = np.lexsort((ids, code, seed))
         seed, code, turn, ids = seed[order], code[order], turn[order], ids[order]
         new_seed = np.append(True, seed[1:] != seed[:-1])
@@ -176,7 +197,7 @@ def covered_ranges(docs: DataFrame, parts: int) -> DataFrame:
             order = np.argsort(ids, kind="stable")
             ids, turn, whole = ids[order], turn[order], whole[order]
             wanted = texts[texts["id"].isin(ids)]
-            for of, data in _batches(wanted["id"].tolist(), [text_bytes(t) for t in wanted["text"]]):
+            for of, data in _batches(wanted["id"].tolist(), [zstandard.decompress(t) for t in wanted["text"]]):
                 seed, _, number, first, last, place = contexts(data)
                 begin = np.searchsorted(number, np.arange(len(data) + 1))
                 lo, hi = np.searchsorted(ids, of), np.searchsorted(ids, of, "right")
@@ -242,8 +263,7 @@ def cut_passages(docs: DataFrame) -> DataFrame:
     only defined if their texts are equal.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    known = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
-    keyed = docs.select(known.alias("id"), "text").withColumn("part", part_of(F.col("id"), parts))
+    keyed = packed_documents(docs, parts)
 
     def finish(texts: pd.DataFrame, ranges: pd.DataFrame) -> pd.DataFrame:
         ids, first, last = (_joined(ranges[c], np.int64) for c in ("id", "first", "last"))
@@ -251,7 +271,7 @@ def cut_passages(docs: DataFrame) -> DataFrame:
         ids, first, last = ids[order], first[order], last[order]
         out = []
         for doc_id, text in zip(texts["id"].tolist(), texts["text"]):
-            raw = text_bytes(text)
+            raw = zstandard.decompress(text)
             lo, hi = np.searchsorted(ids, doc_id), np.searchsorted(ids, doc_id, "right")
             kept, spans = cut(raw, first[lo:hi], last[lo:hi])
             out.append((doc_id, kept, len(raw), len(raw) - len(kept), spans, hashlib.sha256(kept).hexdigest()))
@@ -263,14 +283,16 @@ def cut_passages(docs: DataFrame) -> DataFrame:
     return found.withColumn("doc_id", F.when(F.col("doc_id") < 2**63 - 1, F.col("doc_id")))
 
 
-def part_of(ids: Column, parts: int) -> Column:
-    """The part of a document id, as ``_part`` computes it in numpy."""
+def packed_documents(docs: DataFrame, parts: int) -> DataFrame:
+    """(id, text, part): texts compressed, as they are shuffled twice, and the part of each id."""
 
-    @F.pandas_udf("long")
-    def part(values: pd.Series) -> pd.Series:
-        return pd.Series(_part(values.to_numpy(np.int64), parts))
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = [zstandard.compress(text_bytes(t), 3) for t in batch["text"]]
+            yield pd.DataFrame({"id": batch["id"], "text": texts, "part": _part(batch["id"].to_numpy(np.int64), parts)})
 
-    return part(ids)
+    known = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
+    return docs.select(known.alias("id"), "text").mapInPandas(pack, "id long, text binary, part long")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
