@@ -18,14 +18,24 @@ from pyspark.sql import functions as F
 from newsprism.session import shared_dir
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+_SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Rows up to which a table derived from the benchmark is sent to every executor.
 BROADCAST_ROWS = 500_000
 
 
 def words(text: Column) -> Column:
-    """Runs of digits, letters and non-ASCII characters, A-Z lower-cased; null has none."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER)
-    return F.regexp_extract_all(lowered, F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), F.lit(0))
+    """Words of a text, A-Z lower-cased, between ASCII characters that are not digits or letters.
+
+    An empty word stands before a leading separator, after a closing one and for an empty text.
+    """
+    return F.split(F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER), _SEPARATORS)
+
+
+def word_count(text: Column) -> Column:
+    """How many words that are not empty a text has; null has none."""
+    text = F.coalesce(text, F.lit(""))
+    outer = (text == "") | F.substring(text, 1, 1).rlike(_SEPARATORS)
+    return F.size(F.split(text, _SEPARATORS)) - outer.cast("int") - F.substring(text, -1, 1).rlike(_SEPARATORS).cast("int")
 
 
 def _stored(df: DataFrame, folder: str) -> DataFrame:
@@ -41,7 +51,7 @@ def _small(df: DataFrame) -> DataFrame:
 
 def phrase_windows(benchmark: DataFrame, length: int) -> DataFrame:
     """Distinct windows of the items: (phrase, terms, items); shorter items are one window."""
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), words(F.col("text")).alias("w")).where(F.size("w") > 0)
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.array_remove(words(F.col("text")), "").alias("w")).where(F.size("w") > 0)
     start = F.explode(F.sequence(F.lit(1), F.greatest(F.size("w") - length + 1, F.lit(1))))
     windows = items.select("item_id", "w", start.alias("s")).select("item_id", F.slice("w", F.col("s"), F.lit(length)).alias("terms"))
     return (
@@ -76,7 +86,7 @@ def build_index(docs: DataFrame, terms: DataFrame, reach: int, folder: str) -> D
     return _stored(found.repartition("term", F.pmod("pos", F.lit(16))).sortWithinPartitions("term", "doc_id", "pos"), folder)
 
 
-def find_overlaps(docs: DataFrame, benchmark: DataFrame, length: int = 10, anchors: int = 3, slop: int = 4) -> tuple[DataFrame, DataFrame, DataFrame]:
+def find_overlaps(docs: DataFrame, benchmark: DataFrame, length: int = 10, anchors: int = 2, slop: int = 4) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Exact matches (doc_id, phrase, start, size), proximity matches (doc_id, phrase) and windows.
 
     A proximity match has all the window's rarest terms, each at most ``2 * slop`` words from where
@@ -132,7 +142,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> Da
     found = found.groupBy(F.col("doc_id").alias("_id")).agg(
         F.max("n_hit").alias("n_hit"), F.max("n_items").alias("n_items"), F.max("items").alias("items"), F.max("n_near_items").alias("n_near_items")
     )
-    sized = docs.select("doc_id", F.size(words(F.col("text"))).cast("long").alias("n_words"))
+    sized = docs.select("doc_id", word_count(F.col("text")).cast("long").alias("n_words"))
     joined = sized.join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
     return joined.select(
         "doc_id", "n_words",
