@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsprism.llm.components import connected_components
+from newsprism.llm.packing import packed, split_by_part, unpacked
 from newsprism.llm.text import WordCodes, space_words
 from newsprism.session import shared_dir
 
@@ -140,6 +141,42 @@ def tree_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return found
 
 
+def short_codes(signatures: np.ndarray) -> bytes:
+    """The low 48 bits of each signature; equal ones by chance only make a block larger."""
+    return signatures.view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _long_codes(data: bytes) -> np.ndarray:
+    return np.pad(np.frombuffer(data, np.uint8).reshape(-1, 6), ((0, 0), (0, 2))).view(np.uint64).ravel()
+
+
+def shared_signatures(sets: DataFrame, parts: int) -> DataFrame:
+    """Pairs (a, b) of ids that share a signature, ``a`` being the smallest id that has it."""
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            codes = _long_codes(b"".join(batch["signatures"]))
+            ids = batch["doc_id"].to_numpy(np.int64)
+            number = np.repeat(np.arange(len(ids)), [len(s) // 6 for s in batch["signatures"]])
+            out = []
+            for part, found, at in split_by_part((codes % np.uint64(parts)).astype(np.int64), codes.view(np.uint8).reshape(-1, 8)[:, :6], number):
+                used, place = np.unique(np.frombuffer(at, np.int64), return_inverse=True)
+                out.append((part, found, packed(place), ids[used].tobytes()))
+            yield pd.DataFrame(out, columns=["part", "codes", "number", "ids"])
+
+    def meet(rows: pd.DataFrame) -> pd.DataFrame:
+        codes = _long_codes(b"".join(rows["codes"]))
+        ids = np.concatenate([np.frombuffer(i, np.int64)[unpacked(n)] for i, n in zip(rows["ids"], rows["number"])])
+        order = np.lexsort((ids, codes))
+        codes, ids = codes[order], ids[order]
+        start = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+        least = np.repeat(ids[start], np.diff(np.append(start, len(ids))))
+        return pd.DataFrame({"a": least, "b": ids})[least != ids].drop_duplicates()
+
+    dealt = sets.select("doc_id", "signatures").mapInPandas(deal, "part long, codes binary, number binary, ids binary")
+    return dealt.groupBy("part").applyInPandas(meet, "a long, b long").distinct()
+
+
 def link_documents(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least ``percent`` hundredths.
 
@@ -157,17 +194,15 @@ def link_documents(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFr
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 found = ngram_set(text, words, codes)
                 key = hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None
-                rows.append((doc_id, len(found), key, bucket_signatures(found, percent).view(np.int64) if len(found) else np.empty(0, np.int64)))
+                rows.append((doc_id, len(found), key, short_codes(bucket_signatures(found, percent)) if len(found) else b""))
             yield pd.DataFrame(rows, columns=["doc_id", "n", "key", "signatures"]).astype({"doc_id": "Int64"})
 
-    schema = "doc_id long, n long, key binary, signatures array<long>"
+    schema = "doc_id long, n long, key binary, signatures binary"
     docs.select("doc_id", "text").mapInPandas(describe, schema).write.parquet(f"{folder}/sets")
     sets = spark.read.schema(schema).parquet(f"{folder}/sets")
     classes = sets.where("key is not null and doc_id is not null").groupBy("key").agg(F.min("doc_id").alias("head"))
     heads = sets.join(classes.select("head").distinct(), F.col("doc_id") == F.col("head"), "left_semi")
-    shared = heads.select("doc_id", F.explode("signatures").alias("signature"))
-    least = shared.groupBy("signature").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("z")).where("a < z").drop("z")
-    pairs = shared.join(least, "signature").where("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct()
+    pairs = shared_signatures(heads, int(spark.conf.get("spark.sql.shuffle.partitions")))
     # Linking a class and its other heads to its least head keeps the blocks and leaves few links.
     pairs.withColumn("least", F.min("a").over(Window.partitionBy("b"))).write.parquet(f"{folder}/pairs")
     pairs = spark.read.schema("a long, b long, least long").parquet(f"{folder}/pairs")

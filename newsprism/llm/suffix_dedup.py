@@ -28,6 +28,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsprism.llm.packing import joined_arrays, packed, split_by_part, unpacked
 from newsprism.llm.suffix_array import suffix_array
 from newsprism.llm.text import text_bytes
 from newsprism.session import shared_dir
@@ -102,28 +103,6 @@ def _batches(ids: list[int], texts: list[bytes]) -> Iterator[tuple[np.ndarray, l
         yield np.array([h[0] for h in held], np.int64), [h[1] for h in held]
 
 
-def _split(part: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
-    """Rows (part, packed columns) with each column's values of the part."""
-    order = np.argsort(part, kind="stable")
-    ranked = part[order]
-    edges = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1])) if len(part) else []
-    for lo, hi in zip(edges, [*edges[1:], len(part)]):
-        yield int(ranked[lo]), *[c[order[lo:hi]].tobytes() for c in columns]
-
-
-def _packed(values: np.ndarray) -> bytes:
-    """Integers that mostly rise in small steps, in few bytes."""
-    return zstandard.compress(np.diff(values.astype(np.int32), prepend=np.int32(0)).tobytes(), 1)
-
-
-def _unpacked(data: bytes) -> np.ndarray:
-    return np.cumsum(np.frombuffer(zstandard.decompress(data), np.int32), dtype=np.int64)
-
-
-def _joined(values: pd.Series, kind) -> np.ndarray:
-    return np.frombuffer(b"".join(values), kind)
-
-
 def _part(ids: np.ndarray, parts: int) -> np.ndarray:
     mixed = ids.astype(np.int64).view(_U) * _U(_BASE)
     return ((mixed >> _U(33)) % _U(parts)).astype(np.int64)
@@ -165,17 +144,17 @@ def covered_ranges(docs: DataFrame, parts: int) -> DataFrame:
                 turn = (np.arange(len(number)) - begin[number]).astype(np.int32)
                 code = code.view(np.uint8).reshape(-1, 8)[:, :6]  # 48 bits, compared among equal seeds only
                 out = []
-                for part, seeds_, codes, at in _split((seed % _U(parts)).astype(np.int64), (seed >> _U(32)).astype(np.uint32), code, np.arange(len(seed))):
+                for part, seeds_, codes, at in split_by_part((seed % _U(parts)).astype(np.int64), (seed >> _U(32)).astype(np.uint32), code, np.arange(len(seed))):
                     at = np.frombuffer(at, np.int64)
                     used, place = np.unique(number[at], return_inverse=True)
-                    out.append((part, seeds_, codes, _packed(place), _packed(turn[at]), ids[used].tobytes()))
+                    out.append((part, seeds_, codes, packed(place), packed(turn[at]), ids[used].tobytes()))
                 yield pd.DataFrame(out, columns=["part", "seed", "code", "number", "turn", "ids"])
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
-        seed, short = _joined(rows["seed"], np.uint32), _joined(rows["code"], np.uint8).reshape(-1, 6)
+        seed, short = joined_arrays(rows["seed"], np.uint32), joined_arrays(rows["code"], np.uint8).reshape(-1, 6)
         code = np.pad(short, ((0, 0), (0, 2))).view(_U).ravel()
-        turn = np.concatenate([_unpacked(t) for t in rows["turn"]]).astype(np.int32)
-        ids = np.concatenate([np.frombuffer(i, np.int64)[_unpacked(n)] for i, n in zip(rows["ids"], rows["number"])])
+        turn = np.concatenate([unpacked(t) for t in rows["turn"]]).astype(np.int32)
+        ids = np.concatenate([np.frombuffer(i, np.int64)[unpacked(n)] for i, n in zip(rows["ids"], rows["number"])])
         order = np.lexsort((ids, code, seed))
         seed, code, turn, ids = seed[order], code[order], turn[order], ids[order]
         new_seed = np.append(True, seed[1:] != seed[:-1])
@@ -187,13 +166,13 @@ def covered_ranges(docs: DataFrame, parts: int) -> DataFrame:
         mixed = np.repeat(mixed, np.diff(np.append(np.flatnonzero(new_seed), len(ids))))
         whole = ids > earliest
         used = whole | mixed
-        found = _split(_part(ids[used], parts), ids[used], turn[used], whole[used])
+        found = split_by_part(_part(ids[used], parts), ids[used], turn[used], whole[used])
         return pd.DataFrame(found, columns=["part", "id", "turn", "whole"])
 
     def locate(texts: pd.DataFrame, marks: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(marks) and len(texts):
-            ids, turn, whole = _joined(marks["id"], np.int64), _joined(marks["turn"], np.int32), _joined(marks["whole"], bool)
+            ids, turn, whole = joined_arrays(marks["id"], np.int64), joined_arrays(marks["turn"], np.int32), joined_arrays(marks["whole"], bool)
             order = np.argsort(ids, kind="stable")
             ids, turn, whole = ids[order], turn[order], whole[order]
             wanted = texts[texts["id"].isin(ids)]
@@ -205,16 +184,16 @@ def covered_ranges(docs: DataFrame, parts: int) -> DataFrame:
                 kind = np.concatenate([whole[lo[i] : hi[i]] for i in range(len(of))])
                 done, open_ = pick[kind], pick[~kind]
                 part = _part(of[number[done]], parts)
-                out += [(False, p, i, a, b, b"", b"", b"") for p, i, a, b in _split(part, of[number[done]], first[done], last[done])]
-                for p, at in _split((seed[open_] % _U(parts)).astype(np.int64), open_):
+                out += [(False, p, i, a, b, b"", b"", b"") for p, i, a, b in split_by_part(part, of[number[done]], first[done], last[done])]
+                for p, at in split_by_part((seed[open_] % _U(parts)).astype(np.int64), open_):
                     at = np.frombuffer(at, np.int64)
                     text = b"".join(data[number[i]][first[i] : last[i] + WINDOW] for i in at)
                     out.append((True, p, of[number[at]].tobytes(), first[at].tobytes(), last[at].tobytes(), seed[at].tobytes(), (place - first)[at].tobytes(), text))
         return pd.DataFrame(out, columns=["open", "part", "id", "first", "last", "seed", "offset", "text"])
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        ids, first, last, offset = (_joined(rows[c], np.int64) for c in ("id", "first", "last", "offset"))
-        seed, text = _joined(rows["seed"], _U), b"".join(rows["text"])
+        ids, first, last, offset = (joined_arrays(rows[c], np.int64) for c in ("id", "first", "last", "offset"))
+        seed, text = joined_arrays(rows["seed"], _U), b"".join(rows["text"])
         end = np.cumsum(last - first + WINDOW)
         begin = end - (last - first + WINDOW)
         order = np.argsort(seed, kind="stable")
@@ -229,7 +208,7 @@ def covered_ranges(docs: DataFrame, parts: int) -> DataFrame:
             size += len(data) - SEED
         found += _equal_windows(blocks)
         ids, first, last = np.array(found, np.int64).reshape(-1, 3).T
-        return pd.DataFrame(_split(_part(ids, parts), ids, first, last), columns=["part", "id", "first", "last"])
+        return pd.DataFrame(split_by_part(_part(ids, parts), ids, first, last), columns=["part", "id", "first", "last"])
 
     marks = (
         docs.mapInPandas(seeds, "part long, seed binary, code binary, number binary, turn binary, ids binary")
@@ -266,7 +245,7 @@ def cut_passages(docs: DataFrame) -> DataFrame:
     keyed = packed_documents(docs, parts)
 
     def finish(texts: pd.DataFrame, ranges: pd.DataFrame) -> pd.DataFrame:
-        ids, first, last = (_joined(ranges[c], np.int64) for c in ("id", "first", "last"))
+        ids, first, last = (joined_arrays(ranges[c], np.int64) for c in ("id", "first", "last"))
         order = np.argsort(ids, kind="stable")
         ids, first, last = ids[order], first[order], last[order]
         out = []
