@@ -94,6 +94,44 @@ def train_article_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.select("path", "line_no", "label", "prediction_label", "prob_real", "prob_fake")
 
 
+def build_model(
+    spark: SparkSession,
+    folder: str,
+    fake_glob: str,
+    real_glob: str,
+    model_path: str,
+    predictions_path: str,
+    num_features: int = feat.NUM_FEATURES,
+    partitions: int = 16,
+) -> DataFrame:
+    """Train, test and save the classifier from text files: the two globs below ``folder`` give the labels.
+
+    Fails before any work if an output path exists. Writes the test predictions to
+    ``predictions_path`` as headerless CSV and the fitted model to ``model_path``, prints the test
+    error and returns ``path, line_no, label, prediction_label, prob_real, prob_fake`` of the test
+    lines; ``path`` starts below ``folder`` and decides a file's side of the split.
+    """
+    runs.require_free(spark, model_path, predictions_path)
+    root = folder.rstrip("/") + "/"
+    below = F.expr("url_decode(replace(path, '+', '%2B'))")
+    inner = F.substring_index(below, root.partition("://")[2] or root, -1)
+    fake, real = (
+        cp.label_corpus(src.read_text_corpus(spark, root + glob, partitions=partitions), label)
+        for glob, label in ((fake_glob, "fake"), (real_glob, "real"))
+    )
+    examples = cp.union_corpora(fake, real).withColumn("path", inner)
+    flag = cp.is_test(F.col("path"), SEED)
+    model = clf.train(examples.filter(~flag), examples, num_features=num_features, partitions=partitions)
+    keys = ["path", "line_no"]
+    table = clf.prediction_table(clf.predict(model, examples.filter(flag)), clf.labels_of(model), keys)
+    run_dir = runs.new_run(spark, "built-models", "predictions")
+    table = spark.read.schema(table.schema).parquet(runs.write_attempt(table, run_dir))
+    clf.write_predictions(table, predictions_path)
+    print("test error: %g" % clf.evaluate(table).first()["test_error"])
+    clf.save_model(model, model_path)
+    return table.select(*keys, "label", "prediction_label", "prob_real", "prob_fake")
+
+
 def line_classifier_run(spark: SparkSession, tables_dir: str) -> ClassifierRun:
     """The newest complete model-builder run for this corpus, building one if there is none."""
     key = _key(spark, tables_dir, LINE_JOB)

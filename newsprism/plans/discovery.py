@@ -179,6 +179,31 @@ def crawl_story_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cr.story_links_of(reached, pages, tables.site_rules(spark, tables_dir))
 
 
+def crawl_obeying_robots(spark: SparkSession, tables_dir: str, agent: str = "*") -> DataFrame:
+    """Crawl each site's listing pages without requesting what its robots files forbid ``agent``.
+
+    Columns ``site, url, depth, allowed, fetched``. A forbidden page is listed where a link or
+    seed names it, but it is not fetched and its links are not followed.
+    """
+    rules = tables.site_rules(spark, tables_dir)
+    links.require_valid_rules(rules)
+    pages = cr.latest_pages(_captures(spark, tables_dir))
+    start = seeds.all_seeds(tables.start_templates(spark, tables_dir))
+    state = runs.new_run(spark, "robots-crawl", "all")
+    edges_at = runs.write_attempt(cr.pagination_graph(pages, rules), f"{state}/graph")
+    edges = spark.read.schema("site string, src string, dst string, n_links long").parquet(edges_at)
+    named = start.select("site", U.canonicalize("url").alias("url")).unionAll(edges.select("site", "dst")).distinct()
+    verdicts_at = runs.write_attempt(
+        robots.filter_requests(named, parse_robots_rules(spark, tables_dir), agent), f"{state}/verdicts"
+    )
+    verdicts = spark.read.schema("site string, url string, allowed boolean").parquet(verdicts_at)
+    followed = edges.join(verdicts.filter("allowed").select("site", F.col("url").alias("src")), ["site", "src"], "left_semi")
+    reached = cr.crawl(spark, start, followed, rules, pages, state)
+    return reached.join(verdicts, ["site", "url"]).select(
+        "site", "url", "depth", "allowed", (F.col("allowed") & F.col("fetched")).alias("fetched")
+    )
+
+
 def discover_story_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Crawl each site and append every story link found to the site's URL list.
 

@@ -126,3 +126,29 @@ def upsert_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     newest.write.parquet(f"{run_dir}/table")
     runs.mark_done(spark, run_dir)
     return spark.read.parquet(f"{run_dir}/table")
+
+
+def build_corpus_from_crawl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turn the stories that a crawl finds into a labeled text corpus.
+
+    Each story's newest page is extracted and filed under the label of its site: the texts are
+    written as text files below ``label=<label>/site=<site>/`` of a new run folder, where a glob per
+    label reads them. Columns ``site, url, label, capture_id, contents``.
+    """
+    from newsprism.plans.discovery import crawl_story_links
+
+    stories = crawl_story_links(spark, tables_dir).select("site", "url").distinct()
+    run_dir = runs.new_run(spark, "crawled-corpus", "all")
+    stories = spark.read.schema(stories.schema).parquet(runs.write_attempt(stories, f"{run_dir}/stories"))
+    captures = tables.captures(spark, tables_dir).withColumn("_url", U.canonicalize("url"))
+    wanted = captures.join(stories.select(F.col("url").alias("_url")).distinct(), "_url", "left_semi").drop("_url")
+    pages = fetchlog.latest_capture_per_canonical_url(wanted).select("canonical_url", "capture_id", "html")
+    articles = extract.extract_articles(pages, carry=("capture_id",), key="canonical_url")
+    labels = tables.site_rules(spark, tables_dir).select("site", F.col("corpus").alias("label"))
+    corpus = stories.join(articles, F.col("url") == F.col("canonical_url")).join(labels, "site").select(
+        "site", "url", "label", "capture_id", F.coalesce("text", F.lit("")).alias("contents")
+    )
+    stored = spark.read.schema(corpus.schema).parquet(runs.write_attempt(corpus, f"{run_dir}/rows"))
+    texts = stored.select("label", "site", F.col("contents").alias("value"))
+    texts.repartition("site", F.pmod(F.xxhash64("value"), F.lit(4))).write.partitionBy("label", "site").text(f"{run_dir}/texts")
+    return stored

@@ -125,3 +125,13 @@ def test_robots_wildcards_and_anchors(spark):
         "http://a.example/index.php?x=1": True,
         "http://a.example/x.php": False,
     }
+
+
+def test_robots_rules_stop_a_crawl(spark, sf_medium):
+    from newsprism.plans import discovery
+
+    free = {(r["site"], r["url"]): r["depth"] for r in discovery.crawl_listing_pages(spark, sf_medium).collect()}
+    rows = discovery.crawl_obeying_robots(spark, sf_medium).collect()
+    assert {(r["site"], r["url"]) for r in rows} <= free.keys()
+    assert all(r["depth"] >= free[r["site"], r["url"]] for r in rows)
+    assert not any(r["fetched"] and not r["allowed"] for r in rows)

@@ -170,3 +170,9 @@ def test_streaming_articles_equal_batch_extraction_of_the_newest_capture(spark,
     batch = extract.extract_articles(newest, carry=("url", "fetched_at"))
     cols = ["url", "capture_id", "text"]
     assert sorted(map(tuple, streamed.select(cols).collect())) == sorted(map(tuple, batch.select(cols).collect()))
+
+
+def test_late_captures_of_an_empty_log(spark):
+    from newsprism.sources.tables import SCHEMAS
+
+    assert fetchlog.late_captures(spark.createDataFrame([], SCHEMAS["captures"])).count() == 0
