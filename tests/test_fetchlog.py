@@ -176,3 +176,33 @@ def test_late_captures_of_an_empty_log(spark):
     from newsprism.sources.tables import SCHEMAS
 
     assert fetchlog.late_captures(spark.createDataFrame([], SCHEMAS["captures"])).count() == 0
+
+
+def _capture(capture_id, url, hour, html):
+    at = dt.datetime(2026, 3, 1, hour)
+    return (capture_id, url, at, at, 200, "text/html", html)
+
+
+def test_streams_go_on_with_a_new_checkpoint_and_ignore_replays(spark):
+    """Invented captures: a replayed page, a late older one, and a second run with a fresh checkpoint."""
+    from newsprism.sources.tables import SCHEMAS
+
+    base = tempfile.mkdtemp(prefix="newsprism-stream-")
+    rules = spark.createDataFrame([("a.example", "a.example/s")], "site string, story_regex string")
+    page = "<article><h1>{0}</h1><p>" + "Plain words of a long enough paragraph, so that it stays. " * 4 + "</p></article>"
+    url = "http://a.example/s1"
+
+    def land(rows):
+        spark.createDataFrame(rows, SCHEMAS["captures"]).coalesce(1).write.mode("append").parquet(f"{base}/in")
+
+    def run(turn):
+        latest = streaming.latest_capture_per_url(spark, f"{base}/in", f"{base}/latest", f"{base}/latest-{turn}")
+        articles = streaming.extract_articles(spark, f"{base}/in", rules, f"{base}/articles", f"{base}/articles-{turn}")
+        return latest.count(), {r["url"]: (r["capture_id"], r["text"].count("Plain words")) for r in articles.collect()}
+
+    first = _capture(2, url, 5, page.format("New"))
+    land([first, first, _capture(1, url, 4, page.format("Old"))])
+    assert run(0) == (1, {url: (2, 4)})
+    land([_capture(3, "http://a.example/s2", 6, page.format("Other")), _capture(4, url, 3, page.format("Late"))])
+    assert run(1) == (2, {url: (2, 4), "http://a.example/s2": (3, 4)})
+    assert run(1) == run(1)
