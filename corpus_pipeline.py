@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsprism.llm import decontamination, mixing, ngram_join, quality, suffix_dedup
 from newsprism.llm.queries import MIX
@@ -17,8 +18,8 @@ from newsprism.session import shared_dir
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    rated = quality.score_quality(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"), carry=docs.columns)
-    return rated.where("predicted = 1").select(docs.columns)
+    rated = quality.score_quality(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"), whole=True)
+    return rated.where("predicted = 1").select("document.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -41,8 +42,9 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def mix_domains(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Add how often each document enters the mix (``copies``) and drop those that do not."""
     domains = mixing.label_domains(spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    rates = mixing.mix_to_targets(docs, domains, MIX).select("doc_id", "rate", "copies")
-    return docs.join(rates.where("copies > 0"), "doc_id")
+    rates = mixing.mix_to_targets(docs, domains, MIX).where("copies > 0")
+    rates = rates.select(F.col("doc_id").alias("_id"), "rate", "copies")
+    return docs.drop("rate", "copies").join(rates, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
 
 
 STAGES = [

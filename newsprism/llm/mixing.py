@@ -37,7 +37,7 @@ def domain_posteriors(docs: DataFrame, domains: DataFrame, names: list[str], sam
     ids. Evidence is divided by the root of the text's length, which keeps memberships soft.
     """
     chosen = domains.where(F.col("domain").isin(names)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    labelled = docs.join(F.broadcast(chosen), "doc_id").select(F.col("domain").alias("doc_id"), "text")
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("domain").alias("doc_id"), "text")
     counts = _buckets(labelled).groupBy("bucket").pivot("doc_id", names).count().na.fill(0)
     totals = counts.agg(*[F.sum(F.col(f"`{n}`")).alias(n) for n in names]).first()
     weights = counts.select("bucket", *[F.log((F.col(f"`{n}`") + 0.5) / ((totals[n] or 0) + 0.5 * BUCKETS)).alias(f"w{i}") for i, n in enumerate(names)])

@@ -123,22 +123,23 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, rows: int = 8_000) -
     return fit([(np.asarray(i), np.asarray(x)) for i, x in zip(found["i"], found["x"])], found["label"].to_numpy(float))
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, rows: int = 8_000, carry: list[str] | None = None) -> DataFrame:
-    """Score every whole text: (doc_id, held_out, score, predicted), after the columns in ``carry``.
+def score_quality(
+    docs: DataFrame, labels: DataFrame, threshold: float = 0.7, rows: int = 8_000, whole: bool = False
+) -> DataFrame:
+    """Score every whole text: (doc_id, held_out, score, predicted).
 
     ``score`` is the probability of good quality; null and empty texts are scored like any other
-    and repeated rows are scored each. Only ``doc_id`` and ``text`` are read from ``docs``.
+    and repeated rows are scored each. Only ``doc_id`` and ``text`` are read from ``docs``; ``whole`` adds each
+    row as a struct ``document``.
     """
     model = train_quality_model(docs, labels, rows)
 
-    carry = carry or ["doc_id"]
-    kept = docs.select(*carry, *[F.col(c).alias(f"_{c}") for c in ("doc_id", "text")])
-
     @F.pandas_udf("double")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codes = bucket_codes(WORD_BUCKETS)
         for batch in texts:
             yield pd.Series([model.score(*features(t, codes)) for t in batch], dtype=float)
 
-    rated = kept.select(*carry, held_out(F.col("_doc_id"), 4).alias("held_out"), score("_text").alias("score"))
+    row = [F.struct(*docs.columns).alias("document")] if whole else []
+    rated = docs.select("doc_id", held_out(F.col("doc_id"), 4).alias("held_out"), score("text").alias("score"), *row)
     return rated.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
