@@ -4,7 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsprism.llm import decontamination, fingerprints, licenses, mixing, quality, toxicity, warc
+from newsprism.llm import (
+    decontamination,
+    fingerprints,
+    language_model,
+    licenses,
+    mixing,
+    ngram_join,
+    quality,
+    suffix_dedup,
+    toxicity,
+    warc,
+)
 
 #: Domain weights of the training mix: almost only clean text, some poor and little toxic text.
 MIX = {"clean": 0.97, "poor": 0.02, "toxic": 0.01}
@@ -52,20 +63,14 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document with a language model learned from the training fold."""
-    from newsprism.llm import language_model
-
     return language_model.score_documents(_table(spark, tables_dir, "documents"))
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents whose word shingles overlap by at least nine tenths."""
-    from newsprism.llm import ngram_join
-
     return ngram_join.link_documents(_table(spark, tables_dir, "documents"))
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove passages that an earlier document already holds."""
-    from newsprism.llm import suffix_dedup
-
     return suffix_dedup.remove_repeats(_table(spark, tables_dir, "documents"))
