@@ -115,8 +115,19 @@ def tree_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
             lo = stop
         todo += children
 
+    starts: dict[int, np.ndarray] = {}
+    sharing: dict[int, list[int]] = {}
+    signatures = [bucket_signatures(sets[i], percent).tolist() for i in order]
+    for at, codes in enumerate(signatures):
+        for code in codes:
+            sharing.setdefault(code, []).append(at)
+
     group, held = np.arange(len(paths)), np.zeros(len(counts), bool)
     for at, query in enumerate(paths):
+        near = np.array(sorted({i for code in signatures[at] if len(found := sharing[code]) > 1 for i in found}), np.int64)
+        near = near[group[near] != group[at]]
+        if not len(near):
+            continue
         held[query] = True
         todo = [(root, 0)]
         while todo:
@@ -134,7 +145,10 @@ def tree_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
                 if group[lo] != group[at] and 100 * common >= percent * (len(query) + end - common):
                     group[group == group[lo]] = group[at]
                 lo += 1
-            todo += [(child, common) for child in children]
+            if children:  # only subtrees with a set that shares a signature can hold a link
+                inside = near[np.searchsorted(near, lo) : np.searchsorted(near, hi)]
+                lows = [child[0] for child in children] if len(children) < 9 else starts.setdefault(id(children), np.array([c[0] for c in children]))
+                todo += [(children[i], common) for i in np.unique(np.searchsorted(lows, inside, "right") - 1).tolist()]
         held[query] = False
     found = np.empty(len(paths), int)
     found[order] = group
