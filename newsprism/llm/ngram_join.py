@@ -1,27 +1,28 @@
 """Near duplicates by an exact Jaccard join of word n-gram sets, joined in prefix trees.
 
-Documents with equal sets are one class. A class is split by a hash into buckets, more buckets
-than two linked sets can have differing n-grams, so linked sets agree on a whole bucket. Classes
-that share a bucket form blocks, and each block is joined in a prefix tree: its sets are stored
-as paths of n-grams, most frequent first, so near copies share most of their path. A set walks the
-tree once, shares the overlap counted on common paths, and leaves a subtree when the n-grams left
-on either side cannot reach the threshold, or when the whole subtree is already in its group.
+N-grams are ordered by how many documents hold them, rarest first. Two linked sets share one of
+their first n-grams in this order, so a document whose n-grams are mostly its own meets nobody, and
+a passage that many documents quote brings none of them together. Documents that share such an
+n-gram, at sizes that can link, form blocks, and each block is joined in a prefix tree: its sets
+are stored as paths of n-grams, most frequent first, so near copies share most of their path. A set
+walks the tree once, shares the overlap counted on common paths, and leaves a subtree when the
+n-grams left on either side cannot reach the threshold, or when it holds no candidate of another
+group.
 """
 
 from __future__ import annotations
 
 import hashlib
-import math
 import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsprism.llm.components import connected_components
-from newsprism.llm.packing import packed, split_by_part, unpacked
+from newsprism.llm.packing import joined_arrays, packed, split_by_part, unpacked
 from newsprism.llm.text import WordCodes, space_words
 from newsprism.session import shared_dir
 
@@ -52,34 +53,9 @@ def ngram_set(text: str | None, words: int, codes: WordCodes) -> np.ndarray:
     return np.unique(total)
 
 
-def bucket_signatures(ngrams: np.ndarray, percent: int) -> np.ndarray:
-    """Codes such that two sets within the threshold share at least one.
-
-    Sets of sizes up to ``top`` differ in at most ``top * 2 * (1 - t) / (1 + t)`` n-grams. With as
-    many buckets and some spare ones, a pair agrees on a bucket that is not empty, unless both sets
-    have more empty buckets than there are spare; such sets are split again by another hash.
-    """
-    size, t, out = len(ngrams), percent / 100, []
-    step = math.log(1 / (t - 1e-6))
-    for level in {int(math.log(size) / step), int(math.log(size) / step) + 1}:
-        top = math.ceil(math.exp((level + 1) * step))
-        differ = int(2 * top * (1 - t) / (1 + t) + 1e-9)
-        spare = differ // 20
-        buckets = differ + 1 + spare
-        for seed in range(1, 5):
-            h = _mixed(ngrams + np.uint64(seed))
-            place = h % np.uint64(buckets)
-            order = np.argsort(place, kind="stable")
-            ranked = place[order]
-            first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
-            sums = np.add.reduceat(_mixed(h[order]), first)
-            out.append(_mixed(sums ^ _mixed(ranked[first] + np.uint64((level << 40) + (seed << 32)))))
-            empty = buckets - len(first)
-            if empty <= spare:
-                break
-        else:
-            out.append(_mixed(np.setdiff1d(np.arange(buckets, dtype=np.uint64), ranked) + np.uint64((level << 40) + (9 << 32))))
-    return np.unique(np.concatenate(out))
+def least_overlap(size, percent: int):
+    """N-grams that a set of ``size`` must share with another one to be linked with it."""
+    return -(-percent * size // 100)
 
 
 def tree_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -115,24 +91,32 @@ def tree_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
             lo = stop
         todo += children
 
-    starts: dict[int, np.ndarray] = {}
-    sharing: dict[int, list[int]] = {}
-    signatures = [bucket_signatures(sets[i], percent).tolist() for i in order]
-    for at, codes in enumerate(signatures):
-        for code in codes:
-            sharing.setdefault(code, []).append(at)
+    # Linked paths share one of their rarest n-grams, which stand at the end.
+    tails = [p[least_overlap(len(p), percent) - 1 :] for p in paths]
+    holder = np.repeat(np.arange(len(paths)), [len(t) for t in tails])
+    tail = np.concatenate(tails)
+    by_ngram = np.argsort(tail, kind="stable")
+    holder, first = holder[by_ngram], np.searchsorted(tail[by_ngram], np.arange(len(counts) + 1))
 
+    starts: dict[int, np.ndarray] = {}
     group, held = np.arange(len(paths)), np.zeros(len(counts), bool)
     for at, query in enumerate(paths):
-        near = np.array(sorted({i for code in signatures[at] if len(found := sharing[code]) > 1 for i in found}), np.int64)
-        near = near[group[near] != group[at]]
+        shared = tails[at][first[tails[at] + 1] - first[tails[at]] > 1]
+        if not len(shared):
+            continue
+        meets = np.zeros(len(paths), bool)
+        for ngram in shared.tolist():
+            meets[holder[first[ngram] : first[ngram + 1]]] = True
+        near = at + 1 + np.flatnonzero(meets[at + 1 :] & (group[at + 1 :] != group[at]))
         if not len(near):
             continue
         held[query] = True
         todo = [(root, 0)]
         while todo:
             (lo, hi, segment, end, least, most, children), common = todo.pop()
-            if (group[lo:hi] == group[at]).all():
+            inside = near[np.searchsorted(near, lo) : np.searchsorted(near, hi)]
+            inside = inside[group[inside] != group[at]]
+            if not len(inside):
                 continue
             left = len(query)
             if len(segment):
@@ -145,9 +129,9 @@ def tree_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
                 if group[lo] != group[at] and 100 * common >= percent * (len(query) + end - common):
                     group[group == group[lo]] = group[at]
                 lo += 1
-            if children:  # only subtrees with a set that shares a signature can hold a link
-                inside = near[np.searchsorted(near, lo) : np.searchsorted(near, hi)]
+            if children:
                 lows = [child[0] for child in children] if len(children) < 9 else starts.setdefault(id(children), np.array([c[0] for c in children]))
+                inside = inside[inside >= lo]
                 todo += [(children[i], common) for i in np.unique(np.searchsorted(lows, inside, "right") - 1).tolist()]
         held[query] = False
     found = np.empty(len(paths), int)
@@ -155,40 +139,73 @@ def tree_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return found
 
 
-def short_codes(signatures: np.ndarray) -> bytes:
-    """The low 48 bits of each signature; equal ones by chance only make a block larger."""
-    return signatures.view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
-
+def home_part(ids: np.ndarray, parts: int) -> np.ndarray:
+    """The part that gathers what is known about a document."""
+    return (_mixed(ids.astype(np.int64).view(np.uint64)) % np.uint64(parts)).astype(np.int64)
 
-def _long_codes(data: bytes) -> np.ndarray:
-    return np.pad(np.frombuffer(data, np.uint8).reshape(-1, 6), ((0, 0), (0, 2))).view(np.uint64).ravel()
 
+def shared_rare_ngrams(docs: DataFrame, sets: DataFrame, words: int, percent: int, parts: int) -> DataFrame:
+    """Pairs (a, b) of ids over which any two linked documents are connected.
 
-def shared_signatures(sets: DataFrame, parts: int) -> DataFrame:
-    """Pairs (a, b) of ids that share a signature, ``a`` being the smallest id that has it."""
+    N-grams travel as 32-bit codes inside a part chosen by their hash; codes that are equal by
+    chance only add candidates. ``sets`` gives each document's size ``n`` and ``home`` part.
+    """
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        codes = word_codes()
         for batch in batches:
-            codes = _long_codes(b"".join(batch["signatures"]))
-            ids = batch["doc_id"].to_numpy(np.int64)
-            number = np.repeat(np.arange(len(ids)), [len(s) // 6 for s in batch["signatures"]])
-            out = []
-            for part, found, at in split_by_part((codes % np.uint64(parts)).astype(np.int64), codes.view(np.uint8).reshape(-1, 8)[:, :6], number):
+            batch = batch.sort_values("doc_id").drop_duplicates("text")
+            found = [ngram_set(text, words, codes) for text in batch["text"]]
+            ngrams = np.concatenate([np.empty(0, np.uint64), *found])
+            ids, number, out = batch["doc_id"].to_numpy(np.int64), np.repeat(np.arange(len(found)), [len(f) for f in found]), []
+            for part, held, at in split_by_part((ngrams % np.uint64(parts)).astype(np.int64), (ngrams >> np.uint64(32)).astype(np.uint32), number):
                 used, place = np.unique(np.frombuffer(at, np.int64), return_inverse=True)
-                out.append((part, found, packed(place), ids[used].tobytes()))
+                out.append((part, held, packed(place), packed(ids[used], np.int64)))
             yield pd.DataFrame(out, columns=["part", "codes", "number", "ids"])
 
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        codes = joined_arrays(rows["codes"], np.uint32)
+        ids = np.concatenate([unpacked(i, np.int64)[unpacked(n)] for i, n in zip(rows["ids"], rows["number"])])
+        _, inverse, counts = np.unique(codes, return_inverse=True, return_counts=True)
+        holders = counts[inverse]
+        kept = np.flatnonzero(holders > 1)
+        kept = kept[np.argsort(ids[kept], kind="stable")]
+        dealt = split_by_part(home_part(ids[kept], parts), codes[kept], holders[kept], ids[kept])
+        out = [(home, rows["part"].iloc[0], c, packed(np.frombuffer(h, np.int64)), packed(np.frombuffer(i, np.int64), np.int64)) for home, c, h, i in dealt]
+        return pd.DataFrame(out, columns=["home", "part", "codes", "holders", "ids"])
+
+    def choose(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        columns = ["part", "codes", "ids", "sizes"]
+        if not len(rows):
+            return pd.DataFrame([], columns=columns)
+        codes = joined_arrays(rows["codes"], np.uint32)
+        part = np.repeat(rows["part"].to_numpy(), [len(c) // 4 for c in rows["codes"]])
+        holders = np.concatenate([unpacked(h) for h in rows["holders"]])
+        ids = np.concatenate([unpacked(i, np.int64) for i in rows["ids"]])
+        order = np.lexsort((codes, part, holders, ids))
+        codes, part, ids = codes[order], part[order], ids[order]
+        start = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+        shared = np.diff(np.append(start, len(ids)))
+        size = known.groupby("doc_id")["n"].min().loc[ids[start]].to_numpy(np.int64)
+        first = shared - least_overlap(size, percent) + 1
+        chosen = np.arange(len(ids)) - np.repeat(start, shared) < np.repeat(first, shared)
+        return pd.DataFrame(split_by_part(part[chosen], codes[chosen], ids[chosen], np.repeat(size, shared)[chosen]), columns=columns)
+
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
-        codes = _long_codes(b"".join(rows["codes"]))
-        ids = np.concatenate([np.frombuffer(i, np.int64)[unpacked(n)] for i, n in zip(rows["ids"], rows["number"])])
-        order = np.lexsort((ids, codes))
-        codes, ids = codes[order], ids[order]
-        start = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
-        least = np.repeat(ids[start], np.diff(np.append(start, len(ids))))
+        codes, ids, sizes = (joined_arrays(rows[c], kind) for c, kind in (("codes", np.uint32), ("ids", np.int64), ("sizes", np.int64)))
+        order = np.lexsort((sizes, codes))
+        codes, ids, sizes = codes[order], ids[order], sizes[order]
+        # Between the sizes of two linked sets no step is too wide for a link.
+        apart = (codes[1:] != codes[:-1]) | (100 * sizes[:-1] < percent * sizes[1:])
+        start = np.flatnonzero(np.append(True, apart))
+        least = np.repeat(np.minimum.reduceat(ids, start), np.diff(np.append(start, len(ids))))
         return pd.DataFrame({"a": least, "b": ids})[least != ids].drop_duplicates()
 
-    dealt = sets.select("doc_id", "signatures").mapInPandas(deal, "part long, codes binary, number binary, ids binary")
-    return dealt.groupBy("part").applyInPandas(meet, "a long, b long").distinct()
+    dealt = docs.where("doc_id is not null").select("doc_id", "text").mapInPandas(deal, "part long, codes binary, number binary, ids binary")
+    shared = dealt.groupBy("part").applyInPandas(count, "home long, part long, codes binary, holders binary, ids binary")
+    known = sets.where("doc_id is not null and n > 0").select("home", "doc_id", "n")
+    rare = shared.groupBy("home").cogroup(known.groupBy("home")).applyInPandas(choose, "part long, codes binary, ids binary, sizes binary")
+    return rare.groupBy("part").applyInPandas(meet, "a long, b long").distinct()
 
 
 def link_documents(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame:
@@ -201,29 +218,24 @@ def link_documents(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFr
     spark = docs.sparkSession
     folder = f"{shared_dir(spark)}/ngram-join-{uuid.uuid4().hex}"
 
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes = word_codes()
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                found = ngram_set(text, words, codes)
-                key = hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None
-                rows.append((doc_id, len(found), key, short_codes(bucket_signatures(found, percent)) if len(found) else b""))
-            yield pd.DataFrame(rows, columns=["doc_id", "n", "key", "signatures"]).astype({"doc_id": "Int64"})
-
-    schema = "doc_id long, n long, key binary, signatures binary"
+            found = [ngram_set(text, words, codes) for text in batch["text"]]
+            keys = [hashlib.blake2b(f.tobytes(), digest_size=16).digest() if len(f) else None for f in found]
+            ids = batch["doc_id"].astype("Int64")
+            yield pd.DataFrame({"doc_id": ids, "n": [len(f) for f in found], "key": keys, "home": home_part(ids.fillna(0).to_numpy(np.int64), parts)})
+
+    schema = "doc_id long, n long, key binary, home long"
     docs.select("doc_id", "text").mapInPandas(describe, schema).write.parquet(f"{folder}/sets")
     sets = spark.read.schema(schema).parquet(f"{folder}/sets")
-    classes = sets.where("key is not null and doc_id is not null").groupBy("key").agg(F.min("doc_id").alias("head"))
-    heads = sets.join(classes.select("head").distinct(), F.col("doc_id") == F.col("head"), "left_semi")
-    pairs = shared_signatures(heads, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    # Linking a class and its other heads to its least head keeps the blocks and leaves few links.
-    pairs.withColumn("least", F.min("a").over(Window.partitionBy("b"))).write.parquet(f"{folder}/pairs")
-    pairs = spark.read.schema("a long, b long, least long").parquet(f"{folder}/pairs")
-    near = connected_components(pairs.select("b", F.col("least").alias("a")).unionByName(pairs.select(F.col("a").alias("b"), F.col("least").alias("a"))).distinct())
-
-    sized = near.join(sets.select(F.col("doc_id").alias("node"), "n").dropDuplicates(["node"]), "node")
-    blocks = sized.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_NGRAMS).cast("int").alias("parts"))
+    classes = sets.where("key is not null and doc_id is not null").groupBy("key").agg(F.min("doc_id").alias("head"), F.min("n").alias("n"))
+    near = connected_components(shared_rare_ngrams(docs, sets, words, percent, parts))
+
+    sized = near.join(classes.select("head", "n").dropDuplicates(["head"]), F.col("node") == F.col("head"))
+    blocks = sized.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_NGRAMS).cast("int").alias("parts"), F.count("*").alias("sets")).where("sets > 1")
     members = sized.join(blocks, "component").select("node", "component", "parts", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("part"))
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     placed = docs.select("doc_id", "text").join(members, F.col("doc_id") == F.col("node")).select("doc_id", "text", "component", "part", other.alias("other"))

@@ -18,13 +18,13 @@ def split_by_part(part: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
         yield int(ranked[lo]), *[c[order[lo:hi]].tobytes() for c in columns]
 
 
-def packed(values: np.ndarray) -> bytes:
+def packed(values: np.ndarray, kind=np.int32) -> bytes:
     """Integers that mostly rise in small steps, in few bytes."""
-    return zstandard.compress(np.diff(values.astype(np.int32), prepend=np.int32(0)).tobytes(), 1)
+    return zstandard.compress(np.diff(values.astype(kind), prepend=kind(0)).tobytes(), 1)
 
 
-def unpacked(data: bytes) -> np.ndarray:
-    return np.cumsum(np.frombuffer(zstandard.decompress(data), np.int32), dtype=np.int64)
+def unpacked(data: bytes, kind=np.int32) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zstandard.decompress(data), kind), dtype=np.int64)
 
 
 def joined_arrays(values: pd.Series, kind) -> np.ndarray:
