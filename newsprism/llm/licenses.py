@@ -1,23 +1,23 @@
-"""License scans: phrases that name a license, and text blocks that contain a license template.
-
-Blocks are a text's lines. A line matches a template when it holds at least ``threshold`` of the
-template's distinct tokens. The search is an exact set-similarity join: tokens are ordered by
-their frequency over the whole corpus, rarest first, and a line that reaches the threshold must
-hold one of a template's first ``n - need + 1`` tokens (prefix filter), have enough distinct
-tokens left (length filter) and enough left after its first common token (positional filter).
-Only lines that pass are compared in full.
+"""License scans: phrases that name a license, and runs of words that contain a license template.
+
+A run matches a template when it holds at least ``threshold`` of the template's distinct tokens. It
+is half as long again as the template and may cross line ends, as license texts are wrapped. The
+search is an exact set-similarity join: tokens are ordered by their frequency over the whole
+corpus, rarest first, and a run that reaches the threshold must hold one of a template's first
+``n - need + 1`` tokens (prefix filter) and enough words (length filter). Only the words around
+such tokens are compared.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from newsprism.llm.text import _WORD_TABLE, joined, letter_words, text_bytes
+from newsprism.llm.text import joined, letter_words
 
 #: Phrases that name a license, and the label each gives.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -56,41 +56,49 @@ class TemplateIndex:
 
     def __init__(self, templates: dict[str, str], counts: dict[bytes, int], threshold: float):
         self.templates = []
-        self.prefixes: dict[bytes, list[tuple[int, int]]] = {}
+        self.prefixes: dict[bytes, list[int]] = {}
         for label, text in templates.items():
             ordered = sorted(set(letter_words(text)), key=lambda w: (counts.get(w, 0), w))
             if not ordered:
                 continue
             need = max(1, math.ceil(threshold * len(ordered) - 1e-9))
-            for place, token in enumerate(ordered[: len(ordered) - need + 1]):
-                self.prefixes.setdefault(token, []).append((len(self.templates), place))
-            self.templates.append((label, frozenset(ordered), need))
-
-    def matches(self, tokens: set[bytes]) -> dict[str, float]:
-        """Labels of the templates that a block contains, with the share of tokens found."""
-        first: dict[int, int] = {}
-        for token in tokens & self.prefixes.keys():
-            for template, place in self.prefixes[token]:
-                first[template] = min(place, first.get(template, place))
-        found = {}
-        for template, place in first.items():
-            label, wanted, need = self.templates[template]
-            if len(tokens) >= need and len(wanted) - place >= need:
-                common = len(wanted & tokens)
-                if common >= need:
-                    found[label] = common / len(wanted)
+            for token in ordered[: len(ordered) - need + 1]:
+                self.prefixes.setdefault(token, []).append(len(self.templates))
+            size = len(letter_words(text))
+            self.templates.append((label, frozenset(ordered), need, size + size // 2 + 4))
+
+    def matches(self, words: Iterable[bytes]) -> dict[str, float]:
+        """Labels of the templates that a run of the words contains, with the largest share found.
+
+        Every run of n words lies in a block of 2n words that starts at a multiple of n.
+        """
+        words = list(words)
+        blocks = set()
+        for at in [i for i, w in enumerate(words) if w in self.prefixes]:
+            for template in self.prefixes[words[at]]:
+                number = at // self.templates[template][3]
+                blocks.update(((template, number), (template, max(0, number - 1))))
+        found: dict[str, float] = {}
+        for template, number in blocks:
+            label, wanted, need, size = self.templates[template]
+            start = number * size
+            block = words[start : start + 2 * size]
+            if len(block) < need or len(wanted.intersection(block)) < need:
+                continue
+            for i in range(min(size, len(block))):
+                if block[i] in wanted:
+                    common = len(wanted.intersection(block[i : i + size]))
+                    if common >= need:
+                        found[label] = max(common / len(wanted), found.get(label, 0.0))
         return found
 
 
-_LINE_TABLE = bytes(0x0A if b == 0x0A else _WORD_TABLE[b] for b in range(256))
-
-
 def scan_licenses(
     docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES, threshold: float = 0.8
 ) -> DataFrame:
     """Find license phrases and templates in every whole text.
 
-    Returns (doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score). Phrases
+    Returns (doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score). Both
     may run over line ends; ``score`` is 1 with a phrase, else the best template's share. A null
     or empty text has no words and no labels; repeated rows are scanned each.
     """
@@ -101,9 +109,8 @@ def scan_licenses(
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                lines = text_bytes(text).translate(_LINE_TABLE)
-                words = lines.split()
-                places, base, best = [], set(), {}
+                words = letter_words(text)
+                places, base, best = [], set(), index.matches(words)
                 flat = b" " + b" ".join(words) + b" "
                 for phrase, label in named:
                     at = flat.find(b" " + phrase + b" ")
@@ -111,10 +118,6 @@ def scan_licenses(
                         places.append(flat.count(b" ", 0, at))
                         base.add(label)
                         at = flat.find(b" " + phrase + b" ", at + 1)
-                if any(t in flat for t in index.prefixes):
-                    for line in lines.split(b"\n"):
-                        for label, share in index.matches(set(line.split())).items():
-                            best[label] = max(share, best.get(label, 0.0))
                 rows.append(
                     (doc_id, len(words), len(places), min(places, default=None), max(places, default=None),
                      joined(base), joined(base | best.keys()), 1.0 if base else max(best.values(), default=0.0))
