@@ -5,7 +5,8 @@ is half as long again as the template and may cross line ends, as license texts
 search is an exact set-similarity join: tokens are ordered by their frequency over the whole
 corpus, rarest first, and a run that reaches the threshold must hold one of a template's first
 ``n - need + 1`` tokens (prefix filter) and enough words (length filter). Only the words around
-such tokens are compared.
+such tokens are compared. Where a template names a license, the run must name the same one, so that
+notices which differ in little but the name are told apart.
 """
 
 from __future__ import annotations
@@ -17,28 +18,21 @@ from collections.abc import Iterable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from newsprism.llm.license_texts import NAMES, TEMPLATES
 from newsprism.llm.text import joined, letter_words
 
 #: Phrases that name a license, and the label each gives.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Notices that projects put in their files, and the label each gives.
-TEMPLATES = {
-    "mit-notice": "Released under the MIT License.",
-    "apache-notice": "Licensed under the Apache License, Version 2.0.",
-    "gpl-notice": "This work is licensed under the GNU General Public License, version 3.",
-    "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
-    " and associated documentation files, to deal in the Software without restriction",
-    "apache-grant": "You may not use this file except in compliance with the License."
-    " You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    "gpl-grant": "This program is free software: you can redistribute it and/or modify it under the terms of the"
-    " GNU General Public License as published by the Free Software Foundation",
-}
-
-
-def template_token_counts(docs: DataFrame, templates: dict[str, str]) -> dict[bytes, int]:
+
+def _wordings(templates: dict[str, str | tuple[str, ...]]) -> list[tuple[str, str]]:
+    """(label, text) of every template; a label may have several texts."""
+    return [(label, t) for label, texts in templates.items() for t in ([texts] if isinstance(texts, str) else texts)]
+
+
+def template_token_counts(docs: DataFrame, templates: dict[str, str | tuple[str, ...]]) -> dict[bytes, int]:
     """How often each template token occurs in all texts: the global order of the join."""
-    tokens = sorted({w for t in templates.values() for w in letter_words(t)})
+    tokens = sorted({w for _, t in _wordings(templates) for w in letter_words(t)})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found, wanted = Counter(), set(tokens)
@@ -51,21 +45,46 @@ def template_token_counts(docs: DataFrame, templates: dict[str, str]) -> dict[by
     return {bytes(r[0]): r[1] for r in counted}
 
 
+class LicenseNames:
+    """Finds license names among words; of names that start at one word, the longest counts."""
+
+    def __init__(self, names: dict[str, tuple[str, ...]]):
+        self.starting: dict[bytes, list[tuple[list[bytes], str]]] = {}
+        for label, texts in names.items():
+            for name in map(letter_words, texts):
+                self.starting.setdefault(name[0], []).append((name, label))
+        for found in self.starting.values():
+            found.sort(key=lambda f: -len(f[0]))
+
+    def find(self, words: list[bytes]) -> list[tuple[int, int, str]]:
+        """(first word, word after the last, label) of each name; names within a name do not count."""
+        found, end = [], 0
+        for at in [i for i, w in enumerate(words) if w in self.starting]:
+            for name, label in self.starting[words[at]]:
+                if at >= end and words[at : at + len(name)] == name:
+                    end = at + len(name)
+                    found.append((at, end, label))
+                    break
+        return found
+
+
 class TemplateIndex:
     """The prefix index of the templates, tokens in global order."""
 
-    def __init__(self, templates: dict[str, str], counts: dict[bytes, int], threshold: float):
+    def __init__(self, templates: dict[str, str | tuple[str, ...]], counts: dict[bytes, int], threshold: float):
+        self.names = LicenseNames(NAMES)
         self.templates = []
         self.prefixes: dict[bytes, list[int]] = {}
-        for label, text in templates.items():
-            ordered = sorted(set(letter_words(text)), key=lambda w: (counts.get(w, 0), w))
+        for label, text in _wordings(templates):
+            words = letter_words(text)
+            ordered = sorted(set(words), key=lambda w: (counts.get(w, 0), w))
             if not ordered:
                 continue
             need = max(1, math.ceil(threshold * len(ordered) - 1e-9))
             for token in ordered[: len(ordered) - need + 1]:
                 self.prefixes.setdefault(token, []).append(len(self.templates))
-            size = len(letter_words(text))
-            self.templates.append((label, frozenset(ordered), need, size + size // 2 + 4))
+            named = frozenset(name for _, _, name in self.names.find(words))
+            self.templates.append((label, frozenset(ordered), need, len(words) + len(words) // 2 + 4, named))
 
     def matches(self, words: Iterable[bytes]) -> dict[str, float]:
         """Labels of the templates that a run of the words contains, with the largest share found.
@@ -73,14 +92,20 @@ class TemplateIndex:
         Every run of n words lies in a block of 2n words that starts at a multiple of n.
         """
         words = list(words)
+        hits = [i for i, w in enumerate(words) if w in self.prefixes]
+        if not hits:
+            return {}
+        names = self.names.find(words)
+        present = {name for _, _, name in names}
         blocks = set()
-        for at in [i for i, w in enumerate(words) if w in self.prefixes]:
+        for at in hits:
             for template in self.prefixes[words[at]]:
-                number = at // self.templates[template][3]
-                blocks.update(((template, number), (template, max(0, number - 1))))
+                *_, size, named = self.templates[template]
+                if named <= present:
+                    blocks.update(((template, at // size), (template, max(0, at // size - 1))))
         found: dict[str, float] = {}
         for template, number in blocks:
-            label, wanted, need, size = self.templates[template]
+            label, wanted, need, size, named = self.templates[template]
             start = number * size
             block = words[start : start + 2 * size]
             if len(block) < need or len(wanted.intersection(block)) < need:
@@ -88,13 +113,18 @@ class TemplateIndex:
             for i in range(min(size, len(block))):
                 if block[i] in wanted:
                     common = len(wanted.intersection(block[i : i + size]))
-                    if common >= need:
-                        found[label] = max(common / len(wanted), found.get(label, 0.0))
+                    if common >= need and common / len(wanted) > found.get(label, 0.0):
+                        first, end = start + i, start + i + size
+                        if not named or named <= {name for a, b, name in names if first <= a and b <= end}:
+                            found[label] = common / len(wanted)
         return found
 
 
 def scan_licenses(
-    docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES, threshold: float = 0.8
+    docs: DataFrame,
+    phrases: dict[str, str] = PHRASES,
+    templates: dict[str, str | tuple[str, ...]] = TEMPLATES,
+    threshold: float = 0.8,
 ) -> DataFrame:
     """Find license phrases and templates in every whole text.
 
