@@ -1,22 +1,26 @@
 """Mixing documents to target domain weights with soft domain membership.
 
 A labelled table teaches a word model which domain a text belongs to; every document then has a
-posterior over the domains rather than one of them. Projected gradient steps fit a nonnegative
-rate for each document, so that the expected tokens of each domain match its target. A rate
-depends on a document only through its posterior and the gradients so far, so one step needs one
-small sum per domain over the corpus. Everything is DataFrame expressions.
+posterior over the domains rather than one of them. Each document gets a nonnegative rate, as close
+to one as possible, so that the expected tokens of each domain match its target. Such rates are
+``max(0, 1 - p * price)`` with one price a domain. Newton steps find the prices; a step needs a few
+sums per pair of domains over the corpus. Everything is DataFrame expressions.
 """
 
 from __future__ import annotations
 
 import uuid
+import warnings
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsprism.session import shared_dir
 
 BUCKETS = 1 << 14
+#: How little a domain's price may add to its gap; it keeps prices finite where targets are out of reach.
+_SLACK = 1e-6
 
 
 def label_domains(labels: DataFrame) -> DataFrame:
@@ -55,45 +59,83 @@ def domain_posteriors(docs: DataFrame, domains: DataFrame, names: list[str], sam
     )
 
 
-def rate(posterior: Column, steps: list[list[float]]) -> Column:
-    """The rate after projected gradient steps: never below zero, one before the first."""
-    found = F.lit(1.0)
-    for step in steps:
-        found = F.greatest(F.lit(0.0), found - sum((posterior[i] * g for i, g in enumerate(step)), F.lit(0.0)))
-    return found
+def rate(posterior: Column, prices: np.ndarray) -> Column:
+    """The rate of a document: one less the prices of its domains, never below zero."""
+    return F.greatest(F.lit(0.0), F.lit(1.0) - sum((posterior[i] * float(x) for i, x in enumerate(prices)), F.lit(0.0)))
+
+
+def fit_prices(soft: DataFrame, weights: list[float], main_rate: float, tolerance: float) -> tuple[np.ndarray, float]:
+    """Prices of the domains, and the largest gap left between a domain's tokens and its target.
+
+    Gaps are shares of the wanted mix. Newton steps on the convex dual problem go on until all gaps
+    are within ``tolerance``, or until the gradient proves that they are within a tenth of it from
+    the least possible ones: then no rates reach the targets.
+    """
+    k = len(weights)
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+
+    def sums(prices: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """Squared rates, tokens by domain, and tokens by pair of domains where rates are positive."""
+        p, n, r = F.col("p"), F.col("n_tokens"), F.col("r")
+        found = soft.select("n_tokens", "p", rate(p, prices).alias("r")).where("r > 0").agg(
+            F.sum(n * r * r), *[F.sum(n * r * p[i]) for i in range(k)], *[F.sum(n * p[i] * p[j]) for i, j in pairs]
+        ).first()
+        found = np.array([x or 0.0 for x in found], float)
+        both = np.zeros((k, k))
+        for (i, j), x in zip(pairs, found[1 + k :]):
+            both[i, j] = both[j, i] = x
+        return found[0], found[1 : 1 + k], both
+
+    prices = np.zeros(k)
+    squares, now, both = sums(prices)
+    if not squares:
+        return prices, 0.0
+    main = int(np.argmax(weights))
+    wanted = main_rate * max(now[main], 1.0) * np.array(weights) / weights[main]
+    total = wanted.sum()
+    cost = squares / 2
+    while True:
+        gap = float(np.abs(now - wanted).max() / total)
+        slope = wanted - now + _SLACK * total * prices
+        if gap <= tolerance or np.abs(slope).max() <= tolerance / 10 * total:
+            return prices, gap
+        step = -np.linalg.solve(both + _SLACK * total * np.eye(k), slope)
+        length = 1.0
+        while True:
+            tried = prices + length * step
+            squares, now, both = sums(tried)
+            new = squares / 2 + wanted @ tried + _SLACK * total * (tried @ tried) / 2
+            if new <= cost + 1e-4 * length * (slope @ step):
+                break
+            length /= 4
+            if length < 1e-9:
+                raise ArithmeticError(f"The rates of the mix cannot be fitted more closely than {gap:.4f}")
+        prices, cost = tried, new
 
 
 def mix_to_targets(
-    docs: DataFrame, domains: DataFrame, targets: dict[str, float], main_rate: float = 1.05, tolerance: float = 0.002, most_steps: int = 25
+    docs: DataFrame, domains: DataFrame, targets: dict[str, float], main_rate: float = 1.05, tolerance: float = 0.002
 ) -> DataFrame:
     """Fit document rates whose expected domain tokens match the target weights.
 
     The domain with the largest weight is used ``main_rate`` times on average, which sets the size
-    of the mix. Returns (doc_id, n_tokens, posterior, rate, copies): ``copies`` rounds the rate up
-    or down by a hash of the id, so that its mean is the rate. Rows that share an id are one
-    document; null ids too. An empty table gives an empty mix.
+    of the mix. Returns (doc_id, n_tokens, posterior, rate, copies, gap): ``copies`` rounds the rate
+    up or down by a hash of the id, so that its mean is the rate. ``gap`` is the same in all rows:
+    the largest difference between a domain's tokens and its target, as a share of the mix. Above
+    ``tolerance`` the targets are out of reach of these documents, and a warning says so. Rows that
+    share an id are one document; null ids too. An empty table gives an empty mix.
     """
     spark, names = docs.sparkSession, sorted(targets)
     path = f"{shared_dir(spark)}/mixing-{uuid.uuid4().hex}"
     domain_posteriors(docs, domains, names).write.parquet(path)
     soft = spark.read.schema("doc_id long, n_tokens long, p array<double>").parquet(path)
-    steps: list[list[float]] = []
-    weight = {n: w / sum(targets.values()) for n, w in targets.items()}
-    wanted = start = None
-    while len(steps) < most_steps:
-        each = soft.select("n_tokens", "p", rate(F.col("p"), steps).alias("r"))
-        found = each.agg(*[F.sum(F.col("n_tokens") * F.col("r") * F.col("p")[i]) for i in range(len(names))]).first()
-        now = [x or 0.0 for x in found]
-        if start is None:
-            start = [max(x, 1.0) for x in now]
-            main = max(range(len(names)), key=lambda i: weight[names[i]])
-            wanted = [main_rate * start[main] * weight[n] / weight[names[main]] for n in names]
-        if all(abs(x - y) <= tolerance * sum(wanted) for x, y in zip(now, wanted)):
-            break
-        steps.append([(x - y) / s for x, y, s in zip(now, wanted, start)])
+    prices, gap = fit_prices(soft, [targets[n] for n in names], main_rate, tolerance)
+    if gap > tolerance:
+        warnings.warn(f"These documents cannot be mixed to the target weights; a domain misses its target by {gap:.1%} of the mix")
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
     return (
-        soft.withColumn("rate", rate(F.col("p"), steps))
+        soft.withColumn("rate", rate(F.col("p"), prices))
         .withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
+        .withColumn("gap", F.lit(gap))
         .withColumnRenamed("p", "posterior")
     )
