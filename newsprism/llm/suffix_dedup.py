@@ -9,7 +9,9 @@ compared in four steps, each shuffling packed arrays rather than a row per posit
 2. Contexts meet by seed. One that is equal to a context of an earlier document is covered whole.
 3. Where first occurrences of different contexts share a seed, windows may still agree in part.
    Those contexts are joined into one sequence, the seed as a single symbol, whose suffix array
-   brings equal windows together.
+   brings equal windows together. A seed with very many such contexts, such as a footer line under
+   different texts, is split first: its windows are dealt out by a code of all their bytes, and
+   suffix arrays only see windows whose code occurs more than once.
 4. The covered ranges of a document are merged and cut out.
 
 Documents meet their results in parts by a hash of the id; all parts grow with the setting
@@ -40,6 +42,9 @@ _PLACE = _U((1 << 28) - 1)
 _BYTES = np.random.default_rng(1).integers(0, 2**64, 256, dtype=_U)
 #: Bytes of text handled at once, and symbols of one suffix array.
 _BATCH, _SYMBOLS = 2 << 20, 200_000
+#: Open contexts of one seed that are compared in one suffix array.
+_CONTEXTS = 4_000
+_WHOLE, _OPEN, _SPLIT = 0, 1, 2
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -131,7 +136,38 @@ def _equal_windows(blocks: list[tuple[int, int, int, int, bytes]]) -> list[tuple
     return list(zip(ids[covered].tolist(), places[covered].tolist(), places[covered].tolist()))
 
 
-def covered_ranges(docs: DataFrame, parts: int) -> DataFrame:
+def distinct_windows(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different windows that start at some places: bytes, codes, and the number of each place's window."""
+    windows = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(raw, WINDOW)[at])
+    _, first, number = np.unique(windows.view(f"V{WINDOW}").ravel(), return_index=True, return_inverse=True)
+    code = (_BYTES[windows[first]] * _powers(_BASE, WINDOW)).sum(1, dtype=_U)
+    return windows[first], (code ^ (code >> _U(31))) * _U(0x94D049BB133111EB), number
+
+
+def equal_windows(windows: np.ndarray, code: np.ndarray) -> np.ndarray:
+    """A class number for each window; equal windows, which have equal codes, share it."""
+    kind = np.arange(len(windows))
+    order = np.argsort(code, kind="stable")
+    new = np.append(True, code[order][1:] != code[order][:-1])[: len(order)]
+    size = np.diff(np.append(np.flatnonzero(new), len(order)))
+    again = np.repeat(size > 1, size)
+    order, new = order[again], new[again]
+    starts, begin = np.flatnonzero(new), 0
+    while begin < len(order):
+        later = starts[starts >= begin + _SYMBOLS // WINDOW]
+        end = int(later[0]) if len(later) else len(order)
+        some = order[begin:end]
+        text = np.full((len(some), WINDOW + 1), -1, np.int64)
+        text[:, :WINDOW] = windows[some]
+        ranked = np.array(suffix_array(text.ravel().tolist()))
+        ranked = some[ranked[ranked % (WINDOW + 1) == 0] // (WINDOW + 1)]
+        fresh = np.append(True, (windows[ranked[1:]] != windows[ranked[:-1]]).any(1))
+        kind[ranked] = ranked[np.flatnonzero(fresh)][np.cumsum(fresh) - 1]
+        begin = end
+    return kind
+
+
+def covered_ranges(docs: DataFrame, parts: int, most: int = _CONTEXTS) -> DataFrame:
     """Ranges of covered windows, packed by document part: (part, id, first, last)."""
     spark = docs.sparkSession
     folder = f"{shared_dir(spark)}/suffix-dedup-{uuid.uuid4().hex}"
@@ -166,30 +202,48 @@ def covered_ranges(docs: DataFrame, parts: int) -> DataFrame:
         mixed = np.repeat(mixed, np.diff(np.append(np.flatnonzero(new_seed), len(ids))))
         whole = ids > earliest
         used = whole | mixed
-        found = split_by_part(_part(ids[used], parts), ids[used], turn[used], whole[used])
-        return pd.DataFrame(found, columns=["part", "id", "turn", "whole"])
+        seeds_ = np.flatnonzero(new_seed)
+        many = np.repeat(np.add.reduceat(~whole, seeds_, dtype=np.int64) > most, np.diff(np.append(seeds_, len(ids))))
+        kind = np.where(whole, _WHOLE, np.where(many, _SPLIT, _OPEN)).astype(np.uint8)
+        found = split_by_part(_part(ids[used], parts), ids[used], turn[used], kind[used])
+        return pd.DataFrame(found, columns=["part", "id", "turn", "kind"])
+
+    def split(of: np.ndarray, data: list[bytes], number: np.ndarray, first: np.ndarray, last: np.ndarray) -> Iterator[tuple]:
+        """Rows with the windows of some contexts, each different window once."""
+        raw, sizes = np.frombuffer(b"".join(data), np.uint8), np.array([len(t) for t in data])
+        begin, count = np.cumsum(sizes) - sizes, last - first + 1
+        text = np.repeat(number, count)
+        place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - first, count)
+        for lo in range(0, len(place), 100_000):
+            text_, place_ = text[lo : lo + 100_000], place[lo : lo + 100_000]
+            windows, code, window = distinct_windows(raw, begin[text_] + place_)
+            for p, ids, places, which in split_by_part((code % _U(parts)).astype(np.int64)[window], of[text_], place_, window):
+                used, which = np.unique(np.frombuffer(which, np.int64), return_inverse=True)
+                yield _SPLIT, p, ids, places, b"", code[used].tobytes(), which.astype(np.int64).tobytes(), windows[used].tobytes()
 
     def locate(texts: pd.DataFrame, marks: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(marks) and len(texts):
-            ids, turn, whole = joined_arrays(marks["id"], np.int64), joined_arrays(marks["turn"], np.int32), joined_arrays(marks["whole"], bool)
+            ids, turn, kinds = joined_arrays(marks["id"], np.int64), joined_arrays(marks["turn"], np.int32), joined_arrays(marks["kind"], np.uint8)
             order = np.argsort(ids, kind="stable")
-            ids, turn, whole = ids[order], turn[order], whole[order]
+            ids, turn, kinds = ids[order], turn[order], kinds[order]
             wanted = texts[texts["id"].isin(ids)]
             for of, data in _batches(wanted["id"].tolist(), [zstandard.decompress(t) for t in wanted["text"]]):
                 seed, _, number, first, last, place = contexts(data)
                 begin = np.searchsorted(number, np.arange(len(data) + 1))
                 lo, hi = np.searchsorted(ids, of), np.searchsorted(ids, of, "right")
                 pick = np.concatenate([begin[i] + turn[lo[i] : hi[i]] for i in range(len(of))])
-                kind = np.concatenate([whole[lo[i] : hi[i]] for i in range(len(of))])
-                done, open_ = pick[kind], pick[~kind]
+                kind = np.concatenate([kinds[lo[i] : hi[i]] for i in range(len(of))])
+                done, open_, many = pick[kind == _WHOLE], pick[kind == _OPEN], pick[kind == _SPLIT]
                 part = _part(of[number[done]], parts)
-                out += [(False, p, i, a, b, b"", b"", b"") for p, i, a, b in split_by_part(part, of[number[done]], first[done], last[done])]
+                out += [(_WHOLE, p, i, a, b, b"", b"", b"") for p, i, a, b in split_by_part(part, of[number[done]], first[done], last[done])]
+                if len(many):
+                    out += split(of, data, number[many], first[many], last[many])
                 for p, at in split_by_part((seed[open_] % _U(parts)).astype(np.int64), open_):
                     at = np.frombuffer(at, np.int64)
                     text = b"".join(data[number[i]][first[i] : last[i] + WINDOW] for i in at)
-                    out.append((True, p, of[number[at]].tobytes(), first[at].tobytes(), last[at].tobytes(), seed[at].tobytes(), (place - first)[at].tobytes(), text))
-        return pd.DataFrame(out, columns=["open", "part", "id", "first", "last", "seed", "offset", "text"])
+                    out.append((_OPEN, p, of[number[at]].tobytes(), first[at].tobytes(), last[at].tobytes(), seed[at].tobytes(), (place - first)[at].tobytes(), text))
+        return pd.DataFrame(out, columns=["kind", "part", "id", "first", "last", "seed", "offset", "text"])
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         ids, first, last, offset = (joined_arrays(rows[c], np.int64) for c in ("id", "first", "last", "offset"))
@@ -210,16 +264,29 @@ def covered_ranges(docs: DataFrame, parts: int) -> DataFrame:
         ids, first, last = np.array(found, np.int64).reshape(-1, 3).T
         return pd.DataFrame(split_by_part(_part(ids, parts), ids, first, last), columns=["part", "id", "first", "last"])
 
+    def compare_split(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, first = joined_arrays(rows["id"], np.int64), joined_arrays(rows["first"], np.int64)
+        code, windows = joined_arrays(rows["seed"], _U), joined_arrays(rows["text"], np.uint8).reshape(-1, WINDOW)
+        before = np.cumsum([0, *(len(c) // 8 for c in rows["seed"])])
+        window = np.concatenate([np.frombuffer(w, np.int64) + b for w, b in zip(rows["offset"], before)])
+        kind = equal_windows(windows, code)[window]
+        least = np.full(len(windows), 2**63 - 1)
+        np.minimum.at(least, kind, ids)
+        gone = ids > least[kind]
+        return pd.DataFrame(split_by_part(_part(ids[gone], parts), ids[gone], first[gone], first[gone]), columns=["part", "id", "first", "last"])
+
     marks = (
         docs.mapInPandas(seeds, "part long, seed binary, code binary, number binary, turn binary, ids binary")
-        .groupBy("part").applyInPandas(meet, "part long, id binary, turn binary, whole binary")
+        .groupBy("part").applyInPandas(meet, "part long, id binary, turn binary, kind binary")
     )
-    located = "open boolean, part long, id binary, first binary, last binary, seed binary, offset binary, text binary"
+    located = "kind int, part long, id binary, first binary, last binary, seed binary, offset binary, text binary"
     docs.groupBy("part").cogroup(marks.groupBy("part")).applyInPandas(locate, located).write.parquet(f"{folder}/located")
     found = spark.read.schema(located).parquet(f"{folder}/located")
     ranges = "part long, id binary, first binary, last binary"
-    return found.where("not open").select("part", "id", "first", "last").unionByName(
-        found.where("open").drop("open").groupBy("part").applyInPandas(compare, ranges)
+    return (
+        found.where(F.col("kind") == _WHOLE).select("part", "id", "first", "last")
+        .unionByName(found.where(F.col("kind") == _OPEN).drop("kind").groupBy("part").applyInPandas(compare, ranges))
+        .unionByName(found.where(F.col("kind") == _SPLIT).drop("kind").groupBy("part").applyInPandas(compare_split, ranges))
     )
 
 
