@@ -1,8 +1,8 @@
 """Toxicity classifier: averaged subword embeddings under a linear softmax.
 
 A word is the bag of its character 3- to 5-grams, so an unseen misspelling shares most vectors
-with the word it hides. A passage of 3 words is the average of its subword vectors, which a
-linear softmax classifies; a document is as toxic as its worst passage, so one insult counts the
+with the word it hides. A passage of 3 words, which may start at any word, is the average of its
+subword vectors, which a linear softmax classifies; a document is as toxic as its worst passage, so one insult counts the
 same in a short and in a very long text.
 """
 
@@ -45,9 +45,14 @@ class SubwordModel:
 
 
 def _passages(sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Averages over consecutive passages of word sums and subword counts."""
-    starts = np.arange(0, len(sums), PASSAGE)
-    return np.add.reduceat(sums, starts) / np.add.reduceat(counts, starts)
+    """Averages over the passages that start at each word, from word sums and subword counts.
+
+    All passages have their full length, except that a shorter text is one passage.
+    """
+    size = min(PASSAGE, len(sums))
+    ends = np.cumsum([np.append(0.0, sums), np.append(0.0, counts)], axis=1)
+    total, number = ends[:, size:] - ends[:, :-size]
+    return total / number
 
 
 def fit(texts: list[str], labels: np.ndarray, epochs: int = 15, rate: float = 0.5) -> SubwordModel:
@@ -84,7 +89,7 @@ def fit(texts: list[str], labels: np.ndarray, epochs: int = 15, rate: float = 0.
             chosen = []
             for i in batch:
                 worst = int(np.argmax(_passages(sums[words[i]], sizes[words[i]])))
-                chosen.append(np.concatenate([grams[w] for w in words[i][worst * PASSAGE : (worst + 1) * PASSAGE]]))
+                chosen.append(np.concatenate([grams[w] for w in words[i][worst : worst + PASSAGE]]))
             lengths = np.array([len(c) for c in chosen])
             index = np.concatenate(chosen)
             mean = np.add.reduceat(model.vectors[index], np.append(0, np.cumsum(lengths)[:-1])) / lengths[:, None]
