@@ -57,10 +57,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply the stages to the documents table, each reading what the one before it wrote."""
-    folder = f"{shared_dir(spark)}/pipeline-{uuid.uuid4().hex}"
+    """Apply the stages to the documents table, each reading what the one before it wrote.
+
+    Stages match documents by id. One without an id gets a random id above 2^62 when the first
+    stage is written, so that it is treated like the others, and has none again in the result.
+    """
+    name = uuid.uuid4().hex
+    folder, given = f"{shared_dir(spark)}/pipeline-{name}", f"given_id_{name}"
+    key = F.xxhash64(F.lit(name), F.monotonically_increasing_id()).bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, tables_dir).write.parquet(f"{folder}/{number}")
+        found = stage(spark, docs, tables_dir)
+        if number == 0:
+            found = found.withColumn(given, F.col("doc_id")).withColumn("doc_id", F.coalesce("doc_id", key))
+        found.write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
-    return docs
+    return docs.withColumn("doc_id", F.col(given)).drop(given)

@@ -42,5 +42,11 @@ def test_stages_drop_what_they_should_and_keep_clean_documents(spark, tmp_path):
     assert len(kept.keys() & set(clean)) >= 0.97 * len(clean)
     assert 1000 not in kept and 1003 not in kept and len(kept[1002]) < len(dict(rows)[1002]) - 100
     assert sum(i in kept for i, quality, _ in labels if not quality) <= 3
-    mix = {r["doc_id"]: r["copies"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    odd = [(None, f"{prose(40)} {leaked} {prose(40)}", "src0", 0.5, "x", 7) for _ in range(6)]
+    odd += [(None, prose(80), "src0", 0.5, "x", 7) for _ in range(6)]
+    spark.createDataFrame(odd, columns).write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+    result = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    without_id = [r["text"] for r in result if r["doc_id"] is None]
+    assert without_id and not any(leaked[:-1] in text for text in without_id)
+    mix = {r["doc_id"]: r["copies"] for r in result if r["doc_id"] is not None}
     assert len(mix.keys() & set(clean)) >= 0.9 * len(clean) and mix.keys() <= kept.keys()
