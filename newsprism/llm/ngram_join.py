@@ -23,36 +23,13 @@ from pyspark.sql import functions as F
 
 from newsprism.llm.components import connected_components
 from newsprism.llm.packing import joined_arrays, packed, split_by_part, unpacked
-from newsprism.llm.text import WordCodes, space_words
+from newsprism.llm.text import in_slices, mixed, ngram_set
 from newsprism.session import shared_dir
 
 #: N-grams of a block that one task joins; larger blocks are joined part by part.
 BLOCK_NGRAMS = 2_000_000
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-def word_codes() -> WordCodes:
-    return WordCodes(lambda w: int.from_bytes(hashlib.blake2b(w, digest_size=8).digest(), "little"))
-
-
-def ngram_set(text: str | None, words: int, codes: WordCodes) -> np.ndarray:
-    """Sorted distinct 64-bit n-gram codes; a shorter text is one n-gram, none without words."""
-    found = space_words(text)
-    h = np.fromiter(map(codes.__getitem__, found), np.uint64, len(found))
-    n = min(words, len(h))
-    if not n:
-        return h
-    total = np.full(len(h) - n + 1, n, np.uint64)
-    for i in range(n):
-        total = _mixed(total * np.uint64(0x9E3779B97F4A7C15) + h[i : len(h) - n + 1 + i])
-    return np.unique(total)
-
-
 def least_overlap(size, percent: int):
     """N-grams that a set of ``size`` must share with another one to be linked with it."""
     return -(-percent * size // 100)
@@ -141,7 +118,7 @@ def tree_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 def home_part(ids: np.ndarray, parts: int) -> np.ndarray:
     """The part that gathers what is known about a document."""
-    return (_mixed(ids.astype(np.int64).view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+    return (mixed(ids.astype(np.int64).view(np.uint64)) % np.uint64(parts)).astype(np.int64)
 
 
 def shared_rare_ngrams(docs: DataFrame, sets: DataFrame, words: int, percent: int, parts: int) -> DataFrame:
@@ -152,10 +129,9 @@ def shared_rare_ngrams(docs: DataFrame, sets: DataFrame, words: int, percent: in
     """
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes = word_codes()
         for batch in batches:
             batch = batch.sort_values("doc_id").drop_duplicates("text")
-            found = [ngram_set(text, words, codes) for text in batch["text"]]
+            found = [ngram_set(text, words) for text in batch["text"]]
             ngrams = np.concatenate([np.empty(0, np.uint64), *found])
             ids, number, out = batch["doc_id"].to_numpy(np.int64), np.repeat(np.arange(len(found)), [len(f) for f in found]), []
             for part, held, at in split_by_part((ngrams % np.uint64(parts)).astype(np.int64), (ngrams >> np.uint64(32)).astype(np.uint32), number):
@@ -221,9 +197,8 @@ def link_documents(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFr
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes = word_codes()
         for batch in batches:
-            found = [ngram_set(text, words, codes) for text in batch["text"]]
+            found = [ngram_set(text, words) for text in batch["text"]]
             keys = [hashlib.blake2b(f.tobytes(), digest_size=16).digest() if len(f) else None for f in found]
             ids = batch["doc_id"].astype("Int64")
             yield pd.DataFrame({"doc_id": ids, "n": [len(f) for f in found], "key": keys, "home": home_part(ids.fillna(0).to_numpy(np.int64), parts)})
@@ -242,8 +217,7 @@ def link_documents(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFr
     cells = placed.select("doc_id", "text", "component", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
 
     def join(cell: pd.DataFrame) -> pd.DataFrame:
-        codes = word_codes()
-        group = tree_groups([ngram_set(t, words, codes) for t in cell["text"]], percent)
+        group = tree_groups([ngram_set(t, words) for t in cell["text"]], percent)
         return pd.DataFrame({"a": cell["doc_id"].groupby(group).transform("min"), "b": cell["doc_id"]})
 
     links = cells.groupBy("component", "i", "j").applyInPandas(join, "a long, b long")

@@ -9,12 +9,14 @@ from newsprism.llm import (
     fingerprints,
     language_model,
     licenses,
+    minhash,
     mixing,
     ngram_join,
     quality,
     suffix_dedup,
     toxicity,
     warc,
+    whitening,
 )
 
 #: Domain weights of the training mix: almost only clean text, some poor and little toxic text.
@@ -74,3 +76,13 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove passages that an earlier document already holds."""
     return suffix_dedup.remove_repeats(_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whiten all embeddings by their strongest components."""
+    return whitening.whiten(_table(spark, tables_dir, "embeddings"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents whose five-word shingles overlap by 85 hundredths and keep one of each group."""
+    return minhash.group_near_copies(_table(spark, tables_dir, "documents"))
