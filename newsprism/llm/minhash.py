@@ -27,7 +27,7 @@ from newsprism.session import shared_dir
 #: Two sets with a Jaccard similarity of 0.85 meet in a band but for one pair in a million.
 BANDS, ROWS = 30, 6
 #: Text that one task compares at once, unless a single text is longer.
-CELL_BYTES = 4_000_000
+CELL_BYTES = 1_000_000
 #: Copies of one text are spread over this many tasks when they learn their group.
 SPREAD = 16
 
@@ -114,18 +114,21 @@ def group_near_copies(docs: DataFrame, words: int = 5, percent: int = 85, cell_b
     schema = "doc_id long, n long, bytes long, key binary, bands array<long>"
     docs.select("doc_id", "text").mapInPandas(describe, schema).write.parquet(f"{folder}/sets")
     sets = spark.read.schema(schema).parquet(f"{folder}/sets")
-    known = sets.where("doc_id is not null and key is not null")
-    classes = known.groupBy("key").agg(F.min("doc_id").alias("head"), F.count("*").alias("copies"))
 
-    # One document stands for all with its set. Those in a common band form a group.
-    heads = known.join(classes.select(F.col("key").alias("_key"), "head"), (F.col("key") == F.col("_key")) & (F.col("doc_id") == F.col("head")))
-    banded = heads.select("head", F.explode("bands").alias("band")).distinct()
+    # One document stands for all with its set: the least id, found before copies are shuffled.
+    least = F.min(F.struct("doc_id", "bytes", "bands")).alias("least")
+    heads = sets.where("doc_id is not null and key is not null").groupBy("key").agg(least, F.count("*").alias("copies"))
+    heads.select("key", "copies", F.col("least.doc_id").alias("head"), "least.bytes", "least.bands").write.parquet(f"{folder}/classes")
+    classes = spark.read.schema("key binary, copies long, head long, bytes long, bands array<long>").parquet(f"{folder}/classes")
+
+    # Those in a common band form a group. One shuffle serves the count and the join.
+    banded = classes.select("head", F.explode("bands").alias("band")).repartition("band")
     crowded = banded.groupBy("band").agg(F.min("head").alias("first"), F.count("*").alias("holders")).where("holders > 1")
     banded.join(crowded, "band").select("first", "head", "holders").write.parquet(f"{folder}/meetings")
     meetings = spark.read.schema("first long, head long, holders long").parquet(f"{folder}/meetings")
     groups = connected_components(meetings.select(F.col("first").alias("a"), F.col("head").alias("b")))
 
-    sized = heads.groupBy("head").agg(F.max("bytes").alias("bytes"))
+    sized = classes.groupBy("head").agg(F.max("bytes").alias("bytes"))
     met = meetings.groupBy("head").agg(F.sum("holders").alias("met"))
     groups.join(sized, F.col("node") == F.col("head")).drop("head").join(met, F.col("node") == F.col("head")).select(
         "component", "node", "bytes", "met"
@@ -164,7 +167,7 @@ def group_near_copies(docs: DataFrame, words: int = 5, percent: int = 85, cell_b
     others = asked.select("component", every("blocks").alias("i"), _part(F.col("node"), F.col("parts")).alias("j"), "node", F.lit(False).alias("asks"))
     links = hub_links.unionAll(compare(ask.unionAll(others)))
 
-    linked = classes.join(connected_components(links), F.col("head") == F.col("node"), "left")
+    linked = classes.select("key", "copies", "head").join(connected_components(links), F.col("head") == F.col("node"), "left")
     shared = linked.where("copies > 1 or component is not null").select(
         F.col("key").alias("_key"), F.coalesce("component", "head").alias("component_id"), F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("_salt")
     )
