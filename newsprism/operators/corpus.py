@@ -56,7 +56,8 @@ def train_test_split(
 def label_balance(labeled_lines: DataFrame, labeled_files: DataFrame) -> DataFrame:
     """Lines, files, blank lines and characters per label, and each label's share of lines.
 
-    Files are counted from ``labeled_files``, as an empty file has no lines.
+    Files are counted from ``labeled_files``, as an empty file has no lines. Without any line the
+    share is null.
     """
     files = labeled_files.groupBy("label").agg(F.countDistinct("path").alias("n_files"))
     per_label = labeled_lines.groupBy("label").agg(
@@ -66,7 +67,7 @@ def label_balance(labeled_lines: DataFrame, labeled_files: DataFrame) -> DataFra
     )
     # One row per label from here on.
     per_label = files.join(per_label, "label", "left").na.fill(0)
-    return per_label.withColumn("line_share", F.col("n_lines") / F.sum("n_lines").over(Window.partitionBy()))
+    return per_label.withColumn("line_share", F.try_divide("n_lines", F.sum("n_lines").over(Window.partitionBy())))
 
 
 def conflicting_texts(labeled_lines: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsprism.functions.urls import canonicalize, site_of
+from newsprism.operators.prefilter import with_likely_keys
 
 CAPTURE_COLUMNS = ["capture_id", "url", "fetched_at", "ingested_at", "status", "content_type", "html"]
 
@@ -63,6 +64,24 @@ def latest_capture_per_canonical_url(captures: DataFrame) -> DataFrame:
     return grouped.select("canonical_url", "b.capture_id", "b.url", "b.fetched_at", "b.html")
 
 
+def latest_captures_of(requests: DataFrame, captures: DataFrame) -> DataFrame:
+    """:func:`latest_capture_per_canonical_url` for the ``canonical_url`` of some requests only.
+
+    The newest captures are chosen by id and time alone; only their bodies are shuffled.
+    """
+    usable = captures.filter(is_ok())
+    wanted = requests.select("canonical_url").distinct()
+    chosen = (
+        usable.select(canonicalize(F.col("url")).alias("canonical_url"), "fetched_at", "capture_id")
+        .join(wanted, "canonical_url", "left_semi")
+        .groupBy("canonical_url")
+        .agg(F.max(F.struct("fetched_at", "capture_id")).alias("newest"))
+        .select(F.col("newest.capture_id").alias("capture_id"), "canonical_url")
+    )
+    bodies = with_likely_keys(usable.select("capture_id", "url", "fetched_at", "html"), "capture_id", chosen)
+    return chosen.join(bodies, "capture_id").dropDuplicates(["canonical_url"]).select("canonical_url", "capture_id", "url", "fetched_at", "html")
+
+
 def quarantine(captures: DataFrame) -> DataFrame:
     """Classify each distinct capture as usable or quarantined with the first failing reason.
 
@@ -202,7 +221,7 @@ def changed_refetches(captures: DataFrame) -> DataFrame:
 
 
 def site_fetch_share(captures: DataFrame) -> DataFrame:
-    """How fetches and bytes spread over sites, ranked by fetch count."""
+    """How fetches and bytes spread over sites, ranked by fetch count; no bytes at all leave ``byte_share`` null."""
     rows = dedup(
         captures.select("capture_id", "url", F.coalesce(F.octet_length("html"), F.lit(0)).alias("n_bytes"))
     )
@@ -221,7 +240,7 @@ def site_fetch_share(captures: DataFrame) -> DataFrame:
         "n_fetches",
         (F.col("n_fetches") / F.lit(total[0])).alias("fetch_share"),
         "n_bytes",
-        (F.col("n_bytes") / F.lit(total[1])).alias("byte_share"),
+        F.try_divide("n_bytes", F.lit(total[1])).alias("byte_share"),
         (F.col("_ahead") + F.row_number().over(equal)).cast("int").alias("rank"),
     )
 

@@ -119,15 +119,13 @@ def expand_seed_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lookup_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each listed URL with the body of its newest usable capture, or ``found = false``.
 
-    Requests and captures meet on the canonical URL; only the newest
-    successful capture per canonical URL takes part in the join.
+    Requests and captures meet on the canonical URL. The newest successful
+    capture of each is found without page bodies, which then only move for those.
     """
     requests = ul.distinct_urls(tables.url_lists(spark, tables_dir)).withColumn(
         "canonical_url", U.canonicalize("url")
     )
-    pages = fetchlog.latest_capture_per_canonical_url(_captures(spark, tables_dir)).select(
-        "canonical_url", "capture_id", "html"
-    )
+    pages = fetchlog.latest_captures_of(requests, _captures(spark, tables_dir)).select("canonical_url", "capture_id", "html")
     joined = requests.join(pages, "canonical_url", "left")
     found = F.col("capture_id").isNotNull()
     return joined.select(
@@ -154,14 +152,13 @@ def crawl_sites(spark: SparkSession, tables_dir: str, state_dir: str | None = No
     links.require_valid_rules(rules)
     captures = _captures(spark, tables_dir)
     pages = cr.latest_pages(captures)
-    edges = cr.pagination_graph(pages, rules)
     start = seeds.all_seeds(tables.start_templates(spark, tables_dir))
     own_run = state_dir is None
     if own_run:
         names = ("captures", "site_rules", "start_templates")
         inputs = [runs.input_key(spark, tables.table_path(tables_dir, name)) for name in names]
         state_dir = runs.open_run(spark, "crawl", "-".join(inputs))
-    reached = cr.crawl(spark, start, edges, rules, pages, state_dir)
+    reached = cr.crawl(spark, start, rules, pages, state_dir).drop("allowed")
     if own_run:
         runs.mark_done(spark, state_dir)
     return reached, pages
@@ -190,18 +187,9 @@ def crawl_obeying_robots(spark: SparkSession, tables_dir: str, agent: str = "*")
     pages = cr.latest_pages(_captures(spark, tables_dir))
     start = seeds.all_seeds(tables.start_templates(spark, tables_dir))
     state = runs.new_run(spark, "robots-crawl", "all")
-    edges_at = runs.write_attempt(cr.pagination_graph(pages, rules), f"{state}/graph")
-    edges = spark.read.schema("site string, src string, dst string, n_links long").parquet(edges_at)
-    named = start.select("site", U.canonicalize("url").alias("url")).unionAll(edges.select("site", "dst")).distinct()
-    verdicts_at = runs.write_attempt(
-        robots.filter_requests(named, parse_robots_rules(spark, tables_dir), agent), f"{state}/verdicts"
-    )
-    verdicts = spark.read.schema("site string, url string, allowed boolean").parquet(verdicts_at)
-    followed = edges.join(verdicts.filter("allowed").select("site", F.col("url").alias("src")), ["site", "src"], "left_semi")
-    reached = cr.crawl(spark, start, followed, rules, pages, state)
-    return reached.join(verdicts, ["site", "url"]).select(
-        "site", "url", "depth", "allowed", (F.col("allowed") & F.col("fetched")).alias("fetched")
-    )
+    parsed = parse_robots_rules(spark, tables_dir)
+    forbidden = spark.read.schema(parsed.schema).parquet(runs.write_attempt(parsed, f"{state}/robots"))
+    return cr.crawl(spark, start, rules, pages, state, robots_rules=forbidden, agent=agent)
 
 
 def discover_story_urls(spark: SparkSession, tables_dir: str) -> DataFrame:

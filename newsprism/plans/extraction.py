@@ -56,7 +56,7 @@ def article_text_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(F.when(F.coalesce(F.col("n_kept"), F.lit(0)) == 0, 1).otherwise(0)).cast("bigint").alias("n_empty"),
         F.sum(F.coalesce(F.col("p_words"), F.lit(0))).cast("bigint").alias("p_words"),
         F.sum(F.coalesce(F.col("kept_p_words"), F.lit(0))).cast("bigint").alias("kept_p_words"),
-        (F.sum("kept_p_words") / F.sum("p_words")).alias("coverage"),
+        F.try_divide(F.sum("kept_p_words"), F.sum("p_words")).alias("coverage"),
         F.min(page_cov).alias("min_page_coverage"),
     )
 
@@ -65,16 +65,13 @@ def articles_for_url_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Article rows for every listed URL: ``url, file_stem, found, capture_id, text, article_html``.
 
     Each requested page is extracted once, keyed by its canonical URL: the
-    newest-capture aggregation already partitions pages by that key, so the
+    choice of the newest captures already partitions pages by that key, so the
     tokens are not shuffled, and several listed spellings of one page share
     its extraction through the final join.
     """
     requests = ul.distinct_urls(tables.url_lists(spark, tables_dir)).withColumn("canonical_url", U.canonicalize("url"))
-    pages = fetchlog.latest_capture_per_canonical_url(tables.captures(spark, tables_dir)).select(
-        "canonical_url", "capture_id", "html"
-    )
-    wanted = pages.join(requests.select("canonical_url"), "canonical_url", "left_semi")
-    articles = extract.extract_articles(wanted, carry=("capture_id",), key="canonical_url")
+    pages = fetchlog.latest_captures_of(requests, tables.captures(spark, tables_dir)).select("canonical_url", "capture_id", "html")
+    articles = extract.extract_articles(pages, carry=("capture_id",), key="canonical_url")
     joined = requests.join(articles, "canonical_url", "left")
     return joined.select(
         "url",

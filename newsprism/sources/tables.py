@@ -1,4 +1,4 @@
-"""The five crawl tables and their declared schemas.
+"""The crawl tables and their declared schemas.
 
 A folder of tables holds one Parquet file (or folder) per table, named
 ``<table>.parquet``. Declaring the schema keeps the plans stable and lets the
@@ -23,6 +23,7 @@ SCHEMAS = {
     ),
     "url_lists": "list_name string, line_no bigint, line string",
     "corpus_files": "path string, contents string",
+    "labeled_articles": "path string, contents string",
 }
 
 
@@ -53,3 +54,7 @@ def url_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def corpus_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, "corpus_files")
+
+
+def labeled_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load(spark, tables_dir, "labeled_articles")

@@ -111,17 +111,12 @@ def python_crawl(tables_dir):
     for cid, url, fetched, _, status, _, page in captures:
         if status == 200 and page is not None:
             latest[python_canonical(url)] = (url, page)
-    edges = {}
+    links = {}
     for canon, (url, page) in latest.items():
-        site = site_of(url)
-        if site in rules and rules[site][2] is not None:
-            parser = LinkParser()
-            parser.feed(page)
-            for href in parser.links:
-                link = urljoin(url, href.strip(SPACE))
-                if urlsplit(link).scheme.lower() in ("http", "https") and not MEDIA.search(urlsplit(link).path):
-                    if re.search(rules[site][2], link):
-                        edges.setdefault((site, canon), set()).add(python_canonical(link))
+        parser = LinkParser()
+        parser.feed(page)
+        found = (urljoin(url, href.strip(SPACE)) for href in parser.links)
+        links[canon] = {u for u in found if urlsplit(u).scheme.lower() in ("http", "https") and not MEDIA.search(urlsplit(u).path)}
     seeds = set()
     for site, template, first, last, categories in load(tables_dir, "start_templates"):
         if "%s" in template and first is not None and last is not None:
@@ -138,8 +133,10 @@ def python_crawl(tables_dir):
         level += 1
         nxt = set()
         for site, url in frontier:
-            domains = rules[site][4] if site in rules else None
-            for dst in edges.get((site, url), ()):
+            if site not in rules or rules[site][2] is None:
+                continue
+            domains = rules[site][4]
+            for dst in {python_canonical(u) for u in links.get(url, ()) if re.search(rules[site][2], u)}:
                 host = urlsplit(dst).netloc.rpartition("@")[2].split(":")[0].lower()
                 ok = not domains or any(d and (host == d.lower() or host.endswith("." + d.lower())) for d in domains)
                 if ok and (site, dst) not in depth:
@@ -225,12 +222,8 @@ def test_pagination_graph_matches_python(spark, data_root, scale):
         site = site_of(url)
         if site not in rules or rules[site][2] is None:
             continue
-        parser = LinkParser()
-        parser.feed(page)
-        for href in parser.links:
-            link = urljoin(url, href.strip(SPACE))
-            parts = urlsplit(link)
-            if parts.scheme.lower() in ("http", "https") and not MEDIA.search(parts.path) and re.search(rules[site][2], link):
+        for link in python_links(url, page):
+            if re.search(rules[site][2], link):
                 key = (site, src, python_canonical(link))
                 want[key] = want.get(key, 0) + 1
     got = {(r["site"], r["src"], r["dst"]): r["n_links"] for r in discovery.pagination_graph(spark, tables_dir).collect()}

@@ -38,8 +38,7 @@ def site_tables(spark):
 def run_crawl(spark, state_dir, max_depth=None):
     captures, rules, seeds = site_tables(spark)
     pages = crawl.latest_pages(captures)
-    edges = crawl.pagination_graph(pages, rules)
-    return crawl.crawl(spark, seeds, edges, rules, pages, state_dir, max_depth), pages, rules
+    return crawl.crawl(spark, seeds, rules, pages, state_dir, max_depth), pages, rules
 
 
 def test_crawl_follows_pagination_only_and_ends_on_cycles(spark):
@@ -59,6 +58,36 @@ def test_crawl_follows_pagination_only_and_ends_on_cycles(spark):
     ]
 
 
+def test_pages_on_other_allowed_hosts_are_followed(spark):
+    captured = [
+        (1, "http://a.example/page/1", page("http://m.a.example/page/2", "http://b.example/page/7")),
+        (2, "http://m.a.example/page/2", page("/page/3", "http://a.example/page/4")),
+        (3, "http://m.a.example/page/3", page("/page/1")),
+        (4, "http://b.example/page/7", page("/page/8")),
+    ]
+    captures = spark.createDataFrame([(i, u, T0, T0, 200, "text/html", h) for i, u, h in captured], CAPTURE)
+    rules = spark.createDataFrame([("a.example", "x", "/page/[0-9]+", None, ["a.example"], "fake"), ("c.example", "x", "/page/", None, None, "real")], RULES)
+    seeds = spark.createDataFrame([("a.example", "http://a.example/page/1"), ("c.example", "http://b.example/page/7")], "site string, url string")
+    reached = crawl.crawl(spark, seeds, rules, crawl.latest_pages(captures), tempfile.mkdtemp(prefix="crawl-hosts-"))
+    assert {(r["site"], r["url"], r["depth"], r["fetched"]) for r in reached.collect()} == {
+        ("a.example", "http://a.example/page/1", 0, True),
+        ("a.example", "http://m.a.example/page/2", 1, True),
+        ("a.example", "http://m.a.example/page/3", 2, True),
+        ("a.example", "http://a.example/page/4", 2, False),
+        ("a.example", "http://m.a.example/page/1", 3, False),
+        ("c.example", "http://b.example/page/7", 0, True),
+        ("c.example", "http://b.example/page/8", 1, False),
+    }
+
+
+def test_pagination_links_are_resolved_against_the_base(spark):
+    html = '<html><head><base href="http://a.example/old/"></head><body><a href="page/2">x</a></body></html>'
+    captures = spark.createDataFrame([(1, "http://a.example/page/1", T0, T0, 200, "text/html", html)], CAPTURE)
+    rules = spark.createDataFrame([("a.example", "x", "/page/[0-9]+", None, None, "fake")], RULES)
+    found = crawl.pagination_graph(crawl.latest_pages(captures), rules).first()
+    assert found["dst"] == "http://a.example/old/page/2"
+
+
 def test_stopped_crawl_resumes_from_its_rounds(spark):
     state = tempfile.mkdtemp(prefix="crawl-resume-")
     partial, _, _ = run_crawl(spark, state, max_depth=1)

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from newsprism.operators import fetchlog as fetch_ops
+from newsprism.operators.prefilter import with_likely_keys
 from newsprism.plans import discovery, extraction, fetchlog
 from newsprism.sources import tables
 
 
-def shuffle_outputs(spark, build):
-    """Column names leaving each keyed shuffle exchange of the physical plan ``build()`` makes.
+def keyed_shuffles(spark, build):
+    """Column names and subtree of each keyed shuffle exchange of the physical plan ``build()`` makes.
 
     Adaptive execution inserts its exchanges only while running, so the plan is
     prepared with it off; the exchanges are the ones adaptive execution starts from.
@@ -29,7 +31,7 @@ def shuffle_outputs(spark, build):
         keyed = "Exchange" in name and "Broadcast" not in name
         if keyed and node.outputPartitioning().getClass().getSimpleName() != "RoundRobinPartitioning":
             attrs = node.output()
-            found.append([attrs.apply(i).name() for i in range(attrs.size())])
+            found.append(([attrs.apply(i).name() for i in range(attrs.size())], node.treeString()))
         children = node.children()
         for i in range(children.size()):
             walk(children.apply(i))
@@ -38,6 +40,10 @@ def shuffle_outputs(spark, build):
     return found
 
 
+def shuffle_outputs(spark, build):
+    return [columns for columns, _ in keyed_shuffles(spark, build)]
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -68,3 +74,17 @@ def test_latest_capture_moves_each_page_once(spark, sf_small):
     shuffles = shuffle_outputs(spark, lambda: fetchlog.latest_capture_per_url(spark, sf_small))
     carrying = [cols for cols in shuffles if "html" in cols or "valueWithExtremumOrdering" in cols]
     assert len(carrying) == 1, shuffles
+
+
+@pytest.mark.parametrize("job", [discovery.lookup_pages, extraction.articles_for_url_lists])
+def test_only_bodies_of_requested_pages_are_shuffled(spark, sf_small, job):
+    # Bodies travel as "html", or as "first" while repeated captures are dropped.
+    moved = [tree for columns, tree in keyed_shuffles(spark, lambda: job(spark, sf_small)) if {"html", "first"} & set(columns)]
+    assert moved and all("_bits" in tree for tree in moved)
+
+
+def test_likely_keys_are_all_wanted_ones_and_few_others(spark):
+    rows = spark.range(200_000).withColumn("text", F.lit("x"))
+    found = with_likely_keys(rows, "id", spark.range(0, 200_000, 200).toDF("key"))
+    assert found.columns == ["id", "text"]
+    assert found.where("id % 200 = 0").count() == 1000 and found.count() < 1100
