@@ -22,14 +22,13 @@ from pyspark.sql import functions as F
 
 from newsprism.llm.components import connected_components
 from newsprism.llm.text import in_slices, mixed, ngram_set, text_bytes
+from newsprism.operators.prefilter import with_likely_keys
 from newsprism.session import shared_dir
 
 #: Two sets with a Jaccard similarity of 0.85 meet in a band but for one pair in a million.
 BANDS, ROWS = 30, 6
 #: Text that one task compares at once, unless a single text is longer.
 CELL_BYTES = 1_000_000
-#: Words of 64 bits in the table that tells which documents belong to a group.
-FILTER_WORDS = 1 << 18
 #: Copies of one text are spread over this many tasks when they learn their group.
 SPREAD = 16
 
@@ -84,22 +83,6 @@ def linked_pairs(sets: list[np.ndarray], queries: np.ndarray, percent: int) -> I
         yield from ((query, int(other)) for other in near if other != query)
 
 
-def mostly_with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is in ``ids`` (node), and a few others, without shuffling any text.
-
-    The ids set bits of a table of at most ``FILTER_WORDS`` words of 64 bits, which every task gets.
-    """
-    def place(name: str) -> tuple[Column, Column]:
-        code = F.xxhash64(name)
-        return F.pmod(code, F.lit(FILTER_WORDS)), F.pmod(F.shiftright(code, 32), F.lit(64))
-
-    word, bit = place("node")
-    words = ids.select(word.alias("_word"), bit.cast("int").alias("bit")).groupBy("_word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("_bits"))
-    word, bit = place("doc_id")
-    found = docs.join(F.broadcast(words), word == F.col("_word")).withColumn("_bit", bit.cast("int"))
-    return found.where("shiftright(_bits, _bit) & 1 = 1").drop("_word", "_bits", "_bit")
-
-
 def _part(node: Column, parts: Column) -> Column:
     return F.pmod(F.xxhash64(node), parts).cast("int")
 
@@ -163,7 +146,7 @@ def group_near_copies(docs: DataFrame, words: int = 5, percent: int = 85, cell_b
             ids = cell["node"].to_numpy()
             return pd.DataFrame([(ids[a], ids[b]) for a, b in found], columns=["a", "b"])
 
-        placed = mostly_with_ids(texts, members).join(cells, F.col("doc_id") == F.col("node")).select("component", "i", "j", "node", "asks", "text")
+        placed = with_likely_keys(texts, "doc_id", members.select("node")).join(cells, F.col("doc_id") == F.col("node")).select("component", "i", "j", "node", "asks", "text")
         return placed.groupBy("component", "i", "j").applyInPandas(join, "a long, b long")
 
     def every(parts: str) -> Column:
