@@ -64,22 +64,31 @@ def latest_capture_per_canonical_url(captures: DataFrame) -> DataFrame:
     return grouped.select("canonical_url", "b.capture_id", "b.url", "b.fetched_at", "b.html")
 
 
+def newest_of(requests: DataFrame, captures: DataFrame, key: str, url: Column) -> DataFrame:
+    """Newest successful capture of each requested ``key``: ``capture_id, key, fetched_at``, no bodies.
+
+    ``url`` gives a capture's key.
+    """
+    usable = captures.filter(is_ok()).select(url.alias(key), "fetched_at", "capture_id")
+    newest = usable.join(requests.select(key).distinct(), key, "left_semi").groupBy(key).agg(
+        F.max(F.struct("fetched_at", "capture_id")).alias("newest")
+    )
+    return newest.select("newest.capture_id", key, "newest.fetched_at")
+
+
+def with_bodies(chosen: DataFrame, captures: DataFrame, key: str) -> DataFrame:
+    """Add ``url, html`` to chosen captures, one per ``key``; other bodies are not shuffled."""
+    bodies = with_likely_keys(captures.filter(is_ok()).select("capture_id", "url", "html"), "capture_id", chosen.select("capture_id"))
+    return chosen.join(bodies if key != "url" else bodies.drop("url"), "capture_id").dropDuplicates([key])
+
+
 def latest_captures_of(requests: DataFrame, captures: DataFrame) -> DataFrame:
     """:func:`latest_capture_per_canonical_url` for the ``canonical_url`` of some requests only.
 
     The newest captures are chosen by id and time alone; only their bodies are shuffled.
     """
-    usable = captures.filter(is_ok())
-    wanted = requests.select("canonical_url").distinct()
-    chosen = (
-        usable.select(canonicalize(F.col("url")).alias("canonical_url"), "fetched_at", "capture_id")
-        .join(wanted, "canonical_url", "left_semi")
-        .groupBy("canonical_url")
-        .agg(F.max(F.struct("fetched_at", "capture_id")).alias("newest"))
-        .select(F.col("newest.capture_id").alias("capture_id"), "canonical_url")
-    )
-    bodies = with_likely_keys(usable.select("capture_id", "url", "fetched_at", "html"), "capture_id", chosen)
-    return chosen.join(bodies, "capture_id").dropDuplicates(["canonical_url"]).select("canonical_url", "capture_id", "url", "fetched_at", "html")
+    chosen = newest_of(requests, captures, "canonical_url", canonicalize(F.col("url")))
+    return with_bodies(chosen, captures, "canonical_url").select("canonical_url", "capture_id", "url", "fetched_at", "html")
 
 
 def quarantine(captures: DataFrame) -> DataFrame:

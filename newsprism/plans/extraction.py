@@ -95,34 +95,67 @@ def extract_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+#: Parts of a stored article table, by a hash of the URL.
+ARTICLE_PARTS = 64
+ARTICLE_SCHEMA = (
+    "url string, file_stem string, capture_id long, fetched_at timestamp, found boolean, text string, article_html string, part int"
+)
+
+
+def read_article_table(spark: SparkSession, run_dir: str, parts: list[int] | None = None) -> DataFrame:
+    """The article table as a merge left it, or only some of its parts."""
+    listed = spark.read.schema("part int, path string").parquet(f"{run_dir}/parts")
+    paths = [r["path"] for r in listed.collect() if parts is None or r["part"] in parts]
+    return spark.read.schema(ARTICLE_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], ARTICLE_SCHEMA)
+
+
+def merge_articles(spark: SparkSession, requests: DataFrame, captures: DataFrame, key: str) -> str:
+    """Merge the newest captures of some ``url`` requests into the article table ``key``; returns its run folder.
+
+    Only pages that are newer than the stored ones are extracted, and only the parts of the table
+    that hold them are written again; the list of parts names where each was last written. Without
+    newer pages nothing is written.
+    """
+    previous = runs.latest_run(spark, "article-table-parts", key)
+    stored = spark.createDataFrame([], ARTICLE_SCHEMA) if previous is None else read_article_table(spark, previous)
+    newest = requests.join(fetchlog.newest_of(requests, captures, "url", F.col("url")), "url", "left")
+    known = stored.select("url", F.col("fetched_at").alias("_at"), F.col("capture_id").alias("_id"), F.lit(True).alias("_known"))
+    newer = F.struct("fetched_at", "capture_id") > F.struct("_at", "_id")
+    changed = newest.join(known, "url", "left").filter(F.col("_known").isNull() | (F.col("capture_id").isNotNull() & (F.col("_id").isNull() | newer)))
+    run_dir = runs.new_run(spark, "article-table-parts", key)
+    part = F.pmod(F.xxhash64("url"), F.lit(ARTICLE_PARTS)).cast("int").alias("part")
+    changed = changed.select("url", "capture_id", "fetched_at", part)
+    changed = spark.read.schema(changed.schema).parquet(runs.write_attempt(changed, f"{run_dir}/changed"))
+    touched = sorted(r["part"] for r in changed.select("part").distinct().collect())
+    if previous is not None and not touched:
+        return previous
+
+    pages = fetchlog.with_bodies(changed.filter("capture_id is not null").select("capture_id", "url"), captures, "url")
+    articles = extract.extract_articles(pages.select("url", "html"), carry=(), key="url")
+    fresh = changed.join(articles, "url", "left").select(
+        "url", U.file_stem("url").alias("file_stem"), "capture_id", "fetched_at", F.col("capture_id").isNotNull().alias("found"), "text", "article_html", "part"
+    )
+    if previous is not None:
+        kept = read_article_table(spark, previous, touched).join(changed.select("url"), "url", "left_anti")
+        fresh = fresh.unionByName(kept)
+    fresh.hint("rebalance", F.col("part")).withColumn("at", F.col("part")).write.partitionBy("at").parquet(f"{run_dir}/table")
+    places = {} if previous is None else {r["part"]: r["path"] for r in spark.read.parquet(f"{previous}/parts").collect()}
+    places |= {number: f"{run_dir}/table/at={number}" for number in touched}
+    spark.createDataFrame(sorted(places.items()), "part int, path string").coalesce(1).write.parquet(f"{run_dir}/parts")
+    runs.mark_done(spark, run_dir)
+    return run_dir
+
+
 def upsert_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge listed pages into a stored article table keyed by URL, newer captures replacing older.
 
     A listed URL's page is its newest capture under exactly that URL; URLs without one are stored
     as not found. The table belongs to the folder of tables, so changed lists and new captures
-    update it, and replaying the same input changes nothing. Each merge writes a new version.
+    update it, and replaying the same input changes nothing.
     """
     requests = ul.distinct_urls(tables.url_lists(spark, tables_dir))
-    wanted = tables.captures(spark, tables_dir).join(requests, "url", "left_semi")
-    pages = fetchlog.newest_ok_capture_per_url(wanted).select("url", "capture_id", "fetched_at", "html")
-    articles = extract.extract_articles(pages, carry=("capture_id", "fetched_at"), key="url")
-    columns = ["file_stem", "capture_id", "fetched_at", "found", "text", "article_html"]
-    fresh = requests.join(articles, "url", "left").select(
-        "url", U.file_stem("url").alias("file_stem"), "capture_id", "fetched_at",
-        F.col("capture_id").isNotNull().alias("found"), "text", "article_html",
-    )
     key = hashlib.sha1(os.path.normpath(tables_dir).encode()).hexdigest()[:16]
-    previous = runs.latest_run(spark, "article-table", key)
-    merged = fresh
-    if previous is not None:
-        merged = spark.read.schema(fresh.schema).parquet(f"{previous}/table").unionByName(fresh)
-    newest = merged.groupBy("url").agg(
-        F.max_by(F.struct(*columns), F.struct("found", "fetched_at", "capture_id")).alias("r")
-    ).select("url", "r.*")
-    run_dir = runs.new_run(spark, "article-table", key)
-    newest.write.parquet(f"{run_dir}/table")
-    runs.mark_done(spark, run_dir)
-    return spark.read.parquet(f"{run_dir}/table")
+    return read_article_table(spark, merge_articles(spark, requests, tables.captures(spark, tables_dir), key)).drop("part")
 
 
 def build_corpus_from_crawl(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsprism.functions.text import glob_to_regex, line_count, split_lines
+from newsprism.sources.text_files import numbered_lines
 
 LABELS = ("fake", "real")
 ALL_TEXT_FILES = "corpus/*/*/*.txt"
@@ -76,20 +77,15 @@ def read_text_corpus(
 ) -> DataFrame:
     """Read text files matching one or more globs: ``path, line_no, contents`` or ``path, contents``.
 
-    Each file is read whole (``wholetext``) and split into lines by
-    :func:`newsprism.functions.text.split_lines`, so line numbers are exact and
-    a file's lines stay together. ``partitions`` is a minimum number of
-    partitions for the rows that follow.
+    Lines are numbered exactly although large files are read by several tasks; ``unit="file"``
+    reads each file whole. ``partitions`` is the number of partitions that the rows are dealt into.
     """
     if unit not in ("line", "file"):
         raise ValueError("unit must be 'line' or 'file'")
     paths = [globs] if isinstance(globs, str) else list(globs)
-    files = (
-        spark.read.text(paths, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("contents"))
-    )
-    if partitions and partitions > 1:
-        files = files.repartition(partitions, "path")
-    if unit == "file":
-        return files
-    return lines(files, None)
+    if unit == "line":
+        rows = numbered_lines(spark, paths).withColumn("line_no", F.col("line_no").cast("int"))
+    else:
+        rows = spark.read.text(paths, wholetext=True).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("contents"))
+    keys = ["path", "line_no"] if unit == "line" else ["path"]
+    return rows.repartition(partitions, *keys) if partitions and partitions > 1 else rows

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsprism.functions.text import split_lines, strip_url_line
+from newsprism.functions.text import strip_url_line
+from newsprism.sources.text_files import numbered_lines
 
 
 def urls(lines: DataFrame) -> DataFrame:
@@ -27,10 +28,5 @@ def distinct_urls(lines: DataFrame) -> DataFrame:
 
 def read_url_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read URL list text files into rows of ``list_name, line_no, line``."""
-    files = (
-        spark.read.text([paths] if isinstance(paths, str) else list(paths), wholetext=True)
-        .select(F.col("_metadata.file_name").alias("list_name"), F.col("value").alias("contents"))
-    )
-    return files.select("list_name", F.posexplode(split_lines(F.col("contents"))).alias("pos", "line")).select(
-        "list_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
-    )
+    name = F.expr("url_decode(replace(substring_index(path, '/', -1), '+', '%2B'))")
+    return numbered_lines(spark, paths).select(name.alias("list_name"), "line_no", F.col("contents").alias("line"))

@@ -9,6 +9,7 @@ from newsprism.operators import classifier as clf
 from newsprism.operators import corpus as cp
 from newsprism.operators import features as feat
 from newsprism.sources import corpus as src
+from newsprism.sources import url_lists
 
 
 def test_line_splitting_and_counts(spark):
@@ -33,6 +34,23 @@ def test_line_splitting_and_counts(spark):
     assert labeled == {"fake", "real"}
 
 
+def test_a_large_file_is_numbered_over_its_splits(spark, tmp_path):
+    lines = [f"line {i} " + "x" * (i % 50) if i % 7 else "" for i in range(5000)]
+    (tmp_path / "long.1.txt").write_bytes("\r\n".join(lines[:2500]).encode() + b"\r" + "\n".join(lines[2500:]).encode() + b"\n")
+    (tmp_path / "short + more.txt").write_text("http://a.example/\n\nlast")
+    (tmp_path / "empty.txt").write_text("")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000b")
+    try:
+        found = url_lists.read_url_files(spark, str(tmp_path / "*.txt")).collect()
+        assert spark.read.text(str(tmp_path / "long.1.txt")).rdd.getNumPartitions() > 5
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [r["line"] for r in sorted(found, key=lambda r: r["line_no"]) if r["list_name"] == "long.1.txt"] == lines
+    assert sorted(r["line_no"] for r in found if r["list_name"] == "long.1.txt") == list(range(1, 5001))
+    assert sorted((r["line_no"], r["line"]) for r in found if r["list_name"] == "short + more.txt") == [(1, "http://a.example/"), (2, ""), (3, "last")]
+
+
 def test_read_text_corpus_from_files(spark, tmp_path):
     (tmp_path / "fake").mkdir()
     (tmp_path / "fake" / "a.txt").write_bytes(b"l1\r\n\nl3\rl4\n")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 import pytest
@@ -93,6 +94,26 @@ def test_article_table_and_upsert_round_trip(spark, sf_medium):
     assert second.groupBy("url").count().filter(F.col("count") > 1).count() == 0
 
 
+def test_a_small_merge_writes_only_the_parts_it_touches(spark):
+    from newsprism.plans import extraction
+
+    at = lambda hour: dt.datetime(2026, 2, 1, hour)
+    schema = "capture_id long, url string, fetched_at timestamp, status int, html string"
+    page = lambda i, word: f"<article><p>{' '.join([word] * 40)} number {i}.</p></article>"
+    log = [(i, f"http://a.example/{i}", at(1), 200, page(i, "early")) for i in range(40)]
+    urls = spark.createDataFrame([(f"http://a.example/{i}",) for i in range(42)], "url string")
+    key = uuid.uuid4().hex
+    first = extraction.merge_articles(spark, urls, spark.createDataFrame(log, schema), key)
+    assert extraction.merge_articles(spark, urls, spark.createDataFrame(log, schema), key).endswith(first.rsplit("/", 1)[-1])
+    log += [(100, "http://a.example/7", at(3), 200, page(7, "later")), (101, "http://a.example/8", at(0), 200, page(8, "stale")), (102, "http://a.example/41", at(0), 200, page(41, "found"))]
+    second = extraction.merge_articles(spark, urls, spark.createDataFrame(log, schema), key)
+    before, after = ({r["part"]: r["path"] for r in spark.read.parquet(f"{run}/parts").collect()} for run in (first, second))
+    table = {r["url"].rsplit("/", 1)[-1]: r for r in extraction.read_article_table(spark, second).collect()}
+    assert {p for p in after if after[p] != before.get(p)} == {table["7"]["part"], table["41"]["part"]}
+    assert len(table) == 42 and [table[i]["capture_id"] for i in ("7", "8", "41", "40")] == [100, 8, 102, None]
+    assert "later" in table["7"]["text"] and "early" in table["8"]["text"] and not table["40"]["found"]
+
+
 def _lines(spark, tables_dir, job):
     return sorted(map(tuple, discovery.read_url_lists(spark, discovery.url_lists_path(spark, tables_dir, job)).collect()))
 
