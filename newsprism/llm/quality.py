@@ -140,6 +140,6 @@ def score_quality(
         for batch in texts:
             yield pd.Series([model.score(*features(t, codes)) for t in batch], dtype=float)
 
-    row = [F.struct(*docs.columns).alias("document")] if whole else []
+    row = [F.struct("*").alias("document")] if whole else []
     rated = docs.select("doc_id", held_out(F.col("doc_id"), 4).alias("held_out"), score("text").alias("score"), *row)
     return rated.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

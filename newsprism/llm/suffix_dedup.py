@@ -22,12 +22,12 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsprism.llm.packing import joined_arrays, packed, split_by_part, unpacked
@@ -41,7 +41,7 @@ _BASE = 0x9E3779B97F4A7C15
 _PLACE = _U((1 << 28) - 1)
 _BYTES = np.random.default_rng(1).integers(0, 2**64, 256, dtype=_U)
 #: Bytes of text handled at once, and symbols of one suffix array.
-_BATCH, _SYMBOLS = 2 << 20, 200_000
+_BATCH, _SYMBOLS = 1 << 20, 200_000
 #: Open contexts of one seed that are compared in one suffix array.
 _CONTEXTS = 4_000
 _WHOLE, _OPEN, _SPLIT = 0, 1, 2
@@ -82,6 +82,7 @@ def contexts(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     least = np.minimum(least[: len(least) - (width - length)], least[width - length :])
     at = (least & _PLACE).astype(np.int64)
     text = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
+    del power, least
     whole = text[: len(at)] == text[WINDOW - 1 :]
     first = np.flatnonzero(np.append(True, (at[1:] != at[:-1]) | (text[1 : len(at)] != text[: len(at) - 1]) | (whole[1:] != whole[:-1])))
     last = np.append(first[1:], len(at)) - 1
@@ -96,7 +97,7 @@ def contexts(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     return seeds[seed], code, number, first - begin, last - begin, seed - begin
 
 
-def _batches(ids: list[int], texts: list[bytes]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+def _batches(ids: list[int], texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
     held, size = [], 0
     for pair in zip(ids, texts):
         held.append(pair)
@@ -168,13 +169,16 @@ def equal_windows(windows: np.ndarray, code: np.ndarray) -> np.ndarray:
 
 
 def covered_ranges(docs: DataFrame, parts: int, most: int = _CONTEXTS) -> DataFrame:
-    """Ranges of covered windows, packed by document part: (part, id, first, last)."""
+    """Ranges of covered windows, packed by document part: (part, id, first, last).
+
+    Seeds are taken from the texts as they are; packed ones would keep a second Python worker busy.
+    """
     spark = docs.sparkSession
     folder = f"{shared_dir(spark)}/suffix-dedup-{uuid.uuid4().hex}"
 
     def seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for ids, texts in _batches(batch["id"].tolist(), [zstandard.decompress(t) for t in batch["text"]]):
+            for ids, texts in _batches(batch["id"].tolist(), map(text_bytes, batch["text"])):
                 seed, code, number, *_ = contexts(texts)
                 begin = np.searchsorted(number, np.arange(len(texts)))
                 turn = (np.arange(len(number)) - begin[number]).astype(np.int32)
@@ -228,7 +232,7 @@ def covered_ranges(docs: DataFrame, parts: int, most: int = _CONTEXTS) -> DataFr
             order = np.argsort(ids, kind="stable")
             ids, turn, kinds = ids[order], turn[order], kinds[order]
             wanted = texts[texts["id"].isin(ids)]
-            for of, data in _batches(wanted["id"].tolist(), [zstandard.decompress(t) for t in wanted["text"]]):
+            for of, data in _batches(wanted["id"].tolist(), map(zstandard.decompress, wanted["text"])):
                 seed, _, number, first, last, place = contexts(data)
                 begin = np.searchsorted(number, np.arange(len(data) + 1))
                 lo, hi = np.searchsorted(ids, of), np.searchsorted(ids, of, "right")
@@ -276,11 +280,11 @@ def covered_ranges(docs: DataFrame, parts: int, most: int = _CONTEXTS) -> DataFr
         return pd.DataFrame(split_by_part(_part(ids[gone], parts), ids[gone], first[gone], first[gone]), columns=["part", "id", "first", "last"])
 
     marks = (
-        docs.mapInPandas(seeds, "part long, seed binary, code binary, number binary, turn binary, ids binary")
+        docs.select(_known_id(), "text").mapInPandas(seeds, "part long, seed binary, code binary, number binary, turn binary, ids binary")
         .groupBy("part").applyInPandas(meet, "part long, id binary, turn binary, kind binary")
     )
     located = "kind int, part long, id binary, first binary, last binary, seed binary, offset binary, text binary"
-    docs.groupBy("part").cogroup(marks.groupBy("part")).applyInPandas(locate, located).write.parquet(f"{folder}/located")
+    packed_documents(docs, parts).groupBy("part").cogroup(marks.groupBy("part")).applyInPandas(locate, located).write.parquet(f"{folder}/located")
     found = spark.read.schema(located).parquet(f"{folder}/located")
     ranges = "part long, id binary, first binary, last binary"
     return (
@@ -323,12 +327,16 @@ def cut_passages(docs: DataFrame) -> DataFrame:
             out.append((doc_id, kept, len(raw), len(raw) - len(kept), spans, hashlib.sha256(kept).hexdigest()))
         return pd.DataFrame(out, columns=["doc_id", "text", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    found = keyed.groupBy("part").cogroup(covered_ranges(keyed, parts).groupBy("part")).applyInPandas(
+    found = keyed.groupBy("part").cogroup(covered_ranges(docs, parts).groupBy("part")).applyInPandas(
         finish, "doc_id long, text binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     )
     return found.withColumn("doc_id", F.when(F.col("doc_id") < 2**63 - 1, F.col("doc_id")))
 
 
+def _known_id() -> Column:
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("id")
+
+
 def packed_documents(docs: DataFrame, parts: int) -> DataFrame:
     """(id, text, part): texts compressed, as they are shuffled twice, and the part of each id."""
 
@@ -337,8 +345,7 @@ def packed_documents(docs: DataFrame, parts: int) -> DataFrame:
             texts = [zstandard.compress(text_bytes(t), 3) for t in batch["text"]]
             yield pd.DataFrame({"id": batch["id"], "text": texts, "part": _part(batch["id"].to_numpy(np.int64), parts)})
 
-    known = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
-    return docs.select(known.alias("id"), "text").mapInPandas(pack, "id long, text binary, part long")
+    return docs.select(_known_id(), "text").mapInPandas(pack, "id long, text binary, part long")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -357,5 +364,8 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
         return texts.map(lambda t: bytes(t).decode("utf-8", "ignore"))
 
     changed = cut_passages(docs).where("n_removed > 0").select(F.col("doc_id").alias("_id"), decode("text").alias("_text"))
-    joined = docs.join(changed, F.col("doc_id") == F.col("_id"), "left").where("_text is null or _text <> ''")
-    return joined.withColumn("text", F.coalesce("_text", "text")).select(docs.columns)
+    joined = docs.select(F.struct("*").alias("document")).join(changed, F.col("document.doc_id") == F.col("_id"), "left")
+    kept = joined.where("_text is null or _text <> ''").select(
+        F.col("document").withField("text", F.coalesce("_text", "document.text")).alias("document")
+    )
+    return kept.select("document.*")
