@@ -28,6 +28,8 @@ from newsprism.session import shared_dir
 
 #: N-grams of a block that one task joins; larger blocks are joined part by part.
 BLOCK_NGRAMS = 2_000_000
+#: Text whose n-grams a task holds at once while it deals them out.
+SLICE_CHARACTERS = 4_000_000
 
 
 def least_overlap(size, percent: int):
@@ -131,13 +133,14 @@ def shared_rare_ngrams(docs: DataFrame, sets: DataFrame, words: int, percent: in
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             batch = batch.sort_values("doc_id").drop_duplicates("text")
-            found = [ngram_set(text, words) for text in batch["text"]]
-            ngrams = np.concatenate([np.empty(0, np.uint64), *found])
-            ids, number, out = batch["doc_id"].to_numpy(np.int64), np.repeat(np.arange(len(found)), [len(f) for f in found]), []
-            for part, held, at in split_by_part((ngrams % np.uint64(parts)).astype(np.int64), (ngrams >> np.uint64(32)).astype(np.uint32), number):
-                used, place = np.unique(np.frombuffer(at, np.int64), return_inverse=True)
-                out.append((part, held, packed(place), packed(ids[used], np.int64)))
-            yield pd.DataFrame(out, columns=["part", "codes", "number", "ids"])
+            for some in in_slices(batch["text"].str.len().fillna(0).to_numpy(np.int64), SLICE_CHARACTERS):
+                found = [ngram_set(text, words) for text in batch["text"].iloc[some]]
+                ngrams = np.concatenate([np.empty(0, np.uint64), *found])
+                ids, number, out = batch["doc_id"].iloc[some].to_numpy(np.int64), np.repeat(np.arange(len(found)), [len(f) for f in found]), []
+                for part, held, at in split_by_part((ngrams % np.uint64(parts)).astype(np.int64), (ngrams >> np.uint64(32)).astype(np.uint32), number):
+                    used, place = np.unique(np.frombuffer(at, np.int64), return_inverse=True)
+                    out.append((part, held, packed(place), packed(ids[used], np.int64)))
+                yield pd.DataFrame(out, columns=["part", "codes", "number", "ids"])
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
         codes = joined_arrays(rows["codes"], np.uint32)
@@ -198,10 +201,13 @@ def link_documents(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFr
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [ngram_set(text, words) for text in batch["text"]]
-            keys = [hashlib.blake2b(f.tobytes(), digest_size=16).digest() if len(f) else None for f in found]
+            sizes, keys = [], []
+            for text in batch["text"]:
+                found = ngram_set(text, words)
+                sizes.append(len(found))
+                keys.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
             ids = batch["doc_id"].astype("Int64")
-            yield pd.DataFrame({"doc_id": ids, "n": [len(f) for f in found], "key": keys, "home": home_part(ids.fillna(0).to_numpy(np.int64), parts)})
+            yield pd.DataFrame({"doc_id": ids, "n": sizes, "key": keys, "home": home_part(ids.fillna(0).to_numpy(np.int64), parts)})
 
     schema = "doc_id long, n long, key binary, home long"
     docs.select("doc_id", "text").mapInPandas(describe, schema).write.parquet(f"{folder}/sets")

@@ -96,7 +96,7 @@ def in_slices(sizes: np.ndarray, most: int) -> Iterator[slice]:
 class WordCodes(dict):
     """A bounded cache of word codes: ``codes[word]`` computes a missing code once."""
 
-    def __init__(self, code, most: int = 400_000):
+    def __init__(self, code, most: int = 100_000):
         super().__init__()
         self._code, self._most = code, most
 
