@@ -26,8 +26,9 @@ def test_stages_drop_what_they_should_and_keep_clean_documents(spark, tmp_path):
     near = rows[clean[0]][1].split()
     near[40] = "other"
     rows += [(1000, " ".join(near)), (1001, shared + " " + prose(60)), (1002, prose(60) + " " + shared), (1003, prose(40) + " " + leaked)]
-    documents = [(i, text, "src0", 0.5, "x", 7) for i, text in rows]
-    columns = "doc_id long, text string, source string, score double, predicted string, copies int"
+    extra = ("src0", 0.5, "x", 7, 8, "y", "z")
+    documents = [(i, text, *extra) for i, text in rows]
+    columns = "doc_id long, text string, source string, score double, predicted string, copies int, mix_rate int, _text string, `a.b` string"
     spark.createDataFrame(documents, columns).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([(1, leaked)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
@@ -42,11 +43,18 @@ def test_stages_drop_what_they_should_and_keep_clean_documents(spark, tmp_path):
     assert len(kept.keys() & set(clean)) >= 0.97 * len(clean)
     assert 1000 not in kept and 1003 not in kept and len(kept[1002]) < len(dict(rows)[1002]) - 100
     assert sum(i in kept for i, quality, _ in labels if not quality) <= 3
-    odd = [(None, f"{prose(40)} {leaked} {prose(40)}", "src0", 0.5, "x", 7) for _ in range(6)]
-    odd += [(None, prose(80), "src0", 0.5, "x", 7) for _ in range(6)]
+    odd = [(None, f"{prose(40)} {leaked} {prose(40)}", *extra) for _ in range(6)]
+    odd += [(None, prose(80), *extra) for _ in range(6)]
     spark.createDataFrame(odd, columns).write.mode("append").parquet(f"{tmp_path}/documents.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path)).collect()
     without_id = [r["text"] for r in result if r["doc_id"] is None]
     assert without_id and not any(leaked[:-1] in text for text in without_id)
-    mix = {r["doc_id"]: r["copies"] for r in result if r["doc_id"] is not None}
+    assert all(tuple(r)[2:9] == extra and r["mix_copies"] > 0 and r["_mix_rate"] > 0 for r in result)
+    mix = {r["doc_id"]: r["mix_copies"] for r in result if r["doc_id"] is not None}
     assert len(mix.keys() & set(clean)) >= 0.9 * len(clean) and mix.keys() <= kept.keys()
+
+
+def test_empty_tables_give_an_empty_mix(spark, tmp_path):
+    for name, columns in (("documents", "doc_id long, text string"), ("labels", "doc_id long, quality int, toxic int"), ("benchmark", "item_id long, text string")):
+        spark.createDataFrame([], columns).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
