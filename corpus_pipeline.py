@@ -16,6 +16,12 @@ from newsprism.llm.queries import MIX
 from newsprism.session import shared_dir
 
 
+def without(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """The documents whose id is not in ``gone``, with columns of any name unchanged."""
+    packed = docs.select("doc_id", F.struct("*").alias("document"))
+    return packed.join(gone.select("doc_id"), "doc_id", "left_anti").select("document.*")
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     rated = quality.score_quality(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"), whole=True)
@@ -25,7 +31,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the smallest id of every group of near duplicates: five words, a similarity of 0.8."""
     groups = ngram_join.link_documents(docs, words=5, percent=80)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, groups.where("doc_id <> component_id"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,15 +42,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that hold text of benchmark items."""
     exact, _, _ = decontamination.find_overlaps(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return docs.join(exact.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, exact.select("doc_id").distinct())
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Add how often each document enters the mix (``copies``) and drop those that do not."""
+    """Add how often each document enters the mix (``mix_copies``, from ``mix_rate``); those that do not go.
+
+    Columns that already have one of these names stay, and the new ones get underscores in front.
+    """
     domains = mixing.label_domains(spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    rates = mixing.mix_to_targets(docs, domains, MIX).where("copies > 0")
-    rates = rates.select(F.col("doc_id").alias("_id"), "rate", "copies")
-    return docs.drop("rate", "copies").join(rates, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
+    rates = mixing.mix_to_targets(docs, domains, MIX).where("copies > 0").select("doc_id", "rate", "copies")
+    packed = docs.select("doc_id", F.struct("*").alias("document"))
+    joined = packed.alias("d").join(rates.alias("r"), F.col("d.doc_id").eqNullSafe(F.col("r.doc_id")))
+    names = [next(n for n in ("_" * i + name for i in range(len(docs.columns) + 1)) if n not in docs.columns) for name in ("mix_rate", "mix_copies")]
+    return joined.select("document.*", F.col("rate").alias(names[0]), F.col("copies").alias(names[1]))
 
 
 STAGES = [
@@ -61,6 +72,8 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Stages match documents by id. One without an id gets a random id above 2^62 when the first
     stage is written, so that it is treated like the others, and has none again in the result.
+    Rows that share an id are one document: they stay or go together. An empty table gives an empty
+    mix.
     """
     name = uuid.uuid4().hex
     folder, given = f"{shared_dir(spark)}/pipeline-{name}", f"given_id_{name}"
