@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from newsprism.llm.packing import joined_arrays, packed, split_by_part, unpacked
 from newsprism.llm.suffix_array import suffix_array
-from newsprism.llm.text import text_bytes
+from newsprism.llm.text import in_slices, text_bytes
 from newsprism.session import shared_dir
 
 WINDOW, SEED = 50, 28
@@ -40,8 +40,8 @@ _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
 _PLACE = _U((1 << 28) - 1)
 _BYTES = np.random.default_rng(1).integers(0, 2**64, 256, dtype=_U)
-#: Bytes of text handled at once, and symbols of one suffix array.
-_BATCH, _SYMBOLS = 1 << 20, 200_000
+#: Bytes of text dealt out at once, bytes hashed at once, and symbols of one suffix array.
+_BATCH, _HASHED, _SYMBOLS = 1 << 20, 1 << 17, 200_000
 #: Open contexts of one seed that are compared in one suffix array.
 _CONTEXTS = 4_000
 _WHOLE, _OPEN, _SPLIT = 0, 1, 2
@@ -57,7 +57,16 @@ def contexts(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     """Contexts of some texts: seed code, context code, text number, first and last window, seed place.
 
     Windows and places count from the start of their text. Texts shorter than a window have none.
+    A few texts are hashed at a time, so that the arrays stay small.
     """
+    found = []
+    for some in in_slices(np.array([len(t) for t in texts]), _HASHED):
+        seed, code, number, *places = _hashed_contexts(texts[some])
+        found.append((seed, code, number + some.start, *places))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _hashed_contexts(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     sizes = np.array([len(t) for t in texts])
     raw = np.frombuffer(b"".join(texts), np.uint8)
     none = np.empty(0, np.int64)
