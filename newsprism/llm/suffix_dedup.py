@@ -8,8 +8,8 @@ compared in four steps, each shuffling packed arrays rather than a row per posit
    are a context.
 2. Contexts meet by seed. One that is equal to a context of an earlier document is covered whole.
 3. Where first occurrences of different contexts share a seed, windows may still agree in part.
-   Those contexts are joined into one sequence, the seed as a single symbol, whose suffix array
-   brings equal windows together. A seed with very many such contexts, such as a footer line under
+   Those of them that hold a window whose code occurs again are joined into one sequence, the seed
+   as a single symbol, whose suffix array brings equal windows together. A seed with very many such contexts, such as a footer line under
    different texts, is split first: its windows are dealt out by a code of all their bytes, and
    suffix arrays only see windows whose code occurs more than once.
 4. The covered ranges of a document are merged and cut out.
@@ -123,8 +123,25 @@ def _part(ids: np.ndarray, parts: int) -> np.ndarray:
     return ((mixed >> _U(33)) % _U(parts)).astype(np.int64)
 
 
+def _with_repeated_codes(blocks: list[tuple[int, int, int, int, bytes]]) -> list[tuple[int, int, int, int, bytes]]:
+    """The contexts with a window whose code occurs again; the others hold no window of another context."""
+    raw = np.frombuffer(b"".join(b[4] for b in blocks), np.uint8)
+    if not len(raw):
+        return []
+    block = np.repeat(np.arange(len(blocks)), [len(b[4]) for b in blocks])
+    sums = np.append(_U(0), np.cumsum(_BYTES[raw] * _powers(pow(_BASE, -1, 2**64), len(raw))))
+    at = np.flatnonzero(block[: 1 - WINDOW] == block[WINDOW - 1 :])
+    code = (sums[at + WINDOW] - sums[at]) * _powers(_BASE, len(raw))[at]
+    order = np.argsort(code)
+    same = code[order[1:]] == code[order[:-1]]
+    return [blocks[i] for i in np.unique(block[at[np.append(order[1:][same], order[:-1][same])]])]
+
+
 def _equal_windows(blocks: list[tuple[int, int, int, int, bytes]]) -> list[tuple[int, int, int]]:
     """Covered windows (id, first, last) among contexts (seed number, id, first window, seed offset, bytes)."""
+    blocks = _with_repeated_codes(blocks)
+    if not blocks:
+        return []
     span = WINDOW - SEED + 1
     symbols, ids, places = [], [], []
     for seed, doc_id, first, offset, data in blocks:
