@@ -17,6 +17,7 @@ import math
 import numpy as np
 
 SIZE = 16
+_BLOCK = 256
 
 
 class LogBilinear:
@@ -88,16 +89,21 @@ class LogBilinear:
         p, q = rows[self.place :, :SIZE]
         wish = np.column_stack([rows[a, :SIZE] * p + rows[b, :SIZE] * q, np.ones(len(a), np.float32)])
         kind = unit // self.width
-        found = _log_softmax_at(wish @ rows[self.first_class : self.place].T, kind)
+        found = _log_softmax_at(wish, rows[self.first_class : self.place], kind)
         order = np.argsort(kind, kind="stable")
         for some in np.split(order, np.flatnonzero(np.diff(kind[order])) + 1):
             if len(some):
                 first = self.units + kind[some[0]] * self.width
-                found[some] += _log_softmax_at(wish[some] @ rows[first : first + self.width].T, unit[some] % self.width)
+                found[some] += _log_softmax_at(wish[some], rows[first : first + self.width], unit[some] % self.width)
         return found
 
 
-def _log_softmax_at(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    scores -= scores.max(1, keepdims=True)
-    picked = scores[np.arange(len(scores)), chosen]
-    return picked - np.log(np.exp(scores, out=scores).sum(1))
+def _log_softmax_at(wish: np.ndarray, rows: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Log-probability of each prediction's chosen row; blocks small enough for the processor's cache."""
+    found, vectors = np.empty(len(wish), np.float32), np.ascontiguousarray(rows.T)
+    for lo in range(0, len(wish), _BLOCK):
+        scores = wish[lo : lo + _BLOCK] @ vectors
+        scores -= scores.max(1, keepdims=True)
+        picked = scores[np.arange(len(scores)), chosen[lo : lo + _BLOCK]]
+        found[lo : lo + _BLOCK] = picked - np.log(np.exp(scores, out=scores).sum(1))
+    return found
