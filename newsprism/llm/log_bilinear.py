@@ -99,11 +99,14 @@ class LogBilinear:
 
 
 def _log_softmax_at(wish: np.ndarray, rows: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Log-probability of each prediction's chosen row; blocks small enough for the processor's cache."""
-    found, vectors = np.empty(len(wish), np.float32), np.ascontiguousarray(rows.T)
+    """Log-probability of each prediction's chosen row.
+
+    Predictions are columns, so that sums run along memory, in blocks small enough for the processor's cache.
+    """
+    found = np.empty(len(wish), np.float32)
     for lo in range(0, len(wish), _BLOCK):
-        scores = wish[lo : lo + _BLOCK] @ vectors
-        scores -= scores.max(1, keepdims=True)
-        picked = scores[np.arange(len(scores)), chosen[lo : lo + _BLOCK]]
-        found[lo : lo + _BLOCK] = picked - np.log(np.exp(scores, out=scores).sum(1))
+        scores = rows @ wish[lo : lo + _BLOCK].T
+        scores -= scores.max(0)
+        picked = scores[chosen[lo : lo + _BLOCK], np.arange(scores.shape[1])]
+        found[lo : lo + _BLOCK] = picked - np.log(np.exp(scores, out=scores).sum(0))
     return found

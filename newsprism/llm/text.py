@@ -17,12 +17,14 @@ _WORD_TABLE = bytes(
 )
 
 
-def text_bytes(text: str | None) -> bytes:
-    """UTF-8 bytes of a text; null is empty."""
-    return text.encode("utf-8", "replace") if isinstance(text, str) else b""
+def text_bytes(text: str | bytes | None) -> bytes:
+    """UTF-8 bytes of a text, which may be given as such; null is empty."""
+    if isinstance(text, str):
+        return text.encode("utf-8", "replace")
+    return text if isinstance(text, bytes) else b""
 
 
-def space_words(text: str | None) -> list[bytes]:
+def space_words(text: str | bytes | None) -> list[bytes]:
     """Words between ASCII whitespace, A-Z lower-cased, punctuation attached."""
     return text_bytes(text).lower().split()
 
