@@ -18,18 +18,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsprism.llm.components import connected_components
 from newsprism.llm.packing import joined_arrays, packed, split_by_part, unpacked
-from newsprism.llm.text import in_slices, mixed, ngram_set
+from newsprism.llm.text import byte_texts, in_slices, mixed, ngram_set
 from newsprism.session import shared_dir
 
 #: N-grams of a block that one task joins; larger blocks are joined part by part.
 BLOCK_NGRAMS = 2_000_000
 #: Text whose n-grams a task holds at once while it deals them out.
-SLICE_CHARACTERS = 4_000_000
+SLICE_CHARACTERS = 2_000_000
+#: Parts that a task of a shuffle works through one after another; a worker holds one at a time.
+PARTS = 2
 
 
 def least_overlap(size, percent: int):
@@ -197,20 +200,21 @@ def link_documents(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFr
     spark = docs.sparkSession
     folder = f"{shared_dir(spark)}/ngram-join-{uuid.uuid4().hex}"
 
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = PARTS * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, keys = [], []
-            for text in batch["text"]:
+            for text in byte_texts(batch):
                 found = ngram_set(text, words)
                 sizes.append(len(found))
                 keys.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
-            ids = batch["doc_id"].astype("Int64")
-            yield pd.DataFrame({"doc_id": ids, "n": sizes, "key": keys, "home": home_part(ids.fillna(0).to_numpy(np.int64), parts)})
+            ids = batch["doc_id"]
+            home = home_part(ids.fill_null(0).to_numpy(), parts)
+            yield pa.record_batch([ids, pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), home], names=["doc_id", "n", "key", "home"])
 
     schema = "doc_id long, n long, key binary, home long"
-    docs.select("doc_id", "text").mapInPandas(describe, schema).write.parquet(f"{folder}/sets")
+    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, schema).write.parquet(f"{folder}/sets")
     sets = spark.read.schema(schema).parquet(f"{folder}/sets")
     classes = sets.where("key is not null and doc_id is not null").groupBy("key").agg(F.min("doc_id").alias("head"), F.min("n").alias("n"))
     near = connected_components(shared_rare_ngrams(docs, sets, words, percent, parts))

@@ -8,6 +8,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,11 @@ def text_bytes(text: str | bytes | None) -> bytes:
     return text if isinstance(text, bytes) else b""
 
 
+def byte_texts(batch: pa.RecordBatch) -> Iterator[bytes | None]:
+    """The texts of a batch in UTF-8, one at a time."""
+    return (text.as_py() for text in batch["text"].cast(pa.binary()))
+
+
 def space_words(text: str | bytes | None) -> list[bytes]:
     """Words between ASCII whitespace, A-Z lower-cased, punctuation attached."""
     return text_bytes(text).lower().split()
@@ -54,7 +60,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(text: str | None) -> np.ndarray:
+def word_hashes(text: str | bytes | None) -> np.ndarray:
     """64-bit hashes of the words of ``space_words``, computed for many words at a time."""
     data, found, at = text_bytes(text).lower(), [np.empty(0, np.uint64)], 0
     while at < len(data):
@@ -72,7 +78,7 @@ def word_hashes(text: str | None) -> np.ndarray:
     return mixed(np.concatenate(found))
 
 
-def ngram_set(text: str | None, words: int) -> np.ndarray:
+def ngram_set(text: str | bytes | None, words: int) -> np.ndarray:
     """Sorted distinct 64-bit n-gram codes; a shorter text is one n-gram, none without words."""
     h = word_hashes(text)
     n = min(words, len(h))
