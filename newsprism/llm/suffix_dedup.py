@@ -26,13 +26,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsprism.llm.packing import joined_arrays, packed, split_by_part, unpacked
 from newsprism.llm.suffix_array import suffix_array
-from newsprism.llm.text import in_slices, text_bytes
+from newsprism.llm.text import byte_texts, in_slices, text_bytes
 from newsprism.session import shared_dir
 
 WINDOW, SEED = 50, 28
@@ -44,6 +45,8 @@ _BYTES = np.random.default_rng(1).integers(0, 2**64, 256, dtype=_U)
 _BATCH, _HASHED, _SYMBOLS = 1 << 20, 1 << 17, 200_000
 #: Open contexts of one seed that are compared in one suffix array.
 _CONTEXTS = 4_000
+#: Parts that a task of a shuffle works through one after another; a worker holds one at a time.
+_PARTS = 2
 _WHOLE, _OPEN, _SPLIT = 0, 1, 2
 
 
@@ -202,9 +205,9 @@ def covered_ranges(docs: DataFrame, parts: int, most: int = _CONTEXTS) -> DataFr
     spark = docs.sparkSession
     folder = f"{shared_dir(spark)}/suffix-dedup-{uuid.uuid4().hex}"
 
-    def seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, texts in _batches(batch["id"].tolist(), map(text_bytes, batch["text"])):
+            for ids, texts in _batches(batch["id"].to_pylist(), map(text_bytes, byte_texts(batch))):
                 seed, code, number, *_ = contexts(texts)
                 begin = np.searchsorted(number, np.arange(len(texts)))
                 turn = (np.arange(len(number)) - begin[number]).astype(np.int32)
@@ -214,7 +217,8 @@ def covered_ranges(docs: DataFrame, parts: int, most: int = _CONTEXTS) -> DataFr
                     at = np.frombuffer(at, np.int64)
                     used, place = np.unique(number[at], return_inverse=True)
                     out.append((part, seeds_, codes, packed(place), packed(turn[at]), ids[used].tobytes()))
-                yield pd.DataFrame(out, columns=["part", "seed", "code", "number", "turn", "ids"])
+                if out:
+                    yield pa.record_batch(list(map(pa.array, zip(*out))), names=["part", "seed", "code", "number", "turn", "ids"])
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
         seed, short = joined_arrays(rows["seed"], np.uint32), joined_arrays(rows["code"], np.uint8).reshape(-1, 6)
@@ -306,7 +310,7 @@ def covered_ranges(docs: DataFrame, parts: int, most: int = _CONTEXTS) -> DataFr
         return pd.DataFrame(split_by_part(_part(ids[gone], parts), ids[gone], first[gone], first[gone]), columns=["part", "id", "first", "last"])
 
     marks = (
-        docs.select(_known_id(), "text").mapInPandas(seeds, "part long, seed binary, code binary, number binary, turn binary, ids binary")
+        docs.select(_known_id(), "text").mapInArrow(seeds, "part long, seed binary, code binary, number binary, turn binary, ids binary")
         .groupBy("part").applyInPandas(meet, "part long, id binary, turn binary, kind binary")
     )
     located = "kind int, part long, id binary, first binary, last binary, seed binary, offset binary, text binary"
@@ -338,7 +342,7 @@ def cut_passages(docs: DataFrame) -> DataFrame:
     tell documents apart: of rows with one id, none is earlier than another, and their results are
     only defined if their texts are equal.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = _PARTS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = packed_documents(docs, parts)
 
     def finish(texts: pd.DataFrame, ranges: pd.DataFrame) -> pd.DataFrame:
@@ -366,12 +370,12 @@ def _known_id() -> Column:
 def packed_documents(docs: DataFrame, parts: int) -> DataFrame:
     """(id, text, part): texts compressed, as they are shuffled twice, and the part of each id."""
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [zstandard.compress(text_bytes(t), 3) for t in batch["text"]]
-            yield pd.DataFrame({"id": batch["id"], "text": texts, "part": _part(batch["id"].to_numpy(np.int64), parts)})
+            texts = pa.array((zstandard.compress(text_bytes(t), 3) for t in byte_texts(batch)), pa.binary())
+            yield pa.record_batch([batch["id"], texts, _part(batch["id"].to_numpy(), parts)], names=["id", "text", "part"])
 
-    return docs.select(_known_id(), "text").mapInPandas(pack, "id long, text binary, part long")
+    return docs.select(_known_id(), "text").mapInArrow(pack, "id long, text binary, part long")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
