@@ -96,8 +96,12 @@ class Repair:
             self._end_span()
 
     def _end_span(self) -> None:
-        ranks = {weight: i for i, weight in enumerate(sorted({p[0] for p in self.paths if p}))}
-        self.paths = [p and ((p[0] >> 3 * DIGITS + 2 << 2 | ranks[p[0]]) << 3 * DIGITS, 0, p[2], (p[3], self._letters(p[0]))) for p in self.paths]
+        """Replace the letters of each path by their rank; costs stay apart, as they can still even out."""
+        letters = (1 << 3 * DIGITS + 2) - 1
+        ranks = {found: i for i, found in enumerate(sorted({p[0] & letters for p in self.paths if p}))}
+        self.paths = [
+            p and ((p[0] >> 3 * DIGITS + 2 << 2 | ranks[p[0] & letters]) << 3 * DIGITS, 0, p[2], (p[3], self._letters(p[0]))) for p in self.paths
+        ]
 
     @staticmethod
     def _letters(weight: int) -> str:

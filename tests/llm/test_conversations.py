@@ -64,6 +64,14 @@ def test_long_conversations_keep_their_cheapest_repair(spark):
     assert (two["duplicate"], two["cost"], two["audit"]) == (298, 1 + 2 * 298, "KR" + "D" * 298)
 
 
+def test_a_stray_message_is_repaired_alike_at_every_length(spark):
+    """Of two assistant messages in a row the first goes, as its letters come first; the turns are made up."""
+    rows = [(n, i, "user" if i % 2 == 0 else "assistant", f"Message {i}.", "", 0) for n in range(30, 67) for i in range(2 * n)]
+    rows += [(n, 2 * n, "assistant", "Once more.", "", 0) for n in range(30, 67)]
+    found = {r["conv_id"]: (r["cost"], r["audit"]) for r in repair_conversations(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {n: (2, "K" * (2 * n - 1) + "DK") for n in range(30, 67)}
+
+
 def test_empty_tables_and_conversations_without_messages(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert repair_conversations(none).collect() == []
