@@ -66,7 +66,8 @@ def band_keys(found: np.ndarray) -> np.ndarray:
 def linked_pairs(sets: list[np.ndarray], queries: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
     """Pairs (query, other) whose Jaccard similarity is at least ``percent`` hundredths.
 
-    A query that an earlier one already grouped with all other sets is skipped.
+    Only pairs that join two groups are given, so that many near copies give as many pairs as there
+    are copies. A query that an earlier one already grouped with all other sets is skipped.
     """
     sizes, group = np.array([len(s) for s in sets]), np.arange(len(sets))
     shingles = np.concatenate(sets)
@@ -79,8 +80,19 @@ def linked_pairs(sets: list[np.ndarray], queries: np.ndarray, percent: int) -> I
         place = np.arange((last - first).sum()) + np.repeat(first - np.append(0, np.cumsum(last - first)[:-1]), last - first)
         shared = np.bincount(holder[place], minlength=len(sets))
         near = np.flatnonzero(100 * shared >= percent * (sizes[query] + sizes - shared))
-        group[np.isin(group, group[near])] = group[query]
-        yield from ((query, int(other)) for other in near if other != query)
+        joined, one = np.unique(group[near], return_index=True)
+        yield from ((query, int(other)) for other in near[one[joined != group[query]]])
+        group[np.isin(group, joined)] = group[query]
+
+
+def band_links(meetings: DataFrame) -> DataFrame:
+    """Links (a, b) that connect the same documents as ``meetings`` (first, head), with few for each document.
+
+    Near copies share most bands, each with a first document of its own. A document is linked only
+    to the least of its first ones, and so are the others of them, which many documents share.
+    """
+    firsts = meetings.groupBy("head").agg(F.collect_set("first").alias("firsts"))
+    return firsts.select(F.explode(F.array_append("firsts", F.col("head"))).alias("a"), F.array_min("firsts").alias("b")).where("a <> b").distinct()
 
 
 def _part(node: Column, parts: Column) -> Column:
@@ -127,7 +139,7 @@ def group_near_copies(docs: DataFrame, words: int = 5, percent: int = 85, cell_b
     crowded = banded.groupBy("band").agg(F.min("head").alias("first"), F.count("*").alias("holders")).where("holders > 1")
     banded.join(crowded, "band").select("first", "head", "holders").write.parquet(f"{folder}/meetings")
     meetings = spark.read.schema("first long, head long, holders long").parquet(f"{folder}/meetings")
-    groups = connected_components(meetings.select(F.col("first").alias("a"), F.col("head").alias("b")))
+    groups = connected_components(band_links(meetings))
 
     sized = classes.groupBy("head").agg(F.max("bytes").alias("bytes"))
     met = meetings.groupBy("head").agg(F.sum("holders").alias("met"))

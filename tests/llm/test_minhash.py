@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from newsprism.llm.minhash import group_near_copies, signatures
+from newsprism.llm.minhash import band_links, group_near_copies, linked_pairs, signatures
 
 SCHEMA = "doc_id long, text string, key string, band long, kept boolean"
 
@@ -62,5 +62,16 @@ def test_signatures_agree_as_often_as_sets_overlap():
     assert abs((a == b).mean() - 1500 / 2500) < 0.04
 
 
+def test_links_grow_with_the_documents_and_not_with_their_pairs(spark):
+    """200 documents that all share 30 bands, each with a first document of its own, and 50 equal sets."""
+    meetings = spark.createDataFrame([(first, head) for first in range(30) for head in range(first, 200)], "first long, head long")
+    found = {tuple(r) for r in band_links(meetings).collect()}
+    assert found == {(head, 0) for head in range(1, 200)}
+    sets = [np.arange(9, dtype=np.uint64)] * 50
+    assert sorted(linked_pairs(sets, np.arange(50), 85)) == [(0, i) for i in range(1, 50)]
+    loose = [np.arange(i, i + 20, dtype=np.uint64) for i in range(50)]
+    assert len(list(linked_pairs(loose, np.arange(50), 85))) == 49
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert group_near_copies(spark.createDataFrame([], SCHEMA)).count() == 0
