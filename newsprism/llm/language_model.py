@@ -2,8 +2,8 @@
 
 The model predicts each token from the two before it. Words that are frequent enough are units of
 their own; all others share units by their ending, and their smoothed frequency picks the word
-within the unit. The number of units grows with the square root of the corpus, and the number of
-training examples in proportion to it.
+within the unit. The number of units grows with the square root of the corpus, and every token is
+a training example.
 
 Training is spread over the cluster: every task improves the model on its own texts, and each
 row of the model becomes the average of the tasks that changed it, weighted by how often they met it.
@@ -32,9 +32,7 @@ from newsprism.session import shared_dir
 END = b"\n"
 #: Words at least this fraction of all training tokens have their counts sent to every task.
 FREQUENT = 1 / 500_000
-#: One token in so many is a training example.
-EXAMPLE_EVERY = 10
-#: Learning rate of each round of training, after which the tasks' models are averaged.
+#: Learning rate of each round of training, after which the tasks' models are averaged. Rounds share the texts.
 RATES = (0.3, 0.1)
 _SLICE = 100_000
 #: Tokens predicted at once.
@@ -103,48 +101,59 @@ class Vocabulary:
 
 
 def examples(docs: DataFrame, words: Vocabulary) -> DataFrame:
-    """Packed training examples, each the units of three tokens in a row; a text begins after two ends."""
+    """The units of all tokens, packed in rows with the round that learns from them; each text begins with -1 twice."""
 
-    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, held, turn = WordCodes(words.unit), [], 0
         for batch in batches:
-            for text in batch["text"]:
-                tokens = [END, END, *space_words(text), END]
-                for i in range(2 + turn, len(tokens), EXAMPLE_EVERY):
-                    held += codes[tokens[i - 2]], codes[tokens[i - 1]], codes[tokens[i]]
-                turn = (turn + 2 - len(tokens)) % EXAMPLE_EVERY
-                if len(held) > 3 * _SLICE:
-                    yield pd.DataFrame({"units": [np.array(held, np.int32).tobytes()]})
-                    held = []
+            for text in byte_texts(batch):
+                held += -1, -1
+                held += map(codes.__getitem__, space_words(text))
+                held.append(codes[END])
+                if len(held) > _SLICE:
+                    yield packed(held, turn)
+                    held, turn = [], turn + 1
         if held:
-            yield pd.DataFrame({"units": [np.array(held, np.int32).tobytes()]})
+            yield packed(held, turn)
+
+    def packed(held: list[int], turn: int) -> pa.RecordBatch:
+        return pa.record_batch([pa.array([np.array(held, np.int32).tobytes()], pa.binary()), pa.array([turn % len(RATES)], pa.int32())], names=["units", "round"])
+
+    return docs.select("text").mapInArrow(pack, "units binary, round int")
+
 
-    return docs.select("text").mapInPandas(pick, "units binary")
+def trigrams(units: bytes, end: int) -> np.ndarray:
+    """Each token's unit after the two before it, a row each; a text begins after two ends."""
+    found = np.frombuffer(units, np.int32)
+    at = np.flatnonzero(found >= 0)
+    found = np.where(found < 0, end, found)
+    return np.column_stack([found[at - 2], found[at - 1], found[at]])
 
 
-def train(trigrams: DataFrame, model: LogBilinear) -> np.ndarray:
-    """The rows of a model trained on packed examples."""
+def train(packed: DataFrame, model: LogBilinear, end: int) -> np.ndarray:
+    """The rows of a model trained on packed examples; ``end`` is the unit of an end."""
     rows = model.start()
     names = [f"v{i}" for i in range(SIZE + 1)]
-    for rate in RATES:
+    for number, rate in enumerate(RATES):
 
         def improve(batches: Iterator[pd.DataFrame], start: np.ndarray = rows, rate: float = rate) -> Iterator[pd.DataFrame]:
             own, seen, met = start.copy(), np.full(start.shape, 1e-4, np.float32), np.zeros(len(start))
             for batch in batches:
                 for units in batch["units"]:
-                    some = np.random.default_rng(5).permutation(np.frombuffer(units, np.int32).reshape(-1, 3).astype(np.int64))
+                    some = np.random.default_rng(5).permutation(trigrams(units, end))
                     model.train(own, some, rate, seen)
                     used = some[:, 0], some[:, 1], model.units + some[:, 2], model.first_class + some[:, 2] // model.width
                     met += np.bincount(np.concatenate(used), minlength=len(met))
             changed = np.flatnonzero((own != start).any(1))
-            # Rows met only as noise count little, so that tasks with real examples decide.
+            # Rows met only as alternatives count little, so that tasks with real examples decide.
             weight = met[changed] + 0.01
             weight[changed >= model.place] = met.sum() + 1
             out = pd.DataFrame((own - start)[changed].astype(float) * weight[:, None], columns=names)
             yield out.assign(row=changed, weight=weight)
 
         schema = ", ".join(f"{n} double" for n in names) + ", row long, weight double"
-        total = trigrams.mapInPandas(improve, schema).groupBy("row").agg(*[(F.sum(n) / F.sum("weight")).cast("float").alias(n) for n in names]).toArrow()
+        changes = packed.where(F.col("round") == number).select("units").mapInPandas(improve, schema)
+        total = changes.groupBy("row").agg(*[(F.sum(n) / F.sum("weight")).cast("float").alias(n) for n in names]).toArrow()
         rows = rows.copy()
         rows[total["row"].to_numpy()] += np.column_stack([total[n].to_numpy() for n in names])
     return rows
@@ -170,7 +179,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     words = Vocabulary(counts, tokens, frequent)
     model = LogBilinear(words.masses)
     examples(training, words).write.parquet(f"{folder}/examples")
-    rows = train(spark.read.schema("units binary").parquet(f"{folder}/examples"), model)
+    rows = train(spark.read.schema("units binary, round int").parquet(f"{folder}/examples"), model, words.unit(END))
     floor = math.log10(tokens + distinct + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,8 +3,8 @@
 Units are numbered by falling frequency and dealt into about as many classes as a class has
 members. The vectors of the two units before, weighted by position, add up to a prediction; its
 products with the class vectors score the classes, and its products with the members' vectors
-score the units of the class. Both steps are trained by noise-contrastive estimation, and exact
-sums over the classes and over the members normalise the probabilities.
+score the units of the class. Exact sums over the classes and over the members normalise the
+probabilities, in training too.
 
 All parameters are rows of one matrix: the context vectors of all units, their vectors as members,
 the class vectors, and the weights of both positions. The last column holds biases.
@@ -13,6 +13,7 @@ the class vectors, and the weights of both positions. The last column holds bias
 from __future__ import annotations
 
 import math
+from itertools import pairwise
 
 import numpy as np
 
@@ -33,7 +34,6 @@ class LogBilinear:
         with np.errstate(divide="ignore"):
             self.log_share = np.maximum(np.log(share / np.repeat(of_class, self.width)), -60).astype(np.float32)
         self.log_class = np.log(of_class).astype(np.float32)
-        self.edges = np.append(0, np.cumsum(share))
         self.first_class = 2 * self.units
         self.place = self.first_class + self.classes
 
@@ -46,43 +46,38 @@ class LogBilinear:
         rows[self.place :, :SIZE] = 1
         return rows
 
-    def noise(self, rng: np.random.Generator, low: np.ndarray, high: np.ndarray, count: int) -> np.ndarray:
-        """Units drawn by their mass, for each row between the units ``low`` and ``high``."""
-        lo, hi = self.edges[low][:, None], self.edges[high][:, None]
-        drawn = np.searchsorted(self.edges, lo + rng.random((len(low), count)) * (hi - lo), "right") - 1
-        return np.clip(drawn, low[:, None], high[:, None] - 1)
-
-    def train(self, rows: np.ndarray, trigrams: np.ndarray, rate: float, seen: np.ndarray, batch: int = 1024, noise: int = 4) -> None:
+    def train(self, rows: np.ndarray, trigrams: np.ndarray, rate: float, seen: np.ndarray, batch: int = 16384) -> None:
         """Change ``rows`` by one pass over (unit, unit, next unit); ``seen`` holds past squared steps."""
-        rng = np.random.default_rng(len(trigrams))
+
+        def improve(some: slice | np.ndarray, step: np.ndarray) -> None:
+            step /= batch
+            seen[some] += step**2
+            rows[some] -= rate * step / np.sqrt(seen[some] + 1e-8)
+
         for at in range(0, len(trigrams), batch):
-            a, b, unit = trigrams[at : at + batch].T
+            part = trigrams[at : at + batch]
+            a, b, unit = part[np.argsort(part[:, 2].astype(np.int32) // self.width, kind="stable")].T
             x, y = rows[a, :SIZE], rows[b, :SIZE]
-            p, q = rows[self.place :, :SIZE]
-            wish = x * p + y * q
+            p, q = rows[self.place :, :SIZE].copy()
+            wish = np.column_stack([x * p + y * q, np.ones(len(unit), np.float32)])
             kind = unit // self.width
-            all_units = np.zeros(len(unit), np.int64), np.full(len(unit), self.units)
-            kinds = np.column_stack([kind, self.noise(rng, *all_units, noise) // self.width])
-            members = np.column_stack([unit, self.noise(rng, kind * self.width, (kind + 1) * self.width, noise)])
-            back, touched, steps = np.zeros_like(wish), [], []
-            for chosen, log_noise, first in ((kinds, self.log_class, self.first_class), (members, self.log_share, self.units)):
-                found = rows[first + chosen]
-                score = np.einsum("nd,nkd->nk", wish, found[:, :, :SIZE]) + found[:, :, SIZE] - log_noise[chosen] - math.log(noise)
-                error = 1 / (1 + np.exp(-np.clip(score, -30, 30)))
-                error[:, 0] -= 1
-                back += np.einsum("nk,nkd->nd", error, found[:, :, :SIZE])
-                touched.append((first + chosen).ravel())
-                steps.append((error[:, :, None] * np.column_stack([wish, np.ones(len(wish), np.float32)])[:, None]).reshape(-1, SIZE + 1))
-            zero = np.zeros((len(wish), 1), np.float32)
-            touched += [a, b, [self.place, self.place + 1]]
-            steps += [np.hstack([back * p, zero]), np.hstack([back * q, zero]), np.pad([(back * x).sum(0), (back * y).sum(0)], ((0, 0), (0, 1)))]
-            touched = np.concatenate(touched)
+            classes = slice(self.first_class, self.place)
+            back, step = _errors(wish, rows[classes], kind)
+            improve(classes, step)
+            edges = np.append(np.flatnonzero(np.diff(kind, prepend=-1)), len(kind))
+            for lo, hi in pairwise(edges.tolist()):
+                first = self.units + int(kind[lo]) * self.width
+                members = slice(first, first + self.width)
+                more, step = _errors(wish[lo:hi], rows[members], unit[lo:hi] % self.width)
+                back[lo:hi] += more
+                improve(members, step)
+            touched = np.concatenate([a, b])
             order = np.argsort(touched, kind="stable")
             start = np.flatnonzero(np.diff(touched[order], prepend=-1))
-            step = np.add.reduceat(np.concatenate(steps)[order], start, axis=0) / batch
-            row = touched[order[start]]
-            seen[row] += step**2
-            rows[row] -= rate * step / np.sqrt(seen[row] + 1e-8)
+            step = np.zeros((len(start), SIZE + 1), np.float32)
+            step[:, :SIZE] = np.add.reduceat(np.concatenate([back * p, back * q])[order], start, axis=0)
+            improve(touched[order[start]], step)
+            improve(slice(self.place, self.place + 2), np.pad([(back * x).sum(0), (back * y).sum(0)], ((0, 0), (0, 1))))
 
     def log_probabilities(self, rows: np.ndarray, a: np.ndarray, b: np.ndarray, unit: np.ndarray) -> np.ndarray:
         """Natural logarithms of the probability of each unit after the units ``a`` and ``b``."""
@@ -98,6 +93,16 @@ class LogBilinear:
         return found
 
 
+def _errors(wish: np.ndarray, rows: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Gradients of the predictions' and of the rows' vectors, where ``chosen`` are the right rows."""
+    error = rows @ wish.T
+    error -= error.max(0)
+    np.exp(error, out=error)
+    error /= error.sum(0)
+    error[chosen, np.arange(len(chosen))] -= 1
+    return error.T @ rows[:, :SIZE], error @ wish
+
+
 def _log_softmax_at(wish: np.ndarray, rows: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """Log-probability of each prediction's chosen row.
 

@@ -232,6 +232,17 @@ def test_words_of_a_unit_share_its_probability(spark):
     assert words.unit(b"the") == 0 and words.unit(b"unseen") in words.by_ending
 
 
+def test_every_token_is_a_training_example(spark):
+    # Made-up words; each text is preceded by two ends and closed by one.
+    texts, counts = ["a b c", None, "", "c a"], {b"\n": 4, b"a": 2, b"b": 1, b"c": 2}
+    table = spark.createDataFrame([(bytearray(w), n) for w, n in counts.items()], "word binary, n long")
+    words = language_model.Vocabulary(table, 9, counts)
+    rows = language_model.examples(spark.createDataFrame([(t,) for t in texts], "text string"), words).collect()
+    found = Counter(tuple(t) for r in rows for t in language_model.trigrams(bytes(r["units"]), words.unit(b"\n")).tolist())
+    tokens = [[b"\n", b"\n", *(t or "").encode().split(), b"\n"] for t in texts]
+    assert found == Counter(tuple(map(words.unit, t[i - 2 : i + 1])) for t in tokens for i in range(2, len(t)))
+
+
 def test_log_bilinear_probabilities_equal_plain_sums_and_are_learned():
     rng = np.random.default_rng(1)
     ab = rng.integers(0, 7, (20_000, 2))
