@@ -34,6 +34,8 @@ class LogBilinear:
         with np.errstate(divide="ignore"):
             self.log_share = np.maximum(np.log(share / np.repeat(of_class, self.width)), -60).astype(np.float32)
         self.log_class = np.log(of_class).astype(np.float32)
+        #: Examples behind one step; a small corpus needs small ones to take enough steps.
+        self.batch = int(np.clip(masses.sum() / 2000, 512, 16_384))
         self.first_class = 2 * self.units
         self.place = self.first_class + self.classes
 
@@ -46,8 +48,9 @@ class LogBilinear:
         rows[self.place :, :SIZE] = 1
         return rows
 
-    def train(self, rows: np.ndarray, trigrams: np.ndarray, rate: float, seen: np.ndarray, batch: int = 16384) -> None:
+    def train(self, rows: np.ndarray, trigrams: np.ndarray, rate: float, seen: np.ndarray, batch: int | None = None) -> None:
         """Change ``rows`` by one pass over (unit, unit, next unit); ``seen`` holds past squared steps."""
+        batch = batch or self.batch
 
         def improve(some: slice | np.ndarray, step: np.ndarray) -> None:
             step /= batch
