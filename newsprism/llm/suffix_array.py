@@ -1,74 +1,37 @@
-"""Suffix arrays by linear grouping.
+"""Suffix arrays by prefix doubling.
 
-Suffixes are first grouped by their longest Lyndon prefix: groups are taken in descending order,
-and each lengthens the prefixes of the suffixes that its members point back to, their previous
-smaller ones. Then each suffix, in final order, lets the suffixes whose Lyndon prefix ends there
-take the next place of their group. No sequence is renamed or sorted recursively.
+Suffixes are ranked by their first symbol, then by more symbols in every round: the ranks of a suffix
+and of those that start where the known symbols of the one before end are packed into one number,
+which gives the next rank. Every round is a sort of a whole array.
 """
 
 from __future__ import annotations
 
+import numpy as np
+
 
 def suffix_array(text: list[int]) -> list[int]:
     """Start positions of the suffixes of ``text`` in ascending order."""
-    n = len(text) + 1
-    floor = min(text, default=0) - 1
-    text = [*text, floor]
-    order = sorted(range(n), key=text.__getitem__)
-    place, group, size = [0] * n, [0] * n, [0] * n
-    start = 0
-    for at, i in enumerate(order):
-        if text[i] != text[order[start]]:
-            start = at
-        place[i], group[i] = at, start
-        size[start] += 1
-    previous = [-1] * n
+    return suffix_order(np.array(text, np.int64), len(text)).tolist()
+
 
-    end = n
-    while end > 0:
-        first = group[order[end - 1]]
-        members = order[first:end]
-        if len(members) > 1:
-            members.sort()
-        pointed: dict[int, int] = {}
-        for i in members:
-            p = i - 1
-            while p >= 0 and group[p] >= first:
-                p = previous[p]
-            previous[i] = p
-            if p >= 0:
-                pointed[p] = pointed.get(p, 0) + 1
-        by_count: dict[int, list[int]] = {}
-        for p, k in pointed.items():
-            by_count.setdefault(k, []).append(p)
-        for k in sorted(by_count, reverse=True):
-            moved: dict[int, int] = {}
-            for p in by_count[k]:
-                old = group[p]
-                count = moved.get(old, 0) + 1
-                moved[old] = count
-                last = old + size[old] - count
-                other, at = order[last], place[p]
-                order[at], place[other] = other, at
-                order[last], place[p] = p, last
-            for old, count in moved.items():
-                new = old + size[old] - count
-                size[old] -= count
-                size[new] = count
-                if new != old:
-                    for p in order[new : new + count]:
-                        group[p] = new
-        end = first
+def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
+    """Start positions of all suffixes, in ascending order of at least their first ``depth`` symbols.
 
-    result, used = [0] * n, [False] * n
-    result[0], used[n - 1] = n - 1, True
-    free = list(range(n))
-    for at in range(n):
-        s = result[at] - 1
-        while s >= 0 and not used[s]:
-            g = group[s]
-            result[free[g]] = s
-            free[g] += 1
-            used[s] = True
-            s = previous[s]
-    return result[1:]
+    Suffixes that agree in so many symbols are next to each other, in any order.
+    """
+    key, length = symbols, 1
+    while True:
+        order = np.argsort(key)
+        ranked = key[order]
+        rank = np.empty(len(key), np.int64)
+        rank[order] = np.cumsum(np.append(True, ranked[1:] != ranked[:-1])[: len(key)])
+        different = int(rank.max(initial=0))
+        if length >= depth or different == len(key):
+            return order
+        width = different.bit_length()
+        packed, key = 63 // width, np.zeros(len(rank), np.int64)
+        for start in range(0, packed * length, length):
+            key <<= width
+            key[: max(len(rank) - start, 0)] += rank[start:]
+        length *= packed

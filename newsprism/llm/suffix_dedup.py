@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsprism.llm.packing import joined_arrays, packed, split_by_part, unpacked
-from newsprism.llm.suffix_array import suffix_array
+from newsprism.llm.suffix_array import suffix_order
 from newsprism.llm.text import byte_texts, in_slices, text_bytes
 from newsprism.session import shared_dir
 
@@ -156,7 +156,7 @@ def _equal_windows(blocks: list[tuple[int, int, int, int, bytes]]) -> list[tuple
         ids += [doc_id] * windows + [0] * (len(data) - SEED + 2 - windows)
         places += [*range(first, first + windows)] + [-1] * (len(data) - SEED + 2 - windows)
     ids, places = np.array(ids, np.int64), np.array(places, np.int64)
-    order = np.array(suffix_array(symbols))
+    order = suffix_order(np.array(symbols, np.int64), span)
     order = order[places[order] >= 0]
     views = np.lib.stride_tricks.sliding_window_view(np.array(symbols + [-1] * span, np.int32), span)
     new = np.append(True, np.concatenate([(views[a[1:]] != views[a[:-1]]).any(1) for a in [order]]))
@@ -189,7 +189,7 @@ def equal_windows(windows: np.ndarray, code: np.ndarray) -> np.ndarray:
         some = order[begin:end]
         text = np.full((len(some), WINDOW + 1), -1, np.int64)
         text[:, :WINDOW] = windows[some]
-        ranked = np.array(suffix_array(text.ravel().tolist()))
+        ranked = suffix_order(text.ravel(), WINDOW)
         ranked = some[ranked[ranked % (WINDOW + 1) == 0] // (WINDOW + 1)]
         fresh = np.append(True, (windows[ranked[1:]] != windows[ranked[:-1]]).any(1))
         kind[ranked] = ranked[np.flatnonzero(fresh)][np.cumsum(fresh) - 1]

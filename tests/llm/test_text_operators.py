@@ -18,7 +18,7 @@ from newsprism.llm import (
     decontamination, fingerprints, language_model, license_texts, licenses, log_bilinear, mixing, ngram_join, quality,
     suffix_dedup, toxicity, warc,
 )
-from newsprism.llm.suffix_array import suffix_array
+from newsprism.llm.suffix_array import suffix_array, suffix_order
 
 SCHEMA = "doc_id long, text string, word string, n long, part int, component string"
 
@@ -64,6 +64,19 @@ def test_suffix_array_sorts_all_suffixes():
         assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_suffixes_are_sorted_by_their_first_symbols_in_few_array_sorts(monkeypatch):
+    rng = np.random.default_rng(3)
+    line = rng.integers(0, 9, 40)
+    symbols = np.concatenate([np.append(line, n % 3) for n in range(3_000)])
+    sorts = []
+    argsort = np.argsort
+    monkeypatch.setattr(np, "argsort", lambda *a, **k: sorts.append(1) or argsort(*a, **k))
+    order = suffix_order(symbols, 23)
+    starts = [tuple(symbols[i : i + 23].tolist()) for i in order]
+    assert starts == sorted(starts) and sorted(order.tolist()) == list(range(len(symbols)))
+    assert len(sorts) <= 6
+
+
 def test_repeated_passages_are_cut_exactly(docs, none):
     found = {r["doc_id"]: tuple(r)[1:] for r in suffix_dedup.remove_repeats(docs).collect()}
     seen: dict = {}
