@@ -24,10 +24,10 @@ def story_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     captures = tables.captures(spark, tables_dir)
     html = captures.filter(fetchlog.is_ok() & F.col("content_type").startswith("text/html"))
-    rules = tables.site_rules(spark, tables_dir).select("site", "story_regex")
-    urls = captures.select("url").distinct().withColumn("site", U.site_of("url")).join(rules, "site")
-    stories = urls.filter(F.expr("url rlike story_regex")).select("url")
-    latest = fetchlog.newest_ok_capture_per_url(html.join(stories, "url", "left_semi"))
+    # One row per site, so that only story pages are shuffled, and only once.
+    rules = F.broadcast(tables.site_rules(spark, tables_dir).select("site", "story_regex"))
+    is_story = (U.site_of("url") == F.col("site")) & F.expr("url rlike story_regex")
+    latest = fetchlog.newest_ok_capture_per_url(html.join(rules, is_story, "left_semi"), fetchlog.page_parts(captures))
     return latest.withColumn("site", U.site_of("url"))
 
 

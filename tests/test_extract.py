@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from newsprism.operators import extract
+from newsprism.operators import extract, fetchlog
 
 LONG = " ".join(["word"] * 30)
 MENU = '<nav><ul><li><a href="/a">Home</a></li><li><a href="/b">World</a></li><li><a href="/c">Sports</a></li></ul></nav>'
@@ -62,3 +62,15 @@ def test_links_only_gives_empty_and_null_gives_null(spark):
 def test_markup_in_article_is_escaped_in_html_output(spark):
     html = f"<article><p>{LONG} x &lt;y&gt; &amp; z</p></article>"
     assert run(spark, [html])[1]["article_html"] == f"<p>{LONG} x &lt;y&gt; &amp; z</p>"
+
+
+def test_partitions_follow_the_size_of_the_pages(spark, monkeypatch):
+    rows = [(i, f"http://a.example/{i}", None, None, 200, "text/html", "x" * 1000) for i in range(200)]
+    schema = "capture_id long, url string, fetched_at timestamp, ingested_at timestamp, status int, content_type string, html string"
+    captures = spark.createDataFrame(rows, schema)
+    assert fetchlog.page_parts(captures) == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(fetchlog, "PAGE_BYTES", 10_000)
+    parts = fetchlog.page_parts(captures)
+    pages = fetchlog.newest_ok_capture_per_url(captures, parts)
+    assert parts == 21
+    assert extract.extract_articles(pages, key="url").rdd.getNumPartitions() == 21
