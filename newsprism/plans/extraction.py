@@ -70,7 +70,8 @@ def articles_for_url_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     its extraction through the final join.
     """
     requests = ul.distinct_urls(tables.url_lists(spark, tables_dir)).withColumn("canonical_url", U.canonicalize("url"))
-    pages = fetchlog.latest_captures_of(requests, tables.captures(spark, tables_dir)).select("canonical_url", "capture_id", "html")
+    captures = tables.captures(spark, tables_dir)
+    pages = fetchlog.latest_captures_of(requests, captures, fetchlog.page_parts(captures)).select("canonical_url", "capture_id", "html")
     articles = extract.extract_articles(pages, carry=("capture_id",), key="canonical_url")
     joined = requests.join(articles, "canonical_url", "left")
     return joined.select(
