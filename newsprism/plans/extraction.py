@@ -131,7 +131,8 @@ def merge_articles(spark: SparkSession, requests: DataFrame, captures: DataFrame
     if previous is not None and not touched:
         return previous
 
-    pages = fetchlog.with_bodies(changed.filter("capture_id is not null").select("capture_id", "url"), captures, "url")
+    wanted = changed.filter("capture_id is not null").select("capture_id", "url")
+    pages = fetchlog.with_bodies(wanted, captures, "url", fetchlog.page_parts(captures))
     articles = extract.extract_articles(pages.select("url", "html"), carry=(), key="url")
     fresh = changed.join(articles, "url", "left").select(
         "url", U.file_stem("url").alias("file_stem"), "capture_id", "fetched_at", F.col("capture_id").isNotNull().alias("found"), "text", "article_html", "part"
