@@ -172,9 +172,9 @@ def build_corpus_from_crawl(spark: SparkSession, tables_dir: str) -> DataFrame:
     stories = crawl_story_links(spark, tables_dir).select("site", "url").distinct()
     run_dir = runs.new_run(spark, "crawled-corpus", "all")
     stories = spark.read.schema(stories.schema).parquet(runs.write_attempt(stories, f"{run_dir}/stories"))
-    captures = tables.captures(spark, tables_dir).withColumn("_url", U.canonicalize("url"))
-    wanted = captures.join(stories.select(F.col("url").alias("_url")).distinct(), "_url", "left_semi").drop("_url")
-    pages = fetchlog.latest_capture_per_canonical_url(wanted).select("canonical_url", "capture_id", "html")
+    captures = tables.captures(spark, tables_dir)
+    wanted = captures.withColumn("_url", U.canonicalize("url")).join(stories.select(F.col("url").alias("_url")).distinct(), "_url", "left_semi").drop("_url")
+    pages = fetchlog.latest_capture_per_canonical_url(wanted, fetchlog.page_parts(captures)).select("canonical_url", "capture_id", "html")
     articles = extract.extract_articles(pages, carry=("capture_id",), key="canonical_url")
     labels = tables.site_rules(spark, tables_dir).select("site", F.col("corpus").alias("label"))
     corpus = stories.join(articles, F.col("url") == F.col("canonical_url")).join(labels, "site").select(
