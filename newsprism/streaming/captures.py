@@ -214,7 +214,7 @@ def _story_pages(batch: DataFrame, rules: DataFrame) -> DataFrame:
     with_site = pages.withColumn("site", U.site_of("url")).join(rules.select("site", "story_regex"), "site")
     stories = with_site.filter(F.expr("url rlike story_regex"))
     newest = F.max_by(F.struct("capture_id", "fetched_at", "html"), F.struct("fetched_at", "capture_id"))
-    return stories.groupBy("url").agg(newest.alias("r")).select("url", "r.*")
+    return stories.repartition(fetchlog.page_parts(batch), "url").groupBy("url").agg(newest.alias("r")).select("url", "r.*")
 
 
 def extract_articles(
@@ -226,7 +226,7 @@ def extract_articles(
 
     def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
         pages = _story_pages(batch, rules)
-        fresh = extract.extract_articles(pages, carry=("url", "fetched_at"))
+        fresh = extract.extract_articles(pages, carry=("capture_id", "fetched_at"), key="url")
         return newest(current, fresh)
 
     _run(stream.writeStream.foreachBatch(merge_into(table_dir, ARTICLE_SCHEMA, merge)), checkpoint_dir)
@@ -256,7 +256,7 @@ def score_articles(
     )
 
     def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-        articles = extract.extract_articles(_story_pages(batch, rules), carry=("url", "fetched_at"))
+        articles = extract.extract_articles(_story_pages(batch, rules), carry=("capture_id", "fetched_at"), key="url")
         rows = articles.select("url", "capture_id", "fetched_at", F.col("text").alias("contents"))
         scored = clf.predict(model, rows)
         probs = clf.probabilities(labels)
