@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from newsprism.operators import features as feat
 
 STAGE_NAMES = ["tokenize", "index_labels", "stop_words", "bigrams", "hashed_counts", "forest", "decode_labels"]
+#: Binned features in one partition of the rows that a forest is fitted on.
+BINNED_BYTES = 256 << 20
 
 
 def label_dictionary(examples: DataFrame) -> StringIndexerModel:
@@ -111,8 +113,8 @@ def train(
 ) -> PipelineModel:
     """Fit the dictionary on ``all_rows`` and the pipeline on ``train_rows``.
 
-    The forest's bagging follows partitions and row order, so rows are dealt into a fixed number
-    of ``partitions`` by their content and sorted: the model does not depend on the cluster.
+    The forest's bagging follows partitions and row order, so rows are dealt into ``partitions``, or
+    more if there are many rows, by their content and sorted: the model does not depend on the cluster.
     About ``max_rows`` rows are fitted at most, picked by a hash of their content, because the
     forest expands each row to all its binned features.
 
@@ -120,20 +122,27 @@ def train(
     reads them once per pass (metadata, split candidates, bagging).
     """
     indexer = label_dictionary(all_rows.select("label"))
-    rows = feat.with_text(fixed_order(train_rows, partitions, max_rows)).persist()
+    rows = feat.with_text(fixed_order(train_rows, partitions, max_rows, num_features)).persist()
     try:
         return build_pipeline(indexer, num_trees, max_depth, num_features, seed).fit(rows)
     finally:
         rows.unpersist()
 
 
-def fixed_order(rows: DataFrame, partitions: int = 16, max_rows: int = 2_000_000) -> DataFrame:
-    """At most about ``max_rows`` rows, in partitions and an order that only their values decide."""
+def fixed_order(
+    rows: DataFrame, partitions: int = 16, max_rows: int = 2_000_000, num_features: int = feat.NUM_FEATURES
+) -> DataFrame:
+    """At most about ``max_rows`` rows, in partitions and an order that only their values decide.
+
+    There are at least ``partitions``, and so many that the forest's binned features, one integer per
+    row and feature, take about ``BINNED_BYTES`` in each.
+    """
     keys = sorted(rows.columns)
     found, scale = rows.count(), 1 << 30
     if found > max_rows:
         rows = rows.where(F.pmod(F.xxhash64(*keys), F.lit(scale)) < int(scale * max_rows / found))
-    return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
+    needed = min(found, max_rows) * num_features * 4 // BINNED_BYTES + 1
+    return rows.repartition(max(partitions, needed), *keys).sortWithinPartitions(*keys)
 
 
 def labels_of(model: PipelineModel) -> list[str]:

@@ -225,7 +225,7 @@ def train_classifier_tfidf_selected(spark: SparkSession, tables_dir: str, k: int
     key = _key(spark, tables_dir, SELECTED_JOB)
     run = ClassifierRun(runs.new_run(spark, SELECTED_JOB, key))
     runs.require_free(spark, run.model_path)
-    rows = feat.with_text(clf.fixed_order(train_rows)).persist()
+    rows = feat.with_text(clf.fixed_order(train_rows, num_features=len(buckets))).persist()
     try:
         model = clf.build_selected_pipeline(indexer, buckets).fit(rows)
     finally:

@@ -106,3 +106,9 @@ def test_tfidf_selected_classifier_uses_the_selected_buckets(spark, sf_small):
     train = jobs.labeled_lines(spark, sf_small).filter(~jobs.cp.is_test(F.col("path"), jobs.SEED))
     expected = sorted(r["bucket"] for r in jobs.selected_buckets(train, 50).collect())
     assert list(slicer.getIndices()) == expected
+
+
+def test_rows_with_many_features_are_spread_over_more_partitions(spark):
+    rows = spark.createDataFrame([(f"p{i}", "fake", f"text {i}") for i in range(100)], "path string, label string, contents string")
+    assert clf.fixed_order(rows).rdd.getNumPartitions() == 16
+    assert clf.fixed_order(rows, num_features=50_000_000).rdd.getNumPartitions() == 75
