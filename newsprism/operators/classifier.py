@@ -9,16 +9,16 @@ examples (train and test) before the pipeline, so no test label can be unseen.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IDF, IndexToString, StringIndexer, StringIndexerModel, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsprism.operators import features as feat
+from newsprism.operators.forest import SparseForestClassifier
 
 STAGE_NAMES = ["tokenize", "index_labels", "stop_words", "bigrams", "hashed_counts", "forest", "decode_labels"]
-#: Binned features in one partition of the rows that a forest is fitted on.
+#: Feature values in one partition of the rows that a classifier is fitted on.
 BINNED_BYTES = 256 << 20
 
 
@@ -37,15 +37,15 @@ def label_index_table(examples: DataFrame) -> DataFrame:
     return counts.select("label", (F.row_number().over(order) - 1).cast("double").alias("label_index"), "n_lines")
 
 
-def forest(num_trees: int = 100, max_depth: int = 10, seed: int = 42, features_col: str = "features") -> RandomForestClassifier:
+def forest(num_trees: int = 100, max_depth: int = 10, seed: int = 42, features_col: str = "features") -> SparseForestClassifier:
     """Random forest: 100 trees of depth 10 by default; gini, 32 bins, bootstrap and automatic subsets.
 
     ``maxMemoryInMB`` only sets how many nodes share one pass over the data,
     and ``cacheNodeIds`` keeps each row's current node on the executors instead
     of shipping the growing trees to them every pass; neither changes the
-    fitted trees, both cut the cost of deep trees on large inputs.
+    fitted trees, both cut the cost of deep trees.
     """
-    return RandomForestClassifier(
+    return SparseForestClassifier(
         labelCol="label_index",
         featuresCol=features_col,
         numTrees=num_trees,
@@ -109,39 +109,31 @@ def train(
     num_features: int = feat.NUM_FEATURES,
     seed: int = 42,
     partitions: int = 16,
-    max_rows: int = 2_000_000,
 ) -> PipelineModel:
     """Fit the dictionary on ``all_rows`` and the pipeline on ``train_rows``.
 
     The forest's bagging follows partitions and row order, so rows are dealt into ``partitions``, or
     more if there are many rows, by their content and sorted: the model does not depend on the cluster.
-    About ``max_rows`` rows are fitted at most, picked by a hash of their content, because the
-    forest expands each row to all its binned features.
 
     Training rows are persisted for the duration of the fit, because the forest
     reads them once per pass (metadata, split candidates, bagging).
     """
     indexer = label_dictionary(all_rows.select("label"))
-    rows = feat.with_text(fixed_order(train_rows, partitions, max_rows, num_features)).persist()
+    rows = feat.with_text(fixed_order(train_rows, partitions)).persist()
     try:
         return build_pipeline(indexer, num_trees, max_depth, num_features, seed).fit(rows)
     finally:
         rows.unpersist()
 
 
-def fixed_order(
-    rows: DataFrame, partitions: int = 16, max_rows: int = 2_000_000, num_features: int = feat.NUM_FEATURES
-) -> DataFrame:
-    """At most about ``max_rows`` rows, in partitions and an order that only their values decide.
+def fixed_order(rows: DataFrame, partitions: int = 16, num_features: int = 2_000) -> DataFrame:
+    """All rows, in partitions and an order that only their values decide.
 
-    There are at least ``partitions``, and so many that the forest's binned features, one integer per
-    row and feature, take about ``BINNED_BYTES`` in each.
+    There are at least ``partitions``, and so many that ``num_features`` values a row, of four bytes
+    each, take about ``BINNED_BYTES`` in each.
     """
     keys = sorted(rows.columns)
-    found, scale = rows.count(), 1 << 30
-    if found > max_rows:
-        rows = rows.where(F.pmod(F.xxhash64(*keys), F.lit(scale)) < int(scale * max_rows / found))
-    needed = min(found, max_rows) * num_features * 4 // BINNED_BYTES + 1
+    needed = rows.count() * num_features * 4 // BINNED_BYTES + 1
     return rows.repartition(max(partitions, needed), *keys).sortWithinPartitions(*keys)
 
 
