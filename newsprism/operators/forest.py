@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.linalg import Vectors
@@ -29,7 +30,7 @@ CHUNK_ROWS = 1_000
 GROUP_NODES = 128
 #: Counts that a task holds before it adds up those of equal keys.
 HELD_COUNTS = 4_000_000
-CHUNK_SCHEMA = "chunk long, labels binary, lengths binary, features binary, bins binary"
+CHUNK_SCHEMA = "chunk long, labels binary, rows binary, features binary, bins binary"
 COUNT_SCHEMA = "tree int, part int, keys binary, counts binary, totals binary"
 SPLIT_SCHEMA = "tree int, node int, feature int, bin int, gain double, total array<double>, left array<double>"
 
@@ -42,19 +43,21 @@ class SparseForestClassifier(RandomForestClassifier):
 
     def _fit(self, dataset: DataFrame) -> RandomForestClassificationModel:
         vector = F.unwrap_udt(F.col(self.getFeaturesCol()))
+        first = dataset.select(F.coalesce(vector["size"], F.size(vector["values"]))).first()
+        width = first[0] if first else 0
+        # Only labels are read here, so that features are not computed for it.
+        size, classes = dataset.select(F.count("*"), F.max(F.col(self.getLabelCol())).cast("int") + 1).first()
+        if size * width * 4 <= EXPANDED_BYTES:
+            return super()._fit(dataset)
         rows = dataset.select(
             F.col(self.getLabelCol()).cast("int").alias("label"),
             _entries(vector, "indices").alias("features"),
             vector["values"].alias("values"),
-            F.coalesce(vector["size"], F.size(vector["values"])).alias("width"),
-        )
-        shape = rows.agg(F.max("label"), F.max("width"), F.count("*")).first()
-        if shape[2] * (shape[1] or 0) * 4 <= EXPANDED_BYTES:
-            return super()._fit(dataset)
-        classes, width = shape[0] + 1, shape[1]
-        edges = bin_edges(rows, width, self.getMaxBins())
-        chunks = rows.select("label", "features", "values").mapInArrow(_packer(edges), CHUNK_SCHEMA).persist()
+        ).persist()
+        chunks = None
         try:
+            edges = bin_edges(rows, width, self.getMaxBins())
+            chunks = rows.mapInArrow(_packer(edges), CHUNK_SCHEMA).persist()
             trees = _Trees(self.getNumTrees(), self.getMaxDepth(), classes)
             for depth in range(self.getMaxDepth()):
                 if not trees.open[:, _level(depth)].any():
@@ -64,8 +67,11 @@ class SparseForestClassifier(RandomForestClassifier):
                 # A fixed number of partitions, because groups are small in bytes but not in work.
                 dealt = counts.repartition(self.getNumTrees() // 2 + 1, "tree", "part")
                 trees.split(depth, dealt.groupBy("tree", "part").applyInPandas(chooser, SPLIT_SCHEMA).toPandas())
+                rows.unpersist()
         finally:
-            chunks.unpersist()
+            rows.unpersist()
+            if chunks is not None:
+                chunks.unpersist()
         # An ordinary forest over one row a class carries the parameters; its trees are then replaced.
         spark = dataset.sparkSession
         sample = [(float(c), Vectors.sparse(width, [], [])) for c in range(classes)]
@@ -85,8 +91,8 @@ def bin_edges(rows: DataFrame, width: int, bins: int) -> np.ndarray:
     They lie halfway between neighbouring values, 0 included: between all if they are few, else
     between groups of about equally many rows.
     """
-    pairs = rows.select(F.explode(F.arrays_zip("features", "values")).alias("e")).select("e.features", "e.values")
-    found = pairs.where("values > 0").groupBy("features", "values").count()
+    counted = rows.select("features", "values").mapInArrow(_value_counts, "features int, values double, count long")
+    found = counted.groupBy("features", "values").agg(F.sum("count").alias("count"))
     ranked, whole = Window.partitionBy("features").orderBy("values"), Window.partitionBy("features")
     before = F.sum("count").over(ranked) - F.col("count")
     share = F.floor(before * (bins - 1) / F.sum("count").over(whole))
@@ -101,22 +107,33 @@ def bin_edges(rows: DataFrame, width: int, bins: int) -> np.ndarray:
     return out
 
 
+def _value_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each feature has each value above 0, batch by batch."""
+    for batch in batches:
+        entries = pa.table([column.flatten() for column in batch.columns], ["features", "values"])
+        found = entries.filter(pc.greater(entries["values"], 0)).group_by(["features", "values"]).aggregate([([], "count_all")])
+        yield from found.rename_columns(["features", "values", "count"]).to_batches()
+
+
 def _packer(edges: np.ndarray):
+    """Chunks of rows as arrays, with their entries in the order of features."""
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for start in range(0, batch.num_rows, CHUNK_ROWS):
                 label, features, values = batch.slice(start, CHUNK_ROWS).columns
-                lengths = features.value_lengths().to_numpy(zero_copy_only=False).astype(np.int32)
+                row = np.repeat(np.arange(len(label), dtype=np.int32), features.value_lengths().to_numpy(zero_copy_only=False))
                 feature = features.flatten().to_numpy(zero_copy_only=False).astype(np.int32)
                 value = values.flatten().to_numpy(zero_copy_only=False)
                 bins = np.zeros(len(value), np.uint8)
                 for k in range(edges.shape[1]):
                     bins += value > edges[feature, k]
-                columns = [label.to_numpy(zero_copy_only=False).astype(np.int32), lengths, feature, bins]
+                order = np.argsort(feature, kind="stable")
+                columns = [label.to_numpy(zero_copy_only=False).astype(np.int32), row[order], feature[order], bins[order]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([number], pa.int64()), *[pa.array([c.tobytes()], pa.binary()) for c in columns]],
-                    ["chunk", "labels", "lengths", "features", "bins"],
+                    ["chunk", "labels", "rows", "features", "bins"],
                 )
                 number += 1
 
@@ -189,14 +206,16 @@ def _counter(trees: _Trees, depth: int, width: int, bins: int, seed: int):
             for i in range(lists):
                 stretch = np.arange(width) // looked_at
                 owner[tree, i, rng.permutation(width)] = np.where(stretch < sharing, i * sharing + stretch, -1)
+        # The features that a tree's open nodes look at: few where most rows have reached a leaf.
+        watched = [np.flatnonzero(np.append(is_open[t], np.zeros(lists * sharing - nodes + 1, bool))[owner[t]].any(axis=0)) for t in range(n_trees)]
         owner = owner.reshape(n_trees, -1)
         totals = np.zeros(n_trees * nodes * classes, np.int64)
         held, n_held = [], 0
         for batch in batches:
             for chunk in batch.itertuples(index=False):
-                label, lengths = np.frombuffer(chunk.labels, np.int32), np.frombuffer(chunk.lengths, np.int32)
+                label, row = np.frombuffer(chunk.labels, np.int32), np.frombuffer(chunk.rows, np.int32).astype(np.intp)
                 column, value = np.frombuffer(chunk.features, np.int32).astype(np.intp), np.frombuffer(chunk.bins, np.uint8)
-                row = np.repeat(np.arange(len(label)), lengths)
+                starts = np.searchsorted(column, np.arange(width + 1))
                 weight = np.random.default_rng([seed % 2**32, chunk.chunk]).poisson(1, (n_trees, len(label)))
                 node = _route(feature, cut, depth, len(label), width, row, column, value)
                 code = (column * bins + value) * classes + label[row]
@@ -205,14 +224,14 @@ def _counter(trees: _Trees, depth: int, width: int, bins: int, seed: int):
                 place = (np.arange(n_trees)[:, None] * nodes + node) * classes + label
                 totals += np.bincount(place[live], weight[live], len(totals)).astype(np.int64)
                 for tree in range(n_trees):
-                    of_entry = node[tree].take(row)
-                    if lists == 1:
-                        looking = owner[tree].take(column)
-                    else:
-                        looking = owner[tree].take((node[tree].clip(0) // sharing * np.intp(width)).take(row) + column)
-                    hit = np.flatnonzero(looking == of_entry)
-                    keys = (tree * nodes + of_entry[hit].astype(np.int64)) * (width * bins * classes) + code[hit]
-                    held.append((keys, weight[tree][row[hit]]))
+                    entry = _stretches(starts[watched[tree]], starts[watched[tree] + 1])
+                    of_row, feature_of = row[entry], column[entry]
+                    of_entry = node[tree].take(of_row)
+                    if lists > 1:
+                        feature_of = (node[tree].clip(0) // sharing * np.intp(width)).take(of_row) + feature_of
+                    hit = np.flatnonzero(owner[tree].take(feature_of) == of_entry)
+                    keys = (tree * nodes + of_entry[hit].astype(np.int64)) * (width * bins * classes) + code[entry[hit]]
+                    held.append((keys, weight[tree][of_row[hit]]))
                     n_held += len(hit)
                 if n_held > HELD_COUNTS:
                     held = [_added_up(held)]
@@ -223,18 +242,25 @@ def _counter(trees: _Trees, depth: int, width: int, bins: int, seed: int):
     return count
 
 
+def _stretches(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All places from each start up to its end."""
+    lengths = ends - starts
+    last = np.cumsum(lengths)
+    return np.arange(last[-1] if len(last) else 0) + np.repeat(starts - last + lengths, lengths)
+
+
 def _route(feature, cut, depth, n_rows, width, row, column, value) -> np.ndarray:
     """The node of the level ``depth`` that each row reaches, by tree."""
     node = np.zeros((len(feature), n_rows), np.intp)
     if depth:
-        dense = np.zeros((n_rows, width), np.uint8)
-        dense[row, column] = value
-        dense, start = dense.ravel(), np.arange(n_rows) * width
+        # Feature by feature, because most rows are at the same few nodes.
+        dense, each = np.zeros(width * n_rows, np.uint8), np.arange(n_rows)
+        dense[column * n_rows + row] = value
         first = (np.arange(len(feature)) * feature.shape[1])[:, None]
-        feature, cut = feature.ravel().astype(np.intp), cut.ravel()
+        feature, cut = feature.ravel() * np.intp(n_rows), cut.ravel()
         for _ in range(depth):
             here = first + node
-            node = 2 * node + 1 + (dense.take(start + feature.take(here)) > cut.take(here))
+            node = 2 * node + 1 + (dense.take(feature.take(here) + each) > cut.take(here))
     return node - (2**depth - 1)
 
 

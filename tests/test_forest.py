@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
 
 from newsprism.operators import forest
@@ -47,3 +47,19 @@ def test_split_choice_equals_a_search_over_all_cuts():
     gains = {k: gini(label) - gini(label[s]) - gini(label[~s]) for k, s in sides.items()}
     assert np.isclose(found["gain"], max(gains.values()))
     assert np.isclose(gains[found["feature"], found["bin"]], found["gain"])
+
+
+def test_features_are_computed_once_for_all_steps_of_a_fit(spark, monkeypatch):
+    monkeypatch.setattr(forest, "EXPANDED_BYTES", 0)
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf(VectorUDT())
+    def vector(i):
+        computed.add(1)
+        return Vectors.sparse(8, {i % 8: 1.0})
+
+    table = spark.range(0, 200, 1, 4).select((F.col("id") % 2).cast("double").alias("label"), vector("id").alias("features"))
+    model = forest.SparseForestClassifier(numTrees=2, maxDepth=1, seed=1).fit(table)
+    assert model.numFeatures == 8
+    # The first partition may be read once more, for the number of features.
+    assert 200 <= computed.value <= 250
