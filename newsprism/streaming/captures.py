@@ -191,7 +191,9 @@ def story_links(
         new_urls = found.select("site", "url").distinct()
         if known is not None:
             new_urls = new_urls.join(known.select("site", F.col("value").alias("url")), ["site", "url"], "left_anti")
-        new_urls.write.mode("append").partitionBy("site").text(lists_dir)
+        # A site's new URLs meet in a few tasks, so that a batch adds few files to each list.
+        dealt = new_urls.repartition("site", F.pmod(F.xxhash64("url"), F.lit(4)))
+        dealt.write.mode("append").partitionBy("site").text(lists_dir)
         runs.write_attempt(found, marker)
         found.unpersist()
 
