@@ -167,6 +167,9 @@ def fetch_status_by_hour(spark: SparkSession, landing_dir: str, table_dir: str,
     return read_table(spark, table_dir, HOURLY_SCHEMA)
 
 
+LINK_SCHEMA = "site string, url string, capture_id bigint"
+
+
 def story_links(
     spark: SparkSession, landing_dir: str, rules: DataFrame, links_dir: str, lists_dir: str, checkpoint_dir: str
 ) -> DataFrame:
@@ -174,8 +177,9 @@ def story_links(
 
     Each micro-batch extracts canonical story links (a stream-static join with
     the site rules), appends them to the link table, and appends URLs not seen
-    before to the site's URL list, once. Returns ``site, url,
-    first_capture_id, n_pages`` over everything discovered so far.
+    before to the site's URL list, once; a batch without links reads and writes
+    neither. Returns ``site, url, first_capture_id, n_pages`` over everything
+    discovered so far.
     """
     pages = without_replays(read_captures(spark, landing_dir)).filter(
         fetchlog.is_ok() & F.col("content_type").startswith("text/html")
@@ -187,21 +191,24 @@ def story_links(
         if runs.complete_attempt(spark_b, marker) is not None:
             return
         found = links.canonical_story_links(batch, rules).select("site", "url", "capture_id").distinct().persist()
-        known = spark_b.read.text(lists_dir) if path_exists(spark_b, lists_dir) else None
-        new_urls = found.select("site", "url").distinct()
-        if known is not None:
-            new_urls = new_urls.join(known.select("site", F.col("value").alias("url")), ["site", "url"], "left_anti")
-        # A site's new URLs meet in a few tasks, so that a batch adds few files to each list.
-        dealt = new_urls.repartition("site", F.pmod(F.xxhash64("url"), F.lit(4)))
-        dealt.write.mode("append").partitionBy("site").text(lists_dir)
-        runs.write_attempt(found, marker)
+        # Each run ends with a batch without rows, which only moves the watermark on. Counting runs every
+        # partition, as the batch's replay state must be stored even if no links are found.
+        if found.count() > 0:
+            known = spark_b.read.text(lists_dir) if path_exists(spark_b, lists_dir) else None
+            new_urls = found.select("site", "url").distinct()
+            if known is not None:
+                new_urls = new_urls.join(known.select("site", F.col("value").alias("url")), ["site", "url"], "left_anti")
+            # A site's new URLs meet in a few tasks, so that a batch adds few files to each list.
+            dealt = new_urls.repartition("site", F.pmod(F.xxhash64("url"), F.lit(4)))
+            dealt.write.mode("append").partitionBy("site").text(lists_dir)
+            runs.write_attempt(found, marker)
         found.unpersist()
 
     _run(pages.writeStream.foreachBatch(apply), checkpoint_dir)
     batches = [a for a in (runs.complete_attempt(spark, b) for b in runs.children(spark, links_dir)) if a]
     if not batches:
         return spark.createDataFrame([], "site string, url string, first_capture_id bigint, n_pages bigint")
-    found = spark.read.parquet(*batches).select("site", "url", "capture_id")
+    found = spark.read.schema(LINK_SCHEMA).parquet(*batches)
     return found.groupBy("site", "url").agg(
         F.min("capture_id").alias("first_capture_id"), F.countDistinct("capture_id").alias("n_pages")
     )

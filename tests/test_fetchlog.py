@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from newsprism import runs
 from newsprism.operators import fetchlog
 from newsprism.streaming import captures as streaming
 
@@ -150,6 +151,23 @@ def test_streaming_story_links_equal_the_batch_links(spark, tmp_path):
     assert sorted(listed) == sorted(r["url"] for r in batch.collect())
 
 
+def test_batches_without_story_links_touch_neither_lists_nor_link_table(spark, tmp_path):
+    """Invented pages: the first ones link no story, later ones do, and one of those comes again."""
+    rules = spark.createDataFrame([("a.example", "a.example/s")], "site string, story_regex string")
+    found, lists = str(tmp_path / "found"), str(tmp_path / "lists")
+
+    def run(*rows):
+        spark.createDataFrame(rows, CAPTURE).write.mode("append").parquet(str(tmp_path / "in"))
+        streamed = streaming.story_links(spark, str(tmp_path / "in"), rules, found, lists, str(tmp_path / "ckpt"))
+        return sorted(map(tuple, streamed.collect())), len(runs.children(spark, found))
+
+    linking = _capture(3, "http://a.example/p", 2, "<a href='/s1'>s</a><a href='/s1#x'>s</a>")
+    assert run(_capture(1, "http://a.example/", 1, "<a href='/about'>a</a>"), _capture(2, "http://b.example/", 1, "")) == ([], 0)
+    assert run(linking) == ([("a.example", "http://a.example/s1", 3, 1)], 1)
+    assert run(linking) == ([("a.example", "http://a.example/s1", 3, 1)], 1)
+    assert [tuple(r) for r in spark.read.text(lists).collect()] == [("http://a.example/s1", "a.example")]
+
+
 def test_streaming_articles_equal_batch_extraction_of_the_newest_capture(spark, tmp_path):
     from newsprism.operators import extract
 
