@@ -144,7 +144,7 @@ def fetch_status_by_hour(spark: SparkSession, landing_dir: str, table_dir: str,
 
     Replays are dropped first; the running totals live in the aggregation
     state (one row per site, hour and status) and every updated row is merged
-    into the versioned table.
+    into the versioned table. A batch that updates no row adds no version.
     """
     rows = without_replays(read_captures(spark, landing_dir)).select(
         U.site_of("url").alias("site"),
@@ -159,11 +159,20 @@ def fetch_status_by_hour(spark: SparkSession, landing_dir: str, table_dir: str,
     keys = ["site", "hour_start", "status"]
 
     def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-        touched = batch.select(*keys)
-        kept = current.join(touched, [current[k].eqNullSafe(touched[k]) for k in keys], "left_anti")
-        return kept.unionByName(batch.select(*keys, "n_fetches", "n_bytes"))
+        both = current.withColumn("is_update", F.lit(False)).unionByName(batch.withColumn("is_update", F.lit(True)))
+        return both.groupBy(*keys).agg(*[F.max_by(c, "is_update").alias(c) for c in ("n_fetches", "n_bytes")])
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(merge_into(table_dir, HOURLY_SCHEMA, merge)), checkpoint_dir)
+    merge_batch = merge_into(table_dir, HOURLY_SCHEMA, merge)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        # Kept, as using the counts again would also read and write their state again. Counting runs every
+        # partition, as the state must be stored even if no hour has changed.
+        updated = batch.persist()
+        if updated.count() > 0:
+            merge_batch(updated, batch_id)
+        updated.unpersist()
+
+    _run(counts.writeStream.outputMode("update").foreachBatch(apply), checkpoint_dir)
     return read_table(spark, table_dir, HOURLY_SCHEMA)
 
 

@@ -102,6 +102,19 @@ def test_streaming_hourly_counts_equal_the_batch_aggregate(spark):
     )
 
 
+def test_hourly_counts_get_a_new_version_only_if_they_change(spark, tmp_path):
+    """Invented fetches: one comes again, then a late one joins it in its hour; a status may be missing."""
+    def run(*rows):
+        spark.createDataFrame(rows, CAPTURE).write.mode("append").parquet(str(tmp_path / "in"))
+        hourly = streaming.fetch_status_by_hour(spark, str(tmp_path / "in"), str(tmp_path / "table"), str(tmp_path / "ckpt"))
+        return sorted((r["hour_start"].hour, r["status"], r["n_fetches"], r["n_bytes"]) for r in hourly.collect()), len(runs.children(spark, str(tmp_path / "table")))
+
+    fetch, failed = _capture(1, "http://a.example/", 1, "page"), (2, "http://a.example/x", T0, dt.datetime(2026, 3, 1), None, None, None)
+    assert run(fetch, failed) == ([(0, None, 1, 0), (1, 200, 1, 4)], 1)
+    assert run(fetch, failed) == ([(0, None, 1, 0), (1, 200, 1, 4)], 1)
+    assert run(_capture(3, "http://a.example/y", 1, "more"), (4, *failed[1:])) == ([(0, None, 2, 0), (1, 200, 2, 8)], 2)
+
+
 def test_approximate_reports_stay_within_their_bounds(spark, sf_medium):
     from newsprism.plans import corpus, discovery
     from newsprism.plans import fetchlog as jobs
