@@ -139,23 +139,29 @@ def latest_capture_per_url(spark: SparkSession, landing_dir: str, table_dir: str
 HOURLY_SCHEMA = "site string, hour_start timestamp, status int, n_fetches bigint, n_bytes bigint"
 
 
-def fetch_status_by_hour(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str) -> DataFrame:
-    """Fetches and bytes per site, fetch hour and status; late rows update their hour.
-
-    Replays are dropped first; the running totals live in the aggregation
-    state (one row per site, hour and status) and every updated row is merged
-    into the versioned table. A batch that updates no row adds no version.
-    """
-    rows = without_replays(read_captures(spark, landing_dir)).select(
+def hourly_counts(captures: DataFrame) -> DataFrame:
+    """Running fetches and bytes per site, fetch hour and status of a stream of captures, replays dropped."""
+    # Pages are measured before replays are dropped, so that only their size is shuffled.
+    sizes = captures.withColumn("n_bytes", F.coalesce(F.octet_length("html"), F.lit(0)).cast("bigint"))
+    rows = without_replays(sizes).select(
         U.site_of("url").alias("site"),
         # Whole hours of epoch time: the UTC hour whatever the session time zone.
         F.timestamp_seconds(F.floor(F.unix_seconds("fetched_at") / 3600) * 3600).alias("hour_start"),
         "status",
-        F.coalesce(F.octet_length("html"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        "n_bytes",
     )
-    counts = rows.groupBy("site", "hour_start", "status").agg(
+    return rows.groupBy("site", "hour_start", "status").agg(
         F.count(F.lit(1)).alias("n_fetches"), F.sum("n_bytes").cast("bigint").alias("n_bytes")
     )
+
+
+def fetch_status_by_hour(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Fetches and bytes per site, fetch hour and status; late rows update their hour.
+
+    Replays are dropped first; the running totals live in the aggregation
+    state (one row per site, hour and status) and every updated row is merged
+    into the versioned table. A batch that updates no row adds no version.
+    """
     keys = ["site", "hour_start", "status"]
 
     def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
@@ -172,6 +178,7 @@ def fetch_status_by_hour(spark: SparkSession, landing_dir: str, table_dir: str,
             merge_batch(updated, batch_id)
         updated.unpersist()
 
+    counts = hourly_counts(read_captures(spark, landing_dir))
     _run(counts.writeStream.outputMode("update").foreachBatch(apply), checkpoint_dir)
     return read_table(spark, table_dir, HOURLY_SCHEMA)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from newsprism.operators import fetchlog as fetch_ops
 from newsprism.operators.prefilter import with_likely_keys
 from newsprism.plans import discovery, extraction, fetchlog
 from newsprism.sources import tables
+from newsprism.streaming import captures as streaming
 
 
 def keyed_shuffles(spark, build):
@@ -65,6 +68,13 @@ def test_no_page_bodies_in_shuffles(spark, sf_small, job):
     assert all("html" not in cols for cols in shuffles), shuffles
 
 
+def test_streamed_hourly_counts_shuffle_no_page_bodies(spark, tmp_path, capsys):
+    streaming.hourly_counts(streaming.read_captures(spark, str(tmp_path))).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert any("capture_id" in columns for columns in shuffled)
+    assert not any("html" in columns for columns in shuffled), shuffled
+
+
 def test_story_page_extraction_shuffles_pages_once(spark, sf_small):
     shuffles = shuffle_outputs(spark, lambda: extraction.extract_article_text(spark, sf_small))
     assert len([cols for cols in shuffles if "html" in cols or "best" in cols]) <= 1, shuffles
