Bigram document frequency: hold less by counting repeats within each line

Symptom: bigram_document_frequency kept an entry for every line and bigram in memory, which spills to disk once the corpus is large.
Evidence: The largest task held 386 MB for about 5,000 files. Its entries hardly ever merged, as few bigrams repeat within a line, and 6.7 million of them were then shuffled with their path.
Fix: Deal out lines instead of bigrams, sort each line's bigrams so that a repeat follows its like, and count lines and occurrences in one aggregation by label and bigram. Rows with the same path and line number still count as one line.
Effect: at 1 GB of input CPU 1034 -> 530 s, shuffle 4.18 -> 1.61 GB, spill 2.06 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 70 -> 16 s, peak JVM execution memory of a task 940 -> 201 MB; at 6 GB of input CPU 4706 -> 2134 s, shuffle 26.05 -> 10.22 GB, spill 13.25 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 210 -> 45 s, peak JVM execution memory of a task 1192 -> 235 MB; with hot keys, at 1 GB of input CPU 966 -> 435 s, shuffle 4.18 -> 1.61 GB, spill 2.06 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 63 -> 15 s, peak JVM execution memory of a task 940 -> 201 MB.

@@ -91,21 +91,23 @@ def repeated_lines(labeled_lines: DataFrame, k: int = 20) -> DataFrame:
 
 
 def bigram_occurrences(with_ngrams: DataFrame) -> DataFrame:
-    """One row per bigram occurrence: ``path, line_no, label, bigram``."""
-    return with_ngrams.select("path", "line_no", "label", F.explode("ngrams").alias("bigram"))
+    """One row per bigram occurrence: ``path, line_no, label, ngrams, pos, bigram``, with its place in the line's ``ngrams``."""
+    return with_ngrams.select("path", "line_no", "label", "ngrams", F.posexplode("ngrams").alias("pos", "bigram"))
 
 
 def bigram_document_frequency(with_ngrams: DataFrame, min_lines: int = 2) -> DataFrame:
     """Lines containing each bigram per label (at least ``min_lines``) and its total occurrences.
 
-    Occurrences are first counted per line, so the line-level rows are what
-    gets shuffled to the bigram aggregation.
+    A line's bigrams are sorted, so that a repeat follows its like and lines are counted without
+    holding every line's bigrams. Rows with the same ``path`` and ``line_no`` are one line.
     """
-    per_line = bigram_occurrences(with_ngrams).groupBy("label", "bigram", "path", "line_no").agg(
-        F.count(F.lit(1)).alias("n")
+    # Dealt out first: lines seldom repeat, so that merging them before the shuffle would only hold them.
+    lines = with_ngrams.repartition("path", "line_no").groupBy("path", "line_no", "label").agg(
+        F.array_sort(F.flatten(F.collect_list("ngrams"))).alias("ngrams")
     )
-    per_bigram = per_line.groupBy("label", "bigram").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.sum("n").cast("bigint").alias("n_occurrences")
+    repeats = (F.col("pos") > 0) & F.col("bigram").eqNullSafe(F.get("ngrams", F.col("pos") - 1))
+    per_bigram = bigram_occurrences(lines).groupBy("label", "bigram").agg(
+        F.count_if(~repeats).alias("n_lines"), F.count(F.lit(1)).alias("n_occurrences")
     )
     return per_bigram.filter(F.col("n_lines") >= min_lines)
 

@@ -172,3 +172,24 @@ def test_url_list_files_strip_and_keep_repeats(spark, tmp_path):
         ("a.example.0001.txt", 3, "http://a.example/x/"),
         ("a.example.0001.txt", 4, "http://a.example/y/#c"),
     ]
+
+
+def test_bigram_lines_count_repeated_rows_of_a_line_once(spark):
+    rows = [
+        ("f", 1, "fake", ["a b", "b a", "a b"]),
+        ("f", 1, "fake", ["a b", "c d"]),
+        ("f", 2, "fake", ["c d", "b a"]),
+        ("f", 2, "real", ["a b"]),
+        (None, 1, "real", ["a b", ""]),
+        (None, 1, "real", ["", "a b"]),
+        ("g", 1, "real", []),
+        ("g", 2, "real", None),
+        ("g", 3, None, ["a b", None, None]),
+    ]
+    lines = spark.createDataFrame(rows, "path string, line_no int, label string, ngrams array<string>")
+    got = {tuple(r) for r in cp.bigram_document_frequency(lines, 1).collect()}
+    assert got == {
+        ("fake", "a b", 1, 3), ("fake", "b a", 2, 2), ("fake", "c d", 2, 2),
+        ("real", "a b", 2, 3), ("real", "", 1, 2), (None, "a b", 1, 1), (None, None, 1, 2),
+    }
+    assert {tuple(r) for r in cp.bigram_document_frequency(lines).collect()} == {r for r in got if r[2] > 1}

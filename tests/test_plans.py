@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from newsprism.operators import fetchlog as fetch_ops
 from newsprism.operators.prefilter import with_likely_keys
-from newsprism.plans import discovery, extraction, fetchlog
+from newsprism.plans import corpus, discovery, extraction, fetchlog
 from newsprism.sources import tables
 from newsprism.streaming import captures as streaming
 
@@ -75,6 +75,12 @@ def test_streamed_hourly_counts_shuffle_no_page_bodies(spark, tmp_path, capsys):
     assert not any("html" in columns for columns in shuffled), shuffled
 
 
+def test_bigrams_are_shuffled_once_and_without_their_lines(spark, sf_small):
+    shuffles = shuffle_outputs(spark, lambda: corpus.bigram_document_frequency(spark, sf_small))
+    moved = [columns for columns in shuffles if "bigram" in columns]
+    assert len(moved) == 1 and not {"path", "line_no"} & set(moved[0]), shuffles
+
+
 def test_story_page_extraction_shuffles_pages_once(spark, sf_small):
     shuffles = shuffle_outputs(spark, lambda: extraction.extract_article_text(spark, sf_small))
     assert len([cols for cols in shuffles if "html" in cols or "best" in cols]) <= 1, shuffles
